@@ -15,6 +15,7 @@ from latentframe.functions.text import matches
 from latentframe.operators.blocks import Batches
 from latentframe.sources.image_formats import decode_image
 from latentframe.sources.inputs import Inputs, is_table, locate, read_table
+from latentframe.storage import qualified
 
 IMAGES = pa.schema(
     {
@@ -90,7 +91,11 @@ def list_files(spark: SparkSession, inputs: Inputs, pattern: str) -> DataFrame:
     if is_table(inputs, "face_files"):
         files = read_table(spark, inputs, "face_files").where(_matches_stars(local_path, pattern))
         return files.select("file_path", local_path, F.length("file_bytes").cast("bigint").alias("n_bytes"))
-    files = spark.read.format("binaryFile").load(locate(inputs, "face_files"))
+    tree = qualified(spark, locate(inputs, "face_files"))
+    files = spark.read.format("binaryFile").load(tree)
+    if "*" in tree:
+        # Spark also lists the content of folders that match, which lies deeper than the pattern.
+        files = files.where(F.regexp_count("path", F.lit("/")) == tree.count("/"))
     files = files.withColumnsRenamed({"path": "file_path", "length": "n_bytes"})
     return files.select("file_path", local_path, "n_bytes")
 

@@ -52,6 +52,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path or pattern in the absolute form, with scheme, that file listings use."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` names one plain file."""
     file_system, path = _resolve(spark, location)
