@@ -36,7 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="latentframe", description="Run a latentframe job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="latentframe", description="Run a latentframe job on Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="<job>")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
@@ -52,12 +54,18 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    command.add_argument("--result", metavar="PATH", help="store the result as Parquet in this new folder")
-    command.add_argument("--show", type=int, default=40, metavar="N", help="otherwise, rows to print")
+    command.add_argument(
+        "--result", metavar="PATH", help="store the result as Parquet in this new folder"
+    )
+    command.add_argument(
+        "--show", type=int, default=40, metavar="N", help="otherwise, rows to print"
+    )
     inputs = command.add_argument_group(
         "inputs", "A path that ends in .parquet is a table; any other names raw files."
     )
-    inputs.add_argument("--data", metavar="FOLDER", help="holds <input>.parquet for inputs not given")
+    inputs.add_argument(
+        "--data", metavar="FOLDER", help="holds <input>.parquet for inputs not given"
+    )
     for table in SCHEMAS:
         inputs.add_argument(_flag(table), metavar="PATH")
 
@@ -72,7 +80,9 @@ def _options(job: Job) -> Iterator[tuple[str, type, object]]:
     for parameter in _keyword_parameters(job):
         if dataclasses.is_dataclass(parameter.default):
             for field in dataclasses.fields(parameter.default):
-                yield f"{parameter.name}_{field.name}", field.type, getattr(parameter.default, field.name)
+                yield f"{parameter.name}_{field.name}", field.type, getattr(
+                    parameter.default, field.name
+                )
         elif not callable(parameter.default) or parameter.default is parameter.empty:
             yield parameter.name, parameter.annotation, parameter.default
 
@@ -85,7 +95,9 @@ def _add_option(group, name: str, kind: type, default: object) -> None:
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     else:
-        settings["type"] = next(each for each in (kind, *typing.get_args(kind)) if each in SIMPLE_TYPES)
+        settings["type"] = next(
+            each for each in (kind, *typing.get_args(kind)) if each in SIMPLE_TYPES
+        )
         settings["nargs"] = "+" if typing.get_origin(kind) is Sequence else None
     group.add_argument(_flag(name), **settings)
 
@@ -100,7 +112,9 @@ def _parameters(job: Job, options: dict) -> dict[str, object]:
     for parameter in _keyword_parameters(job):
         name, default = parameter.name, parameter.default
         if dataclasses.is_dataclass(default):
-            fields = {field.name: options[f"{name}_{field.name}"] for field in dataclasses.fields(default)}
+            fields = {
+                field.name: options[f"{name}_{field.name}"] for field in dataclasses.fields(default)
+            }
             values[name] = dataclasses.replace(default, **fields)
         elif name in options:
             values[name] = options[name]

@@ -10,7 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few rows, such as fitted parameters, that needs no task to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

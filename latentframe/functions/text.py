@@ -45,11 +45,6 @@ def to_number(text: Column) -> Column:
     return F.when(matches(text, NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
-def to_date(text: Column) -> Column:
-    """A real calendar date written as yyyy-MM-dd."""
-    return F.when(matches(text, DATE_PATTERN), text.try_cast("date"))
-
-
 def decode_utf8(raw: Column) -> Column:
     """Bytes as text, with U+FFFD in place of whatever is not UTF-8."""
     return F.make_valid_utf8(raw.cast("string"))

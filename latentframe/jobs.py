@@ -35,4 +35,6 @@ def _is_job(function: Callable) -> bool:
         if parameter.kind is not parameter.KEYWORD_ONLY
     ]
     is_public = not function.__name__.startswith("_")
-    return is_public and positional == ["spark", "inputs"] and signature.return_annotation is DataFrame
+    return (
+        is_public and positional == ["spark", "inputs"] and signature.return_annotation is DataFrame
+    )

@@ -12,7 +12,7 @@ in which a block sends every other block just the vectors that it needs.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from latentframe.frames import local_frame, parallelism
 from latentframe.functions.arrow import freeze, thaw, to_batch, to_matrix
-from latentframe.limits import BLOCK_PAIRS
+from latentframe.limits import BLOCK_PAIRS, BLOCK_VECTORS
 from latentframe.operators.als_blocks import (
     initial_message,
     lay_out,
@@ -41,7 +41,7 @@ USER, MOVIE = "user_id", "movie_id"
 PARTNER = {USER: MOVIE, MOVIE: USER}
 MIN_BLOCK_PAIRS = 10_000
 MAX_SPLIT_IDS = 1_000_000
-CHECKPOINT_ITERATIONS = 2
+CHECKPOINT_ITERATIONS = 3
 
 MESSAGES = pa.schema({"block": pa.int32(), "cell": pa.binary()})
 SOLUTIONS = pa.schema({"split_id": pa.int64(), "cell": pa.binary()})
@@ -94,12 +94,12 @@ def fit_variants(ratings: DataFrame, variants: Sequence[Variant], als: Als = Als
     """
     with _blocked(ratings, (USER, MOVIE), variants) as (by_user, by_movie):
         movies = by_movie.solve_from_start(als)
-        for remaining in reversed(range(als.iterations)):
-            if remaining % CHECKPOINT_ITERATIONS == 0:
-                movies = materialize(movies)
-            users = by_user.solve(_messages(movies))
-            if remaining:
-                movies = by_movie.solve(_messages(users))
+        for done in range(1, als.iterations, CHECKPOINT_ITERATIONS):
+            to_movies = by_user.relay(_messages(movies))
+            for _ in range(1, min(CHECKPOINT_ITERATIONS, als.iterations - done)):
+                to_movies = by_user.relay(by_movie.relay(to_movies))
+            movies = materialize(by_movie.solve(to_movies))
+        users = by_user.solve(_messages(movies))
         return Factors(materialize(_table(users, USER)), materialize(_table(movies, MOVIE)))
 
 
@@ -136,17 +136,14 @@ class _Side:
     variants: Sequence[Variant]
 
     def solve(self, messages: DataFrame) -> DataFrame:
-        """One half-iteration: solve every block against the vectors sent to it."""
-        solver = self._solver()
-
-        def run(layouts: pa.Table, received: pa.Table) -> pa.Table:
-            vectors = list(thaw(received["cell"]))
-            solved = [solver(layout, vectors) for layout in thaw(layouts["cell"]) if vectors]
-            return pa.Table.from_batches(solved, SOLUTIONS)
+        """One half-iteration: every block's solution for the vectors sent to it."""
+        return self._finish(self._step(messages, iter, SOLUTIONS))
 
-        delivered = messages.repartitionById(self.n_blocks, "block").groupBy("block")
-        paired = self.layouts.groupBy("block").cogroup(delivered)
-        return self._finish(paired.applyInArrow(run, from_arrow_schema(SOLUTIONS)))
+    def relay(self, messages: DataFrame) -> DataFrame:
+        """A half-iteration whose solutions are only needed as messages to the other side."""
+        if self.has_split_ids:
+            return _messages(self.solve(messages))
+        return self._step(messages, _route, MESSAGES)
 
     def solve_from_start(self, als: Als) -> DataFrame:
         """The first half-iteration, against seeded vectors that each block makes for itself."""
@@ -162,7 +159,21 @@ class _Side:
     def _penalties(self) -> np.ndarray:
         return np.array([variant.penalty for variant in self.variants])
 
-    def _solver(self):
+    def _step(
+        self, messages: DataFrame, then: Callable[[Batches], Batches], schema: pa.Schema
+    ) -> DataFrame:
+        solver = self._solver()
+
+        def run(layouts: pa.Table, received: pa.Table) -> pa.Table:
+            vectors = list(thaw(received["cell"]))
+            solved = [solver(layout, vectors) for layout in thaw(layouts["cell"]) if vectors]
+            return pa.Table.from_batches(then(solved), schema)
+
+        delivered = messages.repartitionById(self.n_blocks, "block").groupBy("block")
+        paired = self.layouts.groupBy("block").cogroup(delivered)
+        return paired.applyInArrow(run, from_arrow_schema(schema))
+
+    def _solver(self) -> Callable[..., pa.RecordBatch]:
         penalties, parts = self._penalties, [variant.parts for variant in self.variants]
 
         def solver(layout, messages) -> pa.RecordBatch:
@@ -178,7 +189,9 @@ class _Side:
             return solved
         penalties, n_blocks = self._penalties, self.n_blocks
 
-        def run(key: tuple[pa.Scalar, ...], shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(
+            key: tuple[pa.Scalar, ...], shards: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
             solution = solve_split_owner(key[0].as_py(), _cells(shards), penalties, n_blocks)
             yield to_batch({"split_id": [None], "cell": [freeze(solution)]}, SOLUTIONS)
 
@@ -197,47 +210,65 @@ def _blocked(
     pairs = ratings.groupBy(USER, MOVIE, part.cast("smallint").alias("part")).agg(
         F.count("*").alias("weight"), F.avg("rating").alias("rating")
     )
-    capacity = max(BLOCK_PAIRS.of(ratings) // len(variants), 2)
     with ExitStack() as caches:
         with persisted(pairs):
-            n_pairs = pairs.count()
-            busy_cores = min(parallelism(pairs), n_pairs * len(variants) // MIN_BLOCK_PAIRS)
-            n_blocks = max(math.ceil(n_pairs / capacity), busy_cores, 2)
-            shards = _shard_counts(pairs, n_pairs, max_degree=capacity // 2)
-            placed = _place(_place(pairs, USER, shards[USER], n_blocks), MOVIE, shards[MOVIE], n_blocks)
+            blocking = _Blocking.of(pairs, len(variants))
+            placed = blocking.place(blocking.place(pairs, USER), MOVIE)
             layouts = [
-                caches.enter_context(persisted(_layouts(placed, owner, n_blocks)))
+                caches.enter_context(persisted(_layouts(placed, owner, blocking.n_blocks)))
                 for owner in owners
             ]
             reduce(DataFrame.union, layouts).count()
         yield [
-            _Side(layout, n_blocks, bool(shards[owner]), variants)
+            _Side(layout, blocking.n_blocks, bool(blocking.shards[owner]), variants)
             for owner, layout in zip(owners, layouts)
         ]
 
 
-def _shard_counts(pairs: DataFrame, n_pairs: int, max_degree: int) -> dict[str, list[tuple]]:
-    """Per side, the ids with too many pairs for one block and how many shards each needs."""
-    shards = {USER: [], MOVIE: []}
-    max_degree = max(max_degree, n_pairs // MAX_SPLIT_IDS)
-    if n_pairs > max_degree:
-        degrees = pairs.unpivot([], [USER, MOVIE], "side", "id").groupBy("side", "id").count()
-        for side, split_id, degree in degrees.where(F.col("count") > max_degree).collect():
-            shards[side].append((split_id, math.ceil(degree / max_degree)))
-    return shards
-
+@dataclass(frozen=True)
+class _Blocking:
+    """How many blocks there are, and per side the split ids with their number of shards."""
 
-def _place(pairs: DataFrame, owner: str, shards: list[tuple], n_blocks: int) -> DataFrame:
-    """Add the block that holds each pair on the owner's side, and whether the owner is split."""
-    n_shards = F.lit(1)
-    if shards:
-        counts = local_frame(pairs.sparkSession, shards, f"{owner} bigint, n_shards bigint")
-        pairs = pairs.join(F.broadcast(counts), owner, "left")
-        n_shards = F.coalesce("n_shards", n_shards)
-    shard = F.pmod(F.xxhash64(PARTNER[owner]), n_shards)
-    block = F.pmod(F.xxhash64(owner, shard), F.lit(n_blocks)).cast("int")
-    placement = {f"{owner}_block": block, f"{owner}_is_split": n_shards > 1}
-    return pairs.withColumns(placement).drop("n_shards")
+    n_blocks: int
+    shards: dict[str, list[tuple[int, int]]]
+
+    @classmethod
+    def of(cls, pairs: DataFrame, n_models: int) -> "_Blocking":
+        n_pairs, capacity = pairs.count(), BLOCK_PAIRS.of(pairs)
+        max_partners = max(BLOCK_VECTORS.of(pairs) // n_models, 2)
+        max_degree = max(max_partners // 2, n_pairs // MAX_SPLIT_IDS)
+        shards = {USER: [], MOVIE: []}
+        if n_pairs > max_degree:
+            degrees = pairs.unpivot([], [USER, MOVIE], "side", "id").groupBy("side", "id").count()
+            n_shards = F.ceil(F.col("count") / max_degree)
+            split_ids = F.collect_list(F.when(n_shards > 1, F.struct("id", n_shards)))
+            for side, n_ids, split in degrees.groupBy("side").agg(
+                F.count("*"), split_ids
+            ).collect():
+                shards[side] = split
+                if n_ids > max_partners:
+                    # Every pair of a block could bring a partner of its own.
+                    capacity = min(capacity, max_partners)
+
+        cores = parallelism(pairs)
+        n_blocks = max(
+            math.ceil(n_pairs / capacity), min(n_pairs * n_models // MIN_BLOCK_PAIRS, cores), 2
+        )
+        return cls(n_blocks if n_blocks < cores else math.ceil(n_blocks / cores) * cores, shards)
+
+    def place(self, pairs: DataFrame, owner: str) -> DataFrame:
+        """Add each pair's block on the owner's side, and whether the owner is split."""
+        n_shards = F.lit(1)
+        if self.shards[owner]:
+            counts = local_frame(
+                pairs.sparkSession, self.shards[owner], f"{owner} bigint, n_shards bigint"
+            )
+            pairs = pairs.join(F.broadcast(counts), owner, "left")
+            n_shards = F.coalesce("n_shards", n_shards)
+        shard = F.pmod(F.xxhash64(PARTNER[owner]), n_shards)
+        block = F.pmod(F.hash(owner) + shard, F.lit(self.n_blocks)).cast("int")
+        placement = {f"{owner}_block": block, f"{owner}_is_split": n_shards > 1}
+        return pairs.withColumns(placement).drop("n_shards")
 
 
 def _layouts(placed: DataFrame, owner: str, n_blocks: int) -> DataFrame:
@@ -248,16 +279,19 @@ def _layouts(placed: DataFrame, owner: str, n_blocks: int) -> DataFrame:
     partner = PARTNER[owner]
     columns = [owner, f"{owner}_is_split", partner, f"{partner}_block", "part", "weight", "rating"]
     blocks = placed.select(F.col(f"{owner}_block").alias("block"), *columns)
-    return blocks.repartitionById(n_blocks, "block").groupBy("block").agg(layout(*columns).alias("cell"))
+    return blocks.repartitionById(n_blocks, "block").groupBy("block").agg(
+        layout(*columns).alias("cell")
+    )
 
 
 def _messages(solved: DataFrame) -> DataFrame:
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for solution in _cells(batches):
-            cells = {block: freeze(message) for block, message in messages_of(solution)}
-            yield to_batch({"block": list(cells), "cell": list(cells.values())}, MESSAGES)
+    return solved.mapInArrow(_route, from_arrow_schema(MESSAGES))
+
 
-    return solved.mapInArrow(run, from_arrow_schema(MESSAGES))
+def _route(solved: Batches) -> Iterator[pa.RecordBatch]:
+    for solution in _cells(solved):
+        cells = {block: freeze(message) for block, message in messages_of(solution)}
+        yield to_batch({"block": list(cells), "cell": list(cells.values())}, MESSAGES)
 
 
 def _table(solved: DataFrame, owner: str) -> DataFrame:

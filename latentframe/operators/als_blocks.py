@@ -72,7 +72,7 @@ def solve_block(
 ) -> tuple[SimpleNamespace, dict[int, np.ndarray]]:
     """The solution for the block's whole owners, and the normal equations of its split ones.
 
-    Pairs whose partner is in no message do not count.
+    Pairs whose partner is in no message do not count. Products have the messages' precision.
     """
     ids = np.concatenate([ids for ids, _ in messages])
     received = np.concatenate([vectors for _, vectors in messages], axis=1)
@@ -84,16 +84,19 @@ def solve_block(
     n_models, _, rank = received.shape
     whole, split = np.flatnonzero(~layout.is_split), np.flatnonzero(layout.is_split)
     counts = np.zeros((n_models, len(layout.owners)), dtype=np.int64)
-    vectors = np.zeros((n_models, len(layout.owners), rank))
+    vectors = np.zeros((n_models, len(layout.owners), rank), dtype=received.dtype)
     equations = np.zeros((len(split), n_models, rank, rank + 2))
     chunks = list(_padded_chunks(whole, layout.starts, layout.degrees))
     for model, (penalty, chosen) in enumerate(zip(penalties, parts)):
         weight = known_weight if chosen is None else known_weight * np.isin(layout.part, chosen)
-        root, totals = np.sqrt(weight), np.add.reduceat(weight, layout.starts)
+        root, totals = (
+            np.sqrt(weight).astype(received.dtype), np.add.reduceat(weight, layout.starts)
+        )
         counts[model, whole] = totals[whole]
         for owners, pairs, is_pair in chunks:
             scale = root[pairs] * is_pair
-            inputs = received[model].take(row[pairs], axis=0) * scale[:, :, None]
+            inputs = received[model].take(row[pairs], axis=0)
+            inputs[scale != 1] *= scale[scale != 1, None]
             ridge = penalty * np.maximum(totals[owners], 1)
             vectors[model, owners] = _solve_ridge(inputs, layout.rating[pairs] * scale, ridge)
         for system, owner in zip(equations[:, model], split):
@@ -102,7 +105,9 @@ def solve_block(
             system[:, :rank] = inputs.T @ inputs
             system[:, -2] = inputs.T @ (layout.rating[pairs] * root[pairs])
             system[:, -1] = totals[owner]
-    solution = SimpleNamespace(ids=layout.owners, counts=counts, vectors=vectors, routes=layout.routes)
+    solution = SimpleNamespace(
+        ids=layout.owners, counts=counts, vectors=vectors, routes=layout.routes
+    )
     return solution, dict(zip(layout.owners[split].tolist(), equations))
 
 
@@ -129,7 +134,7 @@ def messages_of(solution: SimpleNamespace) -> Iterator[tuple[int, Message]]:
     """For each block of the other side, the solved vectors that it needs, in single precision."""
     destinations, slots = solution.routes
     blocks, starts = np.unique(destinations, return_index=True)
-    vectors = solution.vectors.astype(np.float32)
+    vectors = solution.vectors.astype(np.float32, copy=False)
     for block, needed in zip(blocks.tolist(), np.split(slots, starts[1:])):
         yield block, (solution.ids[needed], vectors.take(needed, axis=1))
 
@@ -152,13 +157,13 @@ def _solve_ridge(inputs: np.ndarray, targets: np.ndarray, ridge: np.ndarray) ->
 
     With fewer rows than unknowns, the equivalent system over the rows is the smaller one.
     """
-    transposed, targets = inputs.swapaxes(1, 2), targets[:, :, None]
+    transposed, targets = inputs.swapaxes(1, 2), targets.astype(inputs.dtype)[:, :, None]
     if inputs.shape[1] < inputs.shape[2]:
         return (transposed @ _solve_penalized(inputs @ transposed, targets, ridge))[:, :, 0]
     return _solve_penalized(transposed @ inputs, transposed @ targets, ridge)[:, :, 0]
 
 
 def _solve_penalized(grams: np.ndarray, right_sides: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    diagonal = np.arange(grams.shape[1])
+    grams, diagonal = grams.astype(np.float64, copy=False), np.arange(grams.shape[1])
     grams[:, diagonal, diagonal] += ridge[:, None]
     return np.linalg.solve(grams, right_sides)

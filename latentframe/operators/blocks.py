@@ -7,7 +7,7 @@ Spark partitions the rows; each task sees them as NumPy matrices. The vectors ar
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any, TypeVar
@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from latentframe.frames import parallelism
 from latentframe.functions.arrow import freeze, thaw, to_batch, to_matrix
 from latentframe.limits import COLLECT_BYTES
 from latentframe.storage import persisted
 
 BLOCK_VALUES = 4_000_000
+MIN_TASK_VALUES = 250_000
 PIECE_BYTES = 2 * 1024 * 1024
+TASK_RESULT_BYTES = 4096
 FAN_IN = 32
+CELLS_SCHEMA = "n_rows bigint, cell binary"
 
 # The values of the `part` column that select a subset, such as training folds. None means all.
 Parts = Sequence[int] | None
@@ -78,22 +82,36 @@ def map_blocks(
 class Blocks:
     """A vector table of known width that can be reduced to model-sized results."""
 
-    def __init__(self, rows: DataFrame, width: int, packed: bool = False):
+    def __init__(self, rows: DataFrame, width: int):
         self.width = width
         self._rows = rows
-        self._read = _blocks_of_cells if packed else _blocks_of_rows
+        self._read = _blocks_of_rows
+
+    @cached_property
+    def n_rows(self) -> int:
+        """The number of vectors."""
+        return self._rows.count()
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
-        """Keep the table as packed blocks while an iterative fit makes its passes."""
+        """Keep the table as packed blocks while an iterative fit makes its passes.
+
+        A table in too few partitions to keep the cores busy is spread out as well.
+        """
         read = self._read
 
         def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
             for block in read(batches):
-                yield pa.record_batch({"cell": [freeze((block.values, block.columns))]})
+                cell = freeze((block.values, block.columns))
+                yield pa.record_batch({"n_rows": [len(block)], "cell": [cell]})
 
-        with persisted(self._rows.mapInArrow(pack, "cell binary")) as cells:
-            yield Blocks(cells, self.width, packed=True)
+        with ExitStack() as caches:
+            cells = caches.enter_context(persisted(self._rows.mapInArrow(pack, CELLS_SCHEMA)))
+            n_cells, n_rows = cells.agg(F.count("*"), F.sum("n_rows")).fillna(0).collect()[0]
+            n_tasks = min(n_rows * self.width // MIN_TASK_VALUES, n_cells, parallelism(cells))
+            if n_tasks > 2 * cells.rdd.getNumPartitions():
+                cells = caches.enter_context(persisted(cells.repartition(n_tasks)))
+            yield _PackedBlocks(cells, self.width, n_rows)
 
     def sum(
         self,
@@ -126,7 +144,11 @@ class Blocks:
         return self._rows.rdd.getNumPartitions()
 
     def _combine(
-        self, partial: Callable[[Block], list], combine: Callable, n_bytes: int, max_tasks: int | None
+        self,
+        partial: Callable[[Block], list],
+        combine: Callable,
+        n_bytes: int,
+        max_tasks: int | None,
     ) -> list:
         """Combine lists piece by piece: in each task, then in a tree until few are left."""
         read, schema = self._read, "task int, piece int, cell binary"
@@ -146,7 +168,7 @@ class Blocks:
         if max_tasks is not None and max_tasks < n_tasks:
             rows, n_tasks = rows.coalesce(max_tasks), max_tasks
         partials = rows.mapInArrow(in_task, schema)
-        while n_tasks > 1 and n_tasks * n_bytes > COLLECT_BYTES.of(rows):
+        while n_tasks > 1 and n_tasks * (n_bytes + TASK_RESULT_BYTES) > COLLECT_BYTES.of(rows):
             n_tasks = math.ceil(n_tasks / FAN_IN)
             partials = partials.withColumn("task", F.col("task") % n_tasks)
             partials = partials.groupBy("task", "piece").applyInArrow(across_tasks, schema)
@@ -158,6 +180,15 @@ class Blocks:
         return [totals[piece] for piece in sorted(totals)]
 
 
+class _PackedBlocks(Blocks):
+    """Blocks that are stored as one binary cell each, so that a pass converts no single value."""
+
+    def __init__(self, cells: DataFrame, width: int, n_rows: int):
+        super().__init__(cells, width)
+        self.n_rows = n_rows
+        self._read = _blocks_of_cells
+
+
 def _piece(task: int, piece: int, value: Any) -> pa.RecordBatch:
     keys = {"task": pa.array([task], pa.int32()), "piece": pa.array([piece], pa.int32())}
     return pa.record_batch({**keys, "cell": [freeze(value)]})

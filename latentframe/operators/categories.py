@@ -40,7 +40,6 @@ def level_index(value: Column, levels: Sequence, level_type: str) -> Column:
 
 
 def one_hot(index: Column, width: int) -> Column:
-    """A vector of `width` zeros with 1 at `index`. A negative index gives all zeros."""
-    zero = F.lit(0.0)
-    parts = F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, width - 1 - index)
-    return F.when(index >= 0, F.concat(*parts)).otherwise(F.array_repeat(zero, width))
+    """A vector of `width` zeros with 1 at `index`. The index -1 gives all zeros."""
+    ruler = array_literal([0.0] * (width - 1) + [1.0] + [0.0] * width, "double")
+    return F.slice(ruler, width - index, width)

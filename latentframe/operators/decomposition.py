@@ -133,7 +133,9 @@ def right_vectors(blocks: Blocks, basis: Basis) -> np.ndarray:
 
     They equal the basis up to sign only if its components really are singular vectors.
     """
-    left_times_rows = scatter_times(blocks, basis.scaler, basis.components.T / basis.singular_values)
+    left_times_rows = scatter_times(
+        blocks, basis.scaler, basis.components.T / basis.singular_values
+    )
     return np.linalg.svd(left_times_rows.T, full_matrices=False).Vh
 
 

@@ -45,7 +45,7 @@ def predict_pairs(
     """
     how = "left" if keep_unknown else "inner"
     joined = pairs
-    # Users come first: if theirs is the only table too large to broadcast, narrow rows are shuffled.
+    # Users come first, so that rows are still narrow if only their table needs a shuffle.
     for key, table in (("user_id", factors.users), ("movie_id", factors.movies)):
         vectors = table.select(*by, key, F.col("features").alias(f"{key}_vector"))
         packing = {f"{key}_vector": _pack(f"{key}_vector")}
@@ -94,5 +94,7 @@ def _packed_dot(left: pa.Array, right: pa.Array) -> pa.Array:
     if not known.all():
         left, right = left.filter(known), right.filter(known)
     products = np.zeros(len(known))
-    products[known] = np.einsum("ij,ij->i", to_matrix(left, np.float64), to_matrix(right, np.float64))
+    products[known] = np.einsum(
+        "ij,ij->i", to_matrix(left, np.float64), to_matrix(right, np.float64)
+    )
     return pa.array(products, mask=~known)

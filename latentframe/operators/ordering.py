@@ -59,13 +59,10 @@ def with_running_totals(
     The order must have no ties within a group. `rows` is read several times, so materialize it
     first if it is costly.
     """
-    group = _as_struct(by or [F.lit(0)])
-    key = F.struct(group.alias("group"), _as_struct(order).alias("order"))
-    ranges = _Ranges.sample(rows, key)
+    ranges = _Ranges.sample(rows, by, order)
     ranged = ranges.assign(rows)
-
-    continues_above = group == F.get(ranges.cuts, F.col("_range"))["group"]
-    continues_from_below = group == F.get(ranges.cuts, F.col("_range") - 1)["group"]
+    continues_above = ranges.shares_group_with_cut(F.col("_range"))
+    continues_from_below = ranges.shares_group_with_cut(F.col("_range") - 1)
     subtotals = ranged.groupBy("_range").agg(
         *[F.sum(F.when(continues_above, value)).alias(name) for name, value in totals.items()]
     )
@@ -77,7 +74,9 @@ def with_running_totals(
     for name, value in totals.items():
         carried = ranges.carry({row["_range"]: row[name] or 0 for row in subtotals})
         offset = F.get(array_literal(carried, "bigint"), F.col("_range"))
-        columns[name] = F.sum(value).over(window) + F.when(continues_from_below, offset).otherwise(0)
+        columns[name] = (
+            F.sum(value).over(window) + F.when(continues_from_below, offset).otherwise(0)
+        )
     return ranged.withColumns(columns).drop("_range")
 
 
@@ -87,7 +86,7 @@ def values_at_ranks(rows: DataFrame, column: str, ranks: Sequence[int]) -> dict[
     Only the ranges that hold a wanted place are sorted. Places past the end are left out.
     """
     rows = rows.select(column)
-    ranged = _Ranges.sample(rows, _as_struct([column])).assign(rows)
+    ranged = _Ranges.sample(rows, [], [column]).assign(rows)
     sizes = sorted(ranged.groupBy("_range").count().collect())
     starts = [0, *accumulate(size for _, size in sizes)]
     wanted = {}
@@ -109,44 +108,55 @@ def values_at_ranks(rows: DataFrame, column: str, ranks: Sequence[int]) -> dict[
 
 @dataclass(frozen=True)
 class _Ranges:
-    """Ascending cut points of a struct key. Range `i` starts at cut `i - 1`."""
+    """Ascending cuts of a key made of group and order columns. Range `i` starts at cut `i - 1`."""
 
+    by: Sequence[str]
     key: Column
     cuts: Column
-    cut_values: list[dict]
+    cut_groups: list[tuple]
 
     @classmethod
-    def sample(cls, rows: DataFrame, key: Column) -> "_Ranges":
+    def sample(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> "_Ranges":
+        fields = [F.col(each) if isinstance(each, str) else each for each in (*by, *order)]
+        key = F.struct(*[field.alias(f"c{place}") for place, field in enumerate(fields)])
+        key = key if len(fields) > 1 else fields[0]
         keys = rows.select(key.alias("key"))
+        key_type = keys.schema.toNullable()["key"].dataType
+
         n_rows = max(rows.count(), 1)
         n_ranges = min(max(math.ceil(n_rows / ROWS_PER_RANGE), 4 * parallelism(rows)), MAX_RANGES)
         sample = keys.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows), seed=0)
         ordered = F.sort_array(F.collect_set("key"))
         thinned = F.filter(ordered, lambda _, place: (place + 1) % SAMPLES_PER_RANGE == 0)
         text = sample.agg(F.to_json(thinned)).collect()[0][0]
-        cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))
-        return cls(key, cuts, json.loads(text))
+        groups = [
+            tuple(cut.get(f"c{place}") for place in range(len(by))) for cut in json.loads(text)
+        ]
+        return cls(by, key.cast(key_type), F.from_json(F.lit(text), ArrayType(key_type)), groups)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `_range`, the number of cuts at or below each row's key, by binary search."""
         rows = rows.withColumns({"_key": self.key, "_passed": F.lit(0)})
         passed = F.col("_passed")
-        for bit in reversed(range(max(len(self.cut_values).bit_length(), 1))):
+        for bit in reversed(range(len(self.cut_groups).bit_length())):
             step = 1 << bit
             beyond = F.get(self.cuts, passed + (step - 1)) <= F.col("_key")
             rows = rows.withColumn("_passed", F.when(beyond, passed + step).otherwise(passed))
         return with_computed(rows, _range=passed).drop("_key", "_passed")
 
+    def shares_group_with_cut(self, index: Column) -> Column:
+        """Whether a row belongs to the same group as the cut with the given index."""
+        cut, is_same = F.get(self.cuts, index), F.lit(True)
+        for place, column in enumerate(self.by):
+            is_same &= F.col(column).eqNullSafe(cut[f"c{place}"])
+        return is_same
+
     def carry(self, subtotals: Mapping[int, int]) -> list[int]:
         """For every range, the total that its first group has gathered in earlier ranges."""
         carried, previous_group = [0], None
-        for index, cut in enumerate(self.cut_values):
-            earlier = carried[-1] if cut["group"] == previous_group else 0
-            carried.append(earlier + subtotals.get(index, 0))
-            previous_group = cut["group"]
+        for index, group in enumerate(self.cut_groups):
+            carried.append(
+                subtotals.get(index, 0) + (carried[-1] if group == previous_group else 0)
+            )
+            previous_group = group
         return carried
-
-
-def _as_struct(columns: Sequence[str | Column]) -> Column:
-    columns = [F.col(column) if isinstance(column, str) else column for column in columns]
-    return F.struct(*[column.alias(f"c{index}") for index, column in enumerate(columns)])

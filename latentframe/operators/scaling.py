@@ -52,7 +52,10 @@ class Scaler:
 
     def encode(self, block: Block) -> np.ndarray:
         """The scaled vectors of a block."""
-        return (block.values - self.mean) * self.factor
+        scaled = block.values - self.mean
+        if (self.deviation != 1).any():
+            scaled *= self.factor
+        return scaled
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The rows with their `features` scaled."""
@@ -61,7 +64,9 @@ class Scaler:
         )
 
 
-def column_means(blocks: Blocks, subsets: Sequence[Parts] = (None,)) -> list[tuple[int, np.ndarray]]:
+def column_means(
+    blocks: Blocks, subsets: Sequence[Parts] = (None,)
+) -> list[tuple[int, np.ndarray]]:
     """The row count and mean vector of each subset, in one pass. No rows give a zero mean."""
 
     def totals(block: Block) -> np.ndarray:

@@ -26,7 +26,9 @@ def read_movie_titles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return latest_entries(movies).select("movie_id", "title")
 
 
-def read_movie_catalog(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+def read_movie_catalog(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None
+) -> DataFrame:
     """Parse raw catalogue lines into the table `catalog`, with genre names in place of flags."""
     lines = read_lines(spark, inputs, "movie_lines")
     genres = flagged_genres(F.col("flags"), read_genre_names(spark, inputs))
@@ -38,7 +40,9 @@ def read_movie_catalog(spark: SparkSession, inputs: Inputs, *, output: str | Non
     return catalog
 
 
-def merge_title_deliveries(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+def merge_title_deliveries(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None
+) -> DataFrame:
     """Upsert a raw delivery into the stored titles, and show for every movie what that did.
 
     The first run fills the table from the catalogue. Only inserted and updated titles are written,
@@ -47,7 +51,9 @@ def merge_title_deliveries(spark: SparkSession, inputs: Inputs, *, output: str |
     table = titles_table(spark, output_folder(spark, output))
     if table.version < 0:
         table.replace(read_entries(spark, inputs).select("movie_id", "title"), version=0)
-    stored = table.read().select("movie_id", F.col("title").alias("old_title"), F.lit(True).alias("is_stored"))
+    stored = table.read().select(
+        "movie_id", F.col("title").alias("old_title"), F.lit(True).alias("is_stored")
+    )
     delivered = latest_entries(parse_movie_lines(read_lines(spark, inputs, "movie_lines")))
 
     title = F.coalesce("title", "old_title")
@@ -57,6 +63,8 @@ def merge_title_deliveries(spark: SparkSession, inputs: Inputs, *, output: str |
         .otherwise("updated")
     )
     compared = stored.join(delivered, "movie_id", "full")
-    outcome = materialize(compared.select("movie_id", title.alias("title"), "old_title", action.alias("action")))
+    outcome = materialize(
+        compared.select("movie_id", title.alias("title"), "old_title", action.alias("action"))
+    )
     table.upsert(outcome.where(F.col("action") != "unchanged").select("movie_id", "title"))
     return outcome

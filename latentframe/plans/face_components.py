@@ -12,7 +12,13 @@ from latentframe import report
 from latentframe.frames import local_frame, stack
 from latentframe.functions.vectors import equal_up_to_sign
 from latentframe.operators.blocks import Blocks
-from latentframe.operators.decomposition import Basis, Scatter, principal_components, project, right_vectors
+from latentframe.operators.decomposition import (
+    Basis,
+    Scatter,
+    principal_components,
+    project,
+    right_vectors,
+)
 from latentframe.operators.images import Size, pixel_vectors
 from latentframe.operators.kmeans import KMeans, assign_clusters, fit_centres
 from latentframe.operators.neighbours import most_similar
@@ -61,7 +67,9 @@ def eigenface_analysis(
     return _component_rows(spark, basis)
 
 
-def centred_pixel_vectors(spark: SparkSession, inputs: Inputs, *, size: Size = FACE_SIZE) -> DataFrame:
+def centred_pixel_vectors(
+    spark: SparkSession, inputs: Inputs, *, size: Size = FACE_SIZE
+) -> DataFrame:
     """Turn every readable image into a gray pixel vector and subtract the mean image."""
     faces, blocks = _load_faces(spark, inputs, size)
     return _centring(blocks).transform(faces)
@@ -72,14 +80,20 @@ def project_on_stored_basis(
 ) -> DataFrame:
     """Reduce every centred image to `k` coordinates with a CSV matrix that has a line per pixel."""
     faces, blocks = _load_faces(spark, inputs, size)
-    matrix = to_local_matrix(parse_matrix_lines(read_lines(spark, inputs, "basis_lines")), size.n_pixels, k)
+    matrix = to_local_matrix(
+        parse_matrix_lines(read_lines(spark, inputs, "basis_lines")), size.n_pixels, k
+    )
     return project(faces, _centring(blocks), matrix.T)
 
 
-def eigenface_grids(spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE) -> DataFrame:
+def eigenface_grids(
+    spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE
+) -> DataFrame:
     """Lay out each of the `k` leading components as a grid of pixels, ready for display."""
     basis = principal_components(_load_faces(spark, inputs, size)[1], k)
-    cells = _component_rows(spark, basis).select("component", F.posexplode("loadings").alias("pixel", "value"))
+    cells = _component_rows(spark, basis).select(
+        "component", F.posexplode("loadings").alias("pixel", "value")
+    )
     return cells.select(
         "component",
         F.floor(F.col("pixel") / size.width).cast("int").alias("grid_row"),
@@ -88,13 +102,17 @@ def eigenface_grids(spark: SparkSession, inputs: Inputs, *, k: int = 10, size: S
     )
 
 
-def face_projections(spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE) -> DataFrame:
+def face_projections(
+    spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE
+) -> DataFrame:
     """Compress every image to `k` principal coordinates, and measure the squared error of that."""
     faces, blocks = _load_faces(spark, inputs, size)
     return principal_components(blocks, k).project(faces)
 
 
-def face_truncated_svd(spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE) -> DataFrame:
+def face_truncated_svd(
+    spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE
+) -> DataFrame:
     """Compute the rank-`k` SVD of the centred images: U by file, V by pixel and one row of s."""
     faces, blocks = _load_faces(spark, inputs, size)
     basis = principal_components(blocks, k)
@@ -121,7 +139,9 @@ def face_singular_spectrum(
 
 
 def approx_face_spectrum(
-    spark: SparkSession, inputs: Inputs, *, k: int = 10, error: float = 0.01, size: Size = Size(100, 100)
+    spark: SparkSession, inputs: Inputs, *, k: int = 10, error: float = 0.01, size: Size = Size(
+        100, 100
+    )
 ) -> DataFrame:
     """Estimate the `k` largest singular values of large images, each within the share `error`."""
     with _load_faces(spark, inputs, size)[1].cached() as blocks:
@@ -132,9 +152,14 @@ def approx_face_spectrum(
 
 
 def similar_faces(
-    spark: SparkSession, inputs: Inputs, *, k: int = 10, n_components: int = 10, size: Size = FACE_SIZE
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    k: int = 10,
+    n_components: int = 10,
+    size: Size = FACE_SIZE,
 ) -> DataFrame:
-    """List every image's `k` most similar images, itself included, by cosine of their coordinates."""
+    """List every image's `k` most similar images, itself included, by cosine of coordinates."""
     points, _ = _principal_points(spark, inputs, size, n_components)
     return most_similar(points, "file_path", k).select(
         F.col("query_id").alias("file_path"),
@@ -166,7 +191,9 @@ def _load_faces(spark: SparkSession, inputs: Inputs, size: Size) -> tuple[DataFr
     return faces, Blocks(faces.select("features"), size.n_pixels)
 
 
-def _principal_points(spark: SparkSession, inputs: Inputs, size: Size, k: int) -> tuple[DataFrame, int]:
+def _principal_points(
+    spark: SparkSession, inputs: Inputs, size: Size, k: int
+) -> tuple[DataFrame, int]:
     """Each image's principal coordinates as `features`, and how many there are."""
     faces, blocks = _load_faces(spark, inputs, size)
     basis = principal_components(blocks, k)
@@ -182,4 +209,6 @@ def _centring(blocks: Blocks) -> Scaler:
 def _component_rows(spark: SparkSession, basis: Basis) -> DataFrame:
     components = enumerate(zip(basis.singular_values, basis.components))
     rows = [(number, *component, basis.n_rows) for number, component in components]
-    return local_frame(spark, rows, "component int, singular_value double, loadings array<double>, n_images bigint")
+    return local_frame(
+        spark, rows, "component int, singular_value double, loadings array<double>, n_images bigint"
+    )

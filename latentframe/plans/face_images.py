@@ -11,7 +11,9 @@ from latentframe.sources.sinks import write_table
 from latentframe.storage import output_folder, persisted
 
 
-def list_face_files(spark: SparkSession, inputs: Inputs, *, pattern: str = "/data/faces/*/*") -> DataFrame:
+def list_face_files(
+    spark: SparkSession, inputs: Inputs, *, pattern: str = "/data/faces/*/*"
+) -> DataFrame:
     """List the files that match a path pattern, with their folder, name and size."""
     names = F.split("local_path", "/")
     return list_files(spark, inputs, pattern).select(
@@ -26,7 +28,9 @@ def list_face_files(spark: SparkSession, inputs: Inputs, *, pattern: str = "/dat
 def decode_face_images(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Decode every file into size, channels and raw pixels, and flag those that cannot be read."""
     images = read_images(spark, inputs)
-    return images.select("file_path", is_readable().alias("readable"), "width", "height", "n_channels", "pixels")
+    return images.select(
+        "file_path", is_readable().alias("readable"), "width", "height", "n_channels", "pixels"
+    )
 
 
 def grayscale_images(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -39,16 +43,22 @@ def resize_images(spark: SparkSession, inputs: Inputs, *, size: Size = Size(50,
     """Resize every readable image by nearest neighbour, keeping its channels but not its shape."""
     images = read_images(spark, inputs).where(is_readable())
     images = images.withColumns({"source_width": F.col("width"), "source_height": F.col("height")})
-    return convert_images(images, size).select("file_path", "source_width", "source_height", "n_channels", "pixels")
+    return convert_images(images, size).select(
+        "file_path", "source_width", "source_height", "n_channels", "pixels"
+    )
 
 
 def write_gray_image_table(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, size: Size = Size(100, 100)
 ) -> DataFrame:
-    """Store all images, gray and resized, in the table `gray_images`; list the rest in `unreadable`."""
+    """Store all images, gray and resized, as `gray_images`, and list the rest as `unreadable`."""
     folder = output_folder(spark, output)
     with persisted(convert_images(read_images(spark, inputs), size, gray=True)) as images:
-        unreadable = write_table(images.where(~is_readable()).select("file_path"), folder, "unreadable")
+        unreadable = write_table(
+            images.where(~is_readable()).select("file_path"), folder, "unreadable"
+        )
         report.note("unreadable files", unreadable.count())
-        readable = images.where(is_readable()).select("file_path", "width", "height", "n_channels", "pixels")
+        readable = images.where(is_readable()).select(
+            "file_path", "width", "height", "n_channels", "pixels"
+        )
         return write_table(readable, folder, "gray_images")

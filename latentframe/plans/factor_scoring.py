@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from latentframe.functions.vectors import is_zero
 from latentframe.operators.als import solve_users
-from latentframe.operators.factors import Factors, error_metrics, predict_pairs, recommend, similar_movies
-from latentframe.operators.scaling import table_shape
+from latentframe.operators.factors import (
+    Factors,
+    error_metrics,
+    predict_pairs,
+    recommend,
+    similar_movies,
+)
+from latentframe.operators.scaling import column_summary, table_shape
 from latentframe.sources.catalog import with_titles
 from latentframe.sources.inputs import Inputs, read_table
 from latentframe.sources.ratings import is_usable, read_ratings
@@ -18,21 +24,37 @@ DEFAULT_RECALL = 0.96
 
 def vector_table_shape(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the rows of both factor tables by width, and those that are broken or all zero."""
-    tables = Factors(read_table(spark, inputs, "user_vectors"), read_table(spark, inputs, "movie_vectors"))
+    tables = Factors(
+        read_table(spark, inputs, "user_vectors"), read_table(spark, inputs, "movie_vectors")
+    )
     return table_shape(tables.stacked(), by=["side"])
 
 
-def score_pairs_from_factors(spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK) -> DataFrame:
+def factor_column_summary(
+    spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK
+) -> DataFrame:
+    """Give each factor's mean and variance on both sides, to see if clustering needs scaling."""
+    summary = column_summary(read_factors(spark, inputs, rank).stacked(), by=["side"])
+    return summary.withColumnRenamed("n_examples", "n_vectors")
+
+
+def score_pairs_from_factors(
+    spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK
+) -> DataFrame:
     """Set the predicted rating beside each usable rating whose user and movie have vectors."""
     ratings = read_ratings(spark, inputs).where(is_usable()).drop("rated_at")
     return predict_pairs(ratings, read_factors(spark, inputs, rank))
 
 
-def rating_error_from_factors(spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK) -> DataFrame:
+def rating_error_from_factors(
+    spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK
+) -> DataFrame:
     """Measure how many usable ratings the factors can score, and their squared error on those."""
     ratings = read_ratings(spark, inputs).where(is_usable()).drop("rated_at")
     scored = predict_pairs(ratings, read_factors(spark, inputs, rank), keep_unknown=True)
-    return scored.agg(F.count("*").alias("n_usable"), *error_metrics(F.col("prediction"), F.col("rating")))
+    return scored.agg(
+        F.count("*").alias("n_usable"), *error_metrics(F.col("prediction"), F.col("rating"))
+    )
 
 
 def top_movies_from_factors(
@@ -86,7 +108,9 @@ def approx_cosine_neighbours(
     """
     movies = read_vectors(spark, inputs, "movie_vectors", rank).where(~is_zero(F.col("features")))
     nearest = similar_movies(movies, k, include_self=False, recall=recall)
-    return nearest.select("movie_id", "rank", "neighbour_id", F.col("rounded_score").alias("similarity"))
+    return nearest.select(
+        "movie_id", "rank", "neighbour_id", F.col("rounded_score").alias("similarity")
+    )
 
 
 def solve_user_factors(

@@ -16,7 +16,7 @@ from latentframe.storage import output_folder
 def write_matrix_csv(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, rank: int = DEFAULT_RANK
 ) -> DataFrame:
-    """Export the valid user vectors, by ascending id, to the folder `matrix.csv`; read them back."""
+    """Export the valid user vectors, by ascending id, to `matrix.csv`, and read them back."""
     vectors = read_vectors(spark, inputs, "user_vectors", rank)
     path = write_matrix(vectors, output_folder(spark, output), "matrix", ["user_id"], "features")
     return read_written_matrix(spark, path)
@@ -25,7 +25,9 @@ def write_matrix_csv(
 def read_matrix_csv(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load a headerless CSV matrix as one row per cell, with its row and column position."""
     cells = parse_matrix_lines(read_lines(spark, inputs, "basis_lines"))
-    n_rows, last_column = cells.agg(F.count_if(F.col("col_idx") == 0), F.max("col_idx")).collect()[0]
+    n_rows, last_column = (
+        cells.agg(F.count_if(F.col("col_idx") == 0), F.max("col_idx")).collect()[0]
+    )
     report.shape("the matrix", n_rows, last_column + 1 if n_rows else 0)
     return cells
 

@@ -9,6 +9,7 @@ from latentframe import report
 from latentframe.frames import local_frame
 from latentframe.functions.columns import with_computed
 from latentframe.functions.vectors import clip_negative, equal_up_to_sign
+from latentframe.operators.blocks import Blocks
 from latentframe.operators.categories import category_levels, level_index, one_hot
 from latentframe.operators.decomposition import Scatter, narrow_svd
 from latentframe.operators.scaling import column_summary, fit_scalers
@@ -17,11 +18,12 @@ from latentframe.sources.lines import read_lines
 from latentframe.sources.pages import (
     EXAMPLE_FIELDS,
     N_FEATURES,
-    Examples,
+    cached_examples,
     examples_of,
     parse_page_lines,
     read_examples,
     rejected_pages,
+    stored_examples,
 )
 from latentframe.sources.sinks import write_table
 from latentframe.storage import materialize, output_folder, persisted
@@ -42,15 +44,21 @@ def load_labeled_pages(
     """
     folder = output_folder(spark, output)
     with persisted(parse_page_lines(read_lines(spark, inputs, "page_lines"), n_features)) as parsed:
-        examples = examples_of(parsed).withColumn("clipped_features", F.transform("features", transform))
+        examples = examples_of(parsed).withColumn(
+            "clipped_features", F.transform("features", transform)
+        )
         examples = write_table(examples, folder, "examples")
         rejected = write_table(rejected_pages(parsed), folder, "quarantine")
     report.note("quarantined lines", rejected.count())
-    every_line = examples.withColumn("status", F.lit("ok")).unionByName(rejected, allowMissingColumns=True)
+    every_line = examples.withColumn("status", F.lit("ok")).unionByName(
+        rejected, allowMissingColumns=True
+    )
     return every_line.select("line_no", "status", *EXAMPLE_FIELDS, "clipped_features")
 
 
-def feature_column_summary(spark: SparkSession, inputs: Inputs, *, n_features: int = N_FEATURES) -> DataFrame:
+def feature_column_summary(
+    spark: SparkSession, inputs: Inputs, *, n_features: int = N_FEATURES
+) -> DataFrame:
     """Compute the mean and sample variance of every page feature."""
     return column_summary(read_examples(spark, inputs, n_features))
 
@@ -60,21 +68,23 @@ def standardize_features(
 ) -> DataFrame:
     """Rescale every feature to mean 0 and sample deviation 1; a constant feature becomes 0.
 
-    The table `scaler` keeps means and deviations, for `Scaler.from_frame` to scale other data alike.
+    Means and deviations go to the table `scaler`. `Scaler.from_frame` scales other data alike.
     """
-    examples = Examples.load(spark, inputs, n_features)
-    with examples.blocks() as blocks:
-        (scaler,) = fit_scalers(blocks)
+    examples = stored_examples(spark, inputs, n_features)
+    (scaler,) = fit_scalers(Blocks(examples.select("features"), n_features))
     write_table(scaler.to_frame(spark).coalesce(1), output_folder(spark, output), "scaler")
-    return scaler.transform(examples.rows.select("line_no", "label", "features"))
+    return scaler.transform(examples.select("line_no", "label", "features"))
 
 
-def page_category_one_hot(spark: SparkSession, inputs: Inputs, *, n_features: int = N_FEATURES) -> DataFrame:
+def page_category_one_hot(
+    spark: SparkSession, inputs: Inputs, *, n_features: int = N_FEATURES
+) -> DataFrame:
     """Number the page categories in byte order, and give each example its full indicator vector."""
-    examples = read_examples(spark, inputs, n_features).select("line_no", "category")
-    examples = materialize(examples)
+    examples = materialize(read_examples(spark, inputs, n_features).select("line_no", "category"))
     levels = list(category_levels(examples, ["category"])["category"])
-    indexed = with_computed(examples, category_index=level_index(F.col("category"), levels, "string"))
+    indexed = with_computed(
+        examples, category_index=level_index(F.col("category"), levels, "string")
+    )
     return indexed.withColumn("one_hot", one_hot(F.col("category_index"), len(levels)))
 
 
@@ -91,7 +101,7 @@ def pca_svd_agreement(
     Both describe the standardized features but are computed apart: one from the covariance matrix,
     the other from a QR factorization of the rows.
     """
-    with Examples.load(spark, inputs, n_features).blocks() as blocks:
+    with cached_examples(spark, inputs, n_features) as blocks:
         (scaler,) = fit_scalers(blocks)
         basis = Scatter(blocks, scaler).components(k).significant()
         singular_values, right_vectors = narrow_svd(blocks, scaler)
@@ -102,4 +112,6 @@ def pca_svd_agreement(
         "component int, variance double, singular_value double, "
         "pca_loadings array<double>, svd_loadings array<double>",
     )
-    return both.withColumn("agrees", equal_up_to_sign(F.col("pca_loadings"), F.col("svd_loadings"), tolerance))
+    return both.withColumn(
+        "agrees", equal_up_to_sign(F.col("pca_loadings"), F.col("svd_loadings"), tolerance)
+    )

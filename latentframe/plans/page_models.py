@@ -1,9 +1,9 @@
 """Jobs that train one page classifier and return its parameters or predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latentframe.frames import local_frame
+from latentframe.operators.blocks import Blocks
 from latentframe.operators.linear import (
     LOGISTIC,
     SVM,
@@ -17,7 +17,7 @@ from latentframe.operators.naive_bayes import NaiveBayes, feature_totals
 from latentframe.operators.scaling import fit_scalers
 from latentframe.operators.trees import fit_tree
 from latentframe.sources.inputs import Inputs, table_path
-from latentframe.sources.pages import N_FEATURES, Examples, read_examples
+from latentframe.sources.pages import N_FEATURES, cached_examples, read_examples, stored_examples
 from latentframe.sources.sinks import write_table
 from latentframe.storage import output_folder
 
@@ -25,28 +25,35 @@ MODEL_TABLE = "logistic_model"
 
 
 def logistic_weights(
-    spark: SparkSession, inputs: Inputs, *, descent: Descent = LOGISTIC, n_features: int = N_FEATURES
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    descent: Descent = LOGISTIC,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Train logistic regression by full-batch gradient steps on standardized features."""
-    return _weights(Examples.load(spark, inputs, n_features), descent)
+    return _weights(spark, inputs, descent, n_features)
 
 
 def svm_weights(
     spark: SparkSession, inputs: Inputs, *, descent: Descent = SVM, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Train a linear support vector machine by full-batch steps on standardized features."""
-    return _weights(Examples.load(spark, inputs, n_features), descent)
+    return _weights(spark, inputs, descent, n_features)
 
 
 def logistic_optimum(
     spark: SparkSession, inputs: Inputs, *, l2: float = 0.01, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Train penalized logistic regression to convergence, with no step size to tune."""
-    examples = Examples.load(spark, inputs, n_features)
-    with examples.blocks() as blocks:
+    with cached_examples(spark, inputs, n_features) as blocks:
         model, objective = fit_logistic_optimum(blocks, *fit_scalers(blocks), l2)
-    rows = [(*weight, objective, examples.count) for weight in enumerate(model.weights) if examples.count]
-    return local_frame(spark, rows, "feature_idx int, weight double, objective double, n_examples bigint")
+    rows = [
+        (*weight, objective, blocks.n_rows) for weight in enumerate(model.weights) if blocks.n_rows
+    ]
+    return local_frame(
+        spark, rows, "feature_idx int, weight double, objective double, n_examples bigint"
+    )
 
 
 def naive_bayes_model(
@@ -61,14 +68,18 @@ def naive_bayes_model(
         for label in labels
         for feature, likelihood in enumerate(model.likelihoods[label])
     ]
-    return local_frame(spark, rows, "label int, feature_idx int, n_examples bigint, prior double, likelihood double")
+    return local_frame(
+        spark,
+        rows,
+        "label int, feature_idx int, n_examples bigint, prior double, likelihood double",
+    )
 
 
 def decision_tree_model(
     spark: SparkSession, inputs: Inputs, *, depth: int = 5, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Grow an entropy decision tree on the unscaled features, and return its nodes."""
-    return fit_tree(Examples.load(spark, inputs, n_features).rows, depth).to_frame(spark)
+    return fit_tree(stored_examples(spark, inputs, n_features), depth).to_frame(spark)
 
 
 def predict_page_labels(
@@ -79,27 +90,26 @@ def predict_page_labels(
     descent: Descent = LOGISTIC,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Train a logistic model, save its scaling and weights, and score every page with the saved one.
-
-    `score_pages` applies the table `logistic_model` to other pages later.
-    """
-    examples = Examples.load(spark, inputs, n_features)
-    fitted = _fit_standardized(examples, descent).to_frame(spark)
-    saved = write_table(fitted.coalesce(1), output_folder(spark, output), MODEL_TABLE)
-    return LinearModel.from_frame(saved).transform(examples.rows.drop("category"))
+    """Train a logistic model, save it as `logistic_model`, and run `score_pages` on it."""
+    folder = output_folder(spark, output)
+    with cached_examples(spark, inputs, n_features) as blocks:
+        model = _fit_standardized(blocks, descent)
+    write_table(model.to_frame(spark).coalesce(1), folder, MODEL_TABLE)
+    return score_pages(spark, inputs, model=folder)
 
 
 def score_pages(spark: SparkSession, inputs: Inputs, *, model: str) -> DataFrame:
-    """Score pages with the model that `predict_page_labels` saved in the folder `model`."""
+    """Give every page a probability and a 0/1 prediction by the model saved in a folder."""
     loaded = LinearModel.from_frame(spark.read.parquet(table_path(model, MODEL_TABLE)))
     return loaded.transform(read_examples(spark, inputs, loaded.encoder.width).drop("category"))
 
 
-def _fit_standardized(examples: Examples, descent: Descent) -> LinearModel:
-    with examples.blocks() as blocks:
-        return fit_descents(blocks, [TrainingSet(*fit_scalers(blocks))], [descent])[0][0]
+def _fit_standardized(blocks: Blocks, descent: Descent) -> LinearModel:
+    return fit_descents(blocks, [TrainingSet(*fit_scalers(blocks))], [descent])[0][0]
 
 
-def _weights(examples: Examples, descent: Descent) -> DataFrame:
-    weights = _fit_standardized(examples, descent).to_frame(examples.rows.sparkSession)
-    return weights.where(F.lit(examples.count > 0)).select("feature_idx", "weight", "iterations")
+def _weights(spark: SparkSession, inputs: Inputs, descent: Descent, n_features: int) -> DataFrame:
+    with cached_examples(spark, inputs, n_features) as blocks:
+        model = _fit_standardized(blocks, descent)
+    rows = [(*weight, model.iterations) for weight in enumerate(model.weights) if blocks.n_rows]
+    return local_frame(spark, rows, "feature_idx int, weight double, iterations int")

@@ -1,10 +1,20 @@
-"""Jobs that judge raw page features as scores for the label."""
+"""Jobs that rate raw page features as scores for the label."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentframe.functions.rates import above_threshold, confusion_counts, confusion_rates, ratio_percent_text
-from latentframe.operators.evaluation import approximate_roc_areas, curve_areas, curve_points, score_counts
+from latentframe.functions.rates import (
+    above_threshold,
+    confusion_counts,
+    confusion_rates,
+    ratio_percent_text,
+)
+from latentframe.operators.evaluation import (
+    approximate_roc_areas,
+    curve_areas,
+    curve_points,
+    score_counts,
+)
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.pages import N_FEATURES, read_examples
 
@@ -12,7 +22,7 @@ from latentframe.sources.pages import N_FEATURES, read_examples
 def score_curve_points(
     spark: SparkSession, inputs: Inputs, *, feature: int = 0, n_features: int = N_FEATURES
 ) -> DataFrame:
-    """Compute every point of one feature's ROC and precision-recall curves, to choose a threshold."""
+    """List every point of a feature's ROC and precision-recall curves, to choose a threshold."""
     examples = read_examples(spark, inputs, n_features)
     counts = score_counts(examples.select("label", F.col("features")[feature].alias("score")))
     n_positive, n_negative = counts.agg(F.sum("positives"), F.sum("negatives")).collect()[0]
@@ -27,7 +37,9 @@ def score_curve_points(
     )
 
 
-def feature_curve_areas(spark: SparkSession, inputs: Inputs, *, n_features: int = N_FEATURES) -> DataFrame:
+def feature_curve_areas(
+    spark: SparkSession, inputs: Inputs, *, n_features: int = N_FEATURES
+) -> DataFrame:
     """Measure how well each feature ranks the labels, by exact areas under both curves."""
     examples = read_examples(spark, inputs, n_features)
     scored = examples.select("label", F.posexplode("features").alias("feature_idx", "score"))
@@ -37,7 +49,7 @@ def feature_curve_areas(spark: SparkSession, inputs: Inputs, *, n_features: int
 def approx_curve_areas(
     spark: SparkSession, inputs: Inputs, *, error: float = 0.004, n_features: int = N_FEATURES
 ) -> DataFrame:
-    """Estimate each feature's area under the ROC curve within `error`, without ordering its scores."""
+    """Estimate each feature's area under the ROC curve within `error`, without sorting scores."""
     return approximate_roc_areas(read_examples(spark, inputs, n_features), n_features, error)
 
 
@@ -52,6 +64,8 @@ def threshold_report_by_category(
     """Predict 1 where a feature exceeds a threshold, and report the outcome per page category."""
     prediction = above_threshold(F.col("features")[feature], threshold)
     by_category = read_examples(spark, inputs, n_features).groupBy("category")
-    counts, rates = by_category.agg(*confusion_counts(prediction, F.col("label"))), confusion_rates()
+    counts, rates = (
+        by_category.agg(*confusion_counts(prediction, F.col("label"))), confusion_rates()
+    )
     text = ratio_percent_text(F.col("tp") + F.col("tn"), rates["n_examples"])
     return counts.withColumns({"accuracy": rates["accuracy"], "accuracy_text": text})

@@ -1,10 +1,16 @@
-"""Jobs that split the rating log into training and test sets. Every row takes part, usable or not."""
+"""Jobs that split all rows of the rating log, usable or not, into training and test sets."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe.operators.ordering import with_row_number
-from latentframe.operators.splits import RandomSplit, consecutive_fold, per_group_holdout, split_name, with_nth
+from latentframe.operators.splits import (
+    RandomSplit,
+    consecutive_fold,
+    per_group_holdout,
+    split_name,
+    with_nth,
+)
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.ratings import RATING_FIELDS, read_ratings
 from latentframe.sources.sinks import write_sorted_sets
@@ -26,7 +32,9 @@ def write_five_fold_splits(
     sets = {fold: split_name(F.col("test_fold") == fold) for fold in range(1, n_folds + 1)}
     _write_sets(folded, output_folder(spark, output), "fold", sets)
     placed = with_row_number(folded, "sort_position", SET_ORDER, by=["test_fold"])
-    return placed.select("line_no", F.col("test_fold").alias("fold"), "sort_position", *RATING_FIELDS)
+    return placed.select(
+        "line_no", F.col("test_fold").alias("fold"), "sort_position", *RATING_FIELDS
+    )
 
 
 def write_per_user_holdouts(
@@ -43,11 +51,18 @@ def write_per_user_holdouts(
         "b": split_name(F.col("nth").between(n_held_out + 1, 2 * n_held_out)),
     }
     _write_sets(numbered, output_folder(spark, output), "holdout", sets)
-    return numbered.drop("rated_at").withColumns({f"split_{name}": side for name, side in sets.items()})
+    return numbered.drop("rated_at").withColumns(
+        {f"split_{name}": side for name, side in sets.items()}
+    )
 
 
 def capped_user_holdout(
-    spark: SparkSession, inputs: Inputs, *, start: int = 1, stop: int = 10, max_test: int | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    start: int = 1,
+    stop: int = 10,
+    max_test: int | None = None,
 ) -> DataFrame:
     """Hold out each user's rows number `start` to `stop`, in log order, until `max_test` are taken.
 

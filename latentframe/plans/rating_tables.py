@@ -8,7 +8,7 @@ from latentframe.frames import stack
 from latentframe.operators.joins import lookup_join
 from latentframe.operators.ordering import top_per_group
 from latentframe.sources.catalog import read_catalog, read_entries, with_titles
-from latentframe.sources.inputs import Inputs
+from latentframe.sources.inputs import Inputs, locate, table_path
 from latentframe.sources.lines import read_lines
 from latentframe.sources.ratings import (
     DELIVERY,
@@ -18,17 +18,20 @@ from latentframe.sources.ratings import (
     from_source,
     is_usable,
     parse_rating_lines,
+    quarantine_table,
     read_profiles,
     read_ratings,
     rejected_lines,
 )
 from latentframe.sources.sinks import write_table
-from latentframe.storage import materialize, output_folder
+from latentframe.storage import materialize, output_folder, qualified
 
 MIN_MOVIES = 20
 
 
-def ingest_rating_lines(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+def ingest_rating_lines(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None
+) -> DataFrame:
     """Parse raw deliveries into the table `ratings`, and put bad lines in the table `quarantine`.
 
     Rows sent twice count once. Returns every line with its status.
@@ -43,18 +46,22 @@ def ingest_rating_lines(spark: SparkSession, inputs: Inputs, *, output: str | No
     return every_line.select("line_no", "file_name", "status", *RATING_FIELDS)
 
 
-def merge_rating_deliveries(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+def merge_rating_deliveries(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None
+) -> DataFrame:
     """Upsert deliveries into the table of each user's latest rating of each movie, and return it.
 
     The first run fills the table from the log. Later runs with the same `output` write only their
-    deliveries, and applying one again changes nothing. Invalid lines go to the table `quarantine`.
+    deliveries, and applying one again changes nothing. Invalid lines gather in `quarantine`.
     """
     folder = output_folder(spark, output)
     table = current_ratings_table(spark, folder)
     if table.version < 0:
         table.upsert(from_source(read_ratings(spark, inputs), LOG))
     parsed = parse_rating_lines(read_lines(spark, inputs, "rating_lines"))
-    report.note("quarantined lines", write_table(rejected_lines(parsed), folder, "quarantine").count())
+    quarantine = quarantine_table(spark, folder)
+    quarantine.upsert(rejected_lines(parsed))
+    report.note("lines in quarantine", quarantine.read().count())
     table.upsert(from_source(parsed, DELIVERY))
     return table.read().drop("line_no")
 
@@ -88,26 +95,37 @@ def keep_active_complete_users(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, min_movies: int = MIN_MOVIES
 ) -> DataFrame:
     """Write the table `ratings` of users with enough rated movies and a complete profile."""
+    folder = output_folder(spark, output)
+    if qualified(spark, table_path(folder, "ratings")) == qualified(
+        spark, locate(inputs, "ratings")
+    ):
+        raise ValueError("the output would replace the ratings that are being read")
     usable = read_ratings(spark, inputs).where(is_usable())
     is_complete = F.col("age").isNotNull()
     for answer in ("gender", "occupation", "zip_code"):
         is_complete &= F.trim(answer) != ""
     complete = read_profiles(spark, inputs).where(is_complete)
     active = usable.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_rated"))
-    staying = materialize(active.where(F.col("n_rated") >= min_movies).join(complete, "user_id").select("user_id"))
+    staying = materialize(
+        active.where(F.col("n_rated") >= min_movies).join(complete, "user_id").select("user_id")
+    )
     kept = lookup_join(usable, staying, ["user_id"], "semi").select("line_no", *RATING_FIELDS)
-    return write_table(kept, output_folder(spark, output), "ratings")
+    return write_table(kept, folder, "ratings")
 
 
 def user_top_rated(spark: SparkSession, inputs: Inputs, *, k: int = 10) -> DataFrame:
     """List every user's `k` highest ratings with titles; ties go to the lower movie id."""
     usable = read_ratings(spark, inputs).where(is_usable()).drop("rated_at")
     highest = top_per_group(usable, ["user_id"], [F.desc("rating"), "movie_id", "line_no"], k)
-    return with_titles(highest, inputs).select("user_id", "rank", "movie_id", "rating", "line_no", "title")
+    return with_titles(highest, inputs).select(
+        "user_id", "rank", "movie_id", "rating", "line_no", "title"
+    )
 
 
 def ratings_with_titles_and_genres(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Attach the movie's title and its space-separated genre names to every row of the log."""
     log = read_ratings(spark, inputs).drop("rated_at")
     catalog = read_catalog(spark, inputs).withColumn("genres", F.array_join("genres", " "))
-    return lookup_join(log, materialize(catalog), ["movie_id"]).select(*log.columns, "title", "genres")
+    return lookup_join(log, materialize(catalog), ["movie_id"]).select(
+        *log.columns, "title", "genres"
+    )

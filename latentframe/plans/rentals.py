@@ -14,7 +14,12 @@ from latentframe.operators.regression import fit_ridge, with_prediction
 from latentframe.operators.splits import RandomSplit
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.lines import read_lines
-from latentframe.sources.rentals import CATEGORY_FIELDS, READING_FIELDS, RENTAL_FIELDS, parse_rental_lines
+from latentframe.sources.rentals import (
+    CATEGORY_FIELDS,
+    READING_FIELDS,
+    RENTAL_FIELDS,
+    parse_rental_lines,
+)
 from latentframe.sources.sinks import write_table
 from latentframe.storage import materialize, output_folder
 
@@ -32,7 +37,9 @@ def rental_season_index(spark: SparkSession, inputs: Inputs, *, field: int = 2)
     return index.select(name, "category_index", F.col("n_rows").alias("n_lines"))
 
 
-def ingest_rental_records(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+def ingest_rental_records(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None
+) -> DataFrame:
     """Parse rental lines into the table `rentals`, and put invalid ones in the table `quarantine`.
 
     `total_matches` says whether a record's casual and registered rentals add up to its total.
@@ -60,7 +67,7 @@ def rental_feature_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def rental_demand_regression(
     spark: SparkSession, inputs: Inputs, *, l2: float = 0.001, split: RandomSplit = RandomSplit()
 ) -> DataFrame:
-    """Fit hourly rentals to calendar and weather by ridge regression, and predict held-out hours."""
+    """Fit rentals to calendar and weather by ridge regression, and predict held-out hours."""
     records = _valid_records(spark, inputs)
     train, test = records.where(~split.is_test("line_no")), records.where(split.is_test("line_no"))
     features, width = _feature_vector(train)
@@ -80,6 +87,9 @@ def _valid_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def _feature_vector(records: DataFrame) -> tuple[Column, int]:
     """The `features` expression for the category values that occur in `records`, and its width."""
     levels = category_levels(records, CATEGORY_FIELDS)
-    blocks = [one_hot(level_index(F.col(name), values, "bigint"), len(values)) for name, values in levels.items()]
+    blocks = [
+        one_hot(level_index(F.col(name), values, "bigint"), len(values))
+        for name, values in levels.items()
+    ]
     width = sum(map(len, levels.values())) + len(READING_FIELDS)
     return F.concat(*blocks, F.array(*READING_FIELDS)).alias("features"), width

@@ -1,5 +1,6 @@
 SELECT line_no, user_id, CASE
-    WHEN is_candidate AND (cap = 0 OR sum(is_candidate::INT) OVER (ORDER BY line_no) <= cap) THEN 'test'
+    WHEN is_candidate AND (cap = 0 OR sum(is_candidate::INT) OVER (ORDER BY line_no) <= cap)
+        THEN 'test'
     ELSE 'train'
 END AS split
 FROM (

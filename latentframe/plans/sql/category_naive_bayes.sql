@@ -2,7 +2,8 @@ WITH $examples,
 counted AS (
     SELECT label, count(DISTINCT category) OVER () AS k,
         sum(label) OVER () AS n1, sum(1 - label) OVER () AS n0,
-        sum(label) OVER (PARTITION BY category) AS m1, sum(1 - label) OVER (PARTITION BY category) AS m0
+        sum(label) OVER (PARTITION BY category) AS m1,
+            sum(1 - label) OVER (PARTITION BY category) AS m0
     FROM examples
 ),
 predictions AS (

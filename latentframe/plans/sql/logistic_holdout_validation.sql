@@ -1,7 +1,8 @@
 WITH RECURSIVE $examples, $scaled_cells,
 sides AS (
     SELECT line_no,
-        if(('0x' || left(md5('123:' || line_no), 8))::BIGINT / 2 ** 32 < 0.6, 'train', 'test') AS split
+        if(('0x' || left(md5('123:' || line_no), 8))::BIGINT / 2 ** 32 < 0.6, 'train', 'test')
+            AS split
     FROM examples
 ),
 runs (run, is_hinge, max_iterations, step, l2) AS (

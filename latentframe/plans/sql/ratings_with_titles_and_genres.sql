@@ -1,7 +1,8 @@
 WITH $entries, $genre_names,
 described AS (
     SELECT movie_id, title, coalesce(
-        (SELECT string_agg(name, ' ' ORDER BY genre_idx) FROM genre_names WHERE flags[genre_idx + 1] = 1),
+        (SELECT string_agg(name, ' ' ORDER BY genre_idx)
+        FROM genre_names WHERE flags[genre_idx + 1] = 1),
         ''
     ) AS genres
     FROM entries

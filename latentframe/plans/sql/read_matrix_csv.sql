@@ -1,5 +1,6 @@
 WITH matrix_rows AS (
-    SELECT row_number() OVER (ORDER BY line_no) - 1 AS row_idx, string_split(rtrim(line, ','), ',') AS f
+    SELECT row_number() OVER (ORDER BY line_no) - 1 AS row_idx,
+        string_split(rtrim(line, ','), ',') AS f
     FROM basis_lines
     WHERE rtrim(line, ',') <> ''
 )

@@ -1,5 +1,7 @@
 WITH $rentals,
-categories AS (SELECT line_no, unnest(range(8)) AS field, unnest(f[3:10])::BIGINT AS value FROM rentals),
+categories AS (
+    SELECT line_no, unnest(range(8)) AS field, unnest(f[3:10])::BIGINT AS value FROM rentals
+),
 levels AS (SELECT DISTINCT field, value AS level FROM categories),
 indicators AS (
     SELECT line_no, list((value = level)::DOUBLE ORDER BY field, level) AS flags

@@ -11,7 +11,8 @@ curve_points AS (
 trapezoids AS (
     SELECT trial,
         (fallout - lag(fallout, 1, 0) OVER w) * (recall + lag(recall, 1, 0) OVER w) / 2 AS roc,
-        (recall - lag(recall, 1, 0) OVER w) * (hit_rate + lag(hit_rate, 1, hit_rate) OVER w) / 2 AS pr
+        (recall - lag(recall, 1, 0) OVER w) * (hit_rate + lag(hit_rate, 1, hit_rate) OVER w) / 2
+            AS pr
     FROM curve_points
     WINDOW w AS (PARTITION BY trial ORDER BY score DESC)
 ),

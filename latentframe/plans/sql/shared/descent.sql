@@ -1,4 +1,5 @@
--- Needs `runs` (run, is_hinge, max_iterations, step, l2) and `training`, a subset of `scaled_cells`.
+-- Needs `runs` (run, is_hinge, max_iterations, step, l2)
+-- and `training`, a subset of `scaled_cells`.
 descent (run, t, feature_idx, weight, has_stopped) AS (
     SELECT DISTINCT run, 0, feature_idx, 0::DOUBLE, false FROM runs, training
     UNION ALL

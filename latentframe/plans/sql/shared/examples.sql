@@ -22,5 +22,6 @@ examples AS MATERIALIZED (
     WHERE status = 'ok'
 ),
 cells AS (
-    SELECT line_no, label, unnest(range(22))::INT AS feature_idx, unnest(features) AS x FROM examples
+    SELECT line_no, label, unnest(range(22))::INT AS feature_idx, unnest(features) AS x
+    FROM examples
 )

@@ -1,5 +1,6 @@
 rentals AS MATERIALIZED (
-    SELECT * FROM (SELECT line_no, file_name, string_split(rtrim(line, ','), ',') AS f FROM rental_lines)
+    SELECT * FROM (SELECT line_no, file_name, string_split(rtrim(line, ','), ',') AS f
+    FROM rental_lines)
     WHERE len(f) = 17
         AND regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
         AND TRY_CAST(f[2] AS DATE) >= DATE '0001-01-01'

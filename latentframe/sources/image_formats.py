@@ -30,7 +30,9 @@ def decode_image(data: bytes | None) -> np.ndarray | None:
 
 
 def _decode_bmp(data: bytes) -> np.ndarray:
-    start, header_size, width, height, _, bits, compression = struct.unpack_from("<IIiiHHI", data, 10)
+    start, header_size, width, height, _, bits, compression = (
+        struct.unpack_from("<IIiiHHI", data, 10)
+    )
     stride = (3 * width + 3) // 4 * 4
     if header_size < 40 or bits != 24 or compression or width <= 0 or height == 0:
         raise ValueError("unsupported BMP")
@@ -96,14 +98,18 @@ def _unfilter_by_diagonals(filters: np.ndarray, deltas: np.ndarray) -> np.ndarra
             flat[start + shift : stop + shift : width] for shift in (0, 1, width + 1, width + 2)
         )
         for kind, applies in kinds.items():
-            np.add(own, _prediction(kind, left, up, corner), out=own, where=applies[first : last + 1])
+            np.add(
+                own, _prediction(kind, left, up, corner), out=own, where=applies[first : last + 1]
+            )
         own &= 255
     return padded[1:, 1:].astype(np.uint8)
 
 
 def _prediction(kind: int, left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
-    if kind != PAETH:
-        return left if kind == SUB else up if kind == UP else (left + up) >> 1
+    if kind in (SUB, UP):
+        return left if kind == SUB else up
+    if kind == AVERAGE:
+        return (left + up) >> 1
     down, across = up - corner, left - corner
     to_left, to_up, to_corner = np.abs(down), np.abs(across), np.abs(down + across)
     others = np.where(to_up <= to_corner, up, corner)

@@ -90,7 +90,9 @@ def list_files(spark: SparkSession, inputs: Inputs, pattern: str) -> DataFrame:
     local_path = F.regexp_replace("file_path", r"\Afile:", "").alias("local_path")
     if is_table(inputs, "face_files"):
         files = read_table(spark, inputs, "face_files").where(_matches_stars(local_path, pattern))
-        return files.select("file_path", local_path, F.length("file_bytes").cast("bigint").alias("n_bytes"))
+        return files.select(
+            "file_path", local_path, F.length("file_bytes").cast("bigint").alias("n_bytes")
+        )
     tree = qualified(spark, locate(inputs, "face_files"))
     files = spark.read.format("binaryFile").load(tree)
     if "*" in tree:

@@ -10,11 +10,12 @@ from latentframe.frames import local_frame
 from latentframe.functions.text import has_fields, split_fields, to_number
 from latentframe.operators.ordering import with_row_number
 from latentframe.sources.lines import read_text
+from latentframe.storage import claim
 
 
 def write_matrix(rows: DataFrame, folder: str, name: str, order: Sequence[str], cells: str) -> str:
     """Write a vector column so that its files, taken by name, hold the rows in `order`."""
-    path = f"{folder}/{name}.csv"
+    path = claim(rows.sparkSession, f"{folder}/{name}.csv")
     line = F.array_join(F.col(cells).cast("array<string>"), ",")
     rows.orderBy(*order).select(line).write.mode("overwrite").text(path)
     return path

@@ -66,7 +66,9 @@ class MergeTable:
         """Merge rows into the table. A `version` that is already stored is not applied again."""
         version = self.version + 1 if version is None else version
         if version > self.version:
-            self._write(self._merged(changes.withColumn(VERSION, F.lit(version))), "changes", version)
+            self._write(
+                self._merged(changes.withColumn(VERSION, F.lit(version))), "changes", version
+            )
         if len(self._live_parts()) > self.max_changes:
             self._write(self.read(), "snapshot", self.version)
 
@@ -77,13 +79,17 @@ class MergeTable:
 
     def superseded(self) -> list[str]:
         """The folders that a retention job may remove once no older reader is running."""
-        stored = [self._path(kind, n) for kind in ("changes", "snapshot") for n in self._versions(kind)]
+        stored = [
+            self._path(kind, n) for kind in ("changes", "snapshot") for n in self._versions(kind)
+        ]
         return sorted(set(stored) - {path for _, path in self._live_parts()})
 
     def _live_parts(self) -> list[tuple[int, str]]:
         base = max(self._versions("snapshot"), default=-1)
         parts = [(base, self._path("snapshot", base))] if base >= 0 else []
-        return parts + [(n, self._path("changes", n)) for n in self._versions("changes") if n > base]
+        return parts + [
+            (n, self._path("changes", n)) for n in self._versions("changes") if n > base
+        ]
 
     def _versions(self, kind: str) -> list[int]:
         markers = matching_paths(self.spark, f"{self.folder}/{kind}-*/_SUCCESS")

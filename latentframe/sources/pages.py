@@ -1,8 +1,7 @@
 """Labelled web pages: quoted, tab-separated lines with a category, features and a 0/1 label."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,26 +72,29 @@ def read_examples(spark: SparkSession, inputs: Inputs, n_features: int) -> DataF
     return examples_of(parse_page_lines(read_lines(spark, inputs, "page_lines"), n_features))
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Parsed examples kept in the shared folder, for jobs that read them many times."""
-
-    rows: DataFrame
-    count: int
-    width: int
-
-    @classmethod
-    def load(cls, spark: SparkSession, inputs: Inputs, n_features: int) -> "Examples":
-        """Parse the page lines once, and report how many were skipped."""
-        lines = read_lines(spark, inputs, "page_lines")
-        rows = materialize(examples_of(parse_page_lines(lines, n_features)))
-        count = rows.count()
-        report.note("skipped lines", lines.count() - count)
-        return cls(rows, count, n_features)
-
-    @contextmanager
-    def blocks(self, **columns: Column) -> Iterator[Blocks]:
-        """Label, features and further named columns, cached for an iterative fit."""
-        chosen = self.rows.withColumns(columns).select("label", "features", *columns)
-        with Blocks(chosen, self.width).cached() as blocks:
-            yield blocks
+def stored_examples(spark: SparkSession, inputs: Inputs, n_features: int) -> DataFrame:
+    """The examples, parsed once into the shared folder. The number of skipped lines is reported."""
+    lines = read_lines(spark, inputs, "page_lines")
+    examples = materialize(examples_of(parse_page_lines(lines, n_features)))
+    report.note("skipped lines", lines.count() - examples.count())
+    return examples
+
+
+@contextmanager
+def cached_examples(
+    spark: SparkSession, inputs: Inputs, n_features: int, **columns: Column
+) -> Iterator[Blocks]:
+    """The examples, parsed once into `example_blocks`. The number of skipped lines is reported."""
+    lines = read_lines(spark, inputs, "page_lines")
+    examples = examples_of(parse_page_lines(lines, n_features))
+    with example_blocks(examples, n_features, **columns) as blocks:
+        report.note("skipped lines", lines.count() - blocks.n_rows)
+        yield blocks
+
+
+def example_blocks(
+    examples: DataFrame, n_features: int, **columns: Column
+) -> AbstractContextManager[Blocks]:
+    """Label, features and further named columns, cached for the passes of an iterative fit."""
+    chosen = examples.withColumns(columns).select("label", "features", *columns)
+    return Blocks(chosen, n_features).cached()

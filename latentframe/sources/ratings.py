@@ -8,7 +8,7 @@ from latentframe.functions.columns import with_computed
 from latentframe.functions.text import split_fields, to_integer, to_number
 from latentframe.sources.inputs import Inputs, is_table, read_table
 from latentframe.sources.lines import read_lines
-from latentframe.sources.merge_table import MergeTable, keep_first
+from latentframe.sources.merge_table import MergeTable, keep_first, keep_newest
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 RATING_FIELDS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -64,21 +64,35 @@ def current_ratings_table(spark: SparkSession, folder: str) -> MergeTable:
     The greatest `rated_at` wins, null being lowest; then a delivery beats the log; then the higher
     `line_no`. The order in which rows arrive, and how often, makes no difference.
     """
-    schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint, line_no bigint, source string"
-    latest = [F.desc_nulls_last("rated_at"), F.desc(F.col("source") == DELIVERY), F.desc("line_no")]
-    return MergeTable(spark, f"{folder}/current_ratings", schema, keep_first(["user_id", "movie_id"], latest))
+    schema = (
+        "user_id bigint, movie_id bigint, rating double, rated_at bigint, "
+        "line_no bigint, source string"
+    )
+    precedence = ["rated_at", F.col("source") == DELIVERY, "line_no", "rating"]
+    latest = keep_first(["user_id", "movie_id"], [F.desc_nulls_last(each) for each in precedence])
+    return MergeTable(spark, f"{folder}/current_ratings", schema, latest)
+
+
+def quarantine_table(spark: SparkSession, folder: str) -> MergeTable:
+    """The `rejected_lines` of all deliveries so far, each once."""
+    schema = "line_no bigint, file_name string, line string, status string"
+    return MergeTable(spark, f"{folder}/quarantine", schema, keep_newest("file_name", "line_no"))
 
 
 def from_source(ratings: DataFrame, source: str) -> DataFrame:
     """The usable ones of some ratings, as rows for the table of current ratings."""
-    return ratings.where(is_usable()).select(*RATING_FIELDS, "line_no", F.lit(source).alias("source"))
+    return ratings.where(is_usable()).select(
+        *RATING_FIELDS, "line_no", F.lit(source).alias("source")
+    )
 
 
 def read_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """One profile per user, from its table or from pipe-separated files, where the last line wins."""
+    """One profile per user, from its table or from the user's last pipe-separated line."""
     if is_table(inputs, "user_profiles"):
         return read_table(spark, inputs, "user_profiles")
-    lines = with_computed(read_lines(spark, inputs, "user_profiles"), fields=split_fields(F.col("line"), "|"))
+    lines = with_computed(
+        read_lines(spark, inputs, "user_profiles"), fields=split_fields(F.col("line"), "|")
+    )
     latest = lines.groupBy(to_integer(F.get("fields", 0)).alias("user_id")).agg(
         F.max_by("fields", "line_no").alias("fields")
     )

@@ -4,23 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentframe.functions.columns import with_computed
-from latentframe.functions.text import split_fields, to_date, to_integer, to_number
+from latentframe.functions.text import DATE_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN, matches
 
 # The fields of a record, in file order.
 CATEGORY_FIELDS = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit"]
 READING_FIELDS = ["temp", "atemp", "hum", "windspeed"]
-RENTAL_FIELDS = ["instant", "dteday", *CATEGORY_FIELDS, *READING_FIELDS, "casual", "registered", "cnt"]
+RENTAL_FIELDS = [
+    "instant",
+    "dteday",
+    *CATEGORY_FIELDS,
+    *READING_FIELDS,
+    "casual",
+    "registered",
+    "cnt",
+]
+
+# How a field is written, and its type. Fields that are not listed are integers.
+INTEGER, NUMBER, DATE = (
+    (INTEGER_PATTERN, "bigint"), (NUMBER_PATTERN, "double"), (DATE_PATTERN, "date")
+)
+FIELD_KINDS = {"dteday": DATE, **dict.fromkeys(READING_FIELDS, NUMBER)}
 
 
 def parse_rental_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each line, and `is_valid`: whether all of them, and no more, are there."""
-    parsers = dict.fromkeys(READING_FIELDS, to_number) | {"dteday": to_date}
+    """Add each line's typed fields, and `is_valid`: whether it holds all of them and no more."""
+    kinds = [FIELD_KINDS.get(name, INTEGER) for name in RENTAL_FIELDS]
+    # One pattern for the whole line is several times cheaper than one per field.
+    is_shaped = matches(F.col("line"), ",".join(pattern for pattern, _ in kinds) + ",*")
     typed = {
-        name: parsers.get(name, to_integer)(F.get("fields", position))
-        for position, name in enumerate(RENTAL_FIELDS)
+        name: F.get("fields", position).try_cast(sql_type)
+        for position, (name, (_, sql_type)) in enumerate(zip(RENTAL_FIELDS, kinds))
     }
-    parsed = with_computed(lines.withColumn("fields", split_fields(F.col("line"), ",")), **typed)
-    is_valid = F.size("fields") == len(RENTAL_FIELDS)
+    parsed = with_computed(
+        lines.withColumn("fields", F.when(is_shaped, F.split("line", ","))), **typed
+    )
+    is_valid = F.greatest(*map(F.abs, READING_FIELDS)) < float("inf")
     for name in RENTAL_FIELDS:
         is_valid &= F.col(name).isNotNull()
     return parsed.withColumn("is_valid", is_valid).drop("fields")

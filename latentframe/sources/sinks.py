@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentframe.sources.inputs import table_path
+from latentframe.storage import claim
 
 
 def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
@@ -13,21 +14,31 @@ def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
 
     The folder can then serve as the input folder of another job.
     """
-    path = table_path(folder, table)
+    path = claim(rows.sparkSession, table_path(folder, table))
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_sorted_sets(
-    rows: DataFrame, folder: str, name: str, sets: Column, order: Sequence[str], fields: Sequence[str]
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    sets: Column,
+    order: Sequence[str],
+    fields: Sequence[str],
 ) -> None:
-    """Write overlapping sets of rows as headerless tab-separated text, each sorted across its files.
+    """Write overlapping sets as headerless tab-separated text, each sorted across its files.
 
     `sets` is an array of structs that names the sets of a row; struct fields become folder levels.
-    Rows are copied to their sets only after the one shuffle that orders them.
+    A row is shuffled, ordered and formatted once, and only then copied to its sets.
     """
-    placed = rows.repartitionByRange(*order).select("*", F.inline(sets))
-    levels = placed.columns[len(rows.columns) :]
-    ordered = placed.sortWithinPartitions(*levels, *order).select(*levels, *fields)
-    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*levels).csv(f"{folder}/{name}", sep="\t")
+    line = F.array_join(F.array(*[F.col(field).cast("string") for field in fields]), "\t", "")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    lines = ordered.select(
+        sets.alias("sets"), F.monotonically_increasing_id().alias("place"), line.alias("line")
+    )
+    copies = lines.select("place", "line", F.inline("sets"))
+    levels = copies.drop("place", "line").columns
+    writer = copies.sortWithinPartitions(*levels, "place").drop("place").write.partitionBy(*levels)
+    path = claim(rows.sparkSession, f"{folder}/{name}")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)

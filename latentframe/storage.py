@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate results, so that they survive the loss of an executor."""
+"""Where jobs keep outputs, and intermediate results that must survive the loss of an executor."""
 
 import tempfile
 import uuid
@@ -27,6 +27,20 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return (output or f"{shared_folder(spark)}/latentframe-{uuid.uuid4().hex}").rstrip("/")
 
 
+def claim(spark: SparkSession, location: str) -> str:
+    """Mark a location as job output, which reruns may replace, and return it.
+
+    Anything that is already there without the mark is someone else's and is refused.
+    """
+    folder, _, name = location.rpartition("/")
+    file_system, marker = _resolve(spark, f"{folder}/_latentframe/{name}")
+    if not file_system.exists(marker):
+        if file_system.exists(_resolve(spark, location)[1]):
+            raise FileExistsError(f"{location} was not written by a job; choose another output")
+        file_system.createNewFile(marker)
+    return location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     spark = rows.sparkSession

@@ -33,7 +33,9 @@ def stream_image_vectors(
             has_pixels = F.col("features").isNotNull()
             as_numbers = Scaler.identity(size.n_pixels).transform(vectors.where(has_pixels))
             append_batch(as_numbers, folder, "image_vectors", batch_id)
-            append_batch(vectors.where(~has_pixels).select("file_path"), folder, "unreadable", batch_id)
+            append_batch(
+                vectors.where(~has_pixels).select("file_path"), folder, "unreadable", batch_id
+            )
 
     if holds_bytes:
         pace.run(arriving(spark, inputs, "face_files", pace), folder, apply)

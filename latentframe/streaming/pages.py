@@ -7,7 +7,13 @@ from latentframe.operators.naive_bayes import NaiveBayes, feature_totals
 from latentframe.operators.scaling import column_summary
 from latentframe.sources.inputs import Inputs, table_path
 from latentframe.sources.merge_table import MergeTable, keep_newest
-from latentframe.sources.pages import N_FEATURES, examples_of, parse_page_lines, read_examples, rejected_pages
+from latentframe.sources.pages import (
+    N_FEATURES,
+    examples_of,
+    parse_page_lines,
+    read_examples,
+    rejected_pages,
+)
 from latentframe.sources.sinks import write_table
 from latentframe.storage import is_complete, output_folder, persisted
 from latentframe.streaming.runner import Pace, append_batch, arriving, follow, read_appended
@@ -23,7 +29,7 @@ def stream_classify_pages(
     n_features: int = N_FEATURES,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Train naive Bayes on the pages present at the first start, then classify pages as they arrive.
+    """Train naive Bayes on the pages present at the first start, then classify arriving pages.
 
     A restart keeps the saved model. Appends to the tables `predictions` and `quarantine`.
     """
@@ -39,7 +45,9 @@ def stream_classify_pages(
             append_batch(rejected_pages(parsed), folder, "quarantine", batch_id)
 
     follow(spark, inputs, "page_lines", folder, pace, apply)
-    return read_appended(spark, folder, "predictions", "line_no bigint, label int, log_odds double, prediction int")
+    return read_appended(
+        spark, folder, "predictions", "line_no bigint, label int, log_odds double, prediction int"
+    )
 
 
 def stream_feature_summary(

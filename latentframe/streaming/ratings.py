@@ -51,7 +51,7 @@ def stream_user_holdout(
     n_held_out: int = 10,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Maintain the test set of each user's first ratings. A late, earlier row displaces a later one."""
+    """Maintain the test set of each user's first ratings. Late rows displace later ones."""
     folder = output_folder(spark, output)
     table = MergeTable(
         spark,
@@ -90,9 +90,13 @@ def stream_daily_rating_error(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dated = as_ratings(batch).where(is_usable() & F.col("rated_at").between(0, LAST_SECOND_OF_9999))
+        dated = as_ratings(batch).where(
+            is_usable() & F.col("rated_at").between(0, LAST_SECOND_OF_9999)
+        )
         terms = predict_pairs(dated, factors, keep_unknown=True).select(
-            F.date_from_unix_date(F.floor(F.col("rated_at") / SECONDS_PER_DAY).cast("int")).alias("rated_on"),
+            F.date_from_unix_date(
+                F.floor(F.col("rated_at") / SECONDS_PER_DAY).cast("int")
+            ).alias("rated_on"),
             F.lit(1).alias("n_ratings"),
             F.col("prediction").isNotNull().cast("int").alias("n_scored"),
             F.pow(F.col("prediction") - F.col("rating"), 2).alias("squared_error"),

@@ -11,7 +11,9 @@ from tests.helpers import STATEMENTS, columns_of, query
 
 def usable_ratings(folder: str) -> list[np.ndarray]:
     """line_no, user_id, movie_id and rating."""
-    statement = "FROM ratings WHERE user_id NOT NULL AND movie_id NOT NULL AND rating BETWEEN 1 AND 5"
+    statement = (
+        "FROM ratings WHERE user_id NOT NULL AND movie_id NOT NULL AND rating BETWEEN 1 AND 5"
+    )
     return columns_of(query(folder, statement), "line_no", "user_id", "movie_id", "rating")
 
 
@@ -36,7 +38,9 @@ def images(folder: str) -> dict[str, np.ndarray]:
 
 
 def resized(image: np.ndarray, side: int) -> np.ndarray:
-    rows, columns = ([(2 * at + 1) * old // (2 * side) for at in range(side)] for old in image.shape[:2])
+    rows, columns = (
+        [(2 * at + 1) * old // (2 * side) for at in range(side)] for old in image.shape[:2]
+    )
     return image[np.ix_(rows, columns)]
 
 
@@ -46,7 +50,9 @@ def gray(image: np.ndarray) -> np.ndarray:
 
 
 def pixel_matrix(folder: str, side: int = 50) -> np.ndarray:
-    return np.array([gray(resized(image, side)).ravel() for image in images(folder).values()], float)
+    return np.array(
+        [gray(resized(image, side)).ravel() for image in images(folder).values()], float
+    )
 
 
 def principal_components(rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +78,9 @@ def descend(rows: np.ndarray, labels: np.ndarray, l2: float = 0, hinge: bool = F
     weights, signs = np.zeros(rows.shape[1]), 2 * labels - 1
     for t in range(1, 11):
         margins = rows @ weights
-        slopes = -signs * (signs * margins < 1) if hinge else (1 + np.tanh(margins / 2)) / 2 - labels
+        slopes = (
+            -signs * (signs * margins < 1) if hinge else (1 + np.tanh(margins / 2)) / 2 - labels
+        )
         update = (slopes @ rows / len(rows) + l2 * weights) / t**0.5
         weights = weights - update
         if t > 1 and np.linalg.norm(update) < 0.001 * max(np.linalg.norm(weights), 1):
@@ -94,7 +102,12 @@ def solve_side(
 
 
 def factorize(
-    users: np.ndarray, movies: np.ndarray, ratings: np.ndarray, penalty: float, rank: int, iterations: int
+    users: np.ndarray,
+    movies: np.ndarray,
+    ratings: np.ndarray,
+    penalty: float,
+    rank: int,
+    iterations: int,
 ) -> tuple[dict, dict]:
     ids, (start,) = initial_message(np.unique(users), 1, rank, seed=0)
     by_user = dict(zip(ids, start.astype(float)))
@@ -116,7 +129,10 @@ def lloyd(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(100):
         nearest, previous = distances_to(points, centres).argmin(1), centres
         centres = np.array(
-            [points[nearest == n].mean(0) if n in nearest else old for n, old in enumerate(previous)]
+            [
+                points[nearest == n].mean(0) if n in nearest else old
+                for n, old in enumerate(previous)
+            ]
         )
         if np.linalg.norm(centres - previous, axis=1).max() <= 1e-4:
             break

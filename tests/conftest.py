@@ -53,7 +53,7 @@ def tight_limits(spark) -> Iterator[None]:
         limits.BROADCAST_BYTES: 1,
         limits.COLLECT_BYTES: 1,
         limits.HOT_KEY_ROWS: 20,
-        limits.BLOCK_PAIRS: 60,
+        limits.BLOCK_VECTORS: 40,
         limits.SHARD_VECTORS: 25,
     }
     for limit, value in values.items():
@@ -74,4 +74,6 @@ def any_limits(request) -> None:
 def reports(caplog) -> Callable[[], list[str]]:
     """Gives the lines that jobs have reported during the test."""
     caplog.set_level(logging.INFO, report.logger.name)
-    return lambda: [record.getMessage() for record in caplog.records if record.name == report.logger.name]
+    return lambda: [
+        record.getMessage() for record in caplog.records if record.name == report.logger.name
+    ]

@@ -20,7 +20,9 @@ def query(folder: str, statement: str) -> pa.Table:
         for table in SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+                connection.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).create_view(table)
         return pa.table(connection.sql(statement))
 
 
@@ -33,7 +35,9 @@ def columns_of(table: pa.Table | DataFrame, *names: str) -> list[np.ndarray]:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder that Spark wrote, in order of file name."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()
+    ]
 
 
 def assert_matches_sql(result: DataFrame, job_name: str, folder: str) -> None:
@@ -43,7 +47,9 @@ def assert_matches_sql(result: DataFrame, job_name: str, folder: str) -> None:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows in any order, with floats equal but for rounding."""
     assert actual.schema.names == expected.schema.names
-    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
+    assert list(map(_plain_type, actual.schema.types)) == list(
+        map(_plain_type, expected.schema.types)
+    )
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _is_close(got, wanted), f"{got} differs from {wanted}"
@@ -56,7 +62,9 @@ def _plain_type(arrow_type: pa.DataType) -> object:
 def _sorted_rows(table: pa.Table) -> list[list]:
     def key(row: list) -> tuple[str, str]:
         exact = [value for value in row if not isinstance(value, float | list)]
-        return repr(exact), repr([round(value, 6) + 0.0 for value in row if isinstance(value, float)])
+        return repr(exact), repr(
+            [round(value, 6) + 0.0 for value in row if isinstance(value, float)]
+        )
 
     return sorted((list(row.values()) for row in table.to_pylist()), key=key)
 

@@ -10,12 +10,24 @@ from tests.image_files import bmp, png, random_image
 
 LONG, TEXT, VECTOR = pa.int64(), pa.string(), pa.list_(pa.float32())
 SCHEMAS = {
-    "ratings": {"line_no": LONG, "user_id": LONG, "movie_id": LONG, "rating": pa.float64(), "rated_at": LONG},
+    "ratings": {
+        "line_no": LONG,
+        "user_id": LONG,
+        "movie_id": LONG,
+        "rating": pa.float64(),
+        "rated_at": LONG,
+    },
     "rating_lines": {"line_no": LONG, "file_name": TEXT, "line": TEXT},
     "movies": {"line_no": LONG, "movie_id": LONG, "title": TEXT, "flags": pa.list_(pa.int32())},
     "movie_lines": {"line_no": LONG, "line": pa.binary()},
     "genre_lines": {"line_no": LONG, "line": TEXT},
-    "user_profiles": {"user_id": LONG, "age": pa.int32(), "gender": TEXT, "occupation": TEXT, "zip_code": TEXT},
+    "user_profiles": {
+        "user_id": LONG,
+        "age": pa.int32(),
+        "gender": TEXT,
+        "occupation": TEXT,
+        "zip_code": TEXT,
+    },
     "user_vectors": {"user_id": LONG, "features": VECTOR},
     "movie_vectors": {"movie_id": LONG, "features": VECTOR},
     "page_lines": {"line_no": LONG, "line": TEXT},
@@ -50,14 +62,18 @@ def rows() -> dict[str, list[tuple]]:
         "rating_lines": deliveries + deliveries[::4],
         "movies": numbered(_movies()),
         "movie_lines": numbered(zip(_movie_lines())),
-        "genre_lines": numbered(zip(["Old|0", "Kids' Hour|1", "Épopée|03", "", "x|y", "New|+0", "z|-1", "|4"])),
+        "genre_lines": numbered(
+            zip(["Old|0", "Kids' Hour|1", "Épopée|03", "", "x|y", "New|+0", "z|-1", "|4"])
+        ),
         "user_profiles": _profiles(),
         "user_vectors": _vectors(USERS[:-3], seed=1),
         "movie_vectors": _vectors(MOVIES[:-3], seed=2),
         "page_lines": numbered(zip(_page_lines())),
         "rental_lines": numbered([("area.csv", line) for line in _rental_lines()]),
         "face_files": _face_files(),
-        "basis_lines": numbered(zip(["1,2e-1,-3", "", ",,", "x,,1e999, 1,.5,7,,", "1,2e-1,-3", "4," * 12])),
+        "basis_lines": numbered(
+            zip(["1,2e-1,-3", "", ",,", "x,,1e999, 1,.5,7,,", "1,2e-1,-3", "4," * 12])
+        ),
     }
 
 
@@ -78,7 +94,12 @@ def _ratings() -> list[tuple]:
         movie = 50 if index % 4 == 0 else MOVIES[random.integers(len(MOVIES))]
         table.append((user, movie, float(random.integers(1, 6)), int(random.integers(400_000))))
     table += [(user, movie, 4.0, 5) for user in (10, 11, 12, 13, 14, 15) for movie in MOVIES[:25]]
-    flawed = [(None, 50, 3.0, 1), (1, None, 3.0, 1), (None, None, None, None), (999, 998, 2.5, None)]
+    flawed = [
+        (None, 50, 3.0, 1),
+        (1, None, 3.0, 1),
+        (None, None, None, None),
+        (999, 998, 2.5, None),
+    ]
     flawed += [(789, 9, rating, 2) for rating in (None, NAN, 0.0, 99.0, -1.0)]
     flawed += [(10, 1, 5.0, time) for time in (-1, 253_402_300_799, 253_402_300_800, LARGEST)]
     return flawed + table + flawed * 3
@@ -89,20 +110,47 @@ def _rating_lines() -> list[str | None]:
     flawed += [f"{user}\t2\t3\t4" for user in (" 1", "1.0", LARGEST + 1, "", "١", "1\n")]
     flawed += [f"1\t2\t{rating}\t4" for rating in ("NaN", "0", "5.01", "3.", ".5e1", "3d", "1e999")]
     valid = ["+1\t050\t4.5e0", "1\t50\t2\tsoon\tapp", "1\t50\t1\t500000", "1\t50\t3\t500000\t\t"]
-    valid += ["10\t50\t1\t5", "999\t998\t5", "11\t123\t2\t-3", f"{LARGEST}\t-7\t2\t9", "555\t1\t4\t1"]
+    valid += [
+        "10\t50\t1\t5",
+        "999\t998\t5",
+        "11\t123\t2\t-3",
+        f"{LARGEST}\t-7\t2\t9",
+        "555\t1\t4\t1",
+    ]
     return flawed + valid
 
 
 def _movies() -> list[tuple]:
     table = [(movie, f"Title {movie}", [movie % 2, 1, 1, movie % 3]) for movie in MOVIES[:-4]]
-    again = [(50, ' "Again" ', [2, None, 0, 1, 1, 1]), (123, None, None), (1, "", []), (None, "No id", [1])]
+    again = [
+        (50, ' "Again" ', [2, None, 0, 1, 1, 1]),
+        (123, None, None),
+        (1, "", []),
+        (None, "No id", [1]),
+    ]
     return table + again
 
 
 def _movie_lines() -> list[bytes | None]:
     # Some lines hold Latin-1 bytes on purpose.
-    lines = [b"1|A", b"2", b"3|", b"1|B", None, b"", b"|||", b"x|Bad id", b" 4|Padded", b"123|Named"]
-    lines += [b"5|A\xe9B|d||u|1|0|1|1", "6|Café|d||u|01|1| 1|1|1|1||".encode(), b"7||d", b"8|Title 8"]
+    lines = [
+        b"1|A",
+        b"2",
+        b"3|",
+        b"1|B",
+        None,
+        b"",
+        b"|||",
+        b"x|Bad id",
+        b" 4|Padded",
+        b"123|Named",
+    ]
+    lines += [
+        b"5|A\xe9B|d||u|1|0|1|1",
+        "6|Café|d||u|01|1| 1|1|1|1||".encode(),
+        b"7||d",
+        b"8|Title 8",
+    ]
     return [*lines, b"900|Pipe|inside|d||u|1|1", b"+901|\xff\xfe", b"99999999999999999999|Huge"]
 
 
@@ -129,14 +177,24 @@ def _page_lines() -> list[str | None]:
     for index in range(160):
         label = int(random.integers(2))
         features = np.round(random.normal(0.3 * label, 1, 22), 2).tolist()
-        features[:4] = round(random.random() * 0.8 + 0.2 * label, 1), 0.1, int(random.pareto(1) * 9), "?"
+        features[:4] = (
+            round(random.random() * 0.8 + 0.2 * label, 1), 0.1, int(random.pareto(1) * 9), "?"
+        )
         features[4] = ["?", "-0.0", "1E-2", "+3"][index % 4]
         lines.append(page_line(features, label, categories[index % 10]))
     plain = [1] * 21
     flawed = [None, "", "\t", "a\tb", lines[0] + '\t""', lines[0].replace("title", "ti\ttle")]
-    flawed += [page_line([*plain, value], 1) for value in ("n/a", "NaN", "", "1e999", " 1", "1?", "??", "1.")]
+    flawed += [
+        page_line([*plain, value], 1)
+        for value in ("n/a", "NaN", "", "1e999", " 1", "1?", "??", "1.")
+    ]
     flawed += [page_line([*plain, 1], label) for label in ("?", 2, "1.0", "", "1\n")]
-    return lines + flawed + [lines[1], lines[2] + "\t\t", lines[3].replace('"', ""), page_line([*plain, '1"5'], 0)]
+    return lines + flawed + [
+        lines[1],
+        lines[2] + "\t\t",
+        lines[3].replace('"', ""),
+        page_line([*plain, '1"5'], 0),
+    ]
 
 
 def _rental_lines() -> list[str | None]:
@@ -160,10 +218,29 @@ def _rental_lines() -> list[str | None]:
 
 def _face_files() -> list[tuple]:
     shapes = [(9, 7, 3), (50, 50, 1), (3, 61, 4), (1, 1, 3), (12, 12, 1), (20, 5, 3)] * 3
-    images = [png(random_image(seed, *shape), range(seed % 5 + 1)) for seed, shape in enumerate(shapes)]
-    images += [images[0]] * 3 + [bmp(random_image(30, 5, 7, 3)), bmp(random_image(31, 4, 4, 3), True)]
+    images = [
+        png(random_image(seed, *shape), range(seed % 5 + 1)) for seed, shape in enumerate(shapes)
+    ]
+    images += [images[0]] * 3 + [
+        bmp(random_image(30, 5, 7, 3)),
+        bmp(random_image(31, 4, 4, 3), True),
+    ]
     # Files that are cut off or not images at all, on purpose.
-    broken = [None, b"", b"BM is how this note starts", images[0][:-1], images[1][:40], images[-2][:-1]]
-    files = [(f"file:/data/faces/s {n % 3}/{n}.PNG", data) for n, data in enumerate(images + broken)]
-    paths = ["file:/data/faces/s/old/a.png", "/data/faces/s/file:b", "file:/data/faces//c", "file:/Data/faces/s/d"]
+    broken = [
+        None,
+        b"",
+        b"BM is how this note starts",
+        images[0][:-1],
+        images[1][:40],
+        images[-2][:-1],
+    ]
+    files = [
+        (f"file:/data/faces/s {n % 3}/{n}.PNG", data) for n, data in enumerate(images + broken)
+    ]
+    paths = [
+        "file:/data/faces/s/old/a.png",
+        "/data/faces/s/file:b",
+        "file:/data/faces//c",
+        "file:/Data/faces/s/d",
+    ]
     return files + [(path, images[2]) for path in paths]

@@ -32,7 +32,9 @@ def test_fit_equals_the_dense_algorithm(spark, odd, any_limits):
 
 def test_joint_fits_equal_separate_fits_on_their_parts(spark, odd, any_limits):
     lines, *columns = brute_force.usable_ratings(odd)
-    log = read_ratings(spark, odd).where(is_usable()).withColumn("part", F.pmod("line_no", F.lit(20)))
+    log = read_ratings(spark, odd).where(is_usable()).withColumn(
+        "part", F.pmod("line_no", F.lit(20))
+    )
     variants = [Variant(0.05, [0]), Variant(0.3, range(1, 20))]
     factors = fit_variants(log, variants, SMALL)
     for number, variant in enumerate(variants):
@@ -52,7 +54,9 @@ def test_users_are_solved_exactly_against_supplied_movies(spark, odd, any_limits
     assert_array_equal(columns_of(solved, "user_id", "n_ratings"), counts)
 
 
-@pytest.mark.parametrize("make", [lambda: Als(rank=0), lambda: Als(iterations=0), lambda: Variant(0)])
+@pytest.mark.parametrize(
+    "make", [lambda: Als(rank=0), lambda: Als(iterations=0), lambda: Variant(0)]
+)
 def test_impossible_settings_are_refused(make):
     with pytest.raises(ValueError):
         make()

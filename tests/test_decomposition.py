@@ -25,14 +25,18 @@ def dense(folder):
 
 
 def test_analysis_returns_and_writes_components_and_spectrum(spark, folder, tmp_path, reports):
-    centred, spectrum, components = brute_force.principal_components(brute_force.pixel_matrix(folder), 300)
+    centred, spectrum, components = brute_force.principal_components(
+        brute_force.pixel_matrix(folder), 300
+    )
     result = face_components.eigenface_analysis(spark, folder, output=str(tmp_path))
     _, values, loadings, n_images = columns_of(result, *result.columns)
     assert_allclose(values, spectrum[:10])
     assert_allclose(loadings, components[:10], atol=1e-9)
     assert set(n_images) == {len(centred)}
     assert_allclose(np.loadtxt(text_lines(tmp_path / "components.csv"), delimiter=","), loadings.T)
-    assert_allclose(np.loadtxt(text_lines(tmp_path / "spectrum.csv"), delimiter=",", ndmin=2), [spectrum])
+    assert_allclose(
+        np.loadtxt(text_lines(tmp_path / "spectrum.csv"), delimiter=",", ndmin=2), [spectrum]
+    )
     assert reports()[-4:] == [
         f"shape of U: {len(centred)} x 10",
         "shape of s: 10",
@@ -42,7 +46,9 @@ def test_analysis_returns_and_writes_components_and_spectrum(spark, folder, tmp_
 
 
 def test_centred_vectors(spark, folder, dense):
-    _, features = columns_of(face_components.centred_pixel_vectors(spark, folder), "file_path", "features")
+    _, features = columns_of(
+        face_components.centred_pixel_vectors(spark, folder), "file_path", "features"
+    )
     assert_allclose(features, dense[0], atol=1e-10)
 
 
@@ -63,7 +69,9 @@ def test_projections_and_what_they_lose(spark, folder, dense):
 
 def test_truncated_svd(spark, folder, dense):
     centred, values, components = dense
-    cells = {row[:2]: row.cells for row in face_components.face_truncated_svd(spark, folder).collect()}
+    cells = {
+        row[:2]: row.cells for row in face_components.face_truncated_svd(spark, folder).collect()
+    }
     assert len(cells) == len(centred) + 1 + 2500
     assert_allclose(cells["s", "0"], values)
     assert_allclose([cells["V", str(pixel)] for pixel in range(2500)], components.T, atol=1e-9)
@@ -74,20 +82,28 @@ def test_truncated_svd(spark, folder, dense):
 def test_spectrum_omits_rounding_noise(spark, folder):
     _, expected, _ = brute_force.principal_components(brute_force.pixel_matrix(folder), 300)
     result = face_components.face_singular_spectrum(spark, folder)
-    assert_allclose(columns_of(result, *result.columns), [range(len(expected)), expected, expected.cumsum()])
+    assert_allclose(
+        columns_of(result, *result.columns), [range(len(expected)), expected, expected.cumsum()]
+    )
 
 
 def test_wide_spectrum_is_within_one_percent(spark, folder):
     _, expected, _ = brute_force.principal_components(brute_force.pixel_matrix(folder, 100), 10)
-    _, values = columns_of(face_components.approx_face_spectrum(spark, folder), "component", "singular_value")
+    _, values = columns_of(
+        face_components.approx_face_spectrum(spark, folder), "component", "singular_value"
+    )
     assert_allclose(values, expected, rtol=0.01)
 
 
 def test_stored_basis_counts_missing_cells_as_zero(spark, folder, dense):
     matrix = np.zeros((2500, 10))
-    for cell in query(folder, f"FROM ({STATEMENTS['read_matrix_csv']}) WHERE col_idx < 10").to_pylist():
+    for cell in query(
+        folder, f"FROM ({STATEMENTS['read_matrix_csv']}) WHERE col_idx < 10"
+    ).to_pylist():
         matrix[cell["row_idx"], cell["col_idx"]] = cell["value"] or 0
-    _, coordinates = columns_of(face_components.project_on_stored_basis(spark, folder), "file_path", "coordinates")
+    _, coordinates = columns_of(
+        face_components.project_on_stored_basis(spark, folder), "file_path", "coordinates"
+    )
     assert_allclose(coordinates, dense[0] @ matrix, atol=1e-8)
 
 
@@ -98,12 +114,16 @@ def test_similar_faces_have_the_highest_cosines(spark, folder, dense):
     rows = sorted(face_components.similar_faces(spark, folder).collect())
     listed = [row.similarity for row in rows]
     assert_allclose(listed, -np.sort(-cosines)[:, :10].ravel(), atol=1e-7)
-    assert_allclose(listed, [cosines[paths.index(row[0]), paths.index(row[2])] for row in rows], atol=1e-7)
+    assert_allclose(
+        listed, [cosines[paths.index(row[0]), paths.index(row[2])] for row in rows], atol=1e-7
+    )
 
 
 def test_face_clusters_rest_at_their_members_means(spark, folder, dense):
     points = dense[0] @ dense[2].T
-    _, clusters, distances = columns_of(face_components.cluster_faces(spark, folder), "file_path", "cluster", "distance")
+    _, clusters, distances = columns_of(
+        face_components.cluster_faces(spark, folder), "file_path", "cluster", "distance"
+    )
     means = np.array([points[clusters == cluster].mean(0) for cluster in range(5)])
     assert_allclose(distances, brute_force.distances_to(points, means).min(1), atol=1e-2)
     assert distances.sum() < 0.7 * np.square(points).sum()
@@ -113,21 +133,33 @@ def test_identical_images_have_no_components(spark, tmp_path):
     copies = [(f"file:/{name}.png", png(random_image(0, 4, 4, 3))) for name in "abc"]
     folder, size = odd_tables.write(tmp_path, {"face_files": copies}), Size(4, 4)
     assert face_components.eigenface_analysis(spark, folder, size=size).isEmpty()
-    assert [row[1:] for row in face_components.face_projections(spark, folder, size=size).collect()] == [([], 0)] * 3
-    assert [row.similarity for row in face_components.similar_faces(spark, folder, size=size).collect()] == [None] * 9
-    assert [row[1:] for row in face_components.cluster_faces(spark, folder, size=size).collect()] == [(0, 0)] * 3
+    assert [
+        row[1:] for row in face_components.face_projections(spark, folder, size=size).collect()
+    ] == [([], 0)] * 3
+    assert [
+        row.similarity for row in face_components.similar_faces(spark, folder, size=size).collect()
+    ] == [None] * 9
+    assert [
+        row[1:] for row in face_components.cluster_faces(spark, folder, size=size).collect()
+    ] == [(0, 0)] * 3
     assert face_components.approx_face_spectrum(spark, folder).collect() == [(0, 0, 3), (1, 0, 3)]
 
 
 def test_user_vectors_reduce_to_their_principal_coordinates(spark, folder, any_limits):
-    centred, _, components = brute_force.principal_components(brute_force.valid_vectors(folder, "user")[1], 10)
-    _, coordinates = columns_of(matrices.reduce_user_vectors(spark, folder), "user_id", "coordinates")
+    centred, _, components = brute_force.principal_components(
+        brute_force.valid_vectors(folder, "user")[1], 10
+    )
+    _, coordinates = columns_of(
+        matrices.reduce_user_vectors(spark, folder), "user_id", "coordinates"
+    )
     assert_allclose(coordinates, centred @ components.T, atol=1e-9)
 
 
 def test_components_and_singular_vectors_of_pages_agree(spark, folder):
     rows = brute_force.examples(folder)[3]
-    _, values, components = brute_force.principal_components(brute_force.standardized(rows, rows), 10)
+    _, values, components = brute_force.principal_components(
+        brute_force.standardized(rows, rows), 10
+    )
     result = page_features.pca_svd_agreement(spark, folder)
     _, variances, singular_values, by_pca, by_svd, agrees = columns_of(result, *result.columns)
     assert_allclose([variances * (len(rows) - 1), singular_values**2], [values**2] * 2)

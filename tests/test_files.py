@@ -5,6 +5,7 @@ import pytest
 from latentframe.jobs import all_jobs
 from latentframe.plans import catalog, rating_splits, rating_tables
 from latentframe.sources.lines import read_text
+from latentframe.sources.ratings import quarantine_table
 from tests import odd_tables
 from tests.helpers import STATEMENTS, assert_matches_sql, query, text_lines
 
@@ -28,8 +29,12 @@ def raw_and_tables(small, tmp_path_factory):
     for name, schema in odd_tables.SCHEMAS.items():
         if name in as_line or "line" in schema:
             chosen = "WHERE title NOT LIKE '%|%'" if name == "movies" else ""
-            records = query(small, f"SELECT {', '.join(schema)} FROM {name} {chosen} ORDER BY 1").to_pylist()
-            placed = ({**record, "line_no": n, "file_name": name} for n, record in enumerate(records))
+            records = query(
+                small, f"SELECT {', '.join(schema)} FROM {name} {chosen} ORDER BY 1"
+            ).to_pylist()
+            placed = (
+                {**record, "line_no": n, "file_name": name} for n, record in enumerate(records)
+            )
             tables[name] = [tuple(record[column] for column in schema) for record in placed]
             lines = [as_line.get(name, lambda row: row[-1] or "")(row) for row in tables[name]]
             encoded = [line if isinstance(line, bytes) else line.encode() for line in lines]
@@ -79,15 +84,18 @@ def expected_set(folder, job_name, condition):
         WHERE line_no IN (SELECT line_no FROM ({STATEMENTS[job_name]}) WHERE {condition})
         ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST, line_no
     """
-    return [joined(row.values(), "\t").replace("nan", "NaN") for row in query(folder, statement).to_pylist()]
+    return [
+        joined(row.values(), "\t").replace("nan", "NaN")
+        for row in query(folder, statement).to_pylist()
+    ]
 
 
 def test_fold_files_are_sorted_and_replace_earlier_output(spark, odd, tmp_path):
-    stale = tmp_path / "folds/fold=9/split=test/part-00000"
-    stale.parent.mkdir(parents=True)
+    rating_splits.write_five_fold_splits(spark, odd, output=str(tmp_path), n_folds=6)
+    stale = tmp_path / "folds/fold=6/split=test/part-half"
     stale.write_text("half-written")
     rating_splits.write_five_fold_splits(spark, odd, output=str(tmp_path))
-    assert not stale.exists()
+    assert not stale.parent.exists()
     for fold in range(1, 6):
         for split, condition in (("test", f"fold = {fold}"), ("train", f"fold <> {fold}")):
             written = text_lines(tmp_path / f"folds/fold={fold}/split={split}")
@@ -104,12 +112,27 @@ def test_holdout_files_are_sorted_across_files(spark, odd, tmp_path):
         for split in ("test", "train"):
             folder = tmp_path / f"holdouts/holdout={holdout}/split={split}"
             assert len(list(folder.glob("part-*"))) > 1
-            assert text_lines(folder) == expected_set(odd, "write_per_user_holdouts", f"split_{holdout} = '{split}'")
+            assert text_lines(folder) == expected_set(
+                odd, "write_per_user_holdouts", f"split_{holdout} = '{split}'"
+            )
+
+
+def test_jobs_replace_neither_foreign_data_nor_their_own_input(spark, odd, tmp_path):
+    with pytest.raises(FileExistsError):
+        rating_tables.ingest_rating_lines(spark, odd, output=odd)
+    rating_tables.keep_active_complete_users(spark, odd, output=str(tmp_path))
+    inputs = {
+        "ratings": f"{tmp_path}/ratings.parquet",
+        "user_profiles": f"{odd}/user_profiles.parquet",
+    }
+    with pytest.raises(ValueError, match="being read"):
+        rating_tables.keep_active_complete_users(spark, inputs, output=str(tmp_path))
+    again = rating_tables.keep_active_complete_users(spark, inputs)
+    assert_matches_sql(again, "keep_active_complete_users", odd)
 
 
 @pytest.mark.parametrize(
-    ("name", "n_rejected"),
-    [("ingest_rating_lines", 21), ("merge_rating_deliveries", 21), ("ingest_rental_records", 12)],
+    ("name", "n_rejected"), [("ingest_rating_lines", 21), ("ingest_rental_records", 12)]
 )
 def test_a_rerun_adds_no_row_twice(spark, odd, tmp_path, name, n_rejected):
     JOBS[name](spark, odd, output=str(tmp_path))
@@ -117,16 +140,21 @@ def test_a_rerun_adds_no_row_twice(spark, odd, tmp_path, name, n_rejected):
     assert spark.read.parquet(f"{tmp_path}/quarantine.parquet").select("line").count() == n_rejected
 
 
-def test_deliveries_merge_alike_in_any_order(spark, odd, tmp_path):
+def test_deliveries_merge_alike_in_any_order_and_however_often(spark, odd, tmp_path):
     lines = odd_tables.rows()["rating_lines"]
-    for number, delivery in enumerate((lines[1::2], lines[::2])):
+    for number, delivery in enumerate((lines[1::2], lines[::2], lines[1::2])):
         path = tmp_path / f"delivery-{number}.parquet"
         odd_tables.write_file(path, "rating_lines", delivery)
         inputs = {"ratings": f"{odd}/ratings.parquet", "rating_lines": path}
         merged = rating_tables.merge_rating_deliveries(spark, inputs, output=str(tmp_path))
     assert_matches_sql(merged, "merge_rating_deliveries", odd)
+    assert quarantine_table(spark, str(tmp_path)).read().count() == 21
 
 
 def test_a_repeated_title_delivery_changes_nothing(spark, odd, tmp_path):
-    first, second = (catalog.merge_title_deliveries(spark, odd, output=str(tmp_path)) for _ in range(2))
-    assert set(second.collect()) == {(row.movie_id, row.title, row.title, "unchanged") for row in first.collect()}
+    first, second = (
+        catalog.merge_title_deliveries(spark, odd, output=str(tmp_path)) for _ in range(2)
+    )
+    assert set(second.collect()) == {
+        (row.movie_id, row.title, row.title, "unchanged") for row in first.collect()
+    }

@@ -15,7 +15,13 @@ def value_of(spark):
 
 
 @pytest.mark.parametrize(
-    ("line", "fields"), [("a||b||", ["a", "", "b"]), ("| ", ["", " "]), ("||", []), ("", []), (None, [])]
+    ("line", "fields"), [
+        ("a||b||", ["a", "", "b"]),
+        ("| ", ["", " "]),
+        ("||", []),
+        ("", []),
+        (None, []),
+    ]
 )
 def test_fields_lose_only_trailing_empty_ones(value_of, line, fields):
     assert value_of(text.split_fields(F.lit(line).cast("string"), "|")) == fields
@@ -30,10 +36,17 @@ def test_vector_measures(value_of):
 
 @pytest.mark.parametrize(
     ("other", "tolerance", "expected"),
-    [([-1, 2, -3], 1e-6, True), ([3, 2, 1], 1e-6, False), ([1, 2], 1e-6, False), ([1, 2, 3.01], 0.1, True)],
+    [
+        ([-1, 2, -3], 1e-6, True),
+        ([3, 2, 1], 1e-6, False),
+        ([1, 2], 1e-6, False),
+        ([1, 2, 3.01], 0.1, True),
+    ],
 )
 def test_equality_up_to_sign(value_of, other, tolerance, expected):
-    assert value_of(vectors.equal_up_to_sign(vector_literal([1, 2, 3]), vector_literal(other), tolerance)) is expected
+    assert value_of(
+        vectors.equal_up_to_sign(vector_literal([1, 2, 3]), vector_literal(other), tolerance)
+    ) is expected
 
 
 @pytest.mark.parametrize(
@@ -61,6 +74,8 @@ def test_percentages_round_half_up(value_of, part, whole, expected):
     assert value_of(rates.ratio_percent_text(F.lit(part), F.lit(whole))) == expected
 
 
-@pytest.mark.parametrize(("value", "expected"), [("a", [1, 0, 0]), ("c", [0, 0, 1]), ("new", [0, 0, 0])])
+@pytest.mark.parametrize(
+    ("value", "expected"), [("a", [1, 0, 0]), ("c", [0, 0, 1]), ("new", [0, 0, 0])]
+)
 def test_one_hot_keeps_every_level(value_of, value, expected):
     assert value_of(one_hot(level_index(F.lit(value), "abc", "string"), 3)) == expected

@@ -18,7 +18,9 @@ SIDES = st.integers(1, 9)
 
 
 @settings(deadline=None, database=None)
-@given(SIDES, SIDES, st.sampled_from([1, 3, 4]), st.lists(st.integers(0, 4), min_size=1, max_size=5))
+@given(
+    SIDES, SIDES, st.sampled_from([1, 3, 4]), st.lists(st.integers(0, 4), min_size=1, max_size=5)
+)
 def test_png_round_trip(height, width, n_channels, filters):
     image = random_image(height + width, height, width, n_channels)
     assert_array_equal(decode_image(png(image, filters)), image)
@@ -49,8 +51,12 @@ def test_a_changed_byte_makes_a_png_unreadable():
 )
 def test_known_gray_values_and_sample_positions(spark, width, expected):
     pixels = bytes([0, 0, 255, 0, 255, 0, 255, 0, 0, 200, 100, 10])
-    images = local_frame(spark, [(4, 1, 3, pixels)], "width int, height int, n_channels int, pixels binary")
-    assert convert_images(images, Size(width, 1), gray=True).collect() == [(width, 1, 1, bytes(expected))]
+    images = local_frame(
+        spark, [(4, 1, 3, pixels)], "width int, height int, n_channels int, pixels binary"
+    )
+    assert convert_images(images, Size(width, 1), gray=True).collect() == [
+        (width, 1, 1, bytes(expected))
+    ]
 
 
 def test_image_jobs_convert_every_readable_file(spark, odd, tmp_path, reports):
@@ -61,10 +67,15 @@ def test_image_jobs_convert_every_readable_file(spark, odd, tmp_path, reports):
     expected = {name: [] for name in ("decoded", "gray", "resized", "stored")}
     for path, image in images.items():
         height, width, n_channels = image.shape
-        own_gray, large_gray = (brute_force.gray(each).astype(np.uint8) for each in (image, brute_force.resized(image, 100)))
+        own_gray, large_gray = (
+            brute_force.gray(each).astype(np.uint8)
+            for each in (image, brute_force.resized(image, 100))
+        )
         expected["decoded"].append((path, True, width, height, n_channels, image.tobytes()))
         expected["gray"].append((path, width, height, own_gray.tobytes()))
-        expected["resized"].append((path, width, height, n_channels, brute_force.resized(image, 50).tobytes()))
+        expected["resized"].append(
+            (path, width, height, n_channels, brute_force.resized(image, 50).tobytes())
+        )
         expected["stored"].append((path, 100, 100, 1, large_gray.tobytes()))
     assert [row for row in decoded if row.readable] == expected["decoded"]
     assert sorted(face_images.grayscale_images(spark, odd).collect()) == expected["gray"]
@@ -85,16 +96,22 @@ def test_a_folder_tree_decodes_like_the_table_of_its_files(spark, medium, tmp_pa
         return {row.file_path.replace(str(tmp_path), ""): row[2:] for row in result.collect()}
 
     tree = {"face_files": f"{tmp_path}/data/faces/*"}
-    from_tree, from_table = (face_images.decode_face_images(spark, each).where("readable") for each in (tree, medium))
+    from_tree, from_table = (
+        face_images.decode_face_images(spark, each).where("readable") for each in (tree, medium)
+    )
     assert by_path(from_tree) == by_path(from_table)
     listed = face_images.list_face_files(spark, {"face_files": f"{tmp_path}/data/faces/*/*"})
-    assert by_path(listed) == by_path(face_images.list_face_files(spark, medium).where("n_bytes > 0"))
+    assert by_path(listed) == by_path(
+        face_images.list_face_files(spark, medium).where("n_bytes > 0")
+    )
 
 
 def test_jpeg_files_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "flat.png").write_bytes(png(np.full((8, 6, 3), [10, 100, 200], np.uint8)))
     image_io, java_file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
-    image_io.write(image_io.read(java_file(f"{tmp_path}/flat.png")), "jpg", java_file(f"{tmp_path}/a+b c.jpg"))
+    image_io.write(
+        image_io.read(java_file(f"{tmp_path}/flat.png")), "jpg", java_file(f"{tmp_path}/a+b c.jpg")
+    )
     (row,) = face_images.decode_face_images(spark, {"face_files": f"{tmp_path}/*.jpg"}).collect()
     assert row[:5] == (f"file:{tmp_path}/a+b c.jpg", True, 6, 8, 3)
     assert np.abs(np.frombuffer(row.pixels, np.uint8).reshape(-1, 3) - [10, 100, 200]).max() <= 2

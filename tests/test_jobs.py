@@ -31,14 +31,18 @@ def test_command_line_passes_paths_and_parameters(spark, odd, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/all"), "user_top_rated", odd)
 
     arguments = ["--page-lines", f"{odd}/page_lines.parquet", "--result", f"{tmp_path}/tuned"]
-    cli.main(["logistic_holdout_validation", *arguments, "--l2s", "0.5", "2", "--split-train-share", "1"])
+    cli.main(
+        ["logistic_holdout_validation", *arguments, "--l2s", "0.5", "2", "--split-train-share", "1"]
+    )
     tuned = spark.read.parquet(f"{tmp_path}/tuned").select("l2", "split")
     assert sorted(tuned.collect()) == [(0.5, "train"), (2.0, "train")]
 
 
 def test_help_lists_every_job():
     root = Path(latentframe.__file__).parent.parent
-    text = subprocess.check_output([sys.executable, "-m", "latentframe", "--help"], cwd=root, text=True)
+    text = subprocess.check_output(
+        [sys.executable, "-m", "latentframe", "--help"], cwd=root, text=True
+    )
     assert set(JOBS) <= set(text.split())
 
 

@@ -16,12 +16,16 @@ def frame(spark, key, vectors):
 
 
 def hit_share(result, query_ids, candidate_ids, scores):
-    """Checks that a result lists ten true scores per query, and returns the share in the top ten."""
-    queries, ranks, candidates, listed = (np.reshape(column, (-1, 10)) for column in zip(*sorted(result.collect())))
+    """Checks that each query lists ten true scores, and returns the share in its top ten."""
+    queries, ranks, candidates, listed = (
+        np.reshape(column, (-1, 10)) for column in zip(*sorted(result.collect()))
+    )
     assert_array_equal(queries[:, 0], query_ids)
     assert (ranks == np.arange(1, 11)).all() and (np.diff(listed) <= 0).all()
     assert all(len(set(row)) == 10 for row in candidates)
-    assert_allclose(listed, np.take_along_axis(scores, candidate_ids.searchsorted(candidates), 1), atol=1e-8)
+    assert_allclose(
+        listed, np.take_along_axis(scores, candidate_ids.searchsorted(candidates), 1), atol=1e-8
+    )
     return np.mean(listed >= np.sort(scores)[:, [-10]] - 1e-6)
 
 
@@ -42,7 +46,9 @@ def test_cell_index_equals_a_full_sort(seed):
 def test_copies_that_fill_a_third_of_the_table_rank_by_id(spark, any_limits):
     vectors = np.random.default_rng(0).normal(size=(240, 3))
     vectors[::3] = [2, 2, 2]
-    result = top_matches(frame(spark, "query_id", vectors), frame(spark, "candidate_id", vectors), 4, skip_self=True)
+    result = top_matches(
+        frame(spark, "query_id", vectors), frame(spark, "candidate_id", vectors), 4, skip_self=True
+    )
     scores = (vectors @ vectors.T).round(9)
     np.fill_diagonal(scores, -np.inf)
     expected = np.argsort(-scores, kind="stable")[:, :4].ravel()
@@ -53,14 +59,18 @@ def test_zero_vectors_fill_short_cosine_lists_with_null(spark):
     vectors = frame(spark, "id", [[0.0, 0.0], [1.0, 0.0], [-3.0, 0.0], [0.0, 0.0]])
     with_self = [row[2:4] for row in sorted(most_similar(vectors, "id", 3).collect())]
     assert with_self[:6] == [(0, None), (1, None), (2, None), (1, 1.0), (2, -1.0), (0, None)]
-    without = [row[2:4] for row in sorted(most_similar(vectors, "id", 3, include_self=False).collect())]
+    without = [
+        row[2:4] for row in sorted(most_similar(vectors, "id", 3, include_self=False).collect())
+    ]
     assert without[:6] == [(1, None), (2, None), (3, None), (2, -1.0), (0, None), (3, None)]
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd"])
 def test_approximate_recommendations_find_nine_in_ten(spark, request, tables, any_limits):
     folder = request.getfixturevalue(tables)
-    (user_ids, users), (movie_ids, movies) = (brute_force.valid_vectors(folder, side) for side in ("user", "movie"))
+    (user_ids, users), (movie_ids, movies) = (
+        brute_force.valid_vectors(folder, side) for side in ("user", "movie")
+    )
     assert hit_share(approx_top_movies(spark, folder), user_ids, movie_ids, users @ movies.T) >= 0.9
 
 

@@ -54,7 +54,9 @@ def test_segments_rest_at_their_members_means(spark, medium, reports):
     result = segmentation.segment_movies_and_users(spark, medium)
     for side, ids in zip(("user", "movie"), brute_force.usable_ratings(medium)[1:]):
         rows = result.where(result.side == side)
-        entities, points, clusters, distance = columns_of(rows, "entity_id", "features", "cluster", "distance")
+        entities, points, clusters, distance = columns_of(
+            rows, "entity_id", "features", "cluster", "distance"
+        )
         means = np.array([points[clusters == cluster].mean(0) for cluster in range(5)])
         assert_array_equal(entities, np.unique(ids))
         assert_allclose(distance, brute_force.distances_to(points, means).min(1), atol=1e-3)
@@ -64,29 +66,43 @@ def test_segments_rest_at_their_members_means(spark, medium, reports):
 
 def test_exemplars_are_the_nearest_catalogued_members(spark, odd):
     _, by_movie = brute_force.factorize(*brute_force.usable_ratings(odd)[1:], 0.1, 4, 2)
-    listed = np.array(sorted(set(by_movie) & set(query(odd, "FROM movies")["movie_id"].to_pylist())))
-    rows = sorted(segmentation.movie_cluster_exemplars(spark, odd, n_exemplars=3, als=SMALL).collect())
+    listed = np.array(
+        sorted(set(by_movie) & set(query(odd, "FROM movies")["movie_id"].to_pylist()))
+    )
+    rows = sorted(
+        segmentation.movie_cluster_exemplars(spark, odd, n_exemplars=3, als=SMALL).collect()
+    )
     centres = {row.cluster: row.centre for row in rows}
-    distances = brute_force.distances_to(np.array([by_movie[each] for each in listed]), list(centres.values()))
+    distances = brute_force.distances_to(
+        np.array([by_movie[each] for each in listed]), list(centres.values())
+    )
     for column, cluster in enumerate(centres):
         members = np.flatnonzero(distances.argmin(1) == column)
         own = [row for row in rows if row.cluster == cluster]
         assert {row.n_movies for row in own} == {len(members)}
         assert {row.movie_id for row in own} <= set(listed[members])
-        assert_allclose([row.distance for row in own], np.sort(distances[members, column])[:3], atol=1e-4)
+        assert_allclose(
+            [row.distance for row in own], np.sort(distances[members, column])[:3], atol=1e-4
+        )
 
 
 def test_cluster_count_sweep_measures_against_the_fitted_mean(spark, odd, reports):
     by_user, by_movie = brute_force.factorize(*brute_force.usable_ratings(odd)[1:], 0.1, 4, 2)
     users, movies = np.array(list(by_user.values())), np.array(list(by_movie.values()))
     train = brute_force.is_train(list(by_movie))
-    sets = {"users": (users, users), "movies": (movies, movies), "holdout": (movies[train], movies[~train])}
+    sets = {
+        "users": (users, users),
+        "movies": (movies, movies),
+        "holdout": (movies[train], movies[~train]),
+    }
     rows = segmentation.tune_cluster_count(spark, odd, als=SMALL).collect()
     assert [row.k for row in rows] == [5, 5, 2, 3, 4, 5, 10, 20]
     for row in rows:
         fitted, scored = sets[row.experiment]
         assert (row.n_fitted, row.n_scored) == (len(fitted), len(scored))
-        assert row.baseline_cost == pytest.approx(np.square(scored - fitted.mean(0)).sum(), abs=1e-3)
+        assert row.baseline_cost == pytest.approx(
+            np.square(scored - fitted.mean(0)).sum(), abs=1e-3
+        )
         assert row.experiment == "holdout" or row.cost < row.baseline_cost
     assert f"holdout cost for k = 20: {rows[-1].cost:.2f}" in reports()
 
@@ -98,7 +114,9 @@ def test_demographics_count_every_rating_user_once(spark, odd):
     for user, n_ratings in Counter(users).items():
         profile = profiles.get(user, {"occupation": None, "age": None})
         totals = 1, n_ratings, profile["age"] is not None, profile["age"] or 0
-        expected.update({(profile["occupation"] or "(none)", at): total for at, total in enumerate(totals)})
+        expected.update(
+            {(profile["occupation"] or "(none)", at): total for at, total in enumerate(totals)}
+        )
     for row in segmentation.user_segment_demographics(spark, odd, als=SMALL).collect():
         totals = row.n_users, row.n_ratings, row.n_aged, round(row.n_aged * (row.mean_age or 0))
         found.update({(row.occupation, at): total for at, total in enumerate(totals)})

@@ -56,21 +56,29 @@ def test_a_restart_neither_loses_nor_repeats_input(spark, odd, tmp_path, name, t
 
 def test_each_image_is_appended_once(spark, odd, tmp_path):
     vectors = run_with_stops(spark, stream_image_vectors, odd, tmp_path, "face_files")
-    assert_array_equal(columns_of(vectors, "file_path", "features")[1], brute_force.pixel_matrix(odd))
+    assert_array_equal(
+        columns_of(vectors, "file_path", "features")[1], brute_force.pixel_matrix(odd)
+    )
     assert spark.read.parquet(f"{tmp_path}/unreadable.parquet").count() == 6
 
 
 def test_images_arrive_in_a_folder_tree(spark, tmp_path):
     (tmp_path / "tree/sitter").mkdir(parents=True)
     for shade in (3, 9):
-        (tmp_path / f"tree/sitter/{shade}.png").write_bytes(png(np.full((2, 2, 1), shade, np.uint8)))
-        vectors = stream_image_vectors(spark, {"face_files": tmp_path / "tree"}, output=f"{tmp_path}/out")
+        (tmp_path / f"tree/sitter/{shade}.png").write_bytes(
+            png(np.full((2, 2, 1), shade, np.uint8))
+        )
+        vectors = stream_image_vectors(
+            spark, {"face_files": tmp_path / "tree"}, output=f"{tmp_path}/out"
+        )
     assert sorted(row.features for row in vectors.collect()) == [[3] * 2500, [9] * 2500]
 
 
 def test_later_pages_are_classified_by_the_saved_model(spark, odd, tmp_path):
     inputs = {"page_lines": tmp_path / "pages.parquet"}
-    odd_tables.write_file(inputs["page_lines"] / "0.parquet", "page_lines", odd_tables.rows()["page_lines"])
+    odd_tables.write_file(
+        inputs["page_lines"] / "0.parquet", "page_lines", odd_tables.rows()["page_lines"]
+    )
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         stream_classify_pages(spark, inputs, output=str(tmp_path), pace=StopAfterWriting())
     late = [(10**6, odd_tables.page_line([1000] + [0] * 21, 1))]
@@ -86,7 +94,9 @@ def test_recommender_refits_named_users_and_retrains_on_schedule(spark, odd, tmp
 
     def refresh(pace=ONE_BY_ONE):
         settings = {"k": 100, "retrain_every": 2, "als": Als(rank=3, iterations=1), "pace": pace}
-        return stream_refresh_recommender(spark, inputs, output=f"{tmp_path}/out", **settings).collect()
+        return stream_refresh_recommender(
+            spark, inputs, output=f"{tmp_path}/out", **settings
+        ).collect()
 
     start = refresh()
     assert {row.refreshed_in for row in start} == {0}
@@ -98,7 +108,9 @@ def test_recommender_refits_named_users_and_retrains_on_schedule(spark, odd, tmp
     stored = spark.read.parquet(f"{tmp_path}/out/movie_factors/snapshot-0000000000")
     movies = dict(zip(*columns_of(stored, "movie_id", "features")))
     taste = 5 * movies[50] / (movies[50] @ movies[50] + 0.1)
-    assert newcomer == pytest.approx({movie: taste @ movies[movie] for movie in movies if movie != 50})
+    assert newcomer == pytest.approx(
+        {movie: taste @ movies[movie] for movie in movies if movie != 50}
+    )
     assert {row for row in refitted if row.user_id != 5000} == set(start)
 
     (inputs["rating_lines"] / "2.tsv").write_text("789\t6000\t1\t1\n")
