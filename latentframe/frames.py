@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +27,11 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return collected
 
 
+def total(rows: DataFrame, counts: str | Column) -> int:
+    """The sum of a column of whole numbers, or 0 without rows."""
+    return rows.agg(F.sum(counts)).collect()[0][0] or 0
+
+
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of some named tables, with the name in column `label`. Missing columns are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())

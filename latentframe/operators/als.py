@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from latentframe.frames import local_frame, parallelism
 from latentframe.functions.arrow import freeze, thaw, to_batch, to_matrix
 from latentframe.limits import BLOCK_PAIRS, BLOCK_VECTORS
 from latentframe.operators.als_blocks import (
+    Message,
     initial_message,
     lay_out,
     messages_of,
@@ -176,7 +178,7 @@ class _Side:
     def _solver(self) -> Callable[..., pa.RecordBatch]:
         penalties, parts = self._penalties, [variant.parts for variant in self.variants]
 
-        def solver(layout, messages) -> pa.RecordBatch:
+        def solver(layout: SimpleNamespace, messages: Sequence[Message]) -> pa.RecordBatch:
             solution, equations = solve_block(layout, messages, penalties, parts)
             cells = [freeze(value) for value in (solution, *equations.values())]
             return to_batch({"split_id": [None, *equations], "cell": cells}, SOLUTIONS)
@@ -242,19 +244,18 @@ class _Blocking:
             degrees = pairs.unpivot([], [USER, MOVIE], "side", "id").groupBy("side", "id").count()
             n_shards = F.ceil(F.col("count") / max_degree)
             split_ids = F.collect_list(F.when(n_shards > 1, F.struct("id", n_shards)))
-            for side, n_ids, split in degrees.groupBy("side").agg(
-                F.count("*"), split_ids
-            ).collect():
+            sides = degrees.groupBy("side").agg(F.count("*"), split_ids)
+            for side, n_ids, split in sides.collect():
                 shards[side] = split
                 if n_ids > max_partners:
                     # Every pair of a block could bring a partner of its own.
                     capacity = min(capacity, max_partners)
 
         cores = parallelism(pairs)
-        n_blocks = max(
-            math.ceil(n_pairs / capacity), min(n_pairs * n_models // MIN_BLOCK_PAIRS, cores), 2
-        )
-        return cls(n_blocks if n_blocks < cores else math.ceil(n_blocks / cores) * cores, shards)
+        busy_cores = min(n_pairs * n_models // MIN_BLOCK_PAIRS, cores)
+        n_blocks = max(math.ceil(n_pairs / capacity), busy_cores, 2)
+        whole_waves = math.ceil(n_blocks / cores) * cores
+        return cls(n_blocks if n_blocks < cores else whole_waves, shards)
 
     def place(self, pairs: DataFrame, owner: str) -> DataFrame:
         """Add each pair's block on the owner's side, and whether the owner is split."""
@@ -279,9 +280,8 @@ def _layouts(placed: DataFrame, owner: str, n_blocks: int) -> DataFrame:
     partner = PARTNER[owner]
     columns = [owner, f"{owner}_is_split", partner, f"{partner}_block", "part", "weight", "rating"]
     blocks = placed.select(F.col(f"{owner}_block").alias("block"), *columns)
-    return blocks.repartitionById(n_blocks, "block").groupBy("block").agg(
-        layout(*columns).alias("cell")
-    )
+    by_block = blocks.repartitionById(n_blocks, "block").groupBy("block")
+    return by_block.agg(layout(*columns).alias("cell"))
 
 
 def _messages(solved: DataFrame) -> DataFrame:

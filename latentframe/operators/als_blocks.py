@@ -17,6 +17,8 @@ CHUNK_OWNERS = 128
 
 # Ids with their vectors, as one block sends them to another.
 Message = tuple[np.ndarray, np.ndarray]
+# Owners of similar degree, a padded matrix of their pairs' positions, and which are not padding.
+Chunk = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def lay_out(
@@ -74,50 +76,27 @@ def solve_block(
 
     Pairs whose partner is in no message do not count. Products have the messages' precision.
     """
-    ids = np.concatenate([ids for ids, _ in messages])
-    received = np.concatenate([vectors for _, vectors in messages], axis=1)
-    by_id = np.argsort(ids)
-    found = by_id[np.minimum(np.searchsorted(ids, layout.partners, sorter=by_id), len(ids) - 1)]
-    row = found[layout.partner_slot]
-    known_weight = layout.weight * (ids[found] == layout.partners)[layout.partner_slot]
-
-    n_models, _, rank = received.shape
-    whole, split = np.flatnonzero(~layout.is_split), np.flatnonzero(layout.is_split)
-    counts = np.zeros((n_models, len(layout.owners)), dtype=np.int64)
-    vectors = np.zeros((n_models, len(layout.owners), rank), dtype=received.dtype)
-    equations = np.zeros((len(split), n_models, rank, rank + 2))
+    received, rows, is_known = _partner_vectors(layout, messages)
+    whole = np.flatnonzero(~layout.is_split)
     chunks = list(_padded_chunks(whole, layout.starts, layout.degrees))
-    for model, (penalty, chosen) in enumerate(zip(penalties, parts)):
-        weight = known_weight if chosen is None else known_weight * np.isin(layout.part, chosen)
-        root, totals = (
-            np.sqrt(weight).astype(received.dtype), np.add.reduceat(weight, layout.starts)
-        )
-        counts[model, whole] = totals[whole]
-        for owners, pairs, is_pair in chunks:
-            scale = root[pairs] * is_pair
-            inputs = received[model].take(row[pairs], axis=0)
-            inputs[scale != 1] *= scale[scale != 1, None]
-            ridge = penalty * np.maximum(totals[owners], 1)
-            vectors[model, owners] = _solve_ridge(inputs, layout.rating[pairs] * scale, ridge)
-        for system, owner in zip(equations[:, model], split):
-            pairs = slice(layout.starts[owner], layout.starts[owner] + layout.degrees[owner])
-            inputs = received[model].take(row[pairs], axis=0) * root[pairs, None]
-            system[:, :rank] = inputs.T @ inputs
-            system[:, -2] = inputs.T @ (layout.rating[pairs] * root[pairs])
-            system[:, -1] = totals[owner]
+    counts, vectors, equations = [], [], []
+    for partners, penalty, chosen in zip(received, penalties, parts):
+        is_used = is_known if chosen is None else is_known & np.isin(layout.part, chosen)
+        problem = _Problem(layout, partners, rows, layout.weight * is_used)
+        counts.append(problem.counts * ~layout.is_split)
+        vectors.append(problem.solve(chunks, penalty))
+        equations.append([problem.equations(owner) for owner in np.flatnonzero(layout.is_split)])
     solution = SimpleNamespace(
-        ids=layout.owners, counts=counts, vectors=vectors, routes=layout.routes
+        ids=layout.owners, counts=np.array(counts), vectors=np.array(vectors), routes=layout.routes
     )
-    return solution, dict(zip(layout.owners[split].tolist(), equations))
+    split_ids = layout.owners[layout.is_split].tolist()
+    return solution, dict(zip(split_ids, map(np.array, zip(*equations))))
 
 
 def solve_split_owner(
     owner: int, shards: Iterable[np.ndarray], penalties: np.ndarray, n_blocks: int
 ) -> SimpleNamespace:
-    """Add up a split owner's normal equations and solve them. Every block gets the result.
-
-    Each model's equations are its Gram matrix, then the right side, then the rating count.
-    """
+    """Add up a split owner's normal equations and solve them. Every block gets the result."""
     equations = sum(shards)
     counts = equations[:, 0, -1].astype(np.int64)
     ridge = penalties * np.maximum(counts, 1)
@@ -139,10 +118,51 @@ def messages_of(solution: SimpleNamespace) -> Iterator[tuple[int, Message]]:
         yield block, (solution.ids[needed], vectors.take(needed, axis=1))
 
 
-def _padded_chunks(
-    owners: np.ndarray, starts: np.ndarray, degrees: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Owners of similar degree, a matrix of their pairs' positions, and which are not padding."""
+class _Problem:
+    """One model's weighted least-squares problems in a block. Pair `i` has `partners[rows[i]]`."""
+
+    def __init__(
+        self, layout: SimpleNamespace, partners: np.ndarray, rows: np.ndarray, weights: np.ndarray
+    ):
+        self.layout, self.partners, self.rows = layout, partners, rows
+        self.scales = np.sqrt(weights).astype(partners.dtype)
+        self.counts = np.add.reduceat(weights, layout.starts)
+
+    def solve(self, chunks: Iterable[Chunk], penalty: float) -> np.ndarray:
+        """The vectors of the chunks' owners. Other owners get zeros."""
+        vectors = np.zeros((len(self.counts), self.partners.shape[1]), self.partners.dtype)
+        for owners, pairs, is_pair in chunks:
+            scales = self.scales[pairs] * is_pair
+            inputs = self.partners.take(self.rows[pairs], axis=0)
+            inputs[scales != 1] *= scales[scales != 1, None]
+            ridge = penalty * np.maximum(self.counts[owners], 1)
+            vectors[owners] = _solve_ridge(inputs, self.layout.rating[pairs] * scales, ridge)
+        return vectors
+
+    def equations(self, owner: int) -> np.ndarray:
+        """An owner's Gram matrix, with its right side and its rating count as further columns."""
+        start = self.layout.starts[owner]
+        pairs = slice(start, start + self.layout.degrees[owner])
+        scales = self.scales[pairs].astype(np.float64)
+        inputs = self.partners.take(self.rows[pairs], axis=0) * scales[:, None]
+        right_side = inputs.T @ (self.layout.rating[pairs] * scales)
+        count = np.full(len(right_side), self.counts[owner])
+        return np.column_stack([inputs.T @ inputs, right_side, count])
+
+
+def _partner_vectors(
+    layout: SimpleNamespace, messages: Sequence[Message]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All received vectors, each pair's row among them, and whether its partner has one at all."""
+    ids = np.concatenate([ids for ids, _ in messages])
+    received = np.concatenate([vectors for _, vectors in messages], axis=1)
+    by_id = np.argsort(ids)
+    found = by_id[np.minimum(ids.searchsorted(layout.partners, sorter=by_id), len(ids) - 1)]
+    is_known = ids[found] == layout.partners
+    return received, found[layout.partner_slot], is_known[layout.partner_slot]
+
+
+def _padded_chunks(owners: np.ndarray, starts: np.ndarray, degrees: np.ndarray) -> Iterator[Chunk]:
     owners = owners[np.argsort(-degrees[owners], kind="stable")]
     while len(owners):
         longest = degrees[owners[0]]

@@ -6,7 +6,7 @@ Spark partitions the rows; each task sees them as NumPy matrices. The vectors ar
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -33,7 +33,7 @@ FAN_IN = 32
 CELLS_SCHEMA = "n_rows bigint, cell binary"
 
 # The values of the `part` column that select a subset, such as training folds. None means all.
-Parts = Sequence[int] | None
+Parts = tuple[int, ...] | None
 Batches = Iterable[pa.RecordBatch]
 T = TypeVar("T")
 
@@ -66,15 +66,20 @@ class Block:
 
 
 def map_blocks(
-    rows: DataFrame, compute: Callable[[Block], Mapping[str, Any]], added: str
+    rows: DataFrame,
+    compute: Callable[[Block], Mapping[str, Any]],
+    added: str,
+    keep_features: bool = False,
 ) -> DataFrame:
-    """Replace `features` with the columns that `compute` returns and `added` declares."""
-    schema = StructType([*rows.drop("features").schema, *StructType.fromDDL(added)])
+    """Add the columns that `compute` returns and `added` declares, and drop `features`."""
+    kept = rows if keep_features else rows.drop("features")
+    schema = StructType([*kept.schema, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in _blocks_of_rows(batches):
-            yield to_batch({**block.columns, **compute(block)}, arrow_schema)
+            columns = {"features": block.values, **block.columns, **compute(block)}
+            yield to_batch(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 

@@ -2,6 +2,9 @@
 
 import numpy as np
 
+SEED_TRIES = 4
+SEED_REFINEMENTS = 30
+
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre, the lowest on ties.
@@ -37,15 +40,15 @@ def moved_centres(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, sums[:, 1:] / np.maximum(counts, 1), centres)
 
 
-def seed_centres(sample: np.ndarray, k: int, seed: int, refinements: int) -> np.ndarray:
-    """Up to `k` different starting centres: k-means++ on a sample, then some Lloyd steps."""
+def seed_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to `k` different starting centres: the cheapest of a few clusterings of a sample."""
+
+    def cost(centres: np.ndarray) -> float:
+        return squared_distances(sample, centres[nearest_centre(sample, centres)]).sum()
+
     random = np.random.default_rng(seed)
-    chosen = [sample[random.integers(len(sample))]]
-    gaps = squared_distances(sample, chosen[0])
-    while len(chosen) < k and gaps.any():
-        chosen.append(sample[random.choice(len(sample), p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, squared_distances(sample, chosen[-1]))
-    return refine_centres(sample, np.array(chosen), refinements)
+    starts = (_spread_points(sample, k, random) for _ in range(SEED_TRIES))
+    return min((refine_centres(sample, start, SEED_REFINEMENTS) for start in starts), key=cost)
 
 
 def refine_centres(sample: np.ndarray, centres: np.ndarray, refinements: int) -> np.ndarray:
@@ -55,3 +58,13 @@ def refine_centres(sample: np.ndarray, centres: np.ndarray, refinements: int) ->
         if np.array_equal(previous, centres):
             break
     return centres
+
+
+def _spread_points(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """K-means++: each point is drawn by its squared distance from those drawn before."""
+    chosen = [sample[random.integers(len(sample))]]
+    gaps = squared_distances(sample, chosen[0])
+    while len(chosen) < k and gaps.any():
+        chosen.append(sample[random.choice(len(sample), p=gaps / gaps.sum())])
+        gaps = np.minimum(gaps, squared_distances(sample, chosen[-1]))
+    return np.array(chosen)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from latentframe.operators.blocks import Block, Blocks, map_blocks
-from latentframe.operators.scaling import Scaler, column_means
+from latentframe.operators.scaling import Scaler, column_mean
 
 MAX_SCATTER_WIDTH = 4096
 # Components whose singular value is at most this share of the largest are rounding noise.
@@ -69,7 +69,7 @@ class Scatter:
     """The matrix X'X of a table's centred rows, or of its rows as a given scaler sees them."""
 
     def __init__(self, blocks: Blocks, scaler: Scaler | None = None):
-        ((self.n_rows, mean),) = column_means(blocks)
+        self.n_rows, mean = column_mean(blocks)
         self.scaler = scaler or Scaler.centring(mean)
         self._blocks = blocks
         self._matrix = self._form() if blocks.width <= MAX_SCATTER_WIDTH else None

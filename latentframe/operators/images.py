@@ -58,9 +58,8 @@ def convert_images(images: DataFrame, size: Size | None = None, gray: bool = Fal
 
 def pixel_vectors(images: DataFrame, size: Size) -> DataFrame:
     """`file_path` and `features`: the gray pixels at `size`, one byte each; null if unreadable."""
-    return convert_images(images, size, gray=True).select(
-        "file_path", F.col("pixels").alias("features")
-    )
+    gray = convert_images(images, size, gray=True)
+    return gray.select("file_path", F.col("pixels").alias("features"))
 
 
 def _resized(image: np.ndarray, width: int, height: int) -> np.ndarray:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
-from latentframe.frames import local_frame
+from latentframe.frames import local_frame, total
 from latentframe.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 
 MAX_HOT_KEYS = 100_000
 SAMPLES_PER_SALT = 50
+ROW_OVERHEAD_BYTES = 32
 
 
 def lookup_join(
@@ -46,7 +47,7 @@ def lookup_join(
 def measured_bytes(rows: DataFrame) -> int:
     """The size of a table in memory, counted from its rows rather than estimated."""
     sizes = [_value_bytes(F.col(field.name), field.dataType) for field in rows.schema]
-    return rows.agg(F.sum(sum(sizes, F.lit(16).cast("bigint")))).collect()[0][0] or 0
+    return total(rows, sum(sizes, F.lit(ROW_OVERHEAD_BYTES).cast("bigint")))
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

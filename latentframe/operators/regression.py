@@ -1,7 +1,8 @@
-"""Ridge regression without intercept."""
+"""Ridge regression without intercept, and the error of any numeric prediction."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from latentframe.operators.blocks import Block, Blocks, map_blocks
 
@@ -34,3 +35,22 @@ def with_prediction(rows: DataFrame, weights: np.ndarray) -> DataFrame:
     return map_blocks(
         rows, lambda block: {"prediction": (block.features * weights).sum(1)}, "prediction double"
     )
+
+
+def mse(prediction: Column, actual: Column) -> Column:
+    """The mean squared error, as an aggregate over the rows that have both values."""
+    return F.avg((prediction - actual) * (prediction - actual))
+
+
+def rmse(prediction: Column, actual: Column) -> Column:
+    """The root of `mse`."""
+    return F.sqrt(mse(prediction, actual))
+
+
+def error_metrics(prediction: Column, actual: Column) -> list[Column]:
+    """The aggregates `n_scored`, `mse` and `rmse` over the rows that have a prediction."""
+    return [
+        F.count(prediction).alias("n_scored"),
+        mse(prediction, actual).alias("mse"),
+        rmse(prediction, actual).alias("rmse"),
+    ]

@@ -1,7 +1,8 @@
 """Column statistics of vector tables, and centring and standardizing by them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -64,21 +65,37 @@ class Scaler:
         )
 
 
-def column_means(
-    blocks: Blocks, subsets: Sequence[Parts] = (None,)
-) -> list[tuple[int, np.ndarray]]:
-    """The row count and mean vector of each subset, in one pass. No rows give a zero mean."""
+class Mean(NamedTuple):
+    """A mean vector and the number of rows behind it. No rows give a zero vector."""
+
+    n_rows: int
+    vector: np.ndarray
+
+
+def column_mean(blocks: Blocks) -> Mean:
+    """The mean of all rows."""
+    return column_means(blocks, [None])[None]
+
+
+def column_means(blocks: Blocks, subsets: Iterable[Parts]) -> dict[Parts, Mean]:
+    """The mean of each subset, in one pass."""
+    subsets = list(subsets)
 
     def totals(block: Block) -> np.ndarray:
         chosen = (block.only(parts).values for parts in subsets)
-        return np.array([[len(values), *values.sum(0, dtype=np.float64)] for values in chosen])
+        return np.array([np.append(len(rows), rows.sum(0, dtype=np.float64)) for rows in chosen])
 
     sums = blocks.sum(totals, (len(subsets), 1 + blocks.width))
-    return [(int(row[0]), row[1:] / max(row[0], 1)) for row in sums]
+    return {parts: Mean(int(row[0]), row[1:] / max(row[0], 1)) for parts, row in zip(subsets, sums)}
+
+
+def fit_scaler(blocks: Blocks, parts: Parts = None) -> Scaler:
+    """The scaler that gives the features of some parts mean 0 and sample deviation 1."""
+    return fit_scalers(blocks, [parts])[parts]
 
 
-def fit_scalers(blocks: Blocks, subsets: Sequence[Parts] = (None,)) -> list[Scaler]:
-    """For each subset, the scaler that gives its features mean 0 and sample deviation 1.
+def fit_scalers(blocks: Blocks, subsets: Iterable[Parts]) -> dict[Parts, Scaler]:
+    """`fit_scaler` for several subsets, in two passes.
 
     The second pass also measures the rounding error of the first pass's mean, so that a constant
     feature gets a deviation of exactly 0.
@@ -86,15 +103,15 @@ def fit_scalers(blocks: Blocks, subsets: Sequence[Parts] = (None,)) -> list[Scal
     means = column_means(blocks, subsets)
 
     def residual_sums(block: Block) -> np.ndarray:
-        residuals = (block.only(parts).values - mean for parts, (_, mean) in zip(subsets, means))
-        return np.array([[values.sum(0), np.square(values).sum(0)] for values in residuals])
-
-    scalers = []
-    sums = blocks.sum(residual_sums, (len(subsets), 2, blocks.width))
-    for (n_rows, mean), (drift, squares) in zip(means, sums):
-        shift = drift / max(n_rows, 1)
-        variance = np.maximum(squares - drift * shift, 0) / max(n_rows - 1, 1)
-        scalers.append(Scaler(mean + shift, np.sqrt(variance)))
+        residuals = (block.only(parts).values - mean.vector for parts, mean in means.items())
+        return np.array([[rows.sum(0), np.square(rows).sum(0)] for rows in residuals])
+
+    scalers = {}
+    sums = blocks.sum(residual_sums, (len(means), 2, blocks.width))
+    for (parts, mean), (drift, squares) in zip(means.items(), sums):
+        shift = drift / max(mean.n_rows, 1)
+        variance = np.maximum(squares - drift * shift, 0) / max(mean.n_rows - 1, 1)
+        scalers[parts] = Scaler(mean.vector + shift, np.sqrt(variance))
     return scalers
 
 

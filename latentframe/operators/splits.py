@@ -29,6 +29,10 @@ class RandomSplit:
         """The row's side as `TRAIN` or `TEST`."""
         return split_part(self.is_test(key))
 
+    def sides(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The training rows and the test rows."""
+        return rows.where(~self.is_test(key)), rows.where(self.is_test(key))
+
 
 def split_name(is_test: Column) -> Column:
     """'test' where the condition holds, and 'train' where it is false or null."""
@@ -53,6 +57,12 @@ def consecutive_fold(rows: DataFrame, order: str, n_folds: int) -> Column:
     return sum((condition.cast("int") for condition in reached), F.lit(1))
 
 
+def training_folds(n_folds: int) -> dict[int, tuple[int, ...]]:
+    """For each test fold, numbered from 1, all the other folds."""
+    folds = range(1, n_folds + 1)
+    return {fold: tuple(other for other in folds if other != fold) for fold in folds}
+
+
 def with_nth(rows: DataFrame, group: str, order: str) -> DataFrame:
     """Add `nth`, each row's number within its group from 1; null where the group is null."""
     numbered = with_row_number(rows, "nth", [order], by=[group])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe import report
+from latentframe.frames import total
 from latentframe.sources.catalog import (
     flagged_genres,
     latest_entries,
@@ -21,9 +22,12 @@ from latentframe.storage import materialize, output_folder
 def read_movie_titles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build the id-to-title dictionary from raw catalogue lines. An id's last line wins."""
     lines = read_lines(spark, inputs, "movie_lines")
-    movies = parse_movie_lines(lines)
-    report.note("skipped lines", lines.count() - movies.count())
-    return latest_entries(movies).select("movie_id", "title")
+    by_movie = parse_movie_lines(lines).groupBy("movie_id")
+    titles = materialize(
+        by_movie.agg(F.max_by("title", "line_no").alias("title"), F.count("*").alias("n_lines"))
+    )
+    report.note("skipped lines", lines.count() - total(titles, "n_lines"))
+    return titles.drop("n_lines")
 
 
 def read_movie_catalog(

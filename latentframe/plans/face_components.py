@@ -22,7 +22,7 @@ from latentframe.operators.decomposition import (
 from latentframe.operators.images import Size, pixel_vectors
 from latentframe.operators.kmeans import KMeans, assign_clusters, fit_centres
 from latentframe.operators.neighbours import most_similar
-from latentframe.operators.scaling import Scaler, column_means
+from latentframe.operators.scaling import Scaler, column_mean
 from latentframe.sources.images import read_images
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.lines import read_lines
@@ -80,9 +80,8 @@ def project_on_stored_basis(
 ) -> DataFrame:
     """Reduce every centred image to `k` coordinates with a CSV matrix that has a line per pixel."""
     faces, blocks = _load_faces(spark, inputs, size)
-    matrix = to_local_matrix(
-        parse_matrix_lines(read_lines(spark, inputs, "basis_lines")), size.n_pixels, k
-    )
+    cells = parse_matrix_lines(read_lines(spark, inputs, "basis_lines"))
+    matrix = to_local_matrix(cells, size.n_pixels, k)
     return project(faces, _centring(blocks), matrix.T)
 
 
@@ -91,9 +90,8 @@ def eigenface_grids(
 ) -> DataFrame:
     """Lay out each of the `k` leading components as a grid of pixels, ready for display."""
     basis = principal_components(_load_faces(spark, inputs, size)[1], k)
-    cells = _component_rows(spark, basis).select(
-        "component", F.posexplode("loadings").alias("pixel", "value")
-    )
+    components = _component_rows(spark, basis)
+    cells = components.select("component", F.posexplode("loadings").alias("pixel", "value"))
     return cells.select(
         "component",
         F.floor(F.col("pixel") / size.width).cast("int").alias("grid_row"),
@@ -139,9 +137,12 @@ def face_singular_spectrum(
 
 
 def approx_face_spectrum(
-    spark: SparkSession, inputs: Inputs, *, k: int = 10, error: float = 0.01, size: Size = Size(
-        100, 100
-    )
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    k: int = 10,
+    error: float = 0.01,
+    size: Size = Size(100, 100),
 ) -> DataFrame:
     """Estimate the `k` largest singular values of large images, each within the share `error`."""
     with _load_faces(spark, inputs, size)[1].cached() as blocks:
@@ -202,8 +203,7 @@ def _principal_points(
 
 
 def _centring(blocks: Blocks) -> Scaler:
-    ((_, mean),) = column_means(blocks)
-    return Scaler.centring(mean)
+    return Scaler.centring(column_mean(blocks).vector)
 
 
 def _component_rows(spark: SparkSession, basis: Basis) -> DataFrame:

@@ -43,9 +43,8 @@ def resize_images(spark: SparkSession, inputs: Inputs, *, size: Size = Size(50,
     """Resize every readable image by nearest neighbour, keeping its channels but not its shape."""
     images = read_images(spark, inputs).where(is_readable())
     images = images.withColumns({"source_width": F.col("width"), "source_height": F.col("height")})
-    return convert_images(images, size).select(
-        "file_path", "source_width", "source_height", "n_channels", "pixels"
-    )
+    resized = convert_images(images, size)
+    return resized.select("file_path", "source_width", "source_height", "n_channels", "pixels")
 
 
 def write_gray_image_table(
@@ -54,11 +53,7 @@ def write_gray_image_table(
     """Store all images, gray and resized, as `gray_images`, and list the rest as `unreadable`."""
     folder = output_folder(spark, output)
     with persisted(convert_images(read_images(spark, inputs), size, gray=True)) as images:
-        unreadable = write_table(
-            images.where(~is_readable()).select("file_path"), folder, "unreadable"
-        )
-        report.note("unreadable files", unreadable.count())
-        readable = images.where(is_readable()).select(
-            "file_path", "width", "height", "n_channels", "pixels"
-        )
-        return write_table(readable, folder, "gray_images")
+        unreadable = images.where(~is_readable()).select("file_path")
+        report.note("unreadable files", write_table(unreadable, folder, "unreadable").count())
+        gray = images.select("file_path", "width", "height", "n_channels", "pixels")
+        return write_table(gray.where(is_readable()), folder, "gray_images")

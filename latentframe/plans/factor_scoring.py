@@ -3,15 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latentframe.frames import spread
 from latentframe.functions.vectors import is_zero
 from latentframe.operators.als import solve_users
-from latentframe.operators.factors import (
-    Factors,
-    error_metrics,
-    predict_pairs,
-    recommend,
-    similar_movies,
-)
+from latentframe.operators.factors import Factors, predict_pairs, recommend, similar_movies
+from latentframe.operators.regression import error_metrics
 from latentframe.operators.scaling import column_summary, table_shape
 from latentframe.sources.catalog import with_titles
 from latentframe.sources.inputs import Inputs, read_table
@@ -42,7 +38,7 @@ def score_pairs_from_factors(
     spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK
 ) -> DataFrame:
     """Set the predicted rating beside each usable rating whose user and movie have vectors."""
-    ratings = read_ratings(spark, inputs).where(is_usable()).drop("rated_at")
+    ratings = spread(read_ratings(spark, inputs).where(is_usable()).drop("rated_at"))
     return predict_pairs(ratings, read_factors(spark, inputs, rank))
 
 
@@ -50,7 +46,7 @@ def rating_error_from_factors(
     spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK
 ) -> DataFrame:
     """Measure how many usable ratings the factors can score, and their squared error on those."""
-    ratings = read_ratings(spark, inputs).where(is_usable()).drop("rated_at")
+    ratings = spread(read_ratings(spark, inputs).where(is_usable()).drop("rated_at"))
     scored = predict_pairs(ratings, read_factors(spark, inputs, rank), keep_unknown=True)
     return scored.agg(
         F.count("*").alias("n_usable"), *error_metrics(F.col("prediction"), F.col("rating"))

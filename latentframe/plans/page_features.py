@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from latentframe import report
 from latentframe.frames import local_frame
-from latentframe.functions.columns import with_computed
 from latentframe.functions.vectors import clip_negative, equal_up_to_sign
-from latentframe.operators.blocks import Blocks
 from latentframe.operators.categories import category_levels, level_index, one_hot
 from latentframe.operators.decomposition import Scatter, narrow_svd
-from latentframe.operators.scaling import column_summary, fit_scalers
+from latentframe.operators.scaling import column_summary, fit_scaler
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.lines import read_lines
 from latentframe.sources.pages import (
     EXAMPLE_FIELDS,
     N_FEATURES,
     cached_examples,
+    example_blocks,
     examples_of,
     parse_page_lines,
     read_examples,
@@ -44,15 +43,12 @@ def load_labeled_pages(
     """
     folder = output_folder(spark, output)
     with persisted(parse_page_lines(read_lines(spark, inputs, "page_lines"), n_features)) as parsed:
-        examples = examples_of(parsed).withColumn(
-            "clipped_features", F.transform("features", transform)
-        )
-        examples = write_table(examples, folder, "examples")
+        transformed = F.transform("features", transform).alias("clipped_features")
+        examples = write_table(examples_of(parsed).select("*", transformed), folder, "examples")
         rejected = write_table(rejected_pages(parsed), folder, "quarantine")
     report.note("quarantined lines", rejected.count())
-    every_line = examples.withColumn("status", F.lit("ok")).unionByName(
-        rejected, allowMissingColumns=True
-    )
+    accepted = examples.withColumn("status", F.lit("ok"))
+    every_line = accepted.unionByName(rejected, allowMissingColumns=True)
     return every_line.select("line_no", "status", *EXAMPLE_FIELDS, "clipped_features")
 
 
@@ -71,7 +67,7 @@ def standardize_features(
     Means and deviations go to the table `scaler`. `Scaler.from_frame` scales other data alike.
     """
     examples = stored_examples(spark, inputs, n_features)
-    (scaler,) = fit_scalers(Blocks(examples.select("features"), n_features))
+    scaler = fit_scaler(example_blocks(examples, n_features))
     write_table(scaler.to_frame(spark).coalesce(1), output_folder(spark, output), "scaler")
     return scaler.transform(examples.select("line_no", "label", "features"))
 
@@ -82,9 +78,8 @@ def page_category_one_hot(
     """Number the page categories in byte order, and give each example its full indicator vector."""
     examples = materialize(read_examples(spark, inputs, n_features).select("line_no", "category"))
     levels = list(category_levels(examples, ["category"])["category"])
-    indexed = with_computed(
-        examples, category_index=level_index(F.col("category"), levels, "string")
-    )
+    index = level_index(F.col("category"), levels, "string")
+    indexed = examples.withColumn("category_index", index)
     return indexed.withColumn("one_hot", one_hot(F.col("category_index"), len(levels)))
 
 
@@ -102,7 +97,7 @@ def pca_svd_agreement(
     the other from a QR factorization of the rows.
     """
     with cached_examples(spark, inputs, n_features) as blocks:
-        (scaler,) = fit_scalers(blocks)
+        scaler = fit_scaler(blocks)
         basis = Scatter(blocks, scaler).components(k).significant()
         singular_values, right_vectors = narrow_svd(blocks, scaler)
     variances = basis.singular_values**2 / max(basis.n_rows - 1, 1)
@@ -112,6 +107,5 @@ def pca_svd_agreement(
         "component int, variance double, singular_value double, "
         "pca_loadings array<double>, svd_loadings array<double>",
     )
-    return both.withColumn(
-        "agrees", equal_up_to_sign(F.col("pca_loadings"), F.col("svd_loadings"), tolerance)
-    )
+    agrees = equal_up_to_sign(F.col("pca_loadings"), F.col("svd_loadings"), tolerance)
+    return both.withColumn("agrees", agrees)

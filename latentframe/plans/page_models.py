@@ -9,12 +9,12 @@ from latentframe.operators.linear import (
     SVM,
     Descent,
     LinearModel,
-    TrainingSet,
+    Run,
     fit_descents,
     fit_logistic_optimum,
 )
 from latentframe.operators.naive_bayes import NaiveBayes, feature_totals
-from latentframe.operators.scaling import fit_scalers
+from latentframe.operators.scaling import fit_scaler
 from latentframe.operators.trees import fit_tree
 from latentframe.sources.inputs import Inputs, table_path
 from latentframe.sources.pages import N_FEATURES, cached_examples, read_examples, stored_examples
@@ -47,7 +47,7 @@ def logistic_optimum(
 ) -> DataFrame:
     """Train penalized logistic regression to convergence, with no step size to tune."""
     with cached_examples(spark, inputs, n_features) as blocks:
-        model, objective = fit_logistic_optimum(blocks, *fit_scalers(blocks), l2)
+        model, objective = fit_logistic_optimum(blocks, fit_scaler(blocks), l2)
     rows = [
         (*weight, objective, blocks.n_rows) for weight in enumerate(model.weights) if blocks.n_rows
     ]
@@ -105,7 +105,7 @@ def score_pages(spark: SparkSession, inputs: Inputs, *, model: str) -> DataFrame
 
 
 def _fit_standardized(blocks: Blocks, descent: Descent) -> LinearModel:
-    return fit_descents(blocks, [TrainingSet(*fit_scalers(blocks))], [descent])[0][0]
+    return fit_descents(blocks, {descent: Run(descent, fit_scaler(blocks))})[descent]
 
 
 def _weights(spark: SparkSession, inputs: Inputs, descent: Descent, n_features: int) -> DataFrame:

@@ -64,8 +64,7 @@ def threshold_report_by_category(
     """Predict 1 where a feature exceeds a threshold, and report the outcome per page category."""
     prediction = above_threshold(F.col("features")[feature], threshold)
     by_category = read_examples(spark, inputs, n_features).groupBy("category")
-    counts, rates = (
-        by_category.agg(*confusion_counts(prediction, F.col("label"))), confusion_rates()
-    )
+    counts = by_category.agg(*confusion_counts(prediction, F.col("label")))
+    rates = confusion_rates()
     text = ratio_percent_text(F.col("tp") + F.col("tn"), rates["n_examples"])
     return counts.withColumns({"accuracy": rates["accuracy"], "accuracy_text": text})

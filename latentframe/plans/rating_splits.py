@@ -51,9 +51,8 @@ def write_per_user_holdouts(
         "b": split_name(F.col("nth").between(n_held_out + 1, 2 * n_held_out)),
     }
     _write_sets(numbered, output_folder(spark, output), "holdout", sets)
-    return numbered.drop("rated_at").withColumns(
-        {f"split_{name}": side for name, side in sets.items()}
-    )
+    sides = {f"split_{name}": side for name, side in sets.items()}
+    return numbered.drop("rated_at").withColumns(sides)
 
 
 def capped_user_holdout(

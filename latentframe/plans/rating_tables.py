@@ -96,19 +96,17 @@ def keep_active_complete_users(
 ) -> DataFrame:
     """Write the table `ratings` of users with enough rated movies and a complete profile."""
     folder = output_folder(spark, output)
-    if qualified(spark, table_path(folder, "ratings")) == qualified(
-        spark, locate(inputs, "ratings")
-    ):
+    source, target = locate(inputs, "ratings"), table_path(folder, "ratings")
+    if qualified(spark, source) == qualified(spark, target):
         raise ValueError("the output would replace the ratings that are being read")
     usable = read_ratings(spark, inputs).where(is_usable())
     is_complete = F.col("age").isNotNull()
     for answer in ("gender", "occupation", "zip_code"):
         is_complete &= F.trim(answer) != ""
     complete = read_profiles(spark, inputs).where(is_complete)
-    active = usable.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_rated"))
-    staying = materialize(
-        active.where(F.col("n_rated") >= min_movies).join(complete, "user_id").select("user_id")
-    )
+    per_user = usable.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_rated"))
+    active = per_user.where(F.col("n_rated") >= min_movies).select("user_id")
+    staying = materialize(active.join(complete, "user_id", "semi"))
     kept = lookup_join(usable, staying, ["user_id"], "semi").select("line_no", *RATING_FIELDS)
     return write_table(kept, folder, "ratings")
 
@@ -117,15 +115,13 @@ def user_top_rated(spark: SparkSession, inputs: Inputs, *, k: int = 10) -> DataF
     """List every user's `k` highest ratings with titles; ties go to the lower movie id."""
     usable = read_ratings(spark, inputs).where(is_usable()).drop("rated_at")
     highest = top_per_group(usable, ["user_id"], [F.desc("rating"), "movie_id", "line_no"], k)
-    return with_titles(highest, inputs).select(
-        "user_id", "rank", "movie_id", "rating", "line_no", "title"
-    )
+    titled = with_titles(highest, inputs)
+    return titled.select("user_id", "rank", "movie_id", "rating", "line_no", "title")
 
 
 def ratings_with_titles_and_genres(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Attach the movie's title and its space-separated genre names to every row of the log."""
     log = read_ratings(spark, inputs).drop("rated_at")
     catalog = read_catalog(spark, inputs).withColumn("genres", F.array_join("genres", " "))
-    return lookup_join(log, materialize(catalog), ["movie_id"]).select(
-        *log.columns, "title", "genres"
-    )
+    described = lookup_join(log, materialize(catalog), ["movie_id"])
+    return described.select(*log.columns, "title", "genres")

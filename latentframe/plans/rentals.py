@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe import report
-from latentframe.frames import local_frame
+from latentframe.frames import local_frame, total
 from latentframe.functions.columns import with_computed
 from latentframe.functions.text import split_fields
 from latentframe.operators.blocks import Blocks
 from latentframe.operators.categories import category_index, category_levels, level_index, one_hot
-from latentframe.operators.factors import error_metrics
-from latentframe.operators.regression import fit_ridge, with_prediction
+from latentframe.operators.regression import error_metrics, fit_ridge, with_prediction
 from latentframe.operators.splits import RandomSplit
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.lines import read_lines
@@ -33,7 +32,7 @@ def rental_season_index(spark: SparkSession, inputs: Inputs, *, field: int = 2)
     lines = read_lines(spark, inputs, "rental_lines")
     values = with_computed(lines, **{name: F.get(split_fields(F.col("line"), ","), field)})
     index = category_index(values.where(F.col(name).isNotNull()), name)
-    report.note("skipped lines", lines.count() - (index.agg(F.sum("n_rows")).collect()[0][0] or 0))
+    report.note("skipped lines", lines.count() - total(index, "n_rows"))
     return index.select(name, "category_index", F.col("n_rows").alias("n_lines"))
 
 
@@ -68,8 +67,7 @@ def rental_demand_regression(
     spark: SparkSession, inputs: Inputs, *, l2: float = 0.001, split: RandomSplit = RandomSplit()
 ) -> DataFrame:
     """Fit rentals to calendar and weather by ridge regression, and predict held-out hours."""
-    records = _valid_records(spark, inputs)
-    train, test = records.where(~split.is_test("line_no")), records.where(split.is_test("line_no"))
+    train, test = split.sides(_valid_records(spark, inputs), "line_no")
     features, width = _feature_vector(train)
     weights = fit_ridge(Blocks(train.select(features, F.col("cnt").alias("label")), width), l2)
     if weights is None:

@@ -30,9 +30,8 @@ def decode_image(data: bytes | None) -> np.ndarray | None:
 
 
 def _decode_bmp(data: bytes) -> np.ndarray:
-    start, header_size, width, height, _, bits, compression = (
-        struct.unpack_from("<IIiiHHI", data, 10)
-    )
+    header = struct.unpack_from("<IIiiHHI", data, offset=10)
+    start, header_size, width, height, _, bits, compression = header
     stride = (3 * width + 3) // 4 * 4
     if header_size < 40 or bits != 24 or compression or width <= 0 or height == 0:
         raise ValueError("unsupported BMP")

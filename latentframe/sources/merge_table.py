@@ -3,103 +3,139 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latentframe.frames import local_frame
+from latentframe.limits import BROADCAST_BYTES
+from latentframe.operators.joins import measured_bytes
 from latentframe.operators.ordering import top_per_group
-from latentframe.storage import matching_paths
+from latentframe.storage import matching_paths, stored_bytes
 
 VERSION = "table_version"
-Merge = Callable[[DataFrame], DataFrame]
 
+# Reduces old and new rows to the current ones, given the key columns.
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-def keep_first(keys: Sequence[str], order: Sequence[Column]) -> Merge:
+
+def keep_first(*order: Column) -> Merge:
     """The merge that keeps each key's first row in the given order."""
-    return lambda rows: top_per_group(rows, keys, order, 1, "_place")
+    return lambda rows, keys: top_per_group(rows, keys, order, 1, "_place")
 
 
-def keep_newest(*keys: str) -> Merge:
+def keep_newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The merge in which a key's row from the latest write wins."""
-    return keep_first(keys, [F.desc(VERSION)])
+    return keep_first(F.desc(VERSION))(rows, keys)
+
+
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merge that sums all other columns."""
+    values = rows.drop(VERSION, *keys).columns
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in values])
+
+
+class _Span(NamedTuple):
+    """The consecutive versions whose merged rows one folder holds."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A table stored as a snapshot and the changes since, each in a numbered folder.
+    """A keyed table that stores each numbered write in its own folder and merges them when read.
 
-    `merge` reduces old and new rows to the current ones, and must give the same result however
-    they are grouped. An upsert writes only its changes; after `max_changes` of them, a new snapshot
-    keeps reads cheap. A folder counts once Spark has marked it complete and is never changed
-    again, so a stopped write leaves the table as it was.
+    An upsert therefore costs what its changes cost, not what the table does. A folder counts once
+    Spark has marked it complete and is never changed again, so a stopped write leaves the table as
+    it was. Keys must not be null, and `merge` must give one result however rows are grouped.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    merge: Merge
-    max_changes: int = 8
+    keys: Sequence[str]
+    merge: Merge = keep_newest
+    max_folders: int = 8
 
     @property
     def version(self) -> int:
         """The number of the last complete write, or -1."""
-        return max(self._versions("*"), default=-1)
+        return max((span.last for span in self._stored()), default=-1)
 
     def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame.
 
-        `select_keys` narrows the stored rows to some keys before they are shuffled for the merge.
+        `select_keys` narrows the stored rows to some keys before they are merged.
         """
-        parts = [
-            self.spark.read.schema(self.schema).parquet(path).withColumn(VERSION, F.lit(version))
-            for version, path in self._live_parts()
-        ]
-        if not parts:
+        spans = self._live()
+        if not spans:
             return local_frame(self.spark, [], self.schema)
-        rows = reduce(DataFrame.union, parts)
-        rows = select_keys(rows) if select_keys else rows
-        return self._merged(rows) if len(parts) > 1 else rows.drop(VERSION)
+        return self._merged(select_keys(self._rows(spans))) if select_keys else self._current(spans)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge rows into the table. A `version` that is already stored is not applied again."""
         version = self.version + 1 if version is None else version
         if version > self.version:
-            self._write(
-                self._merged(changes.withColumn(VERSION, F.lit(version))), "changes", version
-            )
-        if len(self._live_parts()) > self.max_changes:
-            self._write(self.read(), "snapshot", self.version)
+            merged = self._merged(changes.withColumn(VERSION, F.lit(version)))
+            self._write(merged, _Span(version, version))
+        if len(self._live()) > self.max_folders:
+            self._combine_recent()
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make already merged rows the whole table, unless `version` is already stored."""
         if version > self.version:
-            self._write(rows, "snapshot", version)
+            self._write(rows, _Span(0, version))
 
     def superseded(self) -> list[str]:
         """The folders that a retention job may remove once no older reader is running."""
-        stored = [
-            self._path(kind, n) for kind in ("changes", "snapshot") for n in self._versions(kind)
-        ]
-        return sorted(set(stored) - {path for _, path in self._live_parts()})
-
-    def _live_parts(self) -> list[tuple[int, str]]:
-        base = max(self._versions("snapshot"), default=-1)
-        parts = [(base, self._path("snapshot", base))] if base >= 0 else []
-        return parts + [
-            (n, self._path("changes", n)) for n in self._versions("changes") if n > base
-        ]
-
-    def _versions(self, kind: str) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.folder}/{kind}-*/_SUCCESS")
-        return [int(marker.removesuffix("/_SUCCESS").rpartition("-")[2]) for marker in markers]
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}-{version:010d}"
+        return [self._path(span) for span in sorted(set(self._stored()) - set(self._live()))]
+
+    def _current(self, spans: list[_Span]) -> DataFrame:
+        """Merge some folders. While few keys have changed, the oldest folder is not shuffled."""
+        oldest = self._rows(spans[:1])
+        if len(spans) == 1:
+            return oldest.drop(VERSION)
+        changes, keys = self._rows(spans[1:]), list(self.keys)
+        if measured_bytes(changes.select(keys)) > BROADCAST_BYTES.of(changes):
+            return self._merged(oldest.union(changes))
+        changed = F.broadcast(changes.select(keys))
+        merged = self._merged(oldest.join(changed, keys, "semi").unionByName(changes))
+        return merged.unionByName(oldest.join(changed, keys, "anti").drop(VERSION))
+
+    def _combine_recent(self) -> None:
+        """Rewrite the newest folders as one, up to the first that is much larger than they are."""
+        spans = self._live()
+        sizes = [stored_bytes(self.spark, self._path(span)) for span in spans]
+        start = len(spans) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        self._write(self._current(spans[start:]), _Span(spans[start].first, spans[-1].last))
+
+    def _live(self) -> list[_Span]:
+        """The folders that no wider one covers, oldest first."""
+        live = []
+        for span in sorted(self._stored(), key=lambda span: (span.first, -span.last)):
+            if not live or span.last > live[-1].last:
+                live.append(span)
+        return live
+
+    def _stored(self) -> list[_Span]:
+        markers = matching_paths(self.spark, f"{self.folder}/versions-*/_SUCCESS")
+        return [_Span(*map(int, marker.split("/")[-2].split("-")[1:])) for marker in markers]
+
+    def _path(self, span: _Span) -> str:
+        return f"{self.folder}/versions-{span.first}-{span.last}"
+
+    def _rows(self, spans: list[_Span]) -> DataFrame:
+        read = self.spark.read.schema(self.schema).parquet
+        parts = (read(self._path(span)).withColumn(VERSION, F.lit(span.last)) for span in spans)
+        return reduce(DataFrame.union, parts)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows).select(*StructType.fromDDL(self.schema).names)
+        return self.merge(rows, self.keys).select(*StructType.fromDDL(self.schema).names)
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._path(kind, version))
+    def _write(self, rows: DataFrame, span: _Span) -> None:
+        rows.write.mode("overwrite").parquet(self._path(span))

@@ -1,7 +1,7 @@
 """Labelled web pages: quoted, tab-separated lines with a category, features and a 0/1 label."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,17 +84,14 @@ def stored_examples(spark: SparkSession, inputs: Inputs, n_features: int) -> Dat
 def cached_examples(
     spark: SparkSession, inputs: Inputs, n_features: int, **columns: Column
 ) -> Iterator[Blocks]:
-    """The examples, parsed once into `example_blocks`. The number of skipped lines is reported."""
+    """The examples, parsed once into cached blocks. The number of skipped lines is reported."""
     lines = read_lines(spark, inputs, "page_lines")
     examples = examples_of(parse_page_lines(lines, n_features))
-    with example_blocks(examples, n_features, **columns) as blocks:
+    with example_blocks(examples, n_features, **columns).cached() as blocks:
         report.note("skipped lines", lines.count() - blocks.n_rows)
         yield blocks
 
 
-def example_blocks(
-    examples: DataFrame, n_features: int, **columns: Column
-) -> AbstractContextManager[Blocks]:
-    """Label, features and further named columns, cached for the passes of an iterative fit."""
-    chosen = examples.withColumns(columns).select("label", "features", *columns)
-    return Blocks(chosen, n_features).cached()
+def example_blocks(examples: DataFrame, n_features: int, **columns: Column) -> Blocks:
+    """Label, features and further named columns, as fits and trials take them."""
+    return Blocks(examples.withColumns(columns).select("label", "features", *columns), n_features)

@@ -8,7 +8,7 @@ from latentframe.functions.columns import with_computed
 from latentframe.functions.text import split_fields, to_integer, to_number
 from latentframe.sources.inputs import Inputs, is_table, read_table
 from latentframe.sources.lines import read_lines
-from latentframe.sources.merge_table import MergeTable, keep_first, keep_newest
+from latentframe.sources.merge_table import MergeTable, keep_first
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 RATING_FIELDS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -69,21 +69,20 @@ def current_ratings_table(spark: SparkSession, folder: str) -> MergeTable:
         "line_no bigint, source string"
     )
     precedence = ["rated_at", F.col("source") == DELIVERY, "line_no", "rating"]
-    latest = keep_first(["user_id", "movie_id"], [F.desc_nulls_last(each) for each in precedence])
-    return MergeTable(spark, f"{folder}/current_ratings", schema, latest)
+    latest = keep_first(*map(F.desc_nulls_last, precedence))
+    return MergeTable(spark, f"{folder}/current_ratings", schema, ["user_id", "movie_id"], latest)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> MergeTable:
     """The `rejected_lines` of all deliveries so far, each once."""
     schema = "line_no bigint, file_name string, line string, status string"
-    return MergeTable(spark, f"{folder}/quarantine", schema, keep_newest("file_name", "line_no"))
+    return MergeTable(spark, f"{folder}/quarantine", schema, ["file_name", "line_no"])
 
 
 def from_source(ratings: DataFrame, source: str) -> DataFrame:
     """The usable ones of some ratings, as rows for the table of current ratings."""
-    return ratings.where(is_usable()).select(
-        *RATING_FIELDS, "line_no", F.lit(source).alias("source")
-    )
+    usable = ratings.where(is_usable())
+    return usable.select(*RATING_FIELDS, "line_no", F.lit(source).alias("source"))
 
 
 def read_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:

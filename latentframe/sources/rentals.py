@@ -20,9 +20,9 @@ RENTAL_FIELDS = [
 ]
 
 # How a field is written, and its type. Fields that are not listed are integers.
-INTEGER, NUMBER, DATE = (
-    (INTEGER_PATTERN, "bigint"), (NUMBER_PATTERN, "double"), (DATE_PATTERN, "date")
-)
+INTEGER = INTEGER_PATTERN, "bigint"
+NUMBER = NUMBER_PATTERN, "double"
+DATE = DATE_PATTERN, "date"
 FIELD_KINDS = {"dteday": DATE, **dict.fromkeys(READING_FIELDS, NUMBER)}
 
 

@@ -72,6 +72,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` names one plain file."""
     file_system, path = _resolve(spark, location)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latentframe.operators.naive_bayes import NaiveBayes, feature_totals
 from latentframe.operators.scaling import column_summary
 from latentframe.sources.inputs import Inputs, table_path
-from latentframe.sources.merge_table import MergeTable, keep_newest
+from latentframe.sources.merge_table import MergeTable
 from latentframe.sources.pages import (
     N_FEATURES,
     examples_of,
@@ -19,6 +19,7 @@ from latentframe.storage import is_complete, output_folder, persisted
 from latentframe.streaming.runner import Pace, append_batch, arriving, follow, read_appended
 
 MODEL_TABLE = "naive_bayes_model"
+STATE_PARTITIONS = 2
 
 
 def stream_classify_pages(
@@ -67,9 +68,9 @@ def stream_feature_summary(
         spark,
         f"{folder}/summary",
         "label int, feature_idx int, n_examples bigint, mean double, variance double",
-        keep_newest("label", "feature_idx"),
+        ["label", "feature_idx"],
     )
     lines = arriving(spark, inputs, "page_lines", pace).select(F.lit(None).alias("line_no"), "line")
     summary = column_summary(examples_of(parse_page_lines(lines, n_features)), by=["label"])
-    pace.run(summary, folder, lambda changed, _: table.upsert(changed), mode="update")
+    pace.run(summary, folder, lambda changed, _: table.upsert(changed), STATE_PARTITIONS)
     return table.read()

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latentframe.frames import spread
 from latentframe.operators.factors import predict_pairs
 from latentframe.operators.ordering import top_per_group
 from latentframe.sources.inputs import Inputs
-from latentframe.sources.merge_table import MergeTable
+from latentframe.sources.merge_table import MergeTable, add_up
 from latentframe.sources.ratings import (
     DELIVERY,
     as_ratings,
@@ -57,7 +58,8 @@ def stream_user_holdout(
         spark,
         f"{folder}/holdout",
         "user_id bigint, nth int, line_no bigint, movie_id bigint, rating double",
-        lambda rows: top_per_group(rows, ["user_id"], ["line_no"], n_held_out, "nth"),
+        ["user_id"],
+        lambda rows, keys: top_per_group(rows, keys, ["line_no"], n_held_out, "nth"),
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -81,22 +83,20 @@ def stream_daily_rating_error(
     """
     folder = output_folder(spark, output)
     factors = read_factors(spark, inputs, rank)
-    sums = [F.sum(name).alias(name) for name in ("n_ratings", "n_scored", "squared_error")]
     table = MergeTable(
         spark,
         f"{folder}/daily_error",
         "rated_on date, n_ratings bigint, n_scored bigint, squared_error double",
-        lambda rows: rows.groupBy("rated_on").agg(*sums),
+        ["rated_on"],
+        add_up,
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dated = as_ratings(batch).where(
-            is_usable() & F.col("rated_at").between(0, LAST_SECOND_OF_9999)
-        )
+        has_date = F.col("rated_at").between(0, LAST_SECOND_OF_9999)
+        day = F.floor(F.col("rated_at") / SECONDS_PER_DAY).cast("int")
+        dated = spread(as_ratings(batch).where(is_usable() & has_date))
         terms = predict_pairs(dated, factors, keep_unknown=True).select(
-            F.date_from_unix_date(
-                F.floor(F.col("rated_at") / SECONDS_PER_DAY).cast("int")
-            ).alias("rated_on"),
+            F.date_from_unix_date(day).alias("rated_on"),
             F.lit(1).alias("n_ratings"),
             F.col("prediction").isNotNull().cast("int").alias("n_scored"),
             F.pow(F.col("prediction") - F.col("rating"), 2).alias("squared_error"),

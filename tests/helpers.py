@@ -20,9 +20,8 @@ def query(folder: str, statement: str) -> pa.Table:
         for table in SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
-                connection.read_parquet(
-                    str(path / "*.parquet" if path.is_dir() else path)
-                ).create_view(table)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(table)
         return pa.table(connection.sql(statement))
 
 
@@ -47,24 +46,21 @@ def assert_matches_sql(result: DataFrame, job_name: str, folder: str) -> None:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows in any order, with floats equal but for rounding."""
     assert actual.schema.names == expected.schema.names
-    assert list(map(_plain_type, actual.schema.types)) == list(
-        map(_plain_type, expected.schema.types)
-    )
+    assert _plain_types(actual) == _plain_types(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _is_close(got, wanted), f"{got} differs from {wanted}"
 
 
-def _plain_type(arrow_type: pa.DataType) -> object:
-    return [arrow_type.value_type] if pa.types.is_list(arrow_type) else arrow_type
+def _plain_types(table: pa.Table) -> list:
+    return [[each.value_type] if pa.types.is_list(each) else each for each in table.schema.types]
 
 
 def _sorted_rows(table: pa.Table) -> list[list]:
     def key(row: list) -> tuple[str, str]:
         exact = [value for value in row if not isinstance(value, float | list)]
-        return repr(exact), repr(
-            [round(value, 6) + 0.0 for value in row if isinstance(value, float)]
-        )
+        rounded = [round(value, 6) + 0.0 for value in row if isinstance(value, float)]
+        return repr(exact), repr(rounded)
 
     return sorted((list(row.values()) for row in table.to_pylist()), key=key)
 

@@ -10,9 +10,8 @@ COLOUR_TYPES = {1: 0, 3: 2, 4: 6}
 
 
 def random_image(seed: int, height: int, width: int, n_channels: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(
-        256, size=(height, width, n_channels), dtype=np.uint8
-    )
+    random = np.random.default_rng(seed)
+    return random.integers(256, size=(height, width, n_channels), dtype=np.uint8)
 
 
 def png(image: np.ndarray, filters: Sequence[int] = (0,)) -> bytes:

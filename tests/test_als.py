@@ -32,10 +32,8 @@ def test_fit_equals_the_dense_algorithm(spark, odd, any_limits):
 
 def test_joint_fits_equal_separate_fits_on_their_parts(spark, odd, any_limits):
     lines, *columns = brute_force.usable_ratings(odd)
-    log = read_ratings(spark, odd).where(is_usable()).withColumn(
-        "part", F.pmod("line_no", F.lit(20))
-    )
-    variants = [Variant(0.05, [0]), Variant(0.3, range(1, 20))]
+    log = read_ratings(spark, odd).where(is_usable()).selectExpr("*", "pmod(line_no, 20) AS part")
+    variants = [Variant(0.05, (0,)), Variant(0.3, tuple(range(1, 20)))]
     factors = fit_variants(log, variants, SMALL)
     for number, variant in enumerate(variants):
         chosen = [column[np.isin(lines % 20, variant.parts)] for column in columns]

@@ -97,9 +97,8 @@ def test_wide_spectrum_is_within_one_percent(spark, folder):
 
 def test_stored_basis_counts_missing_cells_as_zero(spark, folder, dense):
     matrix = np.zeros((2500, 10))
-    for cell in query(
-        folder, f"FROM ({STATEMENTS['read_matrix_csv']}) WHERE col_idx < 10"
-    ).to_pylist():
+    cells = query(folder, f"FROM ({STATEMENTS['read_matrix_csv']}) WHERE col_idx < 10")
+    for cell in cells.to_pylist():
         matrix[cell["row_idx"], cell["col_idx"]] = cell["value"] or 0
     _, coordinates = columns_of(
         face_components.project_on_stored_basis(spark, folder), "file_path", "coordinates"

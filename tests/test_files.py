@@ -29,9 +29,8 @@ def raw_and_tables(small, tmp_path_factory):
     for name, schema in odd_tables.SCHEMAS.items():
         if name in as_line or "line" in schema:
             chosen = "WHERE title NOT LIKE '%|%'" if name == "movies" else ""
-            records = query(
-                small, f"SELECT {', '.join(schema)} FROM {name} {chosen} ORDER BY 1"
-            ).to_pylist()
+            statement = f"SELECT {', '.join(schema)} FROM {name} {chosen} ORDER BY 1"
+            records = query(small, statement).to_pylist()
             placed = (
                 {**record, "line_no": n, "file_name": name} for n, record in enumerate(records)
             )
@@ -112,9 +111,8 @@ def test_holdout_files_are_sorted_across_files(spark, odd, tmp_path):
         for split in ("test", "train"):
             folder = tmp_path / f"holdouts/holdout={holdout}/split={split}"
             assert len(list(folder.glob("part-*"))) > 1
-            assert text_lines(folder) == expected_set(
-                odd, "write_per_user_holdouts", f"split_{holdout} = '{split}'"
-            )
+            condition = f"split_{holdout} = '{split}'"
+            assert text_lines(folder) == expected_set(odd, "write_per_user_holdouts", condition)
 
 
 def test_jobs_replace_neither_foreign_data_nor_their_own_input(spark, odd, tmp_path):

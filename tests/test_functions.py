@@ -44,9 +44,8 @@ def test_vector_measures(value_of):
     ],
 )
 def test_equality_up_to_sign(value_of, other, tolerance, expected):
-    assert value_of(
-        vectors.equal_up_to_sign(vector_literal([1, 2, 3]), vector_literal(other), tolerance)
-    ) is expected
+    left, right = vector_literal([1, 2, 3]), vector_literal(other)
+    assert value_of(vectors.equal_up_to_sign(left, right, tolerance)) is expected
 
 
 @pytest.mark.parametrize(

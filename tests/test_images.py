@@ -101,9 +101,8 @@ def test_a_folder_tree_decodes_like_the_table_of_its_files(spark, medium, tmp_pa
     )
     assert by_path(from_tree) == by_path(from_table)
     listed = face_images.list_face_files(spark, {"face_files": f"{tmp_path}/data/faces/*/*"})
-    assert by_path(listed) == by_path(
-        face_images.list_face_files(spark, medium).where("n_bytes > 0")
-    )
+    not_empty = face_images.list_face_files(spark, medium).where("n_bytes > 0")
+    assert by_path(listed) == by_path(not_empty)
 
 
 def test_jpeg_files_are_read_from_a_folder(spark, tmp_path):

@@ -1,45 +1,54 @@
-"""Upserts stay correct through repeats, stopped writes and snapshots."""
+"""Upserts stay correct through repeats, stopped writes and the combining of folders."""
+
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from latentframe.frames import local_frame
-from latentframe.sources.merge_table import MergeTable
+from latentframe.sources.merge_table import MergeTable, add_up
 
 SCHEMA = "key string, total bigint"
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("total").alias("total"))
-
-    return MergeTable(spark, str(tmp_path), SCHEMA, add_up, max_changes=2)
+def sums(spark, tmp_path):
+    return MergeTable(spark, str(tmp_path), SCHEMA, ["key"], add_up, max_folders=2)
 
 
-def test_a_stored_version_is_not_applied_again(spark, table):
+def test_a_stored_version_is_not_applied_again(spark, sums):
     for version in (0, 0, 1, 1, 0):
-        table.upsert(local_frame(spark, [("a", 1), ("a", 2)], SCHEMA), version)
-    assert table.read().collect() == [("a", 6)]
+        sums.upsert(local_frame(spark, [("a", 1), ("a", 2)], SCHEMA), version)
+    assert sums.read().collect() == [("a", 6)]
 
 
-def test_snapshots_keep_the_rows_and_earlier_readers(spark, table, tmp_path):
-    table.upsert(local_frame(spark, [("a", 1)], SCHEMA))
-    earlier = table.read()
+def test_combining_folders_keeps_the_rows_and_earlier_readers(spark, sums, any_limits):
+    sums.upsert(local_frame(spark, [("a", 1)], SCHEMA))
+    earlier = sums.read()
     for key in "baa":
-        table.upsert(local_frame(spark, [(key, 1)], SCHEMA))
-    assert sorted(table.read().collect()) == [("a", 3), ("b", 1)]
+        sums.upsert(local_frame(spark, [(key, 1)], SCHEMA))
+    assert sorted(sums.read().collect()) == [("a", 3), ("b", 1)]
     assert earlier.collect() == [("a", 1)]
-    assert table.superseded() == [f"{tmp_path}/changes-{version:010d}" for version in range(3)]
+    superseded = [Path(path).name for path in sums.superseded()]
+    assert superseded == ["versions-0-0", "versions-1-1", "versions-2-2"]
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders=2)
+    table.replace(spark.range(50_000).selectExpr("hex(id) AS key", "id AS total"), version=0)
+    for total in (-1, -3, -2):
+        table.upsert(local_frame(spark, [("7", total)], SCHEMA))
+    assert table.read().count() == 50_000
+    assert table.read().where("total < 0").collect() == [("7", -2)]
+    assert f"{tmp_path}/versions-0-0" not in table.superseded()
 
 
-def test_a_stopped_write_leaves_the_table_as_it_was(spark, table, tmp_path):
-    table.upsert(local_frame(spark, [("a", 1)], SCHEMA))
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, sums, tmp_path):
+    sums.upsert(local_frame(spark, [("a", 1)], SCHEMA))
     with pytest.raises(PySparkException):
-        table.upsert(spark.range(3).selectExpr("'a' AS key", "1 DIV id AS total"))
-    (tmp_path / "changes-0000000001").mkdir(exist_ok=True)
-    (tmp_path / "changes-0000000001/part-0.parquet").write_text("half-written")
-    assert table.read().collect() == [("a", 1)]
-    table.upsert(local_frame(spark, [("a", 4)], SCHEMA))
-    assert table.read().collect() == [("a", 5)]
+        sums.upsert(spark.range(3).selectExpr("'a' AS key", "1 DIV id AS total"))
+    (tmp_path / "versions-1-1").mkdir(exist_ok=True)
+    (tmp_path / "versions-1-1/part-0.parquet").write_text("half-written")
+    assert sums.read().collect() == [("a", 1)]
+    sums.upsert(local_frame(spark, [("a", 4)], SCHEMA))
+    assert sums.read().collect() == [("a", 5)]

@@ -21,12 +21,12 @@ ONE_BY_ONE = Pace(files_per_batch=1)
 class StopAfterWriting(Pace):
     """Fails once a batch's output is stored but before Spark has recorded its progress."""
 
-    def run(self, stream, folder, handle, mode="append"):
+    def run(self, stream, folder, handle, state_partitions=None):
         def handle_and_stop(batch, batch_id):
             handle(batch, batch_id)
             raise InterruptedError("stopped by the test")
 
-        super().run(stream, folder, handle_and_stop, mode)
+        super().run(stream, folder, handle_and_stop, state_partitions)
 
 
 def run_with_stops(spark, job, odd, tmp_path, table):
@@ -105,7 +105,7 @@ def test_recommender_refits_named_users_and_retrains_on_schedule(spark, odd, tmp
     (inputs["rating_lines"] / "1.tsv").write_text("5000\t50\t5\t1\n5000\t6000\t4\t1\nbad line\n")
     refitted = refresh()
     newcomer = {row.movie_id: row.score for row in refitted if row.user_id == 5000}
-    stored = spark.read.parquet(f"{tmp_path}/out/movie_factors/snapshot-0000000000")
+    stored = spark.read.parquet(f"{tmp_path}/out/movie_factors/versions-0-0")
     movies = dict(zip(*columns_of(stored, "movie_id", "features")))
     taste = 5 * movies[50] / (movies[50] @ movies[50] + 0.1)
     assert newcomer == pytest.approx(
