@@ -1,4 +1,4 @@
-"""Size limits that choose between physical strategies. They never change a result.
+"""Size limits that choose between physical strategies. Exact results stay the same.
 
 Each limit is a Spark setting, so a cluster can tune it like any other.
 """

@@ -22,6 +22,7 @@ from latentframe.functions.columns import array_literal, with_computed
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 32
+TOP_K_SALTS = 1024
 
 
 def top_per_group(
@@ -29,10 +30,17 @@ def top_per_group(
 ) -> DataFrame:
     """The first `k` rows of every group, numbered from 1.
 
-    Spark cuts each group to `k` rows before the shuffle as well, so large groups stay cheap.
+    For small `k`, Spark cuts each group before the shuffle as well, so large groups stay cheap.
+    Beyond that, groups are first cut in salted pieces.
     """
-    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(name, number).where(F.col(name) <= k)
+
+    def cut(table: DataFrame, *groups: str | Column) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return table.withColumn(name, number).where(F.col(name) <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, *by, F.pmod(F.xxhash64(*rows.columns), F.lit(TOP_K_SALTS)))
+    return cut(rows, *by)
 
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:

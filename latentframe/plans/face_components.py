@@ -78,7 +78,10 @@ def centred_pixel_vectors(
 def project_on_stored_basis(
     spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE
 ) -> DataFrame:
-    """Reduce every centred image to `k` coordinates with a CSV matrix that has a line per pixel."""
+    """Reduce every centred image to `k` coordinates with a CSV matrix that has a line per pixel.
+
+    Missing lines and fields, and fields that are no number, count as 0.
+    """
     faces, blocks = _load_faces(spark, inputs, size)
     cells = parse_matrix_lines(read_lines(spark, inputs, "basis_lines"))
     matrix = to_local_matrix(cells, size.n_pixels, k)

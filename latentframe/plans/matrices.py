@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe import report
-from latentframe.functions.text import split_fields
+from latentframe.functions.text import has_fields, split_fields
 from latentframe.operators.blocks import Blocks
 from latentframe.operators.decomposition import principal_components
 from latentframe.sources.inputs import Inputs
@@ -24,12 +24,15 @@ def write_matrix_csv(
 
 
 def read_matrix_csv(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Load a headerless CSV matrix as one row per cell, with its row and column position."""
+    """Load a headerless CSV matrix as one row per cell, with its row and column position.
+
+    Lines without fields are skipped.
+    """
     lines = read_lines(spark, inputs, "basis_lines")
     width = F.size(split_fields(F.col("line"), ","))
     (shape,) = lines.agg(F.count_if(width > 0), F.coalesce(F.max(width), F.lit(0))).collect()
     report.shape("the matrix", *shape)
-    return parse_matrix_lines(lines)
+    return parse_matrix_lines(lines.where(has_fields(F.col("line"), ",")))
 
 
 def reduce_user_vectors(

@@ -76,7 +76,8 @@ def page_category_one_hot(
     spark: SparkSession, inputs: Inputs, *, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Number the page categories in byte order, and give each example its full indicator vector."""
-    examples = materialize(read_examples(spark, inputs, n_features).select("line_no", "category"))
+    numbered = read_examples(spark, inputs, n_features, in_order=True)
+    examples = materialize(numbered.select("line_no", "category"))
     levels = list(category_levels(examples, ["category"])["category"])
     index = level_index(F.col("category"), levels, "string")
     indexed = examples.withColumn("category_index", index)

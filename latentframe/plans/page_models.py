@@ -101,7 +101,8 @@ def predict_page_labels(
 def score_pages(spark: SparkSession, inputs: Inputs, *, model: str) -> DataFrame:
     """Give every page a probability and a 0/1 prediction by the model saved in a folder."""
     loaded = LinearModel.from_frame(spark.read.parquet(table_path(model, MODEL_TABLE)))
-    return loaded.transform(read_examples(spark, inputs, loaded.encoder.width).drop("category"))
+    examples = read_examples(spark, inputs, loaded.encoder.width, in_order=True)
+    return loaded.transform(examples.drop("category"))
 
 
 def _fit_standardized(blocks: Blocks, descent: Descent) -> LinearModel:

@@ -53,6 +53,7 @@ def merge_rating_deliveries(
 
     The first run fills the table from the log. Later runs with the same `output` write only their
     deliveries, and applying one again changes nothing. Invalid lines gather in `quarantine`.
+    Training jobs take `<output>/current_ratings` as their ratings.
     """
     folder = output_folder(spark, output)
     table = current_ratings_table(spark, folder)

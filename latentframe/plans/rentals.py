@@ -29,7 +29,7 @@ def rental_season_index(spark: SparkSession, inputs: Inputs, *, field: int = 2)
     Texts are taken as they stand in any line that is long enough, valid or not.
     """
     name = RENTAL_FIELDS[field]
-    lines = read_lines(spark, inputs, "rental_lines")
+    lines = read_lines(spark, inputs, "rental_lines", in_order=False)
     values = with_computed(lines, **{name: F.get(split_fields(F.col("line"), ","), field)})
     index = category_index(values.where(F.col(name).isNotNull()), name)
     report.note("skipped lines", lines.count() - total(index, "n_rows"))

@@ -11,16 +11,22 @@ from latentframe.storage import materialize
 SPLIT = ["path", "split_start"]
 
 
-def read_lines(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
-    """An input of raw lines: `line_no` and `line`, and `file_name` where it is known."""
+def read_lines(spark: SparkSession, inputs: Inputs, table: str, in_order: bool = True) -> DataFrame:
+    """An input of raw lines: `line_no` and `line`, and `file_name` where it is known.
+
+    Numbering text files in order costs a pass. Without `in_order`, their numbers are only unique.
+    """
     if is_table(inputs, table):
         return read_table(spark, inputs, table)
-    return read_text(spark, locate(inputs, table))
+    return read_text(spark, locate(inputs, table), in_order)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """`line_no`, `file_name` and `line`. Lines count from 0 through the files in name order."""
-    return number_lines(with_origin(spark.read.text(path)))
+def read_text(spark: SparkSession, path: str, in_order: bool = True) -> DataFrame:
+    """`line_no`, `file_name` and `line`. In order, lines count from 0 through the files by name."""
+    lines = with_origin(spark.read.text(path))
+    if in_order:
+        return number_lines(lines)
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), "file_name", "line")
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe.frames import local_frame
-from latentframe.functions.text import has_fields, split_fields, to_number
+from latentframe.functions.text import split_fields, to_number
 from latentframe.operators.ordering import with_row_number
 from latentframe.sources.lines import read_text
 from latentframe.storage import claim
@@ -34,12 +34,11 @@ def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
-    """`row_idx`, `col_idx` and `value` of every field. Lines without fields are not rows.
+    """`row_idx`, `col_idx` and `value` of every field, with each line as one row of the matrix.
 
     A field that is no number has a null value.
     """
-    filled = lines.select("line_no", "line").where(has_fields(F.col("line"), ","))
-    cells = with_row_number(filled, "number", ["line_no"]).select(
+    cells = with_row_number(lines.select("line_no", "line"), "number", ["line_no"]).select(
         (F.col("number") - 1).alias("row_idx"),
         F.posexplode(split_fields(F.col("line"), ",")).alias("col_idx", "text"),
     )

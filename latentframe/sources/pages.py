@@ -67,9 +67,12 @@ def examples_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "ok").select("line_no", *EXAMPLE_FIELDS)
 
 
-def read_examples(spark: SparkSession, inputs: Inputs, n_features: int) -> DataFrame:
-    """The examples, for jobs that read them once."""
-    return examples_of(parse_page_lines(read_lines(spark, inputs, "page_lines"), n_features))
+def read_examples(
+    spark: SparkSession, inputs: Inputs, n_features: int, in_order: bool = False
+) -> DataFrame:
+    """The examples, for jobs that read them once. See `read_lines` for `in_order`."""
+    lines = read_lines(spark, inputs, "page_lines", in_order)
+    return examples_of(parse_page_lines(lines, n_features))
 
 
 def stored_examples(spark: SparkSession, inputs: Inputs, n_features: int) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from latentframe import report
 from latentframe.functions.columns import with_computed
 from latentframe.functions.text import split_fields, to_integer, to_number
-from latentframe.sources.inputs import Inputs, is_table, read_table
+from latentframe.sources.inputs import Inputs, is_table, locate, read_table
 from latentframe.sources.lines import read_lines
 from latentframe.sources.merge_table import MergeTable, keep_first
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 RATING_FIELDS = ["user_id", "movie_id", "rating", "rated_at"]
+CURRENT_RATINGS = "current_ratings"
 LOG, DELIVERY = "log", "delivery"
 
 
@@ -21,9 +22,12 @@ def is_usable() -> Column:
     return has_ids & F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
 
 
-def read_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The whole log, from its table or from tab-separated files, which keep their line order."""
-    return as_ratings(read_lines(spark, inputs, "ratings"))
+def read_ratings(spark: SparkSession, inputs: Inputs, in_order: bool = True) -> DataFrame:
+    """The whole log: a table, tab-separated files, or the folder `current_ratings` of a merge."""
+    folder, _, name = locate(inputs, "ratings").rstrip("/").rpartition("/")
+    if name == CURRENT_RATINGS:
+        return as_ratings(current_ratings_table(spark, folder or ".").read())
+    return as_ratings(read_lines(spark, inputs, "ratings", in_order))
 
 
 def as_ratings(rows: DataFrame) -> DataFrame:
@@ -32,8 +36,9 @@ def as_ratings(rows: DataFrame) -> DataFrame:
     return typed.select("line_no", *RATING_FIELDS)
 
 
-def usable_ratings(ratings: DataFrame) -> DataFrame:
-    """The ratings that models can use. The number of others is reported."""
+def read_training_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The ratings that models can use, in any order. The number of others is reported."""
+    ratings = read_ratings(spark, inputs, in_order=False)
     n_rows, n_usable = ratings.agg(F.count("*"), F.count_if(is_usable())).collect()[0]
     report.note("unusable ratings", n_rows - n_usable)
     return ratings.where(is_usable())
@@ -70,7 +75,7 @@ def current_ratings_table(spark: SparkSession, folder: str) -> MergeTable:
     )
     precedence = ["rated_at", F.col("source") == DELIVERY, "line_no", "rating"]
     latest = keep_first(*map(F.desc_nulls_last, precedence))
-    return MergeTable(spark, f"{folder}/current_ratings", schema, ["user_id", "movie_id"], latest)
+    return MergeTable(spark, f"{folder}/{CURRENT_RATINGS}", schema, ["user_id", "movie_id"], latest)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> MergeTable:

@@ -14,12 +14,8 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-    }
-    session = build_session("local[4,2]", settings)
+def spark() -> SparkSession:
+    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -10,7 +10,7 @@ from latentframe.operators.decomposition import Scatter, with_fixed_signs
 from latentframe.operators.images import Size
 from latentframe.plans import face_components, matrices, page_features
 from tests import brute_force, odd_tables
-from tests.helpers import STATEMENTS, columns_of, query, text_lines
+from tests.helpers import columns_of, query, text_lines
 from tests.image_files import png, random_image
 
 
@@ -95,15 +95,22 @@ def test_wide_spectrum_is_within_one_percent(spark, folder):
     assert_allclose(values, expected, rtol=0.01)
 
 
-def test_stored_basis_counts_missing_cells_as_zero(spark, folder, dense):
+def test_stored_basis_gives_each_pixel_its_line(spark, medium):
+    _, lines = columns_of(query(medium, "FROM basis_lines"), "line_no", "line")
+    assert_projects_on(spark, medium, np.loadtxt(lines, delimiter=","))
+
+
+def test_stored_basis_counts_missing_cells_and_empty_lines_as_zero(spark, odd):
     matrix = np.zeros((2500, 10))
-    cells = query(folder, f"FROM ({STATEMENTS['read_matrix_csv']}) WHERE col_idx < 10")
-    for cell in cells.to_pylist():
-        matrix[cell["row_idx"], cell["col_idx"]] = cell["value"] or 0
-    _, coordinates = columns_of(
-        face_components.project_on_stored_basis(spark, folder), "file_path", "coordinates"
-    )
-    assert_allclose(coordinates, dense[0] @ matrix, atol=1e-8)
+    matrix[[0, 4], :3], matrix[3, 5], matrix[5] = [1, 0.2, -3], 7, 4
+    assert_projects_on(spark, odd, matrix)
+
+
+def assert_projects_on(spark, folder, matrix):
+    pixels = brute_force.pixel_matrix(folder)
+    result = face_components.project_on_stored_basis(spark, folder)
+    _, coordinates = columns_of(result, "file_path", "coordinates")
+    assert_allclose(coordinates, (pixels - pixels.mean(0)) @ matrix, atol=1e-8)
 
 
 def test_similar_faces_have_the_highest_cosines(spark, folder, dense):

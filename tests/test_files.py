@@ -5,9 +5,9 @@ import pytest
 from latentframe.jobs import all_jobs
 from latentframe.plans import catalog, rating_splits, rating_tables
 from latentframe.sources.lines import read_text
-from latentframe.sources.ratings import quarantine_table
+from latentframe.sources.ratings import quarantine_table, read_training_ratings
 from tests import odd_tables
-from tests.helpers import STATEMENTS, assert_matches_sql, query, text_lines
+from tests.helpers import STATEMENTS, assert_matches_sql, assert_same_rows, query, text_lines
 
 JOBS = all_jobs()
 
@@ -45,13 +45,16 @@ def raw_and_tables(small, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
+        "feature_column_summary",
         "ingest_rating_lines",
         "ingest_rental_records",
         "keep_active_complete_users",
         "load_labeled_pages",
+        "predict_page_labels",
         "ratings_with_titles_and_genres",
         "read_matrix_csv",
         "read_movie_catalog",
+        "rental_season_index",
         "stream_classify_pages",
         "stream_feature_summary",
         "stream_latest_ratings",
@@ -149,6 +152,12 @@ def test_deliveries_merge_alike_in_any_order_and_however_often(spark, odd, tmp_p
     assert quarantine_table(spark, str(tmp_path)).read().count() == 21
 
 
+def test_training_reads_the_merged_ratings(spark, odd, tmp_path):
+    merged = rating_tables.merge_rating_deliveries(spark, odd, output=str(tmp_path))
+    ratings = read_training_ratings(spark, {"ratings": tmp_path / "current_ratings"})
+    assert_same_rows(ratings.drop("line_no").toArrow(), merged.drop("source").toArrow())
+
+
 def test_a_repeated_title_delivery_changes_nothing(spark, odd, tmp_path):
     first, second = (
         catalog.merge_title_deliveries(spark, odd, output=str(tmp_path)) for _ in range(2)

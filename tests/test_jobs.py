@@ -38,12 +38,11 @@ def test_command_line_passes_paths_and_parameters(spark, odd, tmp_path):
     assert sorted(tuned.collect()) == [(0.5, "train"), (2.0, "train")]
 
 
-def test_help_lists_every_job():
+def test_help_and_documentation_list_every_job():
     root = Path(latentframe.__file__).parent.parent
-    text = subprocess.check_output(
-        [sys.executable, "-m", "latentframe", "--help"], cwd=root, text=True
-    )
-    assert set(JOBS) <= set(text.split())
+    command = [sys.executable, "-m", "latentframe", "--help"]
+    assert set(JOBS) <= set(subprocess.check_output(command, cwd=root, text=True).split())
+    assert set(JOBS) <= set((root / "docs/jobs.md").read_text().split("`"))
 
 
 def test_a_missing_input_is_named(spark):
