@@ -61,6 +61,8 @@ class Block:
         if parts is None:
             return self
         keep = np.isin(self["part"], list(parts))
+        if keep.all():
+            return self
         columns = {name: column.filter(keep) for name, column in self.columns.items()}
         return Block(self.values[keep], columns)
 
@@ -71,7 +73,10 @@ def map_blocks(
     added: str,
     keep_features: bool = False,
 ) -> DataFrame:
-    """Add the columns that `compute` returns and `added` declares, and drop `features`."""
+    """Add the columns that `compute` returns and `added` declares.
+
+    `features` is dropped unless it is kept or computed anew.
+    """
     kept = rows if keep_features else rows.drop("features")
     schema = StructType([*kept.schema, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
@@ -101,7 +106,7 @@ class Blocks:
     def cached(self) -> Iterator["Blocks"]:
         """Keep the table as packed blocks while an iterative fit makes its passes.
 
-        A table in too few partitions to keep the cores busy is spread out as well.
+        Too few partitions to keep the cores busy are spread out, and tiny ones are joined.
         """
         read = self._read
 
@@ -113,9 +118,13 @@ class Blocks:
         with ExitStack() as caches:
             cells = caches.enter_context(persisted(self._rows.mapInArrow(pack, CELLS_SCHEMA)))
             n_cells, n_rows = cells.agg(F.count("*"), F.sum("n_rows")).fillna(0).collect()[0]
-            n_tasks = min(n_rows * self.width // MIN_TASK_VALUES, n_cells, parallelism(cells))
-            if n_tasks > 2 * cells.rdd.getNumPartitions():
+            n_partitions = cells.rdd.getNumPartitions()
+            worthwhile = min(math.ceil(n_rows * self.width / MIN_TASK_VALUES), n_cells) or 1
+            n_tasks = min(worthwhile, parallelism(cells))
+            if n_tasks > 2 * n_partitions:
                 cells = caches.enter_context(persisted(cells.repartition(n_tasks)))
+            elif worthwhile < n_partitions:
+                cells = cells.coalesce(worthwhile)
             yield _PackedBlocks(cells, self.width, n_rows)
 
     def sum(
@@ -165,7 +174,7 @@ class Blocks:
             for piece, value in enumerate(total):
                 yield _piece(TaskContext.get().partitionId(), piece, value)
 
-        def across_tasks(key, group):
+        def across_tasks(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             task, piece = (value.as_py() for value in key)
             return pa.table(_piece(task, piece, reduce(combine, thaw(group["cell"]))))
 

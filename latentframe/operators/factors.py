@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 from latentframe.frames import stack
 from latentframe.functions.arrow import to_matrix, to_packed
-from latentframe.operators.joins import lookup_join
+from latentframe.operators.joins import LookupStrategy
 from latentframe.operators.neighbours import most_similar, top_matches
 
 
@@ -47,9 +47,10 @@ def predict_pairs(
     joined = pairs
     # Users come first, so that rows are still narrow if only their table needs a shuffle.
     for key, table in (("user_id", factors.users), ("movie_id", factors.movies)):
-        vectors = table.select(*by, key, F.col("features").alias(f"{key}_vector"))
-        packing = {f"{key}_vector": _pack(f"{key}_vector")}
-        joined = lookup_join(joined, vectors, [*by, key], how, recode=packing)
+        keys = [*by, key]
+        strategy = LookupStrategy.measure(pairs, table.select(*keys, "features"), keys)
+        packed = table.select(*keys, _pack("features").alias(f"{key}_vector"))
+        joined = strategy.join(joined, packed, how)
     prediction = _packed_dot("user_id_vector", "movie_id_vector")
     return joined.select(*pairs.columns, prediction.alias("prediction"))
 
@@ -79,6 +80,7 @@ def similar_movies(
 
 @F.arrow_udf(BinaryType())
 def _pack(vectors: pa.Array) -> pa.Array:
+    """Vectors as bytes, which pass through joins and to Python several times faster than arrays."""
     return to_packed(to_matrix(vectors).astype(np.float64, copy=False))
 
 
@@ -88,7 +90,6 @@ def _packed_dot(left: pa.Array, right: pa.Array) -> pa.Array:
     if not known.all():
         left, right = left.filter(known), right.filter(known)
     products = np.zeros(len(known))
-    products[known] = np.einsum(
-        "ij,ij->i", to_matrix(left, np.float64), to_matrix(right, np.float64)
-    )
+    users, movies = to_matrix(left, np.float64), to_matrix(right, np.float64)
+    products[known] = np.einsum("ij,ij->i", users, movies)
     return pa.array(products, mask=~known)

@@ -1,6 +1,7 @@
 """Joining a large, skewed table to a table with one row per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,33 +16,46 @@ ROW_OVERHEAD_BYTES = 32
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    recode: Mapping[str, Column] | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Attach to every fact its row of `lookup`; `how` is 'left', 'inner', 'semi' or 'anti'.
 
     The lookup is measured, and broadcast only if it is small. Otherwise both sides are shuffled,
     and the facts of each frequent key are dealt over several tasks by a hash of their columns.
     Finding those keys reads the facts once more, so materialize costly facts first.
+    """
+    return LookupStrategy.measure(facts, lookup, keys).join(facts, lookup, how)
+
+
+@dataclass(frozen=True)
+class LookupStrategy:
+    """The two steps of `lookup_join`, for callers that can measure on cheaper forms of the tables.
 
-    `recode` replaces lookup columns by forms that are no larger, after they have been measured.
+    Without `hot_keys`, the lookup is small enough to broadcast.
     """
-    keys = list(keys)
-    is_small = measured_bytes(lookup) <= BROADCAST_BYTES.of(facts)
-    lookup = lookup.withColumns(dict(recode or {}))
-    if is_small:
-        return facts.join(F.broadcast(lookup), keys, how)
 
-    hot_keys = _hot_keys(facts, keys)
-    salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    facts = _with_salt_count(facts, hot_keys, keys).withColumn("_salt", salt)
-    lookup = _with_salt_count(lookup, hot_keys, keys).withColumn("_salt", every_salt)
-    lookup = lookup.drop("_salts").hint("merge")
-    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt", "_salts")
+    keys: list[str]
+    hot_keys: DataFrame | None
+
+    @classmethod
+    def measure(cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "LookupStrategy":
+        """The strategy for facts with these keys, and a lookup no larger than this one."""
+        is_small = measured_bytes(lookup) <= BROADCAST_BYTES.of(facts)
+        return cls(list(keys), None if is_small else _hot_keys(facts, keys))
+
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join by broadcast, or by a shuffle on the keys and a salt."""
+        if self.hot_keys is None:
+            return facts.join(F.broadcast(lookup), self.keys, how)
+        salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        salted, copied = self._with_salt(facts, salt), self._with_salt(lookup, every_salt)
+        return salted.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        counted = rows.join(F.broadcast(self.hot_keys), same_key, "left").fillna({"_salts": 1})
+        return counted.select(*rows.columns, salt.alias("_salt"))
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -62,8 +76,11 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     return 8 + F.coalesce(content, F.lit(0))
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys and how many tasks each needs, fixed so that both sides agree."""
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys and how many tasks each needs, fixed so that both sides agree.
+
+    Keys beyond `MAX_HOT_KEYS` each hold a tiny share of the facts, and are joined without a salt.
+    """
     hot_rows = HOT_KEY_ROWS.of(facts)
     fraction = min(1.0, SAMPLES_PER_SALT / hot_rows)
     counts = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
@@ -71,9 +88,3 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     hot = counts.select(*[F.col(key).alias(f"_hot_{key}") for key in keys], salts)
     hot = hot.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
     return local_frame(facts.sparkSession, hot.collect(), hot.schema)
-
-
-def _with_salt_count(rows: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFrame:
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    joined = rows.join(F.broadcast(hot_keys), same_key, "left")
-    return joined.select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))

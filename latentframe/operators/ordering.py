@@ -71,20 +71,17 @@ def with_running_totals(
     ranged = ranges.assign(rows)
     continues_above = ranges.shares_group_with_cut(F.col("_range"))
     continues_from_below = ranges.shares_group_with_cut(F.col("_range") - 1)
-    subtotals = ranged.groupBy("_range").agg(
-        *[F.sum(F.when(continues_above, value)).alias(name) for name, value in totals.items()]
-    )
-    subtotals = subtotals.collect()
+    tails = [F.sum(F.when(continues_above, value)).alias(name) for name, value in totals.items()]
+    subtotals = ranged.groupBy("_range").agg(*tails).collect()
 
     window = Window.partitionBy("_range", *by).orderBy(*order)
     window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     columns = {}
     for name, value in totals.items():
         carried = ranges.carry({row["_range"]: row[name] or 0 for row in subtotals})
-        offset = F.get(array_literal(carried, "bigint"), F.col("_range"))
-        columns[name] = (
-            F.sum(value).over(window) + F.when(continues_from_below, offset).otherwise(0)
-        )
+        earlier = F.get(array_literal(carried, "bigint"), F.col("_range"))
+        offset = F.when(continues_from_below, earlier).otherwise(0)
+        columns[name] = offset + F.sum(value).over(window)
     return ranged.withColumns(columns).drop("_range")
 
 
@@ -163,8 +160,7 @@ class _Ranges:
         """For every range, the total that its first group has gathered in earlier ranges."""
         carried, previous_group = [0], None
         for index, group in enumerate(self.cut_groups):
-            carried.append(
-                subtotals.get(index, 0) + (carried[-1] if group == previous_group else 0)
-            )
+            inherited = carried[-1] if group == previous_group else 0
+            carried.append(inherited + subtotals.get(index, 0))
             previous_group = group
         return carried

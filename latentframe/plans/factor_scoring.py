@@ -9,7 +9,7 @@ from latentframe.operators.als import solve_users
 from latentframe.operators.factors import Factors, predict_pairs, recommend, similar_movies
 from latentframe.operators.regression import error_metrics
 from latentframe.operators.scaling import column_summary, table_shape
-from latentframe.sources.catalog import with_titles
+from latentframe.sources.catalog import read_entries, with_titles
 from latentframe.sources.inputs import Inputs, read_table
 from latentframe.sources.ratings import is_usable, read_ratings
 from latentframe.sources.vectors import DEFAULT_RANK, read_factors, read_vectors
@@ -57,8 +57,9 @@ def top_movies_from_factors(
     spark: SparkSession, inputs: Inputs, *, k: int = 10, rank: int = DEFAULT_RANK
 ) -> DataFrame:
     """List every user's `k` highest-scoring movies exactly, with titles."""
+    entries = read_entries(spark, inputs)
     best = materialize(recommend(read_factors(spark, inputs, rank), k))
-    return with_titles(best, inputs).select("user_id", "rank", "movie_id", "title", "score")
+    return with_titles(best, entries).select("user_id", "rank", "movie_id", "title", "score")
 
 
 def top_unseen_movies_from_factors(

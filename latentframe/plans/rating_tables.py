@@ -116,7 +116,7 @@ def user_top_rated(spark: SparkSession, inputs: Inputs, *, k: int = 10) -> DataF
     """List every user's `k` highest ratings with titles; ties go to the lower movie id."""
     usable = read_ratings(spark, inputs).where(is_usable()).drop("rated_at")
     highest = top_per_group(usable, ["user_id"], [F.desc("rating"), "movie_id", "line_no"], k)
-    titled = with_titles(highest, inputs)
+    titled = with_titles(highest, read_entries(spark, inputs))
     return titled.select("user_id", "rank", "movie_id", "rating", "line_no", "title")
 
 
