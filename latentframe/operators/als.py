@@ -92,7 +92,8 @@ def fit_factors(ratings: DataFrame, penalty: float, als: Als = Als()) -> Factors
 def fit_variants(ratings: DataFrame, variants: Sequence[Variant], als: Als = Als()) -> Factors:
     """Fit several models at once. Their position in `variants` is the tables' `variant` column.
 
-    Users are solved last, so their vectors are optimal for the returned movie vectors.
+    Users are solved last, so their vectors are optimal for the returned movie vectors. Values have
+    single precision, which halves what each half-iteration shuffles.
     """
     with _blocked(ratings, (USER, MOVIE), variants) as (by_user, by_movie):
         movies = by_movie.solve_from_start(als)
@@ -102,7 +103,7 @@ def fit_variants(ratings: DataFrame, variants: Sequence[Variant], als: Als = Als
                 to_movies = by_user.relay(by_movie.relay(to_movies))
             movies = materialize(by_movie.solve(to_movies))
         users = by_user.solve(_messages(movies))
-        return Factors(materialize(_table(users, USER)), materialize(_table(movies, MOVIE)))
+        return Factors(_table(users, USER, np.float32), _table(movies, MOVIE, np.float32))
 
 
 def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFrame:
@@ -125,7 +126,7 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
         requests = by_user.layouts.mapInArrow(wanted, from_arrow_schema(WANTED))
         replies = requests.join(movies.select(MOVIE, "features").hint("merge"), MOVIE)
         messages = replies.groupBy("block").applyInArrow(as_message, from_arrow_schema(MESSAGES))
-        return materialize(_table(by_user.solve(messages), USER).drop("variant"))
+        return _table(by_user.solve(messages), USER, np.float64).drop("variant")
 
 
 @dataclass(frozen=True)
@@ -294,7 +295,9 @@ def _route(solved: Batches) -> Iterator[pa.RecordBatch]:
         yield to_batch({"block": list(cells), "cell": list(cells.values())}, MESSAGES)
 
 
-def _table(solved: DataFrame, owner: str) -> DataFrame:
+def _table(solved: DataFrame, owner: str, precision: type) -> DataFrame:
+    """Solutions as a stored table with one row per model and id that has ratings."""
+
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for solution in _cells(batches):
             variant, slot = np.nonzero(solution.counts)
@@ -302,11 +305,12 @@ def _table(solved: DataFrame, owner: str) -> DataFrame:
                 "variant": variant,
                 "id": solution.ids[slot],
                 "n_ratings": solution.counts[variant, slot],
-                "features": solution.vectors[variant, slot],
+                "features": solution.vectors[variant, slot].astype(precision),
             }
             yield to_batch(columns, VECTORS)
 
-    return solved.mapInArrow(run, from_arrow_schema(VECTORS)).withColumnRenamed("id", owner)
+    vectors = solved.mapInArrow(run, from_arrow_schema(VECTORS))
+    return materialize(vectors.withColumnRenamed("id", owner))
 
 
 def _cells(batches: Batches) -> Iterator:

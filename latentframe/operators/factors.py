@@ -1,15 +1,15 @@
 """Factor tables, fitted here or supplied from outside, and the predictions they make."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from latentframe.frames import stack
+from latentframe.frames import stack, total
 from latentframe.functions.arrow import to_matrix, to_packed
 from latentframe.operators.joins import LookupStrategy
 from latentframe.operators.neighbours import most_similar, top_matches
@@ -44,14 +44,15 @@ def predict_pairs(
     names further key columns, for tables that hold several models.
     """
     how = "left" if keep_unknown else "inner"
-    joined = pairs
+    joined, value_types = pairs, []
     # Users come first, so that rows are still narrow if only their table needs a shuffle.
     for key, table in (("user_id", factors.users), ("movie_id", factors.movies)):
         keys = [*by, key]
-        strategy = LookupStrategy.measure(pairs, table.select(*keys, "features"), keys)
-        packed = table.select(*keys, _pack("features").alias(f"{key}_vector"))
-        joined = strategy.join(joined, packed, how)
-    prediction = _packed_dot("user_id_vector", "movie_id_vector")
+        vectors, value_type = _narrowest(table.select(*keys, "features"))
+        packed = vectors.select(*keys, _pack("features").alias(f"{key}_vector"))
+        joined = LookupStrategy.measure(pairs, vectors, keys).join(joined, packed, how)
+        value_types.append(value_type)
+    prediction = _packed_dot(*value_types)("user_id_vector", "movie_id_vector")
     return joined.select(*pairs.columns, prediction.alias("prediction"))
 
 
@@ -78,18 +79,29 @@ def similar_movies(
     return nearest.withColumnsRenamed({"query_id": "movie_id", "candidate_id": "neighbour_id"})
 
 
+def _narrowest(vectors: DataFrame) -> tuple[DataFrame, type]:
+    """The table in single precision if that changes no value, and the type of its values."""
+    single = F.col("features").cast("array<float>")
+    if total(vectors, (single.cast("array<double>") != F.col("features")).cast("int")):
+        return vectors, np.float64
+    return vectors.withColumn("features", single), np.float32
+
+
 @F.arrow_udf(BinaryType())
 def _pack(vectors: pa.Array) -> pa.Array:
     """Vectors as bytes, which pass through joins and to Python several times faster than arrays."""
-    return to_packed(to_matrix(vectors).astype(np.float64, copy=False))
-
-
-@F.arrow_udf(DoubleType())
-def _packed_dot(left: pa.Array, right: pa.Array) -> pa.Array:
-    known = left.is_valid().to_numpy(False) & right.is_valid().to_numpy(False)
-    if not known.all():
-        left, right = left.filter(known), right.filter(known)
-    products = np.zeros(len(known))
-    users, movies = to_matrix(left, np.float64), to_matrix(right, np.float64)
-    products[known] = np.einsum("ij,ij->i", users, movies)
-    return pa.array(products, mask=~known)
+    return to_packed(to_matrix(vectors))
+
+
+def _packed_dot(left_type: type, right_type: type) -> Callable[[str, str], Column]:
+    @F.arrow_udf(DoubleType())
+    def dot(left: pa.Array, right: pa.Array) -> pa.Array:
+        known = left.is_valid().to_numpy(False) & right.is_valid().to_numpy(False)
+        if not known.all():
+            left, right = left.filter(known), right.filter(known)
+        matrices = to_matrix(left, left_type), to_matrix(right, right_type)
+        products = np.zeros(len(known))
+        products[known] = np.multiply(*matrices, dtype=np.float64).sum(1)
+        return pa.array(products, mask=~known)
+
+    return dot

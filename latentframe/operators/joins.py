@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, StringType
 
 from latentframe.frames import local_frame, total
 from latentframe.limits import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -70,7 +70,7 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StringType):
         content = F.octet_length(F.array_join(value, "")) + 16 * F.array_size(value)
     elif isinstance(data_type, ArrayType):
-        content = 8 * F.array_size(value)
+        content = (4 if data_type.elementType == FloatType() else 8) * F.array_size(value)
     else:
         content = F.lit(0)
     return 8 + F.coalesce(content, F.lit(0))

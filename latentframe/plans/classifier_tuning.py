@@ -134,11 +134,14 @@ def naive_bayes_smoothing_holdout(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    smoothings: Sequence[float] = SWEEP_VALUES,
+    smoothings: Sequence[float] = (0.01, 1.0, 100.0, 10_000.0, 1_000_000.0),
     split: RandomSplit = RandomSplit(),
     n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Train naive Bayes on one side of a random split, and rate each smoothing on both sides."""
+    """Train naive Bayes on one side of a random split, and rate each smoothing on both sides.
+
+    Smoothing competes with feature totals, which grow with the data, so the grid is wide.
+    """
     examples = stored_examples(spark, inputs, n_features)
     train, _ = split.sides(examples, "line_no")
     model = NaiveBayes.from_frame(feature_totals(train), n_features)

@@ -5,7 +5,9 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
+from latentframe.frames import local_frame
 from latentframe.operators.als import Als, Variant, fit_factors, fit_variants
+from latentframe.operators.factors import Factors, predict_pairs
 from latentframe.plans.factor_scoring import solve_user_factors
 from latentframe.sources.ratings import is_usable, read_ratings
 from tests import brute_force
@@ -52,6 +54,14 @@ def test_users_are_solved_exactly_against_supplied_movies(spark, odd, any_limits
     assert_array_equal(columns_of(solved, "user_id", "n_ratings"), counts)
 
 
+def test_predictions_keep_double_precision(spark):
+    users = local_frame(spark, [(1, [0.1, 1e100])], "user_id bigint, features array<double>")
+    movies = local_frame(spark, [(2, [0.5, 0.0])], "movie_id bigint, features array<double>")
+    pairs = local_frame(spark, [(1, 2), (1, 3)], "user_id bigint, movie_id bigint")
+    predicted = predict_pairs(pairs, Factors(users, movies), keep_unknown=True)
+    assert sorted(predicted.collect()) == [(1, 2, 0.05), (1, 3, None)]
+
+
 @pytest.mark.parametrize(
     "make", [lambda: Als(rank=0), lambda: Als(iterations=0), lambda: Variant(0)]
 )
