@@ -17,7 +17,9 @@ from latentframe.operators.scaling import Scaler, column_mean
 MAX_SCATTER_WIDTH = 4096
 # Components whose singular value is at most this share of the largest are rounding noise.
 NEGLIGIBLE_SHARE = 1e-4
+# The search follows more directions than are wanted, which makes it converge in fewer passes.
 EXTRA_DIRECTIONS = 22
+TYPICAL_KRYLOV_STEPS = 16
 KRYLOV_STEPS_PER_RESTART = 24
 MAX_KRYLOV_STEPS = 500
 
@@ -69,18 +71,19 @@ class Scatter:
     """The matrix X'X of a table's centred rows, or of its rows as a given scaler sees them."""
 
     def __init__(self, blocks: Blocks, scaler: Scaler | None = None):
-        self.n_rows, mean = column_mean(blocks)
-        self.scaler = scaler or Scaler.centring(mean)
+        self.n_rows = blocks.n_rows
+        self.scaler = scaler or Scaler.centring(column_mean(blocks).vector)
         self._blocks = blocks
         self._matrix = self._form() if blocks.width <= MAX_SCATTER_WIDTH else None
 
     def components(self, k: int, tolerance: float = 1e-11) -> Basis:
         """The `k` leading components, each with its largest-magnitude entry positive.
 
-        Squared singular values are right within the share `tolerance`.
+        The search ends once each residual is within the share `tolerance` of its eigenvalue.
         """
         width = self._blocks.width
-        if self._matrix is not None and width <= 16 * (k + EXTRA_DIRECTIONS):
+        search_would_fill_space = width <= TYPICAL_KRYLOV_STEPS * (k + EXTRA_DIRECTIONS)
+        if self._matrix is not None and search_would_fill_space:
             values, vectors = _descending_eigenpairs(self._matrix)
         else:
             values, vectors = _leading_eigenpairs(self._times, width, k, tolerance)
@@ -133,9 +136,8 @@ def right_vectors(blocks: Blocks, basis: Basis) -> np.ndarray:
 
     They equal the basis up to sign only if its components really are singular vectors.
     """
-    left_times_rows = scatter_times(
-        blocks, basis.scaler, basis.components.T / basis.singular_values
-    )
+    to_left_vectors = basis.components.T / basis.singular_values
+    left_times_rows = scatter_times(blocks, basis.scaler, to_left_vectors)
     return np.linalg.svd(left_times_rows.T, full_matrices=False).Vh
 
 

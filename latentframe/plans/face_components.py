@@ -149,7 +149,8 @@ def approx_face_spectrum(
 ) -> DataFrame:
     """Estimate the `k` largest singular values of large images, each within the share `error`."""
     with _load_faces(spark, inputs, size)[1].cached() as blocks:
-        basis = Scatter(blocks).components(k, tolerance=error)
+        # The margin keeps the search from settling on a nearly flat part of the spectrum.
+        basis = Scatter(blocks).components(k, tolerance=error / 10)
     values = basis.singular_values[: max(basis.n_rows - 1, 0)]
     rows = [(*value, basis.n_rows) for value in enumerate(values)]
     return local_frame(spark, rows, "component int, singular_value double, n_images bigint")
@@ -190,7 +191,9 @@ def cluster_faces(
 def _load_faces(spark: SparkSession, inputs: Inputs, size: Size) -> tuple[DataFrame, Blocks]:
     """Decode the images once. Returns the readable ones' pixel vectors with and without paths."""
     vectors = materialize(pixel_vectors(read_images(spark, inputs), size))
-    report.note("unreadable files", vectors.where(F.col("features").isNull()).count())
+    unreadable = vectors.where(F.col("features").isNull()).select("file_path")
+    report.note("unreadable files", unreadable.count())
+    report.preview("unreadable", unreadable)
     faces = vectors.where(F.col("features").isNotNull())
     return faces, Blocks(faces.select("features"), size.n_pixels)
 

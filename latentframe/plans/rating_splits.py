@@ -59,18 +59,23 @@ def capped_user_holdout(
     spark: SparkSession,
     inputs: Inputs,
     *,
+    output: str | None = None,
     start: int = 1,
     stop: int = 10,
     max_test: int | None = None,
 ) -> DataFrame:
     """Hold out each user's rows number `start` to `stop`, in log order, until `max_test` are taken.
 
-    The limit defaults to a tenth of the log; 0 means none.
+    The limit defaults to a tenth of the log; 0 means none. Only if `output` is given, the two sets
+    are also written to `caps/cap=<limit>/split=<test|train>`, sorted by user and movie.
     """
-    log = read_ratings(spark, inputs).select("line_no", "user_id")
+    log = read_ratings(spark, inputs)
     limit = log.count() // 10 if max_test is None else max_test
     marked = per_group_holdout(log, "user_id", "line_no", start, stop, limit)
-    return marked.select("line_no", "user_id", split_name(F.col("is_test")).alias("split"))
+    side = split_name(F.col("is_test"))
+    if output:
+        _write_sets(marked, output_folder(spark, output), "cap", {limit: side})
+    return marked.select("line_no", "user_id", side.alias("split"))
 
 
 def random_split_ratings(

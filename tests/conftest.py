@@ -15,7 +15,9 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "8"})
+    """A session in which any join without keys fails."""
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.crossJoin.enabled": "false"}
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

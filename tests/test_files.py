@@ -118,6 +118,13 @@ def test_holdout_files_are_sorted_across_files(spark, odd, tmp_path):
             assert text_lines(folder) == expected_set(odd, "write_per_user_holdouts", condition)
 
 
+def test_capped_holdout_writes_its_sets_on_request(spark, odd, tmp_path):
+    rating_splits.capped_user_holdout(spark, odd, output=str(tmp_path))
+    for split in ("test", "train"):
+        (folder,) = tmp_path.glob(f"caps/cap=*/split={split}")
+        assert text_lines(folder) == expected_set(odd, "capped_user_holdout", f"split = '{split}'")
+
+
 def test_jobs_replace_neither_foreign_data_nor_their_own_input(spark, odd, tmp_path):
     with pytest.raises(FileExistsError):
         rating_tables.ingest_rating_lines(spark, odd, output=odd)
