@@ -35,7 +35,13 @@ def total(rows: DataFrame, counts: str | Column) -> int:
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of some named tables, with the name in column `label`. Missing columns are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return _union_by_name(labelled)
+
+
+def side_by_side(summaries: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The columns of summaries with at most one row per group, lined up without a join."""
+    rows = _union_by_name(summaries)
+    return rows.groupBy(*by).agg(*[F.max(name).alias(name) for name in rows.drop(*by).columns])
 
 
 def parallelism(rows: DataFrame) -> int:
@@ -43,7 +49,11 @@ def parallelism(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are few in bytes but costly to process."""
     tasks = parallelism(rows)
-    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+    return rows.repartition(tasks, unique_key) if rows.rdd.getNumPartitions() < tasks else rows
+
+
+def _union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -14,7 +14,7 @@ in which a block sends every other block just the vectors that it needs.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from types import SimpleNamespace
 
@@ -90,12 +90,31 @@ def fit_factors(ratings: DataFrame, penalty: float, als: Als = Als()) -> Factors
 
 
 def fit_variants(ratings: DataFrame, variants: Sequence[Variant], als: Als = Als()) -> Factors:
-    """Fit several models at once. Their position in `variants` is the tables' `variant` column.
+    """Fit several models at once. Their position in `variants` is the tables' `variant` column."""
+    with Factorizer.of(ratings, len(variants)) as factorizer:
+        return factorizer.fit(variants, als)
 
-    Users are solved last, so their vectors are optimal for the returned movie vectors. Values have
-    single precision, which halves what each half-iteration shuffles.
-    """
-    with _blocked(ratings, (USER, MOVIE), variants) as (by_user, by_movie):
+
+@dataclass(frozen=True)
+class Factorizer:
+    """Ratings that are blocked and cached once, for any number of fits."""
+
+    by_user: "_Side"
+    by_movie: "_Side"
+
+    @classmethod
+    @contextmanager
+    def of(cls, ratings: DataFrame, n_models: int) -> Iterator["Factorizer"]:
+        """Blocks sized for fits of up to `n_models` variants each."""
+        with _blocked(ratings, (USER, MOVIE), n_models) as sides:
+            yield cls(*sides)
+
+    def fit(self, variants: Sequence[Variant], als: Als) -> Factors:
+        """The factors of all variants, in single precision, which halves what is shuffled.
+
+        Users are solved last, so their vectors are optimal for the returned movie vectors.
+        """
+        by_user, by_movie = self.by_user.fitting(variants), self.by_movie.fitting(variants)
         movies = by_movie.solve_from_start(als)
         for done in range(1, als.iterations, CHECKPOINT_ITERATIONS):
             to_movies = by_user.relay(_messages(movies))
@@ -122,11 +141,12 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
         message = group[MOVIE].to_numpy(), to_matrix(group["features"])[None]
         return pa.table({"block": group["block"][:1], "cell": [freeze(message)]})
 
-    with _blocked(ratings, (USER,), [Variant(penalty)]) as (by_user,):
+    with _blocked(ratings, (USER,), n_models=1) as (by_user,):
         requests = by_user.layouts.mapInArrow(wanted, from_arrow_schema(WANTED))
         replies = requests.join(movies.select(MOVIE, "features").hint("merge"), MOVIE)
         messages = replies.groupBy("block").applyInArrow(as_message, from_arrow_schema(MESSAGES))
-        return _table(by_user.solve(messages), USER, np.float64).drop("variant")
+        users = by_user.fitting([Variant(penalty)]).solve(messages)
+        return _table(users, USER, np.float64).drop("variant")
 
 
 @dataclass(frozen=True)
@@ -136,7 +156,11 @@ class _Side:
     layouts: DataFrame
     n_blocks: int
     has_split_ids: bool
-    variants: Sequence[Variant]
+    variants: Sequence[Variant] = ()
+
+    def fitting(self, variants: Sequence[Variant]) -> "_Side":
+        """The same blocks, solving for the given models."""
+        return replace(self, variants=variants)
 
     def solve(self, messages: DataFrame) -> DataFrame:
         """One half-iteration: every block's solution for the vectors sent to it."""
@@ -205,9 +229,7 @@ class _Side:
 
 
 @contextmanager
-def _blocked(
-    ratings: DataFrame, owners: Sequence[str], variants: Sequence[Variant]
-) -> Iterator[list[_Side]]:
+def _blocked(ratings: DataFrame, owners: Sequence[str], n_models: int) -> Iterator[list[_Side]]:
     """Merge repeated pairs and cache them in blocks of bounded size, once per owner column."""
     part = F.col("part") if "part" in ratings.columns else F.lit(0)
     pairs = ratings.groupBy(USER, MOVIE, part.cast("smallint").alias("part")).agg(
@@ -215,7 +237,7 @@ def _blocked(
     )
     with ExitStack() as caches:
         with persisted(pairs):
-            blocking = _Blocking.of(pairs, len(variants))
+            blocking = _Blocking.of(pairs, n_models)
             placed = blocking.place(blocking.place(pairs, USER), MOVIE)
             layouts = [
                 caches.enter_context(persisted(_layouts(placed, owner, blocking.n_blocks)))
@@ -223,7 +245,7 @@ def _blocked(
             ]
             reduce(DataFrame.union, layouts).count()
         yield [
-            _Side(layout, blocking.n_blocks, bool(blocking.shards[owner]), variants)
+            _Side(layout, blocking.n_blocks, bool(blocking.shards[owner]))
             for owner, layout in zip(owners, layouts)
         ]
 

@@ -38,7 +38,7 @@ def score_pairs_from_factors(
     spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK
 ) -> DataFrame:
     """Set the predicted rating beside each usable rating whose user and movie have vectors."""
-    ratings = spread(read_ratings(spark, inputs).where(is_usable()).drop("rated_at"))
+    ratings = spread(read_ratings(spark, inputs).where(is_usable()).drop("rated_at"), "line_no")
     return predict_pairs(ratings, read_factors(spark, inputs, rank))
 
 
@@ -46,7 +46,7 @@ def rating_error_from_factors(
     spark: SparkSession, inputs: Inputs, *, rank: int = DEFAULT_RANK
 ) -> DataFrame:
     """Measure how many usable ratings the factors can score, and their squared error on those."""
-    ratings = spread(read_ratings(spark, inputs).where(is_usable()).drop("rated_at"))
+    ratings = spread(read_ratings(spark, inputs).where(is_usable()).drop("rated_at"), "line_no")
     scored = predict_pairs(ratings, read_factors(spark, inputs, rank), keep_unknown=True)
     return scored.agg(
         F.count("*").alias("n_usable"), *error_metrics(F.col("prediction"), F.col("rating"))

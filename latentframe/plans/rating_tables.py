@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe import report
-from latentframe.frames import stack
+from latentframe.frames import side_by_side
 from latentframe.operators.joins import lookup_join
 from latentframe.operators.ordering import top_per_group
 from latentframe.sources.catalog import read_catalog, read_entries, with_titles
@@ -86,10 +86,9 @@ def ratings_dataset_info(spark: SparkSession, inputs: Inputs) -> DataFrame:
     movies = usable.select("movie_id").distinct().join(listed, "movie_id", "left")
     movies = movies.agg(F.count("*").alias("n_movies"), n_unknown.alias("movies_without_entry"))
 
-    names = ["n_rows", "n_usable", "n_users", "n_movies", "n_pairs", "users_under_20"]
-    names += ["users_without_profile", "movies_without_entry"]
-    counts = stack("level", {"rows": rows, "users": users, "movies": movies})
-    return counts.agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in names])
+    counts = side_by_side([rows, users, movies]).fillna(0)
+    sizes = ["n_rows", "n_usable", "n_users", "n_movies", "n_pairs"]
+    return counts.select(*sizes, "users_under_20", "users_without_profile", "movies_without_entry")
 
 
 def keep_active_complete_users(

@@ -36,7 +36,7 @@ BATCH_BYTES = 16 * 1024 * 1024
 def read_images(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One decoded image per file. All columns but `file_path` are null if it is unreadable."""
     if is_table(inputs, "face_files"):
-        return decode_files(spread(read_table(spark, inputs, "face_files")))
+        return decode_files(spread(read_table(spark, inputs, "face_files"), "file_path"))
     return load_image_tree(spark.read, locate(inputs, "face_files"))
 
 

@@ -28,7 +28,7 @@ def stream_image_vectors(
     holds_bytes = is_table(inputs, "face_files")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        images = decode_files(spread(batch)) if holds_bytes else batch
+        images = decode_files(spread(batch, "file_path")) if holds_bytes else batch
         with persisted(pixel_vectors(images, size)) as vectors:
             has_pixels = F.col("features").isNotNull()
             as_numbers = Scaler.identity(size.n_pixels).transform(vectors.where(has_pixels))

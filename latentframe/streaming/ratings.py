@@ -94,7 +94,7 @@ def stream_daily_rating_error(
     def apply(batch: DataFrame, batch_id: int) -> None:
         has_date = F.col("rated_at").between(0, LAST_SECOND_OF_9999)
         day = F.floor(F.col("rated_at") / SECONDS_PER_DAY).cast("int")
-        dated = spread(as_ratings(batch).where(is_usable() & has_date))
+        dated = spread(as_ratings(batch).where(is_usable() & has_date), "line_no")
         terms = predict_pairs(dated, factors, keep_unknown=True).select(
             F.date_from_unix_date(day).alias("rated_on"),
             F.lit(1).alias("n_ratings"),
