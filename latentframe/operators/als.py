@@ -84,7 +84,10 @@ class Variant:
 
 
 def fit_factors(ratings: DataFrame, penalty: float, als: Als = Als()) -> Factors:
-    """Fit one vector to every user and movie of `ratings` (user_id, movie_id, rating)."""
+    """Fit one vector to every user and movie of `ratings` (user_id, movie_id, rating).
+
+    Rows that lack an id or a rating do not count.
+    """
     factors = fit_variants(ratings, [Variant(penalty)], als)
     return Factors(factors.users.drop("variant"), factors.movies.drop("variant"))
 
@@ -141,9 +144,10 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
         message = group[MOVIE].to_numpy(), to_matrix(group["features"])[None]
         return pa.table({"block": group["block"][:1], "cell": [freeze(message)]})
 
+    vectors = movies.select(MOVIE, F.col("features").cast("array<double>"))
     with _blocked(ratings, (USER,), n_models=1) as (by_user,):
         requests = by_user.layouts.mapInArrow(wanted, from_arrow_schema(WANTED))
-        replies = requests.join(movies.select(MOVIE, "features").hint("merge"), MOVIE)
+        replies = requests.join(vectors.hint("merge"), MOVIE)
         messages = replies.groupBy("block").applyInArrow(as_message, from_arrow_schema(MESSAGES))
         users = by_user.fitting([Variant(penalty)]).solve(messages)
         return _table(users, USER, np.float64).drop("variant")
@@ -232,7 +236,8 @@ class _Side:
 def _blocked(ratings: DataFrame, owners: Sequence[str], n_models: int) -> Iterator[list[_Side]]:
     """Merge repeated pairs and cache them in blocks of bounded size, once per owner column."""
     part = F.col("part") if "part" in ratings.columns else F.lit(0)
-    pairs = ratings.groupBy(USER, MOVIE, part.cast("smallint").alias("part")).agg(
+    complete = ratings.dropna(subset=[USER, MOVIE, "rating"])
+    pairs = complete.groupBy(USER, MOVIE, part.cast("smallint").alias("part")).agg(
         F.count("*").alias("weight"), F.avg("rating").alias("rating")
     )
     with ExitStack() as caches:

@@ -64,8 +64,8 @@ def recommend(
     Returns user_id, rank, movie_id, score and rounded_score; see `top_matches`.
     """
     names = {"user_id": "query_id", "movie_id": "candidate_id"}
-    users = factors.users.select("user_id", "features").withColumnsRenamed(names)
-    movies = factors.movies.select("movie_id", "features").withColumnsRenamed(names)
+    users = factors.users.withColumnsRenamed(names)
+    movies = factors.movies.withColumnsRenamed(names)
     barred = None if seen is None else seen.select(*names).dropna().withColumnsRenamed(names)
     best = top_matches(users, movies, k, barred, recall=recall)
     return best.withColumnsRenamed({"query_id": "user_id", "candidate_id": "movie_id"})

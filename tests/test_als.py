@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latentframe.frames import local_frame
 from latentframe.operators.als import Als, Variant, fit_factors, fit_variants
-from latentframe.operators.factors import Factors, predict_pairs
+from latentframe.operators.factors import Factors, predict_pairs, recommend
 from latentframe.plans.factor_scoring import solve_user_factors
 from latentframe.sources.ratings import is_usable, read_ratings
 from tests import brute_force
@@ -54,6 +54,15 @@ def test_users_are_solved_exactly_against_supplied_movies(spark, odd, any_limits
     assert_array_equal(columns_of(solved, "user_id", "n_ratings"), counts)
 
 
+def test_incomplete_rows_and_narrow_types_are_accepted(spark):
+    rows = [(1, 2, 4.0), (None, 2, 1.0), (1, None, 1.0), (1, 3, None), (5, 2, float("nan"))]
+    ratings = local_frame(spark, rows, "user_id int, movie_id int, rating float")
+    factors = fit_factors(ratings, 0.001, Als(rank=2, iterations=1))
+    movies = factors.movies.withColumn("features", F.col("features").cast("array<float>"))
+    (best,) = recommend(Factors(factors.users, movies), k=3).collect()
+    assert best[:4] == pytest.approx((1, 1, 2, 4.0), abs=0.01)
+
+
 def test_predictions_keep_double_precision(spark):
     users = local_frame(spark, [(1, [0.1, 1e100])], "user_id bigint, features array<double>")
     movies = local_frame(spark, [(2, [0.5, 0.0])], "movie_id bigint, features array<double>")
