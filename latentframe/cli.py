@@ -21,20 +21,24 @@ SIMPLE_TYPES = (int, float, str)
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, print its reports, and show or store its result."""
-    jobs = all_jobs()
-    options = vars(build_parser(jobs).parse_args(arguments))
+    run(all_jobs(), list(SCHEMAS), arguments)
+
+
+def run(jobs: dict[str, Job], tables: Sequence[str], arguments: Sequence[str] | None) -> None:
+    """The command line for some jobs and the tables that they read."""
+    options = vars(build_parser(jobs, tables).parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     report.logger.setLevel(logging.INFO)
 
-    job = jobs[options["job"]]
-    result = job(build_session(options["master"]), _inputs(options), **_parameters(job, options))
+    job, inputs = jobs[options["job"]], _inputs(options, tables)
+    result = job(build_session(options["master"]), inputs, **_parameters(job, options))
     if options["result"]:
         result.write.parquet(options["result"])
     else:
         result.show(options["show"], truncate=60)
 
 
-def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job], tables: Sequence[str]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
         prog="latentframe", description="Run a latentframe job on Spark."
@@ -45,14 +49,14 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, allow_abbrev=False
         )
-        _add_common_options(command)
+        _add_common_options(command, tables)
         parameters = command.add_argument_group("parameters")
         for option, kind, default in _options(job):
             _add_option(parameters, option, kind, default)
     return parser
 
 
-def _add_common_options(command: argparse.ArgumentParser) -> None:
+def _add_common_options(command: argparse.ArgumentParser, tables: Sequence[str]) -> None:
     command.add_argument("--master", help="the Spark master, unless spark-submit names one")
     command.add_argument(
         "--result", metavar="PATH", help="store the result as Parquet in this new folder"
@@ -66,7 +70,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     inputs.add_argument(
         "--data", metavar="FOLDER", help="holds <input>.parquet for inputs not given"
     )
-    for table in SCHEMAS:
+    for table in tables:
         inputs.add_argument(_flag(table), metavar="PATH")
 
 
@@ -102,9 +106,9 @@ def _add_option(group, name: str, kind: type, default: object) -> None:
     group.add_argument(_flag(name), **settings)
 
 
-def _inputs(options: dict) -> dict[str, str]:
-    in_folder = {table: table_path(options["data"], table) for table in SCHEMAS if options["data"]}
-    return in_folder | {table: options[table] for table in SCHEMAS if options[table]}
+def _inputs(options: dict, tables: Sequence[str]) -> dict[str, str]:
+    in_folder = {table: table_path(options["data"], table) for table in tables if options["data"]}
+    return in_folder | {table: options[table] for table in tables if options[table]}
 
 
 def _parameters(job: Job, options: dict) -> dict[str, object]:

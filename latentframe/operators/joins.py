@@ -47,7 +47,8 @@ class LookupStrategy:
         """Join by broadcast, or by a shuffle on the keys and a salt."""
         if self.hot_keys is None:
             return facts.join(F.broadcast(lookup), self.keys, how)
-        salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
+        hashable = [F.to_json(name) if "map<" in kind else name for name, kind in facts.dtypes]
+        salt = F.pmod(F.xxhash64(*hashable), F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         salted, copied = self._with_salt(facts, salt), self._with_salt(lookup, every_salt)
         return salted.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
