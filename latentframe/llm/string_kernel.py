@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from latentframe.llm.arrays import odd_constants, owners, ranges, run_offsets
 from latentframe.llm.texts import chunks, code_points
 
-CHUNK_BYTES = 128 * 1024
+CHUNK_BYTES = 96 * 1024
+MATRIX_CHUNK_BYTES = 8 * 1024
 FEATURE_BITS = 46
 GAP_BITS = 4
 NEWTON_STEPS = 30
@@ -27,14 +28,14 @@ class SubsequenceKernel:
     Both ends of a string count as characters.
     """
 
-    lengths: tuple[int, ...] = (3, 5)
+    lengths: tuple[int, ...] = (3, 4)
     decay: float = 0.6
     max_gap: int = 2
 
-    def features(self, strings: pa.Array) -> Iterator[tuple[slice, np.ndarray, ...]]:
+    def features(self, strings: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
         """A few strings at a time: their slice, and sparse rows of `(string, feature, weight)`."""
         framed = pc.binary_join_element_wise("^", strings.cast(pa.string()), "$", "")
-        for part in chunks(framed, CHUNK_BYTES):
+        for part in chunks(framed, chunk_bytes):
             found = np.sort(np.concatenate(list(self._occurrences(framed[part]))))
             gaps, found = found & (2**GAP_BITS - 1), found >> GAP_BITS
             firsts = run_offsets(found)[:-1]
@@ -105,7 +106,7 @@ class _Landmarks:
 
     def kernel_matrix(self, strings: pa.Array) -> np.ndarray:
         matrix = np.zeros((len(strings), self._count))
-        for part, string, feature, weight in self._kernel.features(strings):
+        for part, string, feature, weight in self._kernel.features(strings, MATRIX_CHUNK_BYTES):
             first = np.searchsorted(self._feature, feature)
             counts = np.searchsorted(self._feature, feature, "right") - first
             shared = ranges(first, counts)

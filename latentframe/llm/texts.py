@@ -49,6 +49,14 @@ def code_points(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, np.uint32), offsets_of(lengths)
 
 
+def places_among(distinct: pa.Array, seen: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Where distinct texts lie in `seen` once the new ones are appended, and those new ones."""
+    places = pc.index_in(distinct, seen).fill_null(-1).to_numpy().copy()
+    new = distinct.filter(places < 0)
+    places[places < 0] = len(seen) + np.arange(len(new))
+    return places, new
+
+
 class Bytes:
     """Texts read as sequences of bytes. Text `i` holds tokens `offsets[i]` to `offsets[i + 1]`."""
 

@@ -4,11 +4,10 @@ import json
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from latentframe.llm.arrays import offsets_of, ranges
-from latentframe.llm.texts import Texts, binary_array, chunks, flatten
+from latentframe.llm.texts import Texts, binary_array, chunks, flatten, places_among
 
 REMEMBERED_BYTES = 16 * 1024 * 1024
 ENCODED_BYTES = 64 * 1024
@@ -51,9 +50,7 @@ class Encoder:
         """Where distinct pieces are remembered, after encoding those that are new."""
         if self._pieces.nbytes > REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        places, new = places_among(pieces, self._pieces)
         words = new.cast(pa.large_string())
         ids = [self._ids_of(words[part].to_pylist()) for part in chunks(words, ENCODED_BYTES)]
         ids = np.concatenate([self._ids[:0], *ids])

@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from latentframe.llm import arrays
 from latentframe.llm.string_kernel import StringSvm, SubsequenceKernel
 from latentframe.llm.tables import training_sample
-from latentframe.llm.texts import Texts, Words, chunks, code_points
+from latentframe.llm.texts import Texts, Words, chunks, code_points, places_among
 
 SENTENCE_END = r"[.!?]\s+|\n"
-SCORED_BYTES = 8 * 1024 * 1024
+SCORED_BYTES = 4 * 1024 * 1024
 LONGEST_SPAN = 24
 FEWEST_SPACED_LETTERS = 4
 WORST_SPANS = 2
 
 CUE_LENGTHS = range(4, 10)
-CUE_PRIOR = 4.0
+CUE_DEVIATIONS = 3.0
+CUE_SHARE = 0.6
 DISGUISES = 4
 WITNESSES_PER_ROUND = 1500
 
@@ -40,7 +41,7 @@ class ToxicityTraining:
     cost: float = 8.0
     rounds: int = 3
     max_texts: int = 3000
-    max_bytes: int = 8 * 1024 * 1024
+    max_bytes: int = 6 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,13 @@ class ToxicityModel:
     def scores(self, texts: Texts) -> np.ndarray:
         """The estimated probability that each text is toxic."""
         evidence = np.zeros((len(texts), WORST_SPANS))
+        seen, margins = pa.array([], pa.string()), np.zeros(0)
         for part in chunks(texts, SCORED_BYTES) if self.svm else ():
             spans = _Spans.of(texts[part])
-            evidence[part] = _worst(self.svm.margins(spans.vocabulary)[spans.ids], spans.offsets)
-        return _logistic(evidence @ self.calibration[:-1] + self.calibration[-1])
+            places, new = places_among(spans.vocabulary, seen)
+            seen, margins = pa.concat_arrays([seen, new]), np.append(margins, self.svm.margins(new))
+            evidence[part] = _worst(margins[places][spans.ids], spans.offsets)
+        return _logistic((evidence * self.calibration[:-1]).sum(axis=1) + self.calibration[-1])
 
 
 def fit_toxicity(
@@ -161,7 +165,7 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining) -> T
     toxic_sentences = in_toxic_text & holds_cue
     clean_sentences = ~in_toxic_text & (np.diff(spans.offsets) > 0)
 
-    margins, clean = suspicion + has_cue, np.zeros(0, np.int64)
+    margins, clean = suspicion, np.zeros(0, np.int64)
     for _ in range(training.rounds):
         witness = _highest(margins, spans.ids, spans.offsets)
         n_toxic, n_clean = (
@@ -179,33 +183,34 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining) -> T
 def _find_cues(spans: _Spans, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per span, how well its best run of letters marks toxic texts, and whether that is a cue.
 
-    A run of letters is a cue if no other marks some toxic text better.
+    A cue marks them nearly as well as the best run of a typical toxic text does. A text that is
+    labelled toxic by mistake usually has none, and so teaches nothing.
     """
     n_spans = len(spans.vocabulary)
-    text, span = np.divmod(np.unique(arrays.owners(spans.offsets) * n_spans + spans.ids), n_spans)
-    in_toxic = np.bincount(span, is_toxic[text], n_spans)
-    in_clean = np.bincount(span, ~is_toxic[text], n_spans)
+    uses = np.sort(arrays.owners(spans.offsets) * n_spans + spans.ids)
+    text, span = np.divmod(uses[arrays.run_offsets(uses)[:-1]], n_spans)
+    in_toxic, in_any = np.bincount(span, is_toxic[text], n_spans), np.bincount(span, None, n_spans)
 
     characters, offsets = code_points(pc.binary_join_element_wise("^", spans.vocabulary, "$", ""))
-    holders, hashes = [], []
+    suspicion = np.zeros(n_spans)
     for length in CUE_LENGTHS:
         counts = np.maximum(np.diff(offsets) - length + 1, 0)
-        holders.append(np.repeat(np.arange(n_spans, dtype=np.int32), counts))
-        hashes.append(arrays.window_hashes(characters, length)[arrays.ranges(offsets[:-1], counts)])
-    holder = np.concatenate(holders)
-    run = pa.chunked_array(hashes).combine_chunks().dictionary_encode().indices.to_numpy()
-
-    toxic_uses, clean_uses = np.bincount(run, in_toxic[holder]), np.bincount(run, in_clean[holder])
-    base_rate = in_toxic.sum() / len(span)
-    purity = (toxic_uses + CUE_PRIOR * base_rate) / (toxic_uses + clean_uses + CUE_PRIOR)
-    suspicion = np.zeros(n_spans)
-    np.maximum.at(suspicion, holder, purity[run])
-
-    is_best = purity[run] == suspicion[holder]
-    explains = _highest(suspicion, spans.ids, spans.offsets)[is_toxic & (np.diff(spans.offsets) > 0)]
-    cues = run[is_best & np.isin(holder, explains)]
-    has_cue = np.isin(np.arange(n_spans), np.append(holder[np.isin(run, cues)], explains))
-    return suspicion, has_cue
+        holder = np.repeat(np.arange(n_spans), counts)
+        hashes = arrays.window_hashes(characters, length)[arrays.ranges(offsets[:-1], counts)]
+        run = np.unique(hashes, return_inverse=True)[1]
+        share = _least_share(np.bincount(run, in_toxic[holder]), np.bincount(run, in_any[holder]))
+        np.maximum.at(suspicion, holder, share[run])
+
+    best = arrays.reduce_items(np.maximum, suspicion[spans.ids], spans.offsets)[is_toxic]
+    typical = np.median(best)
+    leeway = (1 - CUE_SHARE) * max(typical - is_toxic[text].mean(), 0)
+    return suspicion, suspicion >= typical - leeway
+
+
+def _least_share(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """The lower end of the Wilson interval, which discounts shares that rest on few trials."""
+    spread = np.sqrt(hits * (1 - hits / trials.clip(1)) + CUE_DEVIATIONS**2 / 4)
+    return (hits + CUE_DEVIATIONS**2 / 2 - CUE_DEVIATIONS * spread) / (trials + CUE_DEVIATIONS**2)
 
 
 def _fit_witnesses(
