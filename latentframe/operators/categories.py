@@ -20,7 +20,12 @@ def category_index(rows: DataFrame, column: str) -> DataFrame:
     Values are numbered from 0 in ascending order, however many there are.
     """
     counts = materialize(rows.groupBy(column).agg(F.count("*").alias("n_rows")))
-    numbered = with_row_number(counts, "category_index", [column])
+    return with_category_index(counts, column)
+
+
+def with_category_index(values: DataFrame, column: str) -> DataFrame:
+    """Add `category_index` to a stored table that has one row per value."""
+    numbered = with_row_number(values, "category_index", [column])
     return numbered.withColumn("category_index", F.col("category_index") - 1)
 
 

@@ -35,8 +35,9 @@ def read_movie_catalog(
 ) -> DataFrame:
     """Parse raw catalogue lines into the table `catalog`, with genre names in place of flags."""
     lines = read_lines(spark, inputs, "movie_lines")
-    genres = flagged_genres(F.col("flags"), read_genre_names(spark, inputs))
-    catalog = parse_movie_lines(lines).select(
+    movies = parse_movie_lines(lines)
+    genres = flagged_genres(movies, read_genre_names(spark, inputs))
+    catalog = movies.select(
         "line_no", "movie_id", "title", F.size("flags").alias("n_flags"), genres.alias("genres")
     )
     catalog = write_table(catalog, output_folder(spark, output), "catalog")

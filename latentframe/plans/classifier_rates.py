@@ -33,7 +33,7 @@ def with_reported_rates(outcomes: DataFrame, pr_starts_at_one: bool = False) ->
     """Add the rates to confusion counts and report them. Rows without examples drop out."""
     rated = outcomes.withColumns(confusion_rates(pr_starts_at_one)).where(F.col("n_examples") > 0)
     percentages = [percent_text(F.col(rate)).alias(rate) for rate in RATES]
-    report.preview("rates", rated.select(*outcomes.drop(*OUTCOMES).columns, *percentages))
+    report.table("rates", rated.select(*outcomes.drop(*OUTCOMES).columns, *percentages))
     return rated
 
 

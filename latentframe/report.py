@@ -7,8 +7,6 @@ import logging
 
 from pyspark.sql import DataFrame
 
-PREVIEW_ROWS = 100
-
 logger = logging.getLogger(__name__)
 
 
@@ -22,7 +20,12 @@ def shape(label: str, *sizes: int) -> None:
     note(f"shape of {label}", " x ".join(str(size) for size in sizes))
 
 
-def preview(label: str, rows: DataFrame) -> None:
-    """Report the first rows of a table, one line each."""
-    for row in rows.limit(PREVIEW_ROWS).collect():
+def table(label: str, rows: DataFrame) -> None:
+    """Report every row of a table, one line each, fetching one partition at a time."""
+    for row in rows.toLocalIterator() if is_read() else ():
         note(label, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+
+
+def is_read() -> bool:
+    """Whether reports go anywhere. If not, work that only serves them can be left out."""
+    return logger.isEnabledFor(logging.INFO)

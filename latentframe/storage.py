@@ -3,10 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from latentframe import report
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,8 +26,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The caller's output folder, or a new one inside the shared folder."""
-    return (output or f"{shared_folder(spark)}/latentframe-{uuid.uuid4().hex}").rstrip("/")
+    """The caller's output folder, or a new one inside the shared folder. It is reported."""
+    folder = (output or new_folder(spark)).rstrip("/")
+    report.note("output folder", folder)
+    return folder
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/latentframe-{uuid.uuid4().hex}"
 
 
 def claim(spark: SparkSession, location: str) -> str:
@@ -66,6 +76,54 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def walk(spark: SparkSession, pattern: str, descend: bool) -> Iterator[tuple[str, int, bool]]:
+    """The path and size of each file that a pattern names, and whether Spark's sources hide it.
+
+    With `descend`, the files under matching folders are included, a folder at a time.
+    """
+    file_system, path = _resolve(spark, pattern)
+
+    def visit(status, is_match: bool, is_hidden: bool) -> Iterator[tuple[str, int, bool]]:
+        location = status.getPath().toString()
+        name = location.rpartition("/")[2]
+        hides = name.startswith(("_", ".")) or name.endswith("._COPYING_")
+        if not status.isDirectory():
+            yield location, status.getLen(), is_hidden or hides
+        elif descend:
+            for child in file_system.listStatus(status.getPath()):
+                yield from visit(child, False, is_hidden or (hides and not is_match))
+
+    matches = file_system.globStatus(path)
+    if matches is None:
+        raise FileNotFoundError(pattern)
+    for match in matches:
+        yield from visit(match, True, False)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also from one file system to another."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    settings = spark._jsc.hadoopConfiguration()
+    copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The short text that `write_note` stored, or None if it is missing or was cut off."""
+    file_system, path = _resolve(spark, location)
+    try:
+        with closing(file_system.open(path)) as stream:
+            return stream.readUTF()
+    except Py4JJavaError:
+        return None
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Store a short text in a file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.writeUTF(text)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A path or pattern in the absolute form, with scheme, that file listings use."""
     file_system, path = _resolve(spark, location)
