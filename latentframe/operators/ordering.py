@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -23,6 +24,8 @@ ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 32
 TOP_K_SALTS = 1024
+# A monotonically increasing id holds a row's place in its partition in this many low bits.
+PLACE_BITS = 33
 
 
 def top_per_group(
@@ -85,13 +88,37 @@ def with_running_totals(
     return ranged.withColumns(columns).drop("_range")
 
 
-def values_at_ranks(rows: DataFrame, column: str, ranks: Sequence[int]) -> dict[int, object]:
+def in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in ascending order, within each partition and from one partition to the next."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def with_stored_position(ordered: DataFrame, name: str, group: str, n_groups: int) -> DataFrame:
+    """Number the rows of a materialized table from 1 within groups 1 to `n_groups`, as stored.
+
+    Nothing is shuffled but one count per partition and group.
+    """
+    placed = ordered.withColumn("_stored_at", F.monotonically_increasing_id())
+    slot = F.shiftright("_stored_at", PLACE_BITS) * n_groups + F.col(group) - 1
+    counts = np.zeros((ordered.rdd.getNumPartitions(), n_groups), np.int64)
+    for at, count in placed.groupBy(slot).count().collect():
+        counts.flat[at] = count
+    shifts = array_literal((counts.cumsum(0) - counts.cumsum(1)).ravel().tolist(), "bigint")
+    in_partition = F.monotonically_increasing_id() % 2**PLACE_BITS
+    grouped = placed.sortWithinPartitions(group, "_stored_at")
+    return grouped.withColumn(name, in_partition + shifts[slot] + 1).drop("_stored_at")
+
+
+def values_at_ranks(
+    rows: DataFrame, column: str, ranks: Sequence[int], n_rows: int | None = None
+) -> dict[int, object]:
     """The exact values of a column at the given places, from 0, of its ascending order.
 
-    Only the ranges that hold a wanted place are sorted. Places past the end are left out.
+    Only the ranges that hold a wanted place are sorted. Places past the end are left out. A caller
+    that knows `n_rows` saves a pass.
     """
     rows = rows.select(column)
-    ranged = _Ranges.sample(rows, [], [column]).assign(rows)
+    ranged = _Ranges.sample(rows, [], [column], n_rows).assign(rows)
     sizes = sorted(ranged.groupBy("_range").count().collect())
     starts = [0, *accumulate(size for _, size in sizes)]
     wanted = {}
@@ -121,14 +148,20 @@ class _Ranges:
     cut_groups: list[tuple]
 
     @classmethod
-    def sample(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> "_Ranges":
+    def sample(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str | Column],
+        n_rows: int | None = None,
+    ) -> "_Ranges":
         fields = [F.col(each) if isinstance(each, str) else each for each in (*by, *order)]
         key = F.struct(*[field.alias(f"c{place}") for place, field in enumerate(fields)])
         key = key if len(fields) > 1 else fields[0]
         keys = rows.select(key.alias("key"))
         key_type = keys.schema.toNullable()["key"].dataType
 
-        n_rows = max(rows.count(), 1)
+        n_rows = n_rows or max(rows.count(), 1)
         n_ranges = min(max(math.ceil(n_rows / ROWS_PER_RANGE), 4 * parallelism(rows)), MAX_RANGES)
         sample = keys.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows), seed=0)
         ordered = F.sort_array(F.collect_set("key"))

@@ -52,7 +52,7 @@ def consecutive_fold(rows: DataFrame, order: str, n_folds: int) -> Column:
     """
     n_rows = rows.count()
     first_ranks = [(fold * n_rows + n_folds - 1) // n_folds for fold in range(1, n_folds)]
-    firsts = values_at_ranks(rows, order, first_ranks)
+    firsts = values_at_ranks(rows, order, first_ranks, n_rows)
     reached = [F.col(order) >= firsts[rank] for rank in first_ranks if rank in firsts]
     return sum((condition.cast("int") for condition in reached), F.lit(1))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentframe.operators.ordering import with_row_number
+from latentframe.operators.ordering import in_sorted_ranges, with_stored_position
 from latentframe.operators.splits import (
     RandomSplit,
     consecutive_fold,
@@ -29,9 +29,10 @@ def write_five_fold_splits(
     """
     log = read_ratings(spark, inputs)
     folded = log.withColumn("test_fold", consecutive_fold(log, "line_no", n_folds))
+    ordered = materialize(in_sorted_ranges(folded, SET_ORDER))
     sets = {fold: split_name(F.col("test_fold") == fold) for fold in range(1, n_folds + 1)}
-    _write_sets(folded, output_folder(spark, output), "fold", sets)
-    placed = with_row_number(folded, "sort_position", SET_ORDER, by=["test_fold"])
+    _write_sets(ordered, output_folder(spark, output), "fold", sets)
+    placed = with_stored_position(ordered, "sort_position", "test_fold", n_folds)
     return placed.select(
         "line_no", F.col("test_fold").alias("fold"), "sort_position", *RATING_FIELDS
     )
@@ -50,7 +51,8 @@ def write_per_user_holdouts(
         "a": split_name(F.col("nth").between(1, n_held_out)),
         "b": split_name(F.col("nth").between(n_held_out + 1, 2 * n_held_out)),
     }
-    _write_sets(numbered, output_folder(spark, output), "holdout", sets)
+    ordered = in_sorted_ranges(numbered, SET_ORDER)
+    _write_sets(ordered, output_folder(spark, output), "holdout", sets)
     sides = {f"split_{name}": side for name, side in sets.items()}
     return numbered.drop("rated_at").withColumns(sides)
 
@@ -74,7 +76,8 @@ def capped_user_holdout(
     marked = per_group_holdout(log, "user_id", "line_no", start, stop, limit)
     side = split_name(F.col("is_test"))
     if output:
-        _write_sets(marked, output_folder(spark, output), "cap", {limit: side})
+        ordered = in_sorted_ranges(marked, SET_ORDER)
+        _write_sets(ordered, output_folder(spark, output), "cap", {limit: side})
     return marked.select("line_no", "user_id", side.alias("split"))
 
 
@@ -86,6 +89,6 @@ def random_split_ratings(
     return log.withColumn("split", split_name(split.is_test("line_no")))
 
 
-def _write_sets(ratings: DataFrame, folder: str, kind: str, sides: dict[object, Column]) -> None:
+def _write_sets(ordered: DataFrame, folder: str, kind: str, sides: dict[object, Column]) -> None:
     sets = [F.struct(F.lit(name).alias(kind), side.alias("split")) for name, side in sides.items()]
-    write_sorted_sets(ratings, folder, f"{kind}s", F.array(*sets), SET_ORDER, RATING_FIELDS)
+    write_sorted_sets(ordered, folder, f"{kind}s", F.array(*sets), RATING_FIELDS)

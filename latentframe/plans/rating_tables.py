@@ -8,8 +8,9 @@ from latentframe.frames import side_by_side
 from latentframe.operators.joins import lookup_join
 from latentframe.operators.ordering import top_per_group
 from latentframe.sources.catalog import read_catalog, read_entries, with_titles
+from latentframe.sources.deliveries import add_lines
 from latentframe.sources.inputs import Inputs, locate, table_path
-from latentframe.sources.lines import read_lines
+from latentframe.sources.lines import read_deliveries
 from latentframe.sources.ratings import (
     DELIVERY,
     LOG,
@@ -34,13 +35,13 @@ def ingest_rating_lines(
 ) -> DataFrame:
     """Parse raw deliveries into the table `ratings`, and put bad lines in the table `quarantine`.
 
-    Rows sent twice count once. Returns every line with its status.
+    Later runs with the same `output` add their deliveries, and lines sent twice count once.
+    Returns every line stored so far with its status.
     """
     folder = output_folder(spark, output)
-    parsed = parse_rating_lines(read_lines(spark, inputs, "rating_lines"))
-    good = parsed.where(is_usable()).select("line_no", "file_name", *RATING_FIELDS)
-    good = write_table(good.distinct(), folder, "ratings")
-    bad = write_table(rejected_lines(parsed), folder, "quarantine")
+    parsed = materialize(parse_rating_lines(read_deliveries(spark, inputs, "rating_lines")))
+    good = parsed.where(is_usable()).drop("line", "status").distinct()
+    good, bad = add_lines({"ratings": good, "quarantine": rejected_lines(parsed)}, folder)
     report.note("quarantined lines", bad.count())
     every_line = good.withColumn("status", F.lit("ok")).unionByName(bad, allowMissingColumns=True)
     return every_line.select("line_no", "file_name", "status", *RATING_FIELDS)
@@ -59,31 +60,35 @@ def merge_rating_deliveries(
     table = current_ratings_table(spark, folder)
     if table.version < 0:
         table.upsert(from_source(read_ratings(spark, inputs), LOG))
-    parsed = parse_rating_lines(read_lines(spark, inputs, "rating_lines"))
+    lines = read_deliveries(spark, inputs, "rating_lines").withColumn("line_no", F.col("position"))
+    parsed = materialize(parse_rating_lines(lines))
     quarantine = quarantine_table(spark, folder)
     quarantine.upsert(rejected_lines(parsed))
     report.note("lines in quarantine", quarantine.read().count())
     table.upsert(from_source(parsed, DELIVERY))
-    return table.read().drop("line_no")
+    return table.read().drop("line_no", "origin")
 
 
 def ratings_dataset_info(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count rows, users, movies and pairs, and check the log against profiles and the catalogue."""
-    log = read_ratings(spark, inputs)
-    usable = log.where(is_usable())
+    ids = [F.when(is_usable(), F.col(name)).alias(name) for name in ("user_id", "movie_id")]
+    counted = materialize(read_ratings(spark, inputs, in_order=False).groupBy(*ids).count())
+    is_pair = F.col("user_id").isNotNull()
+    pairs = counted.where(is_pair)
     profiled = read_profiles(spark, inputs).select("user_id", F.lit(True).alias("is_known"))
     listed = read_entries(spark, inputs).select("movie_id", F.lit(True).alias("is_known"))
     n_unknown = F.count_if(F.col("is_known").isNull())
 
-    rows = log.agg(F.count("*").alias("n_rows"), F.count_if(is_usable()).alias("n_usable"))
-    per_user = usable.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_rated"))
+    n_usable = F.sum(F.when(is_pair, F.col("count")))
+    rows = counted.agg(F.sum("count").alias("n_rows"), n_usable.alias("n_usable"))
+    per_user = pairs.groupBy("user_id").agg(F.count("*").alias("n_rated"))
     users = per_user.join(profiled, "user_id", "left").agg(
         F.count("*").alias("n_users"),
         F.sum("n_rated").alias("n_pairs"),
         F.count_if(F.col("n_rated") < MIN_MOVIES).alias("users_under_20"),
         n_unknown.alias("users_without_profile"),
     )
-    movies = usable.select("movie_id").distinct().join(listed, "movie_id", "left")
+    movies = pairs.select("movie_id").distinct().join(listed, "movie_id", "left")
     movies = movies.agg(F.count("*").alias("n_movies"), n_unknown.alias("movies_without_entry"))
 
     counts = side_by_side([rows, users, movies]).fillna(0)

@@ -1,5 +1,7 @@
 """Text files as tables of numbered lines."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from latentframe.sources.inputs import Inputs, is_table, locate, read_table
 from latentframe.storage import materialize
 
 SPLIT = ["path", "split_start"]
+LINE_COLUMNS = ["line_no", "file_name", "line"]
+LINE_IDENTITY = ["origin", "position"]
 
 
 def read_lines(spark: SparkSession, inputs: Inputs, table: str, in_order: bool = True) -> DataFrame:
     """An input of raw lines: `line_no` and `line`, and `file_name` where it is known.
 
-    Numbering text files in order costs a pass. Without `in_order`, their numbers are only unique.
+    Numbering text files in order stores them. Without `in_order`, their numbers are only unique.
     """
     if is_table(inputs, table):
         return read_table(spark, inputs, table)
@@ -39,14 +43,35 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def read_deliveries(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
+    """`read_lines` with `origin` and `position`, which identify a line across runs.
+
+    They are a text file's path and the line's number within that file. A table's lines have an
+    empty origin and keep their own number.
+    """
+    if is_table(inputs, table):
+        identity = {"origin": F.lit(""), "position": F.col("line_no")}
+        return read_table(spark, inputs, table).withColumns(identity)
+    lines = with_origin(spark.read.text(locate(inputs, table)))
+    numbered = _numbered(lines, {"line_no": [], "position": ["path"]})
+    return numbered.withColumnRenamed("path", "origin").select(*LINE_COLUMNS, *LINE_IDENTITY)
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the rows of `with_origin` in file order, whatever the size of the splits.
+    """Number the rows of `with_origin` in file order, whatever the size of the splits."""
+    return _numbered(lines, {"line_no": []}).select(*LINE_COLUMNS)
+
+
+def _numbered(lines: DataFrame, counters: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add columns that count lines from 0, each starting anew in every group of its own keys.
 
     One task reads a split from top to bottom, so only a line count per split has to be ordered.
+    Two scans may be split differently, so counts and lines both come from one stored scan.
     """
-    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
     splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
-    splits = with_running_totals(materialize(splits), {"end": F.col("n_lines")}, SPLIT)
-    shifts = materialize(splits.select(*SPLIT, (F.col("end") - 1 - F.col("last")).alias("shift")))
-    numbered = lookup_join(lines, shifts, SPLIT)
-    return numbered.select((F.col("place") + F.col("shift")).alias("line_no"), "file_name", "line")
+    for name, keys in counters.items():
+        splits = with_running_totals(materialize(splits), {name: F.col("n_lines")}, SPLIT, keys)
+    numbered = lookup_join(lines, materialize(splits), SPLIT)
+    behind = F.col("last") + 1 - F.col("place")
+    return numbered.withColumns({name: F.col(name) - behind for name in counters})

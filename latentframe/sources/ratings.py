@@ -66,28 +66,30 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def current_ratings_table(spark: SparkSession, folder: str) -> MergeTable:
     """Each user's latest rating of each movie.
 
-    The greatest `rated_at` wins, null being lowest; then a delivery beats the log; then the higher
-    `line_no`. The order in which rows arrive, and how often, makes no difference.
+    The greatest `rated_at` wins, null being lowest; then a delivery beats the log; then the later
+    `origin`, which is a text file's path; then the higher `line_no`. The order in which rows
+    arrive, and how often, makes no difference.
     """
     schema = (
         "user_id bigint, movie_id bigint, rating double, rated_at bigint, "
-        "line_no bigint, source string"
+        "line_no bigint, source string, origin string"
     )
-    precedence = ["rated_at", F.col("source") == DELIVERY, "line_no", "rating"]
+    precedence = ["rated_at", F.col("source") == DELIVERY, "origin", "line_no", "rating"]
     latest = keep_first(*map(F.desc_nulls_last, precedence))
     return MergeTable(spark, f"{folder}/{CURRENT_RATINGS}", schema, ["user_id", "movie_id"], latest)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> MergeTable:
     """The `rejected_lines` of all deliveries so far, each once."""
-    schema = "line_no bigint, file_name string, line string, status string"
-    return MergeTable(spark, f"{folder}/quarantine", schema, ["file_name", "line_no"])
+    schema = "line_no bigint, file_name string, line string, status string, origin string"
+    return MergeTable(spark, f"{folder}/quarantine", schema, ["origin", "file_name", "line_no"])
 
 
 def from_source(ratings: DataFrame, source: str) -> DataFrame:
     """The usable ones of some ratings, as rows for the table of current ratings."""
+    origin = F.col("origin") if "origin" in ratings.columns else F.lit("").alias("origin")
     usable = ratings.where(is_usable())
-    return usable.select(*RATING_FIELDS, "line_no", F.lit(source).alias("source"))
+    return usable.select(*RATING_FIELDS, "line_no", F.lit(source).alias("source"), origin)
 
 
 def read_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from latentframe.frames import local_frame
 from latentframe.sources.inputs import table_path
-from latentframe.storage import claim
+from latentframe.storage import claim, matching_paths
 
 
 def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
@@ -19,26 +21,27 @@ def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stored table, which is empty until something is written to it."""
+    if not matching_paths(spark, path):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_sorted_sets(
-    rows: DataFrame,
-    folder: str,
-    name: str,
-    sets: Column,
-    order: Sequence[str],
-    fields: Sequence[str],
+    ordered: DataFrame, folder: str, name: str, sets: Column, fields: Sequence[str]
 ) -> None:
-    """Write overlapping sets as headerless tab-separated text, each sorted across its files.
+    """Write overlapping sets of sorted rows as headerless tab-separated text, in the same order.
 
     `sets` is an array of structs that names the sets of a row; struct fields become folder levels.
-    A row is shuffled, ordered and formatted once, and only then copied to its sets.
+    A row is formatted once, and only then copied to its sets.
     """
     line = F.array_join(F.array(*[F.col(field).cast("string") for field in fields]), "\t", "")
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = ordered.select(
         sets.alias("sets"), F.monotonically_increasing_id().alias("place"), line.alias("line")
     )
     copies = lines.select("place", "line", F.inline("sets"))
     levels = copies.drop("place", "line").columns
     writer = copies.sortWithinPartitions(*levels, "place").drop("place").write.partitionBy(*levels)
-    path = claim(rows.sparkSession, f"{folder}/{name}")
+    path = claim(ordered.sparkSession, f"{folder}/{name}")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)

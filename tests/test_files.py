@@ -5,7 +5,7 @@ import pytest
 from latentframe.jobs import all_jobs
 from latentframe.plans import catalog, rating_splits, rating_tables
 from latentframe.sources.lines import read_text
-from latentframe.sources.ratings import quarantine_table, read_training_ratings
+from latentframe.sources.ratings import quarantine_table, read_ratings, read_training_ratings
 from tests import odd_tables
 from tests.helpers import STATEMENTS, assert_matches_sql, assert_same_rows, query, text_lines
 
@@ -172,3 +172,75 @@ def test_a_repeated_title_delivery_changes_nothing(spark, odd, tmp_path):
     assert set(second.collect()) == {
         (row.movie_id, row.title, row.title, "unchanged") for row in first.collect()
     }
+
+
+@pytest.mark.parametrize("name", ["write_five_fold_splits", "read_matrix_csv", "write_matrix_csv"])
+def test_line_numbers_survive_a_change_of_parallelism(spark, raw_and_tables, small, name):
+    inputs, tables = (small, small) if name == "write_matrix_csv" else raw_and_tables
+    settings = {"spark.sql.files.openCostInBytes": 1, "spark.sql.leafNodeDefaultParallelism": 7}
+    try:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
+        result = JOBS[name](spark, inputs)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 2)
+        assert_matches_sql(result, name, tables)
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
+
+
+def test_a_raw_log_is_read_only_once(spark, tmp_path):
+    log = tmp_path / "log.tsv"
+    log.write_text("1\t2\t3\t4\n5\t6\t1\t8\n")
+    ratings = read_ratings(spark, {"ratings": log})
+    log.write_text("")
+    assert sorted(ratings.collect()) == [(0, 1, 2, 3.0, 4), (1, 5, 6, 1.0, 8)]
+
+
+@pytest.fixture
+def raw_deliveries(tmp_path):
+    """Two files that rate one pair in the same second, then their folder."""
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    (folder / "d1.tsv").write_text("7001\t1\t2\t50\n7001\t2\t2\t50\n7000\t9\t1\t50\n")
+    (folder / "d2.tsv").write_text("7000\t9\t5\t50\nbad line\n")
+    return [folder / "d1.tsv", folder / "d2.tsv", folder]
+
+
+def test_raw_deliveries_merge_alike_singly_and_together(spark, odd, tmp_path, raw_deliveries):
+    def merge(path, output):
+        inputs = {"ratings": f"{odd}/ratings.parquet", "rating_lines": path}
+        merged = rating_tables.merge_rating_deliveries(spark, inputs, output=output)
+        return sorted(merged.collect()), quarantine_table(spark, output).read().collect()
+
+    _, singly, again = (merge(path, f"{tmp_path}/singly") for path in raw_deliveries)
+    assert singly == again == merge(raw_deliveries[-1], f"{tmp_path}/together")
+    assert (7000, 9, 5.0, 50, "delivery") in again[0] and len(again[1]) == 1
+
+
+def test_ingesting_ratings_keeps_earlier_deliveries(spark, tmp_path, raw_deliveries):
+    for path in raw_deliveries:
+        inputs = {"rating_lines": path}
+        lines = rating_tables.ingest_rating_lines(spark, inputs, output=str(tmp_path))
+    assert sorted(lines.collect()) == [
+        (0, "d1.tsv", "ok", 7001, 1, 2.0, 50),
+        (1, "d1.tsv", "ok", 7001, 2, 2.0, 50),
+        (2, "d1.tsv", "ok", 7000, 9, 1.0, 50),
+        (3, "d2.tsv", "ok", 7000, 9, 5.0, 50),
+        (4, "d2.tsv", "short", None, None, None, None),
+    ]
+
+
+def test_ingesting_rentals_keeps_earlier_deliveries(spark, tmp_path):
+    for day in ("01", "02", "01"):
+        path = tmp_path / day / "area.csv"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(f"1,2021-01-{day},1,0,1,0,0,5,1,1,0.2,0.2,0.8,0,3,13,16\n")
+        records = JOBS["ingest_rental_records"](spark, {"rental_lines": path}, output=str(tmp_path))
+    assert sorted((row.line_no, row.dteday.day) for row in records.collect()) == [(0, 1), (1, 2)]
+
+
+def test_a_job_reports_the_folder_that_it_chose(spark, odd, reports):
+    n_movies = catalog.read_movie_catalog(spark, odd).count()
+    (folder,) = (line.split(": ")[1] for line in reports() if line.startswith("output folder"))
+    assert spark.read.parquet(f"{folder}/catalog.parquet").count() == n_movies
