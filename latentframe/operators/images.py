@@ -1,24 +1,36 @@
-"""Graying and resizing tables of decoded images.
+"""Decoding, graying and resizing tables of images in one pass.
 
 An image is a row with `width`, `height`, `n_channels` and `pixels`: one byte per sample, rows from
-the top, channels in the order blue, green, red, alpha.
+the top, channels in the order blue, green, red, alpha. Images are converted band by band as they
+are decoded, so full-size pixels never leave the task unless they are asked for.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from latentframe.functions.arrow import to_batch
 from latentframe.operators.blocks import Batches
+from latentframe.sources.image_formats import UNSUPPORTED, Raster, Unreadable, open_image
 
 # The luminance weights of red, green and blue, in 256ths.
 RED_WEIGHT, GREEN_WEIGHT, BLUE_WEIGHT = 77, 150, 29
 
 IMAGE_COLUMNS = ("height", "width", "n_channels", "pixels")
+CONVERTED = (
+    "problem string, source_height int, source_width int, "
+    "height int, width int, n_channels int, pixels binary"
+)
+# Pixels can be hundreds of times larger than their files, so batches are cut by converted size.
+BATCH_BYTES = 16 * 1024 * 1024
+# A result must fit into one row. Resizing makes an image of any size fit.
+MAX_RESULT_BYTES = 1024 * 1024 * 1024
+TOO_LARGE = "too_large"
 
 
 @dataclass(frozen=True)
@@ -33,40 +45,82 @@ class Size:
         return self.width * self.height
 
 
-def convert_images(images: DataFrame, size: Size | None = None, gray: bool = False) -> DataFrame:
-    """Resize to `size` by nearest neighbour, turn gray, or both.
+@dataclass(frozen=True)
+class Conversion:
+    """Resizing to `size` by nearest neighbour, turning gray, both or neither."""
+
+    size: Size | None = None
+    gray: bool = False
+
+    def apply(self, image: Raster) -> np.ndarray:
+        """The converted samples. Each new pixel copies the old pixel under its centre."""
+        size = self.size or Size(image.width, image.height)
+        if size.n_pixels * (1 if self.gray else image.n_channels) > MAX_RESULT_BYTES:
+            raise Unreadable(TOO_LARGE)
+        bands = _resized(image, size) if self.size else image.bands
+        return np.concatenate(list(map(_grayed, bands) if self.gray else bands))
+
 
-    Other columns and rows without pixels pass through unchanged.
+def decode_files(files: DataFrame, conversion: Conversion = Conversion()) -> DataFrame:
+    """Replace `file_bytes` (PNG or BMP) with the converted image and its source size.
+
+    Where a file gives no image, those columns are null and `problem` says why.
     """
+    return _convert(files, ["file_bytes"], open_image, conversion)
 
-    def convert(height: int, width: int, n_channels: int, pixels: bytes | None) -> tuple:
-        if pixels is None:
-            return None, None, None, None
-        image = np.frombuffer(pixels, np.uint8).reshape(height, width, n_channels)
-        image = _resized(image, size.width, size.height) if size else image
-        image = _grayed(image) if gray else image
-        return *image.shape, image.tobytes()
 
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            converted = map(convert, *(batch[name].to_pylist() for name in IMAGE_COLUMNS))
-            columns = dict(zip(batch.schema.names, batch.columns))
-            yield to_batch(columns | dict(zip(IMAGE_COLUMNS, zip(*converted))), batch.schema)
+def convert_pixels(images: DataFrame, conversion: Conversion) -> DataFrame:
+    """`decode_files` for images that are already decoded. Those without pixels are unsupported."""
+    return _convert(images, IMAGE_COLUMNS, _as_raster, conversion)
 
-    return images.mapInArrow(run, images.schema)
 
+def convert_images(images: DataFrame, size: Size | None = None, gray: bool = False) -> DataFrame:
+    """Resize and gray decoded images. Other columns and rows without pixels pass unchanged."""
+    return convert_pixels(images, Conversion(size, gray)).select(*images.columns)
 
-def pixel_vectors(images: DataFrame, size: Size) -> DataFrame:
-    """`file_path` and `features`: the gray pixels at `size`, one byte each; null if unreadable."""
-    gray = convert_images(images, size, gray=True)
-    return gray.select("file_path", F.col("pixels").alias("features"))
 
+def _convert(
+    rows: DataFrame, read: Sequence[str], open_raster: Callable[..., Raster], conversion: Conversion
+) -> DataFrame:
+    added = StructType.fromDDL(CONVERTED)
+    schema = StructType([*rows.drop(*read).schema, *added])
+    arrow_schema = to_arrow_schema(schema)
 
-def _resized(image: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Each new pixel copies the old pixel under its centre."""
-    rows = (2 * np.arange(height) + 1) * image.shape[0] // (2 * height)
-    columns = (2 * np.arange(width) + 1) * image.shape[1] // (2 * width)
-    return image.take(rows, axis=0).take(columns, axis=1)
+    def convert(values: tuple) -> tuple:
+        try:
+            source = open_raster(*values)
+            image = conversion.apply(source)
+        except Unreadable as reason:
+            return str(reason), *[None] * (len(added) - 1)
+        return None, source.height, source.width, *image.shape, image.tobytes()
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results, n_bytes = [], 0
+            for end, values in enumerate(zip(*(batch[name].to_pylist() for name in read)), 1):
+                results.append(convert(values))
+                n_bytes += len(results[-1][-1] or b"")
+                if n_bytes > BATCH_BYTES or end == len(batch):
+                    others = dict(zip(batch.schema.names, batch[end - len(results) : end].columns))
+                    yield to_batch(others | dict(zip(added.names, zip(*results))), arrow_schema)
+                    results, n_bytes = [], 0
+
+    return rows.mapInArrow(run, schema)
+
+
+def _as_raster(height: int, width: int, n_channels: int, pixels: bytes | None) -> Raster:
+    if not pixels:
+        raise Unreadable(UNSUPPORTED)
+    samples = np.frombuffer(pixels, np.uint8).reshape(height, width, n_channels)
+    return Raster(*samples.shape, [samples])
+
+
+def _resized(image: Raster, size: Size) -> Iterator[np.ndarray]:
+    rows = (2 * np.arange(size.height) + 1) * image.height // (2 * size.height)
+    columns = (2 * np.arange(size.width) + 1) * image.width // (2 * size.width)
+    for band in image.bands:
+        yield band.take(rows[rows < len(band)], axis=0).take(columns, axis=1)
+        rows = rows[rows >= len(band)] - len(band)
 
 
 def _grayed(image: np.ndarray) -> np.ndarray:

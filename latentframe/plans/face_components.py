@@ -19,11 +19,11 @@ from latentframe.operators.decomposition import (
     project,
     right_vectors,
 )
-from latentframe.operators.images import Size, pixel_vectors
+from latentframe.operators.images import Conversion, Size
 from latentframe.operators.kmeans import KMeans, assign_clusters, fit_centres
 from latentframe.operators.neighbours import most_similar
 from latentframe.operators.scaling import Scaler, column_mean
-from latentframe.sources.images import read_images
+from latentframe.sources.images import pixel_vectors, read_images, unreadable_files
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.lines import read_lines
 from latentframe.sources.matrices import parse_matrix_lines, to_local_matrix, write_local_matrix
@@ -44,11 +44,12 @@ def eigenface_analysis(
 ) -> DataFrame:
     """Go from image files to `k` components, every image's coordinates and the singular spectrum.
 
-    Writes `components.csv` (a line per pixel), `spectrum.csv` (one line) and the table
-    `projections`. Reports the shapes of the SVD, and whether its V equals the components.
+    Writes `components.csv` (a line per pixel), `spectrum.csv` (one line) and the tables
+    `projections` and `unreadable`. Reports the shapes of the SVD, and whether its V equals the
+    components.
     """
     folder = output_folder(spark, output)
-    faces, blocks = _load_faces(spark, inputs, size)
+    faces, blocks = load_faces(spark, inputs, size, folder)
     scatter = Scatter(blocks)
     basis = scatter.components(k).significant()
     n_components = len(basis.components)
@@ -71,7 +72,7 @@ def centred_pixel_vectors(
     spark: SparkSession, inputs: Inputs, *, size: Size = FACE_SIZE
 ) -> DataFrame:
     """Turn every readable image into a gray pixel vector and subtract the mean image."""
-    faces, blocks = _load_faces(spark, inputs, size)
+    faces, blocks = load_faces(spark, inputs, size)
     return _centring(blocks).transform(faces)
 
 
@@ -82,7 +83,7 @@ def project_on_stored_basis(
 
     Missing lines and fields, and fields that are no number, count as 0.
     """
-    faces, blocks = _load_faces(spark, inputs, size)
+    faces, blocks = load_faces(spark, inputs, size)
     cells = parse_matrix_lines(read_lines(spark, inputs, "basis_lines"))
     matrix = to_local_matrix(cells, size.n_pixels, k)
     return project(faces, _centring(blocks), matrix.T)
@@ -92,7 +93,7 @@ def eigenface_grids(
     spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE
 ) -> DataFrame:
     """Lay out each of the `k` leading components as a grid of pixels, ready for display."""
-    basis = principal_components(_load_faces(spark, inputs, size)[1], k)
+    basis = principal_components(load_faces(spark, inputs, size)[1], k)
     components = _component_rows(spark, basis)
     cells = components.select("component", F.posexplode("loadings").alias("pixel", "value"))
     return cells.select(
@@ -107,7 +108,7 @@ def face_projections(
     spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE
 ) -> DataFrame:
     """Compress every image to `k` principal coordinates, and measure the squared error of that."""
-    faces, blocks = _load_faces(spark, inputs, size)
+    faces, blocks = load_faces(spark, inputs, size)
     return principal_components(blocks, k).project(faces)
 
 
@@ -115,7 +116,7 @@ def face_truncated_svd(
     spark: SparkSession, inputs: Inputs, *, k: int = 10, size: Size = FACE_SIZE
 ) -> DataFrame:
     """Compute the rank-`k` SVD of the centred images: U by file, V by pixel and one row of s."""
-    faces, blocks = _load_faces(spark, inputs, size)
+    faces, blocks = load_faces(spark, inputs, size)
     basis = principal_components(blocks, k)
 
     def numbered(matrix: np.ndarray) -> DataFrame:
@@ -134,7 +135,7 @@ def face_singular_spectrum(
     spark: SparkSession, inputs: Inputs, *, n_values: int = 300, size: Size = FACE_SIZE
 ) -> DataFrame:
     """List the largest singular values with their running sum, to choose how many to keep."""
-    values = Scatter(_load_faces(spark, inputs, size)[1]).spectrum(n_values)
+    values = Scatter(load_faces(spark, inputs, size)[1]).spectrum(n_values)
     rows = zip(range(n_values), values, values.cumsum())
     return local_frame(spark, rows, "component int, singular_value double, running_sum double")
 
@@ -148,7 +149,7 @@ def approx_face_spectrum(
     size: Size = Size(100, 100),
 ) -> DataFrame:
     """Estimate the `k` largest singular values of large images, each within the share `error`."""
-    with _load_faces(spark, inputs, size)[1].cached() as blocks:
+    with load_faces(spark, inputs, size)[1].cached() as blocks:
         # The margin keeps the search from settling on a nearly flat part of the spectrum.
         basis = Scatter(blocks).components(k, tolerance=error / 10)
     values = basis.singular_values[: max(basis.n_rows - 1, 0)]
@@ -188,13 +189,19 @@ def cluster_faces(
     return assign_clusters(points, fit_centres(points, width, k, kmeans))
 
 
-def _load_faces(spark: SparkSession, inputs: Inputs, size: Size) -> tuple[DataFrame, Blocks]:
-    """Decode the images once. Returns the readable ones' pixel vectors with and without paths."""
-    vectors = materialize(pixel_vectors(read_images(spark, inputs), size))
-    unreadable = vectors.where(F.col("features").isNull()).select("file_path")
+def load_faces(
+    spark: SparkSession, inputs: Inputs, size: Size, folder: str | None = None
+) -> tuple[DataFrame, Blocks]:
+    """Decode the images once. Returns the readable ones' pixel vectors with and without paths.
+
+    All other files are reported and, given a `folder`, stored there as the table `unreadable`.
+    """
+    images = materialize(read_images(spark, inputs, Conversion(size, gray=True)))
+    faces, unreadable = pixel_vectors(images), unreadable_files(images)
+    if folder:
+        write_table(unreadable, folder, "unreadable")
     report.note("unreadable files", unreadable.count())
-    report.preview("unreadable", unreadable)
-    faces = vectors.where(F.col("features").isNotNull())
+    report.table("unreadable", unreadable)
     return faces, Blocks(faces.select("features"), size.n_pixels)
 
 
@@ -202,7 +209,7 @@ def _principal_points(
     spark: SparkSession, inputs: Inputs, size: Size, k: int
 ) -> tuple[DataFrame, int]:
     """Each image's principal coordinates as `features`, and how many there are."""
-    faces, blocks = _load_faces(spark, inputs, size)
+    faces, blocks = load_faces(spark, inputs, size)
     basis = principal_components(blocks, k)
     points = basis.project(faces).select("file_path", F.col("coordinates").alias("features"))
     return materialize(points), len(basis.components)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe import report
-from latentframe.operators.images import Size, convert_images
-from latentframe.sources.images import is_readable, list_files, read_images
+from latentframe.operators.images import Conversion, Size
+from latentframe.sources.images import is_readable, list_files, read_images, unreadable_files
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.sinks import write_table
 from latentframe.storage import output_folder, persisted
@@ -35,15 +35,13 @@ def decode_face_images(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def grayscale_images(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Convert every readable image to 8-bit gray at its own size."""
-    gray = convert_images(read_images(spark, inputs).where(is_readable()), gray=True)
+    gray = read_images(spark, inputs, Conversion(gray=True)).where(is_readable())
     return gray.select("file_path", "width", "height", "pixels")
 
 
 def resize_images(spark: SparkSession, inputs: Inputs, *, size: Size = Size(50, 50)) -> DataFrame:
     """Resize every readable image by nearest neighbour, keeping its channels but not its shape."""
-    images = read_images(spark, inputs).where(is_readable())
-    images = images.withColumns({"source_width": F.col("width"), "source_height": F.col("height")})
-    resized = convert_images(images, size)
+    resized = read_images(spark, inputs, Conversion(size)).where(is_readable())
     return resized.select("file_path", "source_width", "source_height", "n_channels", "pixels")
 
 
@@ -52,8 +50,8 @@ def write_gray_image_table(
 ) -> DataFrame:
     """Store all images, gray and resized, as `gray_images`, and list the rest as `unreadable`."""
     folder = output_folder(spark, output)
-    with persisted(convert_images(read_images(spark, inputs), size, gray=True)) as images:
-        unreadable = images.where(~is_readable()).select("file_path")
-        report.note("unreadable files", write_table(unreadable, folder, "unreadable").count())
+    with persisted(read_images(spark, inputs, Conversion(size, gray=True))) as images:
+        unreadable = write_table(unreadable_files(images), folder, "unreadable")
+        report.note("unreadable files", unreadable.count())
         gray = images.select("file_path", "width", "height", "n_channels", "pixels")
         return write_table(gray.where(is_readable()), folder, "gray_images")

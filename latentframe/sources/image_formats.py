@@ -6,57 +6,81 @@ hold: 8-bit gray, RGB and RGBA PNG without interlacing, and uncompressed 24-bit
 
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-PNG_SIGNATURE, BMP_SIGNATURE = b"\x89PNG\r\n\x1a\n", b"BM"
+PNG_SIGNATURE, BMP_SIGNATURE, JPEG_SIGNATURE = b"\x89PNG\r\n\x1a\n", b"BM", b"\xff\xd8\xff"
+PNG_END, JPEG_SCAN, JPEG_END = b"IEND\xaeB`\x82", b"\xff\xda", b"\xff\xd9"
 # Per PNG colour type, where blue, green, red and alpha lie among a pixel's samples.
 PNG_CHANNELS = {0: [0], 2: [2, 1, 0], 6: [2, 1, 0, 3]}
 NONE, SUB, UP, AVERAGE, PAETH = range(5)
-# Guards a task against a small file that claims an enormous size.
-MAX_IMAGE_BYTES = 256 * 1024 * 1024
+BAND_BYTES = 16 * 1024 * 1024
+
+# Why a file gives no pixels. An unsupported one may be a sound image that is not decoded here.
+EMPTY, NOT_AN_IMAGE, DAMAGED, UNSUPPORTED = "empty", "not_an_image", "damaged", "unsupported"
+
+
+class Unreadable(Exception):
+    """A file gives no pixels. The message names the reason."""
+
+
+class Raster(NamedTuple):
+    """An image as `bands` of rows from the top, each (row, column, channel) with blue first."""
+
+    height: int
+    width: int
+    n_channels: int
+    bands: Iterable[np.ndarray]
+
+
+def open_image(data: bytes | None) -> Raster:
+    """The image in a file. Both this and reading its bands may raise `Unreadable`."""
+    if not data:
+        raise Unreadable(EMPTY)
+    if data.startswith(JPEG_SIGNATURE):
+        raise Unreadable(UNSUPPORTED if JPEG_END in data.rpartition(JPEG_SCAN)[2] else DAMAGED)
+    try:
+        if data.startswith(PNG_SIGNATURE):
+            return _open_png(data)
+        if data.startswith(BMP_SIGNATURE):
+            return _open_bmp(data)
+    except struct.error as error:
+        raise Unreadable(DAMAGED) from error
+    raise Unreadable(NOT_AN_IMAGE)
 
 
 def decode_image(data: bytes | None) -> np.ndarray | None:
-    """Samples as (row, column, channel), blue first, or None unless `data` is a complete image."""
+    """All samples of an image at once, or None if it is unreadable."""
     try:
-        if data and data.startswith(PNG_SIGNATURE):
-            return _decode_png(data)
-        if data and data.startswith(BMP_SIGNATURE):
-            return _decode_bmp(data)
-    except (ValueError, struct.error, zlib.error):
-        pass
-    return None
-
-
-def _decode_bmp(data: bytes) -> np.ndarray:
-    header = struct.unpack_from("<IIiiHHI", data, offset=10)
-    start, header_size, width, height, _, bits, compression = header
+        return np.concatenate(list(open_image(data).bands))
+    except Unreadable:
+        return None
+
+
+def _open_bmp(data: bytes) -> Raster:
+    header = struct.unpack_from("<I4xIIiiHHI", data, offset=2)
+    file_size, start, header_size, width, height, _, bits, compression = header
     stride = (3 * width + 3) // 4 * 4
-    if header_size < 40 or bits != 24 or compression or width <= 0 or height == 0:
-        raise ValueError("unsupported BMP")
-    if len(data) < start + stride * abs(height):
-        raise ValueError("cut-off BMP")
+    if header_size < 40 or bits != 24 or compression:
+        raise Unreadable(UNSUPPORTED if len(data) >= file_size else DAMAGED)
+    if width <= 0 or height == 0 or len(data) < start + stride * abs(height):
+        raise Unreadable(DAMAGED)
     rows = np.frombuffer(data, np.uint8, stride * abs(height), start).reshape(-1, stride)
     image = rows[:, : 3 * width].reshape(-1, width, 3)
-    return image[::-1] if height > 0 else image
+    return Raster(*image.shape, [image[::-1] if height > 0 else image])
 
 
-def _decode_png(data: bytes) -> np.ndarray:
+def _open_png(data: bytes) -> Raster:
     chunks = _png_chunks(data)
     width, height, bits, colour, *methods = struct.unpack(">IIBBBBB", b"".join(chunks[b"IHDR"]))
-    if bits != 8 or colour not in PNG_CHANNELS or any(methods) or not width or not height:
-        raise ValueError("unsupported PNG")
-    size = height * (1 + width * len(PNG_CHANNELS[colour]))
-    if size > MAX_IMAGE_BYTES:
-        raise ValueError("oversized PNG")
-    raw = zlib.decompressobj().decompress(b"".join(chunks[b"IDAT"]), size)
-    rows = np.frombuffer(raw, np.uint8, size).reshape(height, -1)
-    filters, deltas = rows[:, 0], rows[:, 1:].reshape(height, width, -1)
-    if filters.max() > PAETH:
-        raise ValueError("unknown PNG filter")
-    unfilter = _unfilter_by_sums if filters.max() <= UP else _unfilter_by_diagonals
-    return unfilter(filters, deltas).take(PNG_CHANNELS[colour], axis=2)
+    if not width or not height:
+        raise Unreadable(DAMAGED)
+    if bits != 8 or colour not in PNG_CHANNELS or any(methods):
+        raise Unreadable(UNSUPPORTED)
+    bands = _png_bands(b"".join(chunks[b"IDAT"]), height, width, PNG_CHANNELS[colour])
+    return Raster(height, width, len(PNG_CHANNELS[colour]), bands)
 
 
 def _png_chunks(data: bytes) -> dict[bytes, list[bytes]]:
@@ -66,12 +90,32 @@ def _png_chunks(data: bytes) -> dict[bytes, list[bytes]]:
         (checksum,) = struct.unpack_from(">I", data, at + 8 + size)
         body = data[at + 8 : at + 8 + size]
         if zlib.crc32(body, zlib.crc32(kind)) != checksum:
-            raise ValueError("damaged PNG chunk")
+            raise Unreadable(DAMAGED)
         chunks.setdefault(kind, []).append(body)
         at += size + 12
     return chunks
 
 
+def _png_bands(packed: bytes, height: int, width: int, channels: list[int]) -> Iterator[np.ndarray]:
+    """Inflate a few rows at a time. Each band is unfiltered below the last row before it."""
+    inflater, stride, above = zlib.decompressobj(), 1 + width * len(channels), b""
+    band_rows = max(BAND_BYTES // stride, 1)
+    for top in range(0, height, band_rows):
+        n_rows = min(band_rows, height - top)
+        try:
+            raw = inflater.decompress(inflater.unconsumed_tail if top else packed, n_rows * stride)
+        except zlib.error as error:
+            raise Unreadable(DAMAGED) from error
+        if len(raw) < n_rows * stride or max(raw[::stride]) > PAETH:
+            raise Unreadable(DAMAGED)
+        rows = np.frombuffer(above + raw, np.uint8).reshape(-1, stride)
+        filters, deltas = rows[:, 0], rows[:, 1:].reshape(len(rows), width, -1)
+        unfilter = _unfilter_by_sums if filters.max() <= UP else _unfilter_by_diagonals
+        band = unfilter(filters, deltas)
+        above = bytes([NONE]) + band[-1].tobytes()
+        yield band[-n_rows:].take(channels, axis=2)
+
+
 def _unfilter_by_sums(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
     """Undo the filters that are running sums, along rows and then down runs of rows."""
     image = deltas.copy()

@@ -1,85 +1,76 @@
 """Image files, from a table of file contents or from a folder tree."""
 
 import re
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 
 from latentframe.frames import spread
-from latentframe.functions.arrow import to_batch
 from latentframe.functions.text import matches
-from latentframe.operators.blocks import Batches
-from latentframe.sources.image_formats import decode_image
+from latentframe.operators.images import Conversion, convert_pixels, decode_files
+from latentframe.operators.joins import lookup_join
+from latentframe.sources import image_formats as formats
 from latentframe.sources.inputs import Inputs, is_table, locate, read_table
-from latentframe.storage import qualified
-
-IMAGES = pa.schema(
-    {
-        "file_path": pa.string(),
-        "height": pa.int32(),
-        "width": pa.int32(),
-        "n_channels": pa.int32(),
-        "pixels": pa.binary(),
-    }
-)
-IMAGE_SOURCE_SCHEMA = (
-    "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
-)
-# Pixels can be hundreds of times larger than their files, so batches are cut by decoded size.
-BATCH_BYTES = 16 * 1024 * 1024
+from latentframe.sources.trees import Readable, list_tree, make_readable
+from latentframe.storage import materialize
 
 
-def read_images(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """One decoded image per file. All columns but `file_path` are null if it is unreadable."""
+def read_images(
+    spark: SparkSession, inputs: Inputs, conversion: Conversion = Conversion()
+) -> DataFrame:
+    """One row per file: `file_path`, and the converted image or the `problem` that prevents it."""
     if is_table(inputs, "face_files"):
-        return decode_files(spread(read_table(spark, inputs, "face_files"), "file_path"))
-    return load_image_tree(spark.read, locate(inputs, "face_files"))
+        files = read_table(spark, inputs, "face_files")
+        return decode_files(spread(files, "file_path"), conversion)
+    pattern = locate(inputs, "face_files")
+    return decode_tree(make_readable(list_tree(spark, pattern), [pattern]), conversion)
 
 
 def is_readable() -> Column:
-    """Whether a decoded file is a complete image."""
+    """Whether a decoded file gave an image."""
     return F.col("pixels").isNotNull()
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Decode a table of `file_path` and `file_bytes` that holds PNG and BMP images."""
-
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return to_batch(dict(zip(IMAGES.names, zip(*rows))), IMAGES)
-
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, n_bytes = [], 0
-            for path, data in zip(*(column.to_pylist() for column in batch.columns)):
-                if n_bytes > BATCH_BYTES:
-                    yield as_batch(rows)
-                    rows, n_bytes = [], 0
-                image = decode_image(data)
-                if image is None:
-                    rows.append((path, None, None, None, None))
-                else:
-                    rows.append((path, *image.shape, image.tobytes()))
-                    n_bytes += image.size
-            if rows:
-                yield as_batch(rows)
-
-    return files.select("file_path", "file_bytes").mapInArrow(run, from_arrow_schema(IMAGES))
-
-
-def load_image_tree(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    """Decode the JPEG, PNG and BMP files under a path pattern with Spark's image source."""
-    source = reader.format("image").schema(IMAGE_SOURCE_SCHEMA).option("recursiveFileLookup", True)
-    images = source.load(pattern).select("image.*")
-    path = F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B")))
-    fields = {"height": "height", "width": "width", "n_channels": "nChannels", "pixels": "data"}
-    return images.select(
-        F.regexp_replace(path, "^file:/+", "file:/").alias("file_path"),
-        *[F.when(F.col("height") > 0, F.col(field)).alias(name) for name, field in fields.items()],
+def unreadable_files(images: DataFrame) -> DataFrame:
+    """`file_path` and `problem` of the files that gave no image."""
+    return images.where(~is_readable()).select("file_path", "problem")
+
+
+def pixel_vectors(images: DataFrame) -> DataFrame:
+    """`file_path` and `features` of the readable images: their samples, one byte each."""
+    return images.where(is_readable()).select("file_path", F.col("pixels").alias("features"))
+
+
+def decode_tree(tree: Readable, conversion: Conversion) -> DataFrame:
+    """Decode JPEG, PNG and BMP files with Spark's image source, and account for every file.
+
+    That source fills in what a cut-off file lacks, so the ends of the files are checked apart.
+    """
+
+    def load(source: str) -> DataFrame:
+        reader = tree.files.sparkSession.read.format(source)
+        return reader.option("recursiveFileLookup", True).load(tree.paths)
+
+    content = F.decode("content", "ISO-8859-1")
+    checks = load("binaryFile").select("path", _flaw(content)).toDF("read_path", "flaw")
+    flaw = F.when(F.col("n_bytes") == 0, formats.EMPTY).otherwise(F.col("flaw"))
+    files = materialize(tree.files.join(checks, "read_path", "left").withColumn("flaw", flaw))
+    is_incomplete = F.col("flaw").isin(formats.EMPTY, formats.DAMAGED).eqNullSafe(True)
+
+    origin = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
+    decoded = load("image").select(
+        F.regexp_replace(origin, "^file:/+", "file:/").alias("read_path"),
+        "image.height",
+        "image.width",
+        F.col("image.nChannels").alias("n_channels"),
+        F.col("image.data").alias("pixels"),
     )
+    images = materialize(convert_pixels(decoded, conversion))
+    images = lookup_join(images, files.where(~is_incomplete), ["read_path"], "inner")
+    images = images.withColumn("problem", F.when(~is_readable(), F.coalesce("flaw", "problem")))
+    incomplete = files.where(is_incomplete).withColumn("problem", F.col("flaw"))
+    every_file = images.unionByName(incomplete, allowMissingColumns=True)
+    return every_file.drop("read_path", "n_bytes", "flaw")
 
 
 def list_files(spark: SparkSession, inputs: Inputs, pattern: str) -> DataFrame:
@@ -90,18 +81,32 @@ def list_files(spark: SparkSession, inputs: Inputs, pattern: str) -> DataFrame:
     local_path = F.regexp_replace("file_path", r"\Afile:", "").alias("local_path")
     if is_table(inputs, "face_files"):
         files = read_table(spark, inputs, "face_files").where(_matches_stars(local_path, pattern))
-        return files.select(
-            "file_path", local_path, F.length("file_bytes").cast("bigint").alias("n_bytes")
-        )
-    tree = qualified(spark, locate(inputs, "face_files"))
-    files = spark.read.format("binaryFile").load(tree)
-    if "*" in tree:
-        # Spark also lists the content of folders that match, which lies deeper than the pattern.
-        files = files.where(F.regexp_count("path", F.lit("/")) == tree.count("/"))
-    files = files.withColumnsRenamed({"path": "file_path", "length": "n_bytes"})
+        files = files.withColumn("n_bytes", F.length("file_bytes").cast("bigint"))
+    else:
+        files = list_tree(spark, locate(inputs, "face_files"), descend=False)
     return files.select("file_path", local_path, "n_bytes")
 
 
+def _flaw(content: Column) -> Column:
+    """What the bytes of a file, read as Latin-1, show to be wrong with it; else null."""
+
+    def text(marker: bytes) -> str:
+        return marker.decode("latin-1")
+
+    stated_size = F.conv(F.hex(F.encode(F.reverse(content.substr(3, 4)), "ISO-8859-1")), 16, 10)
+    last_scan = F.substring_index(content, text(formats.JPEG_SCAN), -1)
+    is_complete = {
+        formats.PNG_SIGNATURE: content.contains(text(formats.PNG_END)),
+        formats.JPEG_SIGNATURE: last_scan.contains(text(formats.JPEG_END)),
+        formats.BMP_SIGNATURE: F.length(content) >= stated_size.cast("bigint"),
+    }
+    flaw = F.lit(formats.NOT_AN_IMAGE)
+    for signature, is_whole in is_complete.items():
+        is_format = content.startswith(text(signature))
+        flaw = F.when(is_format, F.when(~is_whole, formats.DAMAGED)).otherwise(flaw)
+    return flaw
+
+
 def _matches_stars(path: Column, pattern: str) -> Column:
     """Whether a path fits a pattern in which `*` stands for part of one name."""
     return matches(path, "[^/]+".join(map(re.escape, pattern.split("*"))))

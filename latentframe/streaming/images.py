@@ -1,15 +1,28 @@
 """Streaming jobs on image files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe.frames import spread
-from latentframe.operators.images import Size, pixel_vectors
+from latentframe.operators.images import Conversion, Size, decode_files
 from latentframe.operators.scaling import Scaler
-from latentframe.sources.images import decode_files, load_image_tree
+from latentframe.sources.images import decode_tree, pixel_vectors, unreadable_files
 from latentframe.sources.inputs import Inputs, is_table, locate
-from latentframe.storage import output_folder, persisted
-from latentframe.streaming.runner import Pace, append_batch, arriving, read_appended
+from latentframe.sources.trees import Readable, list_tree, make_readable
+from latentframe.storage import materialize, output_folder
+from latentframe.streaming.runner import (
+    Pace,
+    append_batch,
+    append_unbatched,
+    arriving,
+    read_appended,
+    read_unbatched,
+)
+
+TABLES = ("image_vectors", "unreadable")
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stream_image_vectors(
@@ -22,23 +35,51 @@ def stream_image_vectors(
 ) -> DataFrame:
     """Append each arriving image's gray pixel vector to the table `image_vectors`.
 
-    The paths of files that cannot be read go to the table `unreadable`.
+    The paths of files that cannot be read go to the table `unreadable`, with the reason. In a
+    folder tree, files that are empty or whose names begin with `_` or `.` start no batch. They are
+    taken in with the next one, or when the job starts.
     """
-    folder = output_folder(spark, output)
-    holds_bytes = is_table(inputs, "face_files")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        images = decode_files(spread(batch, "file_path")) if holds_bytes else batch
-        with persisted(pixel_vectors(images, size)) as vectors:
-            has_pixels = F.col("features").isNotNull()
-            as_numbers = Scaler.identity(size.n_pixels).transform(vectors.where(has_pixels))
-            append_batch(as_numbers, folder, "image_vectors", batch_id)
-            append_batch(
-                vectors.where(~has_pixels).select("file_path"), folder, "unreadable", batch_id
-            )
-
-    if holds_bytes:
-        pace.run(arriving(spark, inputs, "face_files", pace), folder, apply)
+    folder, conversion = output_folder(spark, output), Conversion(size, gray=True)
+
+    def results(images: DataFrame) -> dict[str, DataFrame]:
+        images = materialize(images)
+        vectors = Scaler.identity(size.n_pixels).transform(pixel_vectors(images))
+        return dict(zip(TABLES, (vectors, unreadable_files(images))))
+
+    def append(images: DataFrame, batch_id: int) -> None:
+        for table, rows in results(images).items():
+            append_batch(rows, folder, table, batch_id)
+
+    def take_rows(files: DataFrame, batch_id: int) -> None:
+        append(decode_files(spread(files, "file_path"), conversion), batch_id)
+
+    def take_files(files: DataFrame, batch_id: int) -> None:
+        append(decode_tree(_of_batch(files), conversion), batch_id)
+        if pace.interval:
+            take_skipped_files()
+
+    def take_skipped_files() -> None:
+        skipped = list_tree(spark, locate(inputs, "face_files")).where("is_hidden OR n_bytes = 0")
+        for table in TABLES:
+            taken = read_unbatched(spark, folder, table, "file_path string")
+            skipped = skipped.join(taken, "file_path", "anti")
+        if not (skipped := materialize(skipped)).isEmpty():
+            for table, rows in results(decode_tree(make_readable(skipped, []), conversion)).items():
+                append_unbatched(rows, folder, table)
+
+    if is_table(inputs, "face_files"):
+        pace.run(arriving(spark, inputs, "face_files", pace), folder, take_rows)
     else:
-        pace.run(load_image_tree(pace.reader(spark), locate(inputs, "face_files")), folder, apply)
+        take_skipped_files()
+        source = pace.reader(spark).format("binaryFile").option("recursiveFileLookup", True)
+        arrivals = source.schema(BINARY_FILES).load(locate(inputs, "face_files"))
+        pace.run(arrivals.select("path", "length"), folder, take_files)
     return read_appended(spark, folder, "image_vectors", "file_path string, features array<double>")
+
+
+def _of_batch(files: DataFrame) -> Readable:
+    """The files of one batch, whose number the pace bounds, each named by its own path."""
+    files = files.where(F.col("length") > 0)
+    files = materialize(files.selectExpr("path file_path", "length n_bytes", "path read_path"))
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.file_path) for row in files.collect()]
+    return Readable(files, literal)

@@ -30,6 +30,10 @@ def png(image: np.ndarray, filters: Sequence[int] = (0,)) -> bytes:
     header = struct.pack(">IIBBBBB", width, height, 8, COLOUR_TYPES[n_channels], 0, 0, 0)
     packed = zlib.compress(raw)
     chunks = [(b"IHDR", header), (b"IDAT", packed[:5]), (b"IDAT", packed[5:]), (b"IEND", b"")]
+    return png_of_chunks(chunks)
+
+
+def png_of_chunks(chunks: Sequence[tuple[bytes, bytes]]) -> bytes:
     return b"\x89PNG\r\n\x1a\n" + b"".join(
         struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
         for kind, body in chunks

@@ -1,5 +1,8 @@
 """Decoding, graying and resizing images."""
 
+import struct
+import zlib
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,12 +10,16 @@ from hypothesis import strategies as st
 from numpy.testing import assert_array_equal
 
 from latentframe.frames import local_frame
-from latentframe.operators.images import Size, convert_images
+from latentframe.operators.images import Conversion, Size, convert_images
 from latentframe.plans import face_images
-from latentframe.sources.image_formats import decode_image
-from tests import brute_force
+from latentframe.plans.face_components import eigenface_analysis
+from latentframe.sources import image_formats
+from latentframe.sources.image_formats import Unreadable, decode_image, open_image
+from latentframe.sources.images import read_images
+from latentframe.streaming.images import stream_image_vectors
+from tests import brute_force, odd_tables
 from tests.helpers import query
-from tests.image_files import bmp, png, random_image
+from tests.image_files import bmp, png, png_of_chunks, random_image
 
 SIDES = st.integers(1, 9)
 
@@ -87,22 +94,19 @@ def test_image_jobs_convert_every_readable_file(spark, odd, tmp_path, reports):
 
 
 def test_a_folder_tree_decodes_like_the_table_of_its_files(spark, medium, tmp_path):
-    for row in query(medium, "FROM face_files WHERE octet_length(file_bytes) > 0").to_pylist():
+    for row in query(medium, "FROM face_files").to_pylist():
         path = tmp_path / row["file_path"].removeprefix("file:/")
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(row["file_bytes"])
+        path.write_bytes(row["file_bytes"] or b"")
 
     def by_path(result):
         return {row.file_path.replace(str(tmp_path), ""): row[2:] for row in result.collect()}
 
     tree = {"face_files": f"{tmp_path}/data/faces/*"}
-    from_tree, from_table = (
-        face_images.decode_face_images(spark, each).where("readable") for each in (tree, medium)
-    )
+    from_tree, from_table = (face_images.decode_face_images(spark, each) for each in (tree, medium))
     assert by_path(from_tree) == by_path(from_table)
     listed = face_images.list_face_files(spark, {"face_files": f"{tmp_path}/data/faces/*/*"})
-    not_empty = face_images.list_face_files(spark, medium).where("n_bytes > 0")
-    assert by_path(listed) == by_path(not_empty)
+    assert by_path(listed) == by_path(face_images.list_face_files(spark, medium).fillna(0))
 
 
 def test_jpeg_files_are_read_from_a_folder(spark, tmp_path):
@@ -114,3 +118,93 @@ def test_jpeg_files_are_read_from_a_folder(spark, tmp_path):
     (row,) = face_images.decode_face_images(spark, {"face_files": f"{tmp_path}/*.jpg"}).collect()
     assert row[:5] == (f"file:{tmp_path}/a+b c.jpg", True, 6, 8, 3)
     assert np.abs(np.frombuffer(row.pixels, np.uint8).reshape(-1, 3) - [10, 100, 200]).max() <= 2
+
+
+def plain_png(width, height, colour, rows, *chunks):
+    header = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)
+    packer = zlib.compressobj(1)
+    packed = b"".join(map(packer.compress, rows)) + packer.flush()
+    return png_of_chunks([(b"IHDR", header), *chunks, (b"IDAT", packed), (b"IEND", b"")])
+
+
+@pytest.mark.parametrize("band_bytes", [1, 70])
+def test_bands_of_any_height_give_the_same_pixels(monkeypatch, band_bytes):
+    monkeypatch.setattr(image_formats, "BAND_BYTES", band_bytes)
+    image = random_image(1, 23, 7, 3)
+    data = png(image, [4, 2, 3, 1, 0, 2, 4])
+    assert_array_equal(decode_image(data), image)
+    converted = Conversion(Size(5, 5), gray=True).apply(open_image(data))
+    assert_array_equal(converted[:, :, 0], brute_force.gray(brute_force.resized(image, 5)))
+
+
+def test_a_huge_png_gives_its_vector():
+    side = 16_400
+    data = plain_png(side, side, 0, (b"\0" + bytes([row % 251]) * side for row in range(side)))
+    sampled = Conversion(Size(50, 50), gray=True).apply(open_image(data))
+    assert_array_equal(sampled[:, 7, 0], (2 * np.arange(50) + 1) * side // 100 % 251)
+    with pytest.raises(Unreadable, match="too_large"):
+        Conversion().apply(open_image(plain_png(10**6, 10**6, 0, [])))
+
+
+@pytest.fixture
+def untidy_tree(spark, tmp_path):
+    """Files by name, with their problem in a folder and in a table. Some are cut off on purpose."""
+    image, tree = random_image(0, 64, 64, 3), tmp_path / "tree"
+    whole, jpeg = png(image), spark._jvm.java.io.ByteArrayOutputStream()
+    image_io = spark._jvm.javax.imageio.ImageIO
+    image_io.write(image_io.read(spark._jvm.java.io.ByteArrayInputStream(whole)), "jpg", jpeg)
+    jpeg = bytes(jpeg.toByteArray())
+    files = {
+        "a/whole [1].jpg": (jpeg, None, "unsupported"),
+        "a/half.jpg": (jpeg[: len(jpeg) // 2], "damaged", "damaged"),
+        "a/endless.png": (whole[:-12], "damaged", "damaged"),
+        "a/short.bmp": (bmp(image)[:-1], "damaged", "damaged"),
+        "a/palette.png": (plain_png(1, 1, 3, [b"\0\0"], (b"PLTE", b"abc")), None, "unsupported"),
+        "a/empty.png": (b"", "empty", "empty"),
+        "a/notes.png": (b"no picture", "not_an_image", "not_an_image"),
+        "a/_x.png": (whole, None, None),
+        "a/.cut.png": (whole[:-1], "damaged", "damaged"),
+        "_b/y.bmp": (bmp(image), None, None),
+    }
+    for name, (data, *_) in files.items():
+        (tree / name).parent.mkdir(parents=True, exist_ok=True)
+        (tree / name).write_bytes(data)
+    return tree, {f"file:{tree / name}": facts for name, facts in files.items()}
+
+
+@pytest.mark.parametrize("pattern", ["", "/*", "/*/*"])
+def test_every_file_of_a_tree_is_accounted_for(spark, untidy_tree, pattern):
+    tree, files = untidy_tree
+    images = read_images(spark, {"face_files": f"{tree}{pattern}"}).collect()
+    assert sorted((row.file_path, row.problem, row.pixels is None) for row in images) == sorted(
+        (path, problem, problem is not None) for path, (_, problem, _) in files.items()
+    )
+
+
+def test_listings_and_tables_of_untidy_files(spark, untidy_tree, tmp_path):
+    tree, files = untidy_tree
+    listed = face_images.list_face_files(spark, {"face_files": f"{tree}/*/*"}).collect()
+    assert {row.file_path: row.n_bytes for row in listed} == {
+        path: len(data) for path, (data, *_) in files.items()
+    }
+    table = tmp_path / "files.parquet"
+    odd_tables.write_file(table, "face_files", [(path, data) for path, (data, *_) in files.items()])
+    decoded = read_images(spark, {"face_files": table}).select("file_path", "problem")
+    assert dict(decoded.collect()) == {path: problem for path, (*_, problem) in files.items()}
+
+
+def test_a_stream_takes_in_every_file_of_a_tree_once(spark, untidy_tree, tmp_path):
+    tree, files = untidy_tree
+    for _ in range(2):
+        vectors = stream_image_vectors(spark, {"face_files": tree}, output=f"{tmp_path}/out")
+    unreadable = spark.read.parquet(f"{tmp_path}/out/unreadable.parquet").collect()
+    found = [(row.file_path, None) for row in vectors.collect()] + [row[:2] for row in unreadable]
+    assert sorted(found) == sorted((path, problem) for path, (_, problem, _) in files.items())
+
+
+def test_all_unreadable_files_are_reported_and_stored(spark, tmp_path, reports):
+    files = [(f"file:/{number}.png", b"no picture") for number in range(150)]
+    odd_tables.write_file(tmp_path / "face_files.parquet", "face_files", files)
+    eigenface_analysis(spark, str(tmp_path), output=f"{tmp_path}/out", size=Size(4, 4))
+    assert sum(line.startswith("unreadable: ") for line in reports()) == 150
+    assert spark.read.parquet(f"{tmp_path}/out/unreadable.parquet").count() == 150

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from latentframe.operators.images import Conversion, Size
 from latentframe.plans.factor_scoring import score_pairs_from_factors
 from latentframe.plans.rating_splits import capped_user_holdout, random_split_ratings
 from latentframe.plans.rating_tables import merge_rating_deliveries, user_top_rated
+from latentframe.sources.images import pixel_vectors, read_images
 
 
 @pytest.fixture
@@ -42,3 +44,10 @@ def test_large_factor_tables_are_joined_on_a_salt(spark, odd, tight_limits, plan
 
 def test_untouched_ratings_bypass_the_merge(spark, odd, plan_of):
     assert "BroadcastHashJoin LeftAnti" in plan_of(merge_rating_deliveries(spark, odd))
+
+
+def test_image_files_become_vectors_in_one_python_stage(spark, odd, plan_of):
+    vectors = pixel_vectors(read_images(spark, odd, Conversion(Size(50, 50), gray=True)))
+    assert re.findall(r"^\(\d+\) (\w*(?:Arrow|Python|Pandas)\w*)", plan_of(vectors), re.M) == [
+        "MapInArrow"
+    ]
