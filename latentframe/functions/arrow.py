@@ -1,5 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks."""
 
+import math
 import pickle
 from collections.abc import Iterator, Mapping
 from typing import Any
@@ -31,6 +32,22 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(cell, len(matrix), [None, data]).cast(pa.binary())
 
 
+def to_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The rows of an array from each bound up to the next, as one binary cell per run."""
+    values = np.ascontiguousarray(values)
+    offsets = bounds.astype(np.int64) * values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def from_runs(cells: pa.ChunkedArray, value_type: type) -> np.ndarray:
+    """The values in some cells that `to_runs` made, one after the other."""
+    cells = cells.cast(pa.large_binary()).combine_chunks()
+    _, offsets, data = cells.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[cells.offset, cells.offset + len(cells)]]
+    return np.frombuffer(data[start:end], value_type)
+
+
 def to_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     """The columns that `schema` names, in its types. A matrix becomes a column of vectors."""
     arrays = [_to_array(columns[field.name], field.type) for field in schema]

@@ -5,10 +5,14 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from latentframe.frames import local_frame
+from latentframe.operators import neighbours
 from latentframe.operators.cells import CellIndex
+from latentframe.operators.factors import Factors, recommend
 from latentframe.operators.neighbours import most_similar, top_matches
 from latentframe.plans.factor_scoring import approx_cosine_neighbours, approx_top_movies
+from latentframe.sources.vectors import read_factors
 from tests import brute_force
+from tests.helpers import assert_same_rows
 
 
 def frame(spark, key, vectors):
@@ -83,3 +87,27 @@ def test_approximate_neighbours_find_nine_in_ten(spark, request, tables, any_lim
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)
     assert hit_share(approx_cosine_neighbours(spark, folder), ids, ids, cosines) >= 0.9
+
+
+def test_approximate_lists_depend_on_no_limit_and_no_layout(spark, medium, request):
+    factors = read_factors(spark, medium, 50)
+    usual = recommend(factors, 10, recall=0.8).toArrow()
+    request.getfixturevalue("tight_limits")
+    scattered = Factors(factors.users.repartition(5), factors.movies.repartition(3))
+    assert_same_rows(recommend(scattered, 10, recall=0.8).toArrow(), usual)
+
+
+def test_the_share_of_lists_probed_falls_as_the_table_grows(spark, monkeypatch):
+    calibrated, shares, random = neighbours._calibrated, [], np.random.default_rng(1)
+
+    def recording(*arguments):
+        lists = calibrated(*arguments)
+        shares.append(lists.outline.n_probes / len(lists.outline.sizes))
+        return lists
+
+    monkeypatch.setattr(neighbours, "_calibrated", recording)
+    for size in (400, 80_000):
+        vectors = random.normal(size=(size, 8))
+        queries = frame(spark, "query_id", vectors[:300])
+        top_matches(queries, frame(spark, "candidate_id", vectors), 10, recall=0.95)
+    assert shares[1] < shares[0] / 3
