@@ -16,24 +16,27 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
+from operator import attrgetter
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from latentframe.frames import local_frame, parallelism
-from latentframe.functions.arrow import freeze, thaw, to_batch, to_matrix
+from latentframe.functions.arrow import freeze, from_runs, thaw, to_batch, to_matrix, to_runs
 from latentframe.limits import BLOCK_PAIRS, BLOCK_VECTORS
 from latentframe.operators.als_blocks import (
     Message,
+    error_sums,
     initial_message,
     lay_out,
-    messages_of,
     solve_block,
-    solve_split_owner,
+    solve_split_owners,
 )
 from latentframe.operators.blocks import Batches, Parts
 from latentframe.operators.factors import Factors
@@ -43,9 +46,11 @@ USER, MOVIE = "user_id", "movie_id"
 PARTNER = {USER: MOVIE, MOVIE: USER}
 MIN_BLOCK_PAIRS = 10_000
 MAX_SPLIT_IDS = 1_000_000
+SPLIT_IDS_PER_MESSAGE = 32
+ROUTED_BYTES = 64 * 1024 * 1024
 CHECKPOINT_ITERATIONS = 3
 
-MESSAGES = pa.schema({"block": pa.int32(), "cell": pa.binary()})
+MESSAGES = pa.schema({"block": pa.int32(), "ids": pa.binary(), "vectors": pa.binary()})
 SOLUTIONS = pa.schema({"split_id": pa.int64(), "cell": pa.binary()})
 WANTED = pa.schema({"block": pa.int32(), MOVIE: pa.int64()})
 VECTORS = pa.schema(
@@ -56,6 +61,16 @@ VECTORS = pa.schema(
         "features": pa.list_(pa.float64()),
     }
 )
+ERRORS = pa.schema(
+    {
+        "variant": pa.int32(),
+        "part": pa.int32(),
+        "n_scored": pa.int64(),
+        "ratings": pa.float64(),
+        "squared_ratings": pa.float64(),
+        "squared_errors": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -117,6 +132,21 @@ class Factorizer:
 
         Users are solved last, so their vectors are optimal for the returned movie vectors.
         """
+        movies = self._fit_movies(variants, als)
+        users = self.by_user.fitting(variants).solve(_messages(movies))
+        return Factors(_table(users, USER, np.float32), _table(movies, MOVIE, np.float32))
+
+    def errors(self, variants: Sequence[Variant], als: Als) -> DataFrame:
+        """Fit all variants and score the ratings inside their blocks, without any factor table.
+
+        Returns per `variant` and `part`: `n_scored`, the ratings whose user and movie that variant
+        has seen, and the sums of these `ratings`, their `squared_ratings` and `squared_errors`.
+        """
+        sums = self.by_user.fitting(variants).score(self._fit_movies(variants, als))
+        totals = [F.sum(name).alias(name) for name in ERRORS.names[2:]]
+        return materialize(sums.groupBy("variant", "part").agg(*totals))
+
+    def _fit_movies(self, variants: Sequence[Variant], als: Als) -> DataFrame:
         by_user, by_movie = self.by_user.fitting(variants), self.by_movie.fitting(variants)
         movies = by_movie.solve_from_start(als)
         for done in range(1, als.iterations, CHECKPOINT_ITERATIONS):
@@ -124,8 +154,7 @@ class Factorizer:
             for _ in range(1, min(CHECKPOINT_ITERATIONS, als.iterations - done)):
                 to_movies = by_user.relay(by_movie.relay(to_movies))
             movies = materialize(by_movie.solve(to_movies))
-        users = by_user.solve(_messages(movies))
-        return Factors(_table(users, USER, np.float32), _table(movies, MOVIE, np.float32))
+        return movies
 
 
 def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFrame:
@@ -141,15 +170,15 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
                 yield to_batch({"block": blocks, MOVIE: layout.partners}, WANTED)
 
     def as_message(group: pa.Table) -> pa.Table:
-        message = group[MOVIE].to_numpy(), to_matrix(group["features"])[None]
-        return pa.table({"block": group["block"][:1], "cell": [freeze(message)]})
+        blocks, ids = group["block"].to_numpy(), group[MOVIE].to_numpy()
+        return pa.table(_addressed(blocks, ids, to_matrix(group["features"])))
 
     vectors = movies.select(MOVIE, F.col("features").cast("array<double>"))
     with _blocked(ratings, (USER,), n_models=1) as (by_user,):
         requests = by_user.layouts.mapInArrow(wanted, from_arrow_schema(WANTED))
         replies = requests.join(vectors.hint("merge"), MOVIE)
         messages = replies.groupBy("block").applyInArrow(as_message, from_arrow_schema(MESSAGES))
-        users = by_user.fitting([Variant(penalty)]).solve(messages)
+        users = replace(by_user, variants=[Variant(penalty)], precision=np.float64).solve(messages)
         return _table(users, USER, np.float64).drop("variant")
 
 
@@ -159,8 +188,9 @@ class _Side:
 
     layouts: DataFrame
     n_blocks: int
-    has_split_ids: bool
+    n_split_ids: int
     variants: Sequence[Variant] = ()
+    precision: type = np.float32
 
     def fitting(self, variants: Sequence[Variant]) -> "_Side":
         """The same blocks, solving for the given models."""
@@ -172,7 +202,7 @@ class _Side:
 
     def relay(self, messages: DataFrame) -> DataFrame:
         """A half-iteration whose solutions are only needed as messages to the other side."""
-        if self.has_split_ids:
+        if self.n_split_ids:
             return _messages(self.solve(messages))
         return self._step(messages, _route, MESSAGES)
 
@@ -182,33 +212,73 @@ class _Side:
 
         def run(batches: Batches) -> Iterator[pa.RecordBatch]:
             for layout in _cells(batches):
-                yield solver(layout, [initial_message(layout.partners, n_models, rank, seed)])
+                yield solver(layout, initial_message(layout.partners, n_models, rank, seed))
 
         return self._finish(self.layouts.mapInArrow(run, from_arrow_schema(SOLUTIONS)))
 
+    def score(self, partners: DataFrame) -> DataFrame:
+        """The last half-iteration, in which each block scores its pairs and keeps no vector."""
+        penalties, parts, receive = self._penalties, self._parts, self._receiver()
+
+        def run(layouts: pa.Table, received: pa.Table) -> pa.Table:
+            is_own, sums = pc.field("is_own"), []
+            for layout in thaw(layouts["cell"]):
+                ids, vectors = receive(received.filter(~is_own))
+                solution, _ = solve_block(layout, (ids, np.nan_to_num(vectors)), penalties, parts)
+                own = _marked(solution)
+                if layout.is_split.any():
+                    split_ids, split_vectors = receive(received.filter(is_own))
+                    _, here, there = np.intersect1d(layout.owners, split_ids, return_indices=True)
+                    own[:, here] = split_vectors[:, there]
+                sums += error_sums(layout, (ids, vectors), own)
+            return pa.Table.from_pylist([dict(zip(ERRORS.names, row)) for row in sums], ERRORS)
+
+        messages = _messages(partners, _marked).withColumn("is_own", F.lit(False))
+        if self.n_split_ids:
+            split = self._solve_split(self._step(_messages(partners), iter, SOLUTIONS))
+            messages = messages.union(_messages(split, _marked).withColumn("is_own", F.lit(True)))
+        return self._deliver(messages, run, ERRORS)
+
     @property
     def _penalties(self) -> np.ndarray:
         return np.array([variant.penalty for variant in self.variants])
 
+    @property
+    def _parts(self) -> list[Parts]:
+        return [variant.parts for variant in self.variants]
+
     def _step(
         self, messages: DataFrame, then: Callable[[Batches], Batches], schema: pa.Schema
     ) -> DataFrame:
-        solver = self._solver()
+        solver, receive = self._solver(), self._receiver()
 
         def run(layouts: pa.Table, received: pa.Table) -> pa.Table:
-            vectors = list(thaw(received["cell"]))
-            solved = [solver(layout, vectors) for layout in thaw(layouts["cell"]) if vectors]
+            own = thaw(layouts["cell"]) if len(received) else []
+            solved = [solver(layout, receive(received)) for layout in own]
             return pa.Table.from_batches(then(solved), schema)
 
+        return self._deliver(messages, run, schema)
+
+    def _deliver(self, messages: DataFrame, run: Callable, schema: pa.Schema) -> DataFrame:
         delivered = messages.repartitionById(self.n_blocks, "block").groupBy("block")
         paired = self.layouts.groupBy("block").cogroup(delivered)
         return paired.applyInArrow(run, from_arrow_schema(schema))
 
+    def _receiver(self) -> Callable[[pa.Table], Message]:
+        n_models, precision = len(self.variants), self.precision
+
+        def receive(messages: pa.Table) -> Message:
+            ids = from_runs(messages["ids"], np.int64)
+            vectors = from_runs(messages["vectors"], precision)
+            return ids, vectors.reshape(len(ids), n_models, -1).swapaxes(0, 1)
+
+        return receive
+
     def _solver(self) -> Callable[..., pa.RecordBatch]:
-        penalties, parts = self._penalties, [variant.parts for variant in self.variants]
+        penalties, parts = self._penalties, self._parts
 
-        def solver(layout: SimpleNamespace, messages: Sequence[Message]) -> pa.RecordBatch:
-            solution, equations = solve_block(layout, messages, penalties, parts)
+        def solver(layout: SimpleNamespace, message: Message) -> pa.RecordBatch:
+            solution, equations = solve_block(layout, message, penalties, parts)
             cells = [freeze(value) for value in (solution, *equations.values())]
             return to_batch({"split_id": [None, *equations], "cell": cells}, SOLUTIONS)
 
@@ -216,20 +286,24 @@ class _Side:
 
     def _finish(self, solved: DataFrame) -> DataFrame:
         """Replace the partial normal equations of split ids with their solutions."""
-        if not self.has_split_ids:
+        if not self.n_split_ids:
             return solved
+        solved = materialize(solved)
+        return solved.where(F.col("split_id").isNull()).union(self._solve_split(solved))
+
+    def _solve_split(self, solved: DataFrame) -> DataFrame:
+        """The solutions of the split ids, in groups that travel to each block as one message."""
         penalties, n_blocks = self._penalties, self.n_blocks
 
-        def run(
-            key: tuple[pa.Scalar, ...], shards: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            solution = solve_split_owner(key[0].as_py(), _cells(shards), penalties, n_blocks)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = (zip(batch["split_id"].to_pylist(), thaw(batch["cell"])) for batch in batches)
+            solution = solve_split_owners(chain.from_iterable(shards), penalties, n_blocks)
             yield to_batch({"split_id": [None], "cell": [freeze(solution)]}, SOLUTIONS)
 
-        solved = materialize(solved)
-        shards = solved.where(F.col("split_id").isNotNull()).groupBy("split_id")
-        finished = shards.applyInArrow(run, from_arrow_schema(SOLUTIONS))
-        return solved.where(F.col("split_id").isNull()).union(finished)
+        n_groups = math.ceil(self.n_split_ids / SPLIT_IDS_PER_MESSAGE)
+        shards = solved.where(F.col("split_id").isNotNull())
+        groups = shards.withColumn("group", F.pmod(F.xxhash64("split_id"), F.lit(n_groups)))
+        return groups.groupBy("group").applyInArrow(run, from_arrow_schema(SOLUTIONS))
 
 
 @contextmanager
@@ -238,7 +312,9 @@ def _blocked(ratings: DataFrame, owners: Sequence[str], n_models: int) -> Iterat
     part = F.col("part") if "part" in ratings.columns else F.lit(0)
     complete = ratings.dropna(subset=[USER, MOVIE, "rating"])
     pairs = complete.groupBy(USER, MOVIE, part.cast("smallint").alias("part")).agg(
-        F.count("*").alias("weight"), F.avg("rating").alias("rating")
+        F.count("*").alias("weight"),
+        F.avg("rating").alias("rating"),
+        F.var_pop("rating").alias("variance"),
     )
     with ExitStack() as caches:
         with persisted(pairs):
@@ -250,7 +326,7 @@ def _blocked(ratings: DataFrame, owners: Sequence[str], n_models: int) -> Iterat
             ]
             reduce(DataFrame.union, layouts).count()
         yield [
-            _Side(layout, blocking.n_blocks, bool(blocking.shards[owner]))
+            _Side(layout, blocking.n_blocks, len(blocking.shards[owner]))
             for owner, layout in zip(owners, layouts)
         ]
 
@@ -306,20 +382,37 @@ def _layouts(placed: DataFrame, owner: str, n_blocks: int) -> DataFrame:
         return freeze(lay_out(*[column.to_numpy(zero_copy_only=False) for column in columns]))
 
     partner = PARTNER[owner]
-    columns = [owner, f"{owner}_is_split", partner, f"{partner}_block", "part", "weight", "rating"]
+    columns = [owner, f"{owner}_is_split", partner, f"{partner}_block"]
+    columns += ["part", "weight", "rating", "variance"]
     blocks = placed.select(F.col(f"{owner}_block").alias("block"), *columns)
     by_block = blocks.repartitionById(n_blocks, "block").groupBy("block")
     return by_block.agg(layout(*columns).alias("cell"))
 
 
-def _messages(solved: DataFrame) -> DataFrame:
-    return solved.mapInArrow(_route, from_arrow_schema(MESSAGES))
+def _marked(solution: SimpleNamespace) -> np.ndarray:
+    """A solution's vectors, with NaN for the ids of which a model has seen no rating."""
+    return np.where(solution.counts[:, :, None] > 0, solution.vectors, np.nan)
+
+
+def _messages(solved: DataFrame, content: Callable = attrgetter("vectors")) -> DataFrame:
+    return solved.mapInArrow(lambda rows: _route(rows, content), from_arrow_schema(MESSAGES))
 
 
-def _route(solved: Batches) -> Iterator[pa.RecordBatch]:
+def _route(solved: Batches, content: Callable = attrgetter("vectors")) -> Iterator[pa.RecordBatch]:
+    """For each block of the other side, the solved vectors that it needs, in single precision."""
     for solution in _cells(solved):
-        cells = {block: freeze(message) for block, message in messages_of(solution)}
-        yield to_batch({"block": list(cells), "cell": list(cells.values())}, MESSAGES)
+        vectors = content(solution).swapaxes(0, 1).astype(np.float32, "C", copy=False)
+        size = max(ROUTED_BYTES // vectors[0].nbytes, 1)
+        for start in range(0, solution.routes.shape[1], size):
+            blocks, slots = solution.routes[:, start : start + size]
+            yield _addressed(blocks, solution.ids[slots], vectors.take(slots, axis=0))
+
+
+def _addressed(blocks: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """One row per run of equal blocks. Rows are cut from flat buffers, so they cost no Python."""
+    bounds = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
+    cells = {"ids": to_runs(ids.astype(np.int64), bounds), "vectors": to_runs(vectors, bounds)}
+    return to_batch({"block": blocks[bounds[:-1]], **cells}, MESSAGES)
 
 
 def _table(solved: DataFrame, owner: str, precision: type) -> DataFrame:

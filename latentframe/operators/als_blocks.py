@@ -2,7 +2,8 @@
 
 An *owner* is an id whose vector the block solves for. Its *partners* are the ids on the other side
 of its ratings, whose vectors stay fixed meanwhile. A *split* owner has pairs in several blocks.
-Vectors of several models are stacked as (model, id, factor).
+Vectors of several models are stacked as (model, id, factor). They may arrive in single precision,
+but all sums are made in double precision, whether an owner is split or not.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,10 +13,10 @@ import numpy as np
 
 from latentframe.operators.blocks import Parts
 
-CHUNK_PAIRS = 4096
+CHUNK_PAIRS = 2048
 CHUNK_OWNERS = 128
 
-# Ids with their vectors, as one block sends them to another.
+# Ids with their vectors, as a block receives them.
 Message = tuple[np.ndarray, np.ndarray]
 # Owners of similar degree, a padded matrix of their pairs' positions, and which are not padding.
 Chunk = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -29,8 +30,12 @@ def lay_out(
     part: np.ndarray,
     weight: np.ndarray,
     rating: np.ndarray,
+    variance: np.ndarray,
 ) -> SimpleNamespace:
-    """Index a block's pairs by owner, and work out which blocks need each owner's vector."""
+    """Index a block's pairs by owner, and work out which blocks need each owner's vector.
+
+    A pair stands for `weight` ratings with the mean `rating` and the given `variance`.
+    """
     owners, first, owner_slot, degrees = np.unique(
         owner, return_index=True, return_inverse=True, return_counts=True
     )
@@ -48,6 +53,7 @@ def lay_out(
         part=part[order],
         weight=weight[order],
         rating=rating[order],
+        variance=variance[order].astype(np.float32),
         routes=np.array(np.divmod(links, len(owners)), dtype=np.int32),
     )
 
@@ -68,15 +74,15 @@ def initial_message(ids: np.ndarray, n_models: int, rank: int, seed: int) -> Mes
 
 def solve_block(
     layout: SimpleNamespace,
-    messages: Sequence[Message],
+    message: Message,
     penalties: np.ndarray,
     parts: Sequence[Parts],
 ) -> tuple[SimpleNamespace, dict[int, np.ndarray]]:
     """The solution for the block's whole owners, and the normal equations of its split ones.
 
-    Pairs whose partner is in no message do not count. Products have the messages' precision.
+    Pairs whose partner is not in the message do not count. Vectors get the message's precision.
     """
-    received, rows, is_known = _partner_vectors(layout, messages)
+    received, (rows, is_known) = message[1], _partner_rows(layout, message[0])
     whole = np.flatnonzero(~layout.is_split)
     chunks = list(_padded_chunks(whole, layout.starts, layout.degrees))
     counts, vectors, equations = [], [], []
@@ -84,7 +90,7 @@ def solve_block(
         is_used = is_known if chosen is None else is_known & np.isin(layout.part, chosen)
         problem = _Problem(layout, partners, rows, layout.weight * is_used)
         counts.append(problem.counts * ~layout.is_split)
-        vectors.append(problem.solve(chunks, penalty))
+        vectors.append(problem.solve(chunks, penalty).astype(received.dtype))
         equations.append([problem.equations(owner) for owner in np.flatnonzero(layout.is_split)])
     solution = SimpleNamespace(
         ids=layout.owners, counts=np.array(counts), vectors=np.array(vectors), routes=layout.routes
@@ -93,29 +99,44 @@ def solve_block(
     return solution, dict(zip(split_ids, map(np.array, zip(*equations))))
 
 
-def solve_split_owner(
-    owner: int, shards: Iterable[np.ndarray], penalties: np.ndarray, n_blocks: int
+def solve_split_owners(
+    shards: Iterable[tuple[int, np.ndarray]], penalties: np.ndarray, n_blocks: int
 ) -> SimpleNamespace:
-    """Add up a split owner's normal equations and solve them. Every block gets the result."""
-    equations = sum(shards)
-    counts = equations[:, 0, -1].astype(np.int64)
-    ridge = penalties * np.maximum(counts, 1)
-    vectors = _solve_penalized(equations[:, :, :-2], equations[:, :, -2:-1], ridge)
+    """Add up some split owners' normal equations and solve them. Every block gets the result."""
+    totals = {}
+    for owner, shard in shards:
+        totals[owner] = totals.get(owner, 0) + shard
+    equations = np.stack(list(totals.values()), axis=1)
+    counts = equations[..., 0, -1].astype(np.int64)
+    ridge = penalties[:, None] * np.maximum(counts, 1)
     return SimpleNamespace(
-        ids=np.array([owner]),
-        counts=counts[:, None],
-        vectors=vectors.swapaxes(1, 2),
-        routes=np.array([np.arange(n_blocks), np.zeros(n_blocks)], dtype=np.int32),
+        ids=np.array(list(totals)),
+        counts=counts,
+        vectors=_solve_penalized(equations[..., :-2], equations[..., -2:-1], ridge)[..., 0],
+        routes=np.indices((n_blocks, len(totals)), np.int32).reshape(2, -1),
     )
 
 
-def messages_of(solution: SimpleNamespace) -> Iterator[tuple[int, Message]]:
-    """For each block of the other side, the solved vectors that it needs, in single precision."""
-    destinations, slots = solution.routes
-    blocks, starts = np.unique(destinations, return_index=True)
-    vectors = solution.vectors.astype(np.float32, copy=False)
-    for block, needed in zip(blocks.tolist(), np.split(slots, starts[1:])):
-        yield block, (solution.ids[needed], vectors.take(needed, axis=1))
+def error_sums(
+    layout: SimpleNamespace, message: Message, own: np.ndarray
+) -> Iterator[tuple[int, int, int, float, float, float]]:
+    """Per model and part: the ratings scored, their sum, their squares and their squared errors.
+
+    `own` holds the owners' vectors. A vector of NaN marks an id that a model has never seen.
+    """
+    rows, is_known = _partner_rows(layout, message[0])
+    owner = np.repeat(np.arange(len(layout.owners)), layout.degrees)
+    runs = [slice(start, start + CHUNK_PAIRS) for start in range(0, len(rows), CHUNK_PAIRS)]
+    for model, (left, right) in enumerate(zip(own, message[1])):
+        predicted = np.concatenate(
+            [np.einsum("ij,ij->i", left[owner[run]], right[rows[run]], dtype=float) for run in runs]
+        )
+        for part in np.unique(layout.part).tolist():
+            scored = is_known & ~np.isnan(predicted) & (layout.part == part)
+            weight, rating = layout.weight[scored], layout.rating[scored]
+            spread, misses = weight @ layout.variance[scored], predicted[scored] - rating
+            squares = (spread + weight @ np.square(values) for values in (rating, misses))
+            yield model, part, weight.sum(), weight @ rating, *squares
 
 
 class _Problem:
@@ -124,13 +145,13 @@ class _Problem:
     def __init__(
         self, layout: SimpleNamespace, partners: np.ndarray, rows: np.ndarray, weights: np.ndarray
     ):
-        self.layout, self.partners, self.rows = layout, partners, rows
-        self.scales = np.sqrt(weights).astype(partners.dtype)
+        self.layout, self.partners, self.rows = layout, partners.astype(np.float64, "C"), rows
+        self.scales = np.sqrt(weights)
         self.counts = np.add.reduceat(weights, layout.starts)
 
     def solve(self, chunks: Iterable[Chunk], penalty: float) -> np.ndarray:
         """The vectors of the chunks' owners. Other owners get zeros."""
-        vectors = np.zeros((len(self.counts), self.partners.shape[1]), self.partners.dtype)
+        vectors = np.zeros((len(self.counts), self.partners.shape[1]))
         for owners, pairs, is_pair in chunks:
             scales = self.scales[pairs] * is_pair
             inputs = self.partners.take(self.rows[pairs], axis=0)
@@ -143,23 +164,19 @@ class _Problem:
         """An owner's Gram matrix, with its right side and its rating count as further columns."""
         start = self.layout.starts[owner]
         pairs = slice(start, start + self.layout.degrees[owner])
-        scales = self.scales[pairs].astype(np.float64)
+        scales = self.scales[pairs]
         inputs = self.partners.take(self.rows[pairs], axis=0) * scales[:, None]
         right_side = inputs.T @ (self.layout.rating[pairs] * scales)
         count = np.full(len(right_side), self.counts[owner])
         return np.column_stack([inputs.T @ inputs, right_side, count])
 
 
-def _partner_vectors(
-    layout: SimpleNamespace, messages: Sequence[Message]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All received vectors, each pair's row among them, and whether its partner has one at all."""
-    ids = np.concatenate([ids for ids, _ in messages])
-    received = np.concatenate([vectors for _, vectors in messages], axis=1)
+def _partner_rows(layout: SimpleNamespace, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's row among the received vectors, and whether its partner has one at all."""
     by_id = np.argsort(ids)
     found = by_id[np.minimum(ids.searchsorted(layout.partners, sorter=by_id), len(ids) - 1)]
     is_known = ids[found] == layout.partners
-    return received, found[layout.partner_slot], is_known[layout.partner_slot]
+    return found[layout.partner_slot], is_known[layout.partner_slot]
 
 
 def _padded_chunks(owners: np.ndarray, starts: np.ndarray, degrees: np.ndarray) -> Iterator[Chunk]:
@@ -177,13 +194,13 @@ def _solve_ridge(inputs: np.ndarray, targets: np.ndarray, ridge: np.ndarray) ->
 
     With fewer rows than unknowns, the equivalent system over the rows is the smaller one.
     """
-    transposed, targets = inputs.swapaxes(1, 2), targets.astype(inputs.dtype)[:, :, None]
+    transposed, targets = inputs.swapaxes(1, 2), targets[:, :, None]
     if inputs.shape[1] < inputs.shape[2]:
         return (transposed @ _solve_penalized(inputs @ transposed, targets, ridge))[:, :, 0]
     return _solve_penalized(transposed @ inputs, transposed @ targets, ridge)[:, :, 0]
 
 
 def _solve_penalized(grams: np.ndarray, right_sides: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    grams, diagonal = grams.astype(np.float64, copy=False), np.arange(grams.shape[1])
-    grams[:, diagonal, diagonal] += ridge[:, None]
+    diagonal = np.arange(grams.shape[-1])
+    grams[..., diagonal, diagonal] += ridge[..., None]
     return np.linalg.solve(grams, right_sides)

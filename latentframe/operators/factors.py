@@ -1,7 +1,7 @@
 """Factor tables, fitted here or supplied from outside, and the predictions they make."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,10 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 from latentframe.frames import stack, total
 from latentframe.functions.arrow import to_matrix, to_packed
-from latentframe.operators.joins import LookupStrategy
+from latentframe.operators.joins import LookupStrategy, fits_broadcast, lookup_join
 from latentframe.operators.neighbours import most_similar, top_matches
+from latentframe.operators.ordering import with_row_number
+from latentframe.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,10 @@ class Factors:
     users: DataFrame
     movies: DataFrame
 
+    def by_key(self) -> dict[str, DataFrame]:
+        """Both tables by the name of their id column."""
+        return {"user_id": self.users, "movie_id": self.movies}
+
     def stacked(self) -> DataFrame:
         """Both tables as one, with `side` ('user' or 'movie') and the id as `entity_id`."""
         users = self.users.withColumnRenamed("user_id", "entity_id")
@@ -43,17 +49,32 @@ def predict_pairs(
     A row whose user or movie has no vector drops out, or gets null with `keep_unknown`. `by`
     names further key columns, for tables that hold several models.
     """
-    how = "left" if keep_unknown else "inner"
-    joined, value_types = pairs, []
-    # Users come first, so that rows are still narrow if only their table needs a shuffle.
-    for key, table in (("user_id", factors.users), ("movie_id", factors.movies)):
-        keys = [*by, key]
-        vectors, value_type = _narrowest(table.select(*keys, "features"))
-        packed = vectors.select(*keys, _pack("features").alias(f"{key}_vector"))
-        joined = LookupStrategy.measure(pairs, vectors, keys).join(joined, packed, how)
-        value_types.append(value_type)
-    prediction = _packed_dot(*value_types)("user_id_vector", "movie_id_vector")
-    return joined.select(*pairs.columns, prediction.alias("prediction"))
+    sides = [_PackedSide.of(table, [*by, key]) for key, table in factors.by_key().items()]
+    return _join_and_multiply(pairs, sides, "left" if keep_unknown else "inner")
+
+
+def prepare_predictions(factors: Factors) -> Callable[[DataFrame], DataFrame]:
+    """`predict_pairs` with `keep_unknown`, for many batches of pairs against fixed factors.
+
+    The tables are read and measured only now. Small ones are also sent to the executors only once.
+    """
+    sides = [_PackedSide.of(table, [key]) for key, table in factors.by_key().items()]
+    if not all(side.is_small for side in sides):
+        sides = [replace(side, rows=materialize(side.rows)) for side in sides]
+        return lambda pairs: _join_and_multiply(pairs, sides, "left")
+
+    tables = [side.rows.dropna().toArrow().sort_by(*side.keys) for side in sides]
+    shared = factors.users.sparkSession.sparkContext.broadcast(
+        [(table[0].to_numpy(), table[1].combine_chunks()) for table in tables]
+    )
+    value_types = [side.value_type for side in sides]
+
+    @F.arrow_udf(DoubleType())
+    def predict(users: pa.Array, movies: pa.Array) -> pa.Array:
+        vectors = [_look_up(ids, *table) for ids, table in zip((users, movies), shared.value)]
+        return _packed_dot(*vectors, *value_types)
+
+    return lambda pairs: pairs.withColumn("prediction", predict("user_id", "movie_id"))
 
 
 def recommend(
@@ -71,6 +92,32 @@ def recommend(
     return best.withColumnsRenamed({"query_id": "user_id", "candidate_id": "movie_id"})
 
 
+def recommend_popular(factors: Factors, k: int, seen: DataFrame) -> DataFrame:
+    """Every user's `k` movies with the most `n_ratings`, without the pairs in `seen`.
+
+    All users share one ranking. A user's `n`-th movie lies `n` places down it, plus one for every
+    seen movie that has fewer than `n` unseen ones above it. Returns user_id, rank and movie_id.
+    """
+    counts = factors.movies.select("movie_id", "n_ratings")
+    chart = with_row_number(counts, "place", [-F.col("n_ratings"), "movie_id"])
+    chart = materialize(chart.select("movie_id", "place"))
+    own = lookup_join(seen.select("user_id", "movie_id"), chart, ["movie_id"], "inner")
+    own = with_row_number(materialize(own.distinct()), "nth", ["place"], by=["user_id"])
+    skips = own.select("user_id", (F.col("place") - F.col("nth")).alias("unseen_above"))
+    skips = skips.where(F.col("unseen_above") < k).groupBy("user_id", "unseen_above").count()
+    seen_runs = F.collect_list(F.struct("unseen_above", "count")).alias("seen_runs")
+    skips = skips.groupBy("user_id").agg(seen_runs)
+
+    def skip(place: Column, seen_run: Column) -> Column:
+        return place + seen_run["count"] * (seen_run["unseen_above"] < F.col("rank")).cast("long")
+
+    lists = factors.users.select("user_id").join(skips, "user_id", "left")
+    lists = lists.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    place = F.coalesce(F.aggregate("seen_runs", F.col("rank").cast("long"), skip), "rank")
+    lists = materialize(lists.select("user_id", "rank", place.alias("place")))
+    return lookup_join(lists, chart, ["place"], "inner").drop("place")
+
+
 def similar_movies(
     movies: DataFrame, k: int, include_self: bool = True, recall: float | None = None
 ) -> DataFrame:
@@ -79,12 +126,37 @@ def similar_movies(
     return nearest.withColumnsRenamed({"query_id": "movie_id", "candidate_id": "neighbour_id"})
 
 
-def _narrowest(vectors: DataFrame) -> tuple[DataFrame, type]:
-    """The table in single precision if that changes no value, and the type of its values."""
-    single = F.col("features").cast("array<float>")
-    if total(vectors, (single.cast("array<double>") != F.col("features")).cast("int")):
-        return vectors, np.float64
-    return vectors.withColumn("features", single), np.float32
+@dataclass(frozen=True)
+class _PackedSide:
+    """A factor table with its vectors as bytes, in single precision if that changes no value."""
+
+    rows: DataFrame
+    keys: list[str]
+    value_type: type
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: list[str]) -> "_PackedSide":
+        vectors, value_type = table.select(*keys, "features"), np.float64
+        single = F.col("features").cast("array<float>")
+        if not total(vectors, (single.cast("array<double>") != F.col("features")).cast("int")):
+            vectors, value_type = vectors.withColumn("features", single), np.float32
+        packed = vectors.select(*keys, _pack("features").alias(f"{keys[-1]}_vector"))
+        return cls(packed, keys, value_type, fits_broadcast(vectors))
+
+
+def _join_and_multiply(pairs: DataFrame, sides: Sequence[_PackedSide], how: str) -> DataFrame:
+    """Users come first, so that rows are still narrow if only their table needs a shuffle."""
+    joined, value_types = pairs, [side.value_type for side in sides]
+    for side in sides:
+        joined = LookupStrategy.choose(pairs, side.keys, side.is_small).join(joined, side.rows, how)
+
+    @F.arrow_udf(DoubleType())
+    def dot(users: pa.Array, movies: pa.Array) -> pa.Array:
+        return _packed_dot(users, movies, *value_types)
+
+    prediction = dot("user_id_vector", "movie_id_vector")
+    return joined.select(*pairs.columns, prediction.alias("prediction"))
 
 
 @F.arrow_udf(BinaryType())
@@ -93,15 +165,17 @@ def _pack(vectors: pa.Array) -> pa.Array:
     return to_packed(to_matrix(vectors))
 
 
-def _packed_dot(left_type: type, right_type: type) -> Callable[[str, str], Column]:
-    @F.arrow_udf(DoubleType())
-    def dot(left: pa.Array, right: pa.Array) -> pa.Array:
-        known = left.is_valid().to_numpy(False) & right.is_valid().to_numpy(False)
-        if not known.all():
-            left, right = left.filter(known), right.filter(known)
-        matrices = to_matrix(left, left_type), to_matrix(right, right_type)
-        products = np.zeros(len(known))
-        products[known] = np.multiply(*matrices, dtype=np.float64).sum(1)
-        return pa.array(products, mask=~known)
-
-    return dot
+def _look_up(wanted: pa.Array, ascending_ids: np.ndarray, vectors: pa.Array) -> pa.Array:
+    ids = wanted.fill_null(0).to_numpy()
+    first, after = (ascending_ids.searchsorted(ids, side) for side in ("left", "right"))
+    return vectors.take(pa.array(first, mask=(first == after) | wanted.is_null().to_numpy(False)))
+
+
+def _packed_dot(left: pa.Array, right: pa.Array, left_type: type, right_type: type) -> pa.Array:
+    known = left.is_valid().to_numpy(False) & right.is_valid().to_numpy(False)
+    if not known.all():
+        left, right = left.filter(known), right.filter(known)
+    matrices = to_matrix(left, left_type), to_matrix(right, right_type)
+    products = np.zeros(len(known))
+    products[known] = np.multiply(*matrices, dtype=np.float64).sum(1)
+    return pa.array(products, mask=~known)

@@ -24,7 +24,12 @@ def lookup_join(
     and the facts of each frequent key are dealt over several tasks by a hash of their columns.
     Finding those keys reads the facts once more, so materialize costly facts first.
     """
-    return LookupStrategy.measure(facts, lookup, keys).join(facts, lookup, how)
+    return LookupStrategy.choose(facts, keys, fits_broadcast(lookup)).join(facts, lookup, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is measured to be small enough to send to every executor."""
+    return measured_bytes(rows) <= BROADCAST_BYTES.of(rows)
 
 
 @dataclass(frozen=True)
@@ -38,9 +43,8 @@ class LookupStrategy:
     hot_keys: DataFrame | None
 
     @classmethod
-    def measure(cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "LookupStrategy":
-        """The strategy for facts with these keys, and a lookup no larger than this one."""
-        is_small = measured_bytes(lookup) <= BROADCAST_BYTES.of(facts)
+    def choose(cls, facts: DataFrame, keys: Sequence[str], is_small: bool) -> "LookupStrategy":
+        """The strategy for facts with these keys, given whether the lookup `fits_broadcast`."""
         return cls(list(keys), None if is_small else _hot_keys(facts, keys))
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str) -> DataFrame:

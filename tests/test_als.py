@@ -6,8 +6,8 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from latentframe.frames import local_frame
-from latentframe.operators.als import Als, Variant, fit_factors, fit_variants
-from latentframe.operators.factors import Factors, predict_pairs, recommend
+from latentframe.operators.als import Als, Factorizer, Variant, fit_factors, fit_variants
+from latentframe.operators.factors import Factors, predict_pairs, prepare_predictions, recommend
 from latentframe.plans.factor_scoring import solve_user_factors
 from latentframe.sources.ratings import is_usable, read_ratings
 from tests import brute_force
@@ -77,3 +77,44 @@ def test_predictions_keep_double_precision(spark):
 def test_impossible_settings_are_refused(make):
     with pytest.raises(ValueError):
         make()
+
+
+def test_splitting_ids_does_not_change_the_factors(spark, odd, request):
+    def fitted():
+        ratings = read_ratings(spark, odd).where(is_usable())
+        factors = fit_factors(ratings, 0.01, Als(iterations=3))
+        return columns_of(factors.users, "user_id", "features")
+
+    whole = fitted()
+    request.getfixturevalue("tight_limits")
+    assert_allclose(fitted()[1], whole[1], atol=1e-5, rtol=0)
+
+
+def test_errors_summed_in_blocks_equal_those_of_single_ratings(spark, odd, any_limits):
+    lines, users, movies, ratings = brute_force.usable_ratings(odd)
+    log = read_ratings(spark, odd).where(is_usable())
+    with Factorizer.of(log.selectExpr("*", "sign(pmod(line_no, 20)) AS part"), 1) as factorizer:
+        sums = factorizer.errors([Variant(0.1, (0,))], SMALL).collect()
+    part = np.sign(lines % 20)
+    seen = [column[part == 0] for column in (users, movies, ratings)]
+    by_user, by_movie = brute_force.factorize(*seen, 0.1, 6, 3)
+    is_known = np.isin(users, list(by_user)) & np.isin(movies, list(by_movie))
+    assert not is_known.all() and len(sums) == 2
+    for row in sums:
+        scored = is_known & (part == row.part)
+        user, movie, stars = (each[scored] for each in (users, movies, ratings))
+        misses = [by_user[u] @ by_movie[m] for u, m in zip(user, movie)] - stars
+        expected = len(stars), stars.sum(), stars @ stars, misses @ misses
+        assert row[2:] == pytest.approx(expected, rel=1e-4)
+
+
+def test_prepared_predictions_read_the_factors_only_once(spark, tmp_path, any_limits):
+    def stored(key, vector):
+        rows = local_frame(spark, [(0, vector)], f"{key} bigint, features array<double>")
+        rows.write.mode("overwrite").parquet(f"{tmp_path}/{key}")
+        return spark.read.parquet(f"{tmp_path}/{key}")
+
+    predict = prepare_predictions(Factors(stored("user_id", [0.1]), stored("movie_id", [2.0])))
+    stored("user_id", [7.0])
+    pairs = local_frame(spark, [(0, 0), (0, 3), (None, 0)], "user_id bigint, movie_id bigint")
+    assert set(predict(pairs).collect()) == {(0, 0, 0.2), (0, 3, None), (None, 0, None)}
