@@ -1,5 +1,6 @@
 """Upserts on plain Parquet folders."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,9 +14,10 @@ from latentframe.frames import local_frame
 from latentframe.limits import BROADCAST_BYTES
 from latentframe.operators.joins import measured_bytes
 from latentframe.operators.ordering import top_per_group
-from latentframe.storage import matching_paths, stored_bytes
+from latentframe.storage import is_complete, matching_paths, read_note, stored_bytes, write_note
 
 VERSION = "table_version"
+MANIFEST = "_manifest"
 
 # Reduces old and new rows to the current ones, given the key columns.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -63,7 +65,7 @@ class MergeTable:
     @property
     def version(self) -> int:
         """The number of the last complete write, or -1."""
-        return max((span.last for span in self._stored()), default=-1)
+        return max((span.last for span in self._live()), default=-1)
 
     def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame.
@@ -117,11 +119,22 @@ class MergeTable:
     def _live(self) -> list[_Span]:
         """The folders that no wider one covers, oldest first."""
         live = []
-        for span in sorted(self._stored(), key=lambda span: (span.first, -span.last)):
+        for span in sorted(self._recorded(), key=lambda span: (span.first, -span.last)):
             if not live or span.last > live[-1].last:
                 live.append(span)
         return live
 
+    def _recorded(self) -> list[_Span]:
+        """The live folders, from a manifest that also names the write that was begun last.
+
+        Only without a readable manifest are the folders of the whole history listed.
+        """
+        manifest = read_note(self.spark, f"{self.folder}/{MANIFEST}")
+        if manifest is None:
+            return self._stored()
+        *live, begun = (_Span(*span) for span in json.loads(manifest))
+        return [*live, begun] if is_complete(self.spark, self._path(begun)) else live
+
     def _stored(self) -> list[_Span]:
         markers = matching_paths(self.spark, f"{self.folder}/versions-*/_SUCCESS")
         return [_Span(*map(int, marker.split("/")[-2].split("-")[1:])) for marker in markers]
@@ -138,4 +151,5 @@ class MergeTable:
         return self.merge(rows, self.keys).select(*StructType.fromDDL(self.schema).names)
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
+        write_note(self.spark, f"{self.folder}/{MANIFEST}", json.dumps([*self._live(), span]))
         rows.write.mode("overwrite").parquet(self._path(span))

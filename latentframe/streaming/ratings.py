@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe.frames import spread
-from latentframe.operators.factors import predict_pairs
+from latentframe.operators.factors import prepare_predictions
 from latentframe.operators.ordering import top_per_group
 from latentframe.sources.inputs import Inputs
 from latentframe.sources.merge_table import MergeTable, add_up
@@ -41,7 +41,7 @@ def stream_latest_ratings(
         table.upsert(from_source(parsed, DELIVERY))
 
     follow(spark, inputs, "rating_lines", folder, pace, apply)
-    return table.read().drop("source")
+    return table.read().drop("source", "origin")
 
 
 def stream_user_holdout(
@@ -82,7 +82,7 @@ def stream_daily_rating_error(
     The stored table holds sums, so a late rating simply adds to its own day.
     """
     folder = output_folder(spark, output)
-    factors = read_factors(spark, inputs, rank)
+    predict = prepare_predictions(read_factors(spark, inputs, rank))
     table = MergeTable(
         spark,
         f"{folder}/daily_error",
@@ -95,7 +95,7 @@ def stream_daily_rating_error(
         has_date = F.col("rated_at").between(0, LAST_SECOND_OF_9999)
         day = F.floor(F.col("rated_at") / SECONDS_PER_DAY).cast("int")
         dated = spread(as_ratings(batch).where(is_usable() & has_date), "line_no")
-        terms = predict_pairs(dated, factors, keep_unknown=True).select(
+        terms = predict(dated).select(
             F.date_from_unix_date(day).alias("rated_on"),
             F.lit(1).alias("n_ratings"),
             F.col("prediction").isNotNull().cast("int").alias("n_scored"),

@@ -52,3 +52,21 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, sums, tmp_path):
     assert sums.read().collect() == [("a", 1)]
     sums.upsert(local_frame(spark, [("a", 4)], SCHEMA))
     assert sums.read().collect() == [("a", 5)]
+
+
+def test_work_per_upsert_does_not_grow_with_history(spark, sums, monkeypatch):
+    sums.upsert(local_frame(spark, [("a", 1)], SCHEMA))
+    with monkeypatch.context() as patch:
+        patch.setattr(MergeTable, "_stored", lambda _: pytest.fail("the history was listed"))
+        for _ in range(7):
+            sums.upsert(local_frame(spark, [("a", 1)], SCHEMA))
+        assert len(sums._recorded()) <= sums.max_folders + 2
+        assert sums.read().collect() == [("a", 8)]
+
+
+def test_a_cut_off_manifest_loses_nothing(spark, sums, tmp_path):
+    for _ in range(2):
+        sums.upsert(local_frame(spark, [("a", 1)], SCHEMA))
+        manifest = tmp_path / "_manifest"
+        manifest.write_bytes(manifest.read_bytes()[:-3])
+    assert sums.read().collect() == [("a", 2)]

@@ -120,3 +120,12 @@ def test_recommender_refits_named_users_and_retrains_on_schedule(spark, odd, tmp
     assert {row.refreshed_in for row in retrained} == {2}
     offered_new_movie = {row.user_id for row in retrained if row.movie_id == 6000}
     assert offered_new_movie == {row.user_id for row in start} - {789}
+
+
+def test_a_backlog_in_one_batch_brings_in_its_new_movies(spark, odd, tmp_path):
+    inputs = {"ratings": f"{odd}/ratings.parquet", "rating_lines": tmp_path / "deliveries"}
+    inputs["rating_lines"].mkdir()
+    for day in range(7):
+        (inputs["rating_lines"] / f"{day}.tsv").write_text(f"{5000 + day}\t6000\t4\t1\n")
+    lists = stream_refresh_recommender(spark, inputs, k=100, als=Als(rank=3, iterations=1))
+    assert lists.where("user_id = 789 AND movie_id = 6000").first().refreshed_in == 1
