@@ -1,40 +1,101 @@
 """Ridge regression without intercept, and the error of any numeric prediction."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentframe.operators.blocks import Block, Blocks, map_blocks
 
-MAX_WIDTH = 8192
+# The normal equations of this many of the most frequent inputs are inverted as a preconditioner.
+DIRECT_INPUTS = 1024
+TOLERANCE = 1e-11
+
 
+@dataclass(frozen=True)
+class MixedInputs:
+    """The values in `features`, then one 0/1 indicator per level of some categorical columns.
 
-def fit_ridge(examples: Blocks, l2: float) -> np.ndarray | None:
-    """The `w` that minimizes `mean((w.x - label)^2) + l2 |w|^2`, or None without examples.
+    Indicators are never written out, so the cost per row does not depend on the number of levels.
+    """
 
-    One pass sums the normal equations, whose size depends on the width alone.
+    n_dense: int
+    levels: Mapping[str, pa.Array]
+    level_counts: np.ndarray
+
+    @classmethod
+    def from_counts(cls, n_dense: int, counts: Mapping[str, Mapping]) -> "MixedInputs":
+        """The inputs for the result of `category_levels`."""
+        levels = {column: pa.array(list(values)) for column, values in counts.items()}
+        return cls(n_dense, levels, np.array([n for own in counts.values() for n in own.values()]))
+
+    @property
+    def width(self) -> int:
+        return self.n_dense + len(self.level_counts)
+
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Per row, the positions of its inputs and their values. An unknown level has value 0."""
+        positions = [np.broadcast_to(np.arange(self.n_dense), block.values.shape)]
+        values, first = [block.features], self.n_dense
+        for column, levels in self.levels.items():
+            level = pc.index_in(block.columns[column], levels)
+            positions.append(first + level.fill_null(0).to_numpy())
+            values.append(level.is_valid().to_numpy(zero_copy_only=False))
+            first += len(levels)
+        return np.column_stack(positions), np.column_stack(values)
+
+
+def fit_ridge(examples: Blocks, inputs: MixedInputs, l2: float) -> np.ndarray:
+    """The `w` that minimizes `mean((w.x - label)^2) + l2 |w|^2` over at least one example.
+
+    Conjugate gradients take a pass per step. While all inputs fit the preconditioner, one step
+    is enough.
     """
-    width = examples.width
-    if width > MAX_WIDTH:
-        raise ValueError(f"{width:,} features are more than the {MAX_WIDTH:,} of a direct solve")
+    width, ridge = inputs.width, l2 * examples.n_rows
+    counts = np.concatenate([np.full(inputs.n_dense, np.inf), inputs.level_counts])
+    direct = np.argsort(-counts, kind="stable")[: inputs.n_dense + DIRECT_INPUTS]
+    inverse = np.linalg.inv(_gram(examples, inputs, direct) + ridge * np.eye(len(direct)))
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        scaled = residual / (counts + ridge)
+        scaled[direct] = inverse @ residual[direct]
+        return scaled
+
+    def correlate(weights: np.ndarray | None) -> np.ndarray:
+        """X'Xw, or without weights X'y."""
+
+        def partial(block: Block) -> np.ndarray:
+            positions, values = inputs.encode(block)
+            target = block["label"] if weights is None else (values * weights[positions]).sum(1)
+            return np.bincount(positions.ravel(), (values * target[:, None]).ravel(), width)
 
-    def moments(block: Block) -> np.ndarray:
-        columns = np.column_stack([block.features, block["label"], np.ones(len(block))])
-        return columns.T @ columns
+        return examples.sum(partial, (width,))
 
-    sums = examples.sum(moments, (width + 2, width + 2))
-    n_examples = sums[-1, -1]
-    if n_examples == 0:
-        return None
-    penalized = sums[:width, :width] + l2 * n_examples * np.eye(width)
-    return np.linalg.solve(penalized, sums[:width, width])
+    weights, residual = np.zeros(width), correlate(None)
+    direction = precondition(residual)
+    error = first_error = residual @ direction
+    while error > TOLERANCE**2 * first_error:
+        curved = correlate(direction) + ridge * direction
+        step = error / (direction @ curved)
+        weights, residual = weights + step * direction, residual - step * curved
+        scaled, previous = precondition(residual), error
+        error = residual @ scaled
+        direction = scaled + error / previous * direction
+    return weights
 
 
-def with_prediction(rows: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Replace `features` with `prediction`, their dot product with the weights."""
-    return map_blocks(
-        rows, lambda block: {"prediction": (block.features * weights).sum(1)}, "prediction double"
-    )
+def with_prediction(rows: DataFrame, inputs: MixedInputs, weights: np.ndarray) -> DataFrame:
+    """Replace `features` and the categorical columns with `prediction`."""
+
+    def predict(block: Block) -> dict[str, np.ndarray]:
+        positions, values = inputs.encode(block)
+        return {"prediction": (values * weights[positions]).sum(1)}
+
+    return map_blocks(rows, predict, "prediction double").drop(*inputs.levels)
 
 
 def mse(prediction: Column, actual: Column) -> Column:
@@ -54,3 +115,20 @@ def error_metrics(prediction: Column, actual: Column) -> list[Column]:
         mse(prediction, actual).alias("mse"),
         rmse(prediction, actual).alias("rmse"),
     ]
+
+
+def _gram(examples: Blocks, inputs: MixedInputs, chosen: np.ndarray) -> np.ndarray:
+    """X'X for some of the inputs. The others are gathered in one further slot and dropped."""
+    size = len(chosen) + 1
+    slots = np.full(inputs.width, size - 1)
+    slots[chosen] = np.arange(len(chosen))
+
+    def partial(block: Block) -> np.ndarray:
+        positions, values = inputs.encode(block)
+        slot = slots[positions].T
+        return sum(
+            np.bincount((size * row + slot).ravel(), (factor * values.T).ravel(), size * size)
+            for row, factor in zip(slot, values.T)
+        )
+
+    return examples.sum(partial, (size, size))[:-1, :-1]

@@ -1,6 +1,6 @@
 """Jobs on hourly bicycle rental logs, from parsing to demand regression."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentframe import report
@@ -9,10 +9,12 @@ from latentframe.functions.columns import with_computed
 from latentframe.functions.text import split_fields
 from latentframe.operators.blocks import Blocks
 from latentframe.operators.categories import category_index, category_levels, level_index, one_hot
-from latentframe.operators.regression import error_metrics, fit_ridge, with_prediction
+from latentframe.operators.joins import lookup_join
+from latentframe.operators.regression import MixedInputs, error_metrics, fit_ridge, with_prediction
 from latentframe.operators.splits import RandomSplit
+from latentframe.sources.deliveries import add_lines
 from latentframe.sources.inputs import Inputs
-from latentframe.sources.lines import read_lines
+from latentframe.sources.lines import LINE_COLUMNS, LINE_IDENTITY, read_deliveries, read_lines
 from latentframe.sources.rentals import (
     CATEGORY_FIELDS,
     READING_FIELDS,
@@ -22,6 +24,9 @@ from latentframe.sources.rentals import (
 from latentframe.sources.sinks import write_table
 from latentframe.storage import materialize, output_folder
 
+# Daily surpluses that deviate by less than this differ only by rounding.
+LEAST_DEVIATION = 1e-6
+
 
 def rental_season_index(spark: SparkSession, inputs: Inputs, *, field: int = 2) -> DataFrame:
     """Number the distinct texts of one field, by default the season, in byte order, and count them.
@@ -42,14 +47,18 @@ def ingest_rental_records(
     """Parse rental lines into the table `rentals`, and put invalid ones in the table `quarantine`.
 
     `total_matches` says whether a record's casual and registered rentals add up to its total.
+    Later runs with the same `output` add their new lines. Returns all records stored so far.
     """
     folder = output_folder(spark, output)
-    parsed = parse_rental_lines(read_lines(spark, inputs, "rental_lines"))
-    rejected = parsed.where(~F.col("is_valid")).select("line_no", "file_name", "line")
-    report.note("quarantined lines", write_table(rejected, folder, "quarantine").count())
+    parsed = materialize(parse_rental_lines(read_deliveries(spark, inputs, "rental_lines")))
+    rejected = parsed.where(~F.col("is_valid")).select(*LINE_COLUMNS, *LINE_IDENTITY)
     total_matches = F.try_add("casual", "registered").eqNullSafe(F.col("cnt"))
-    records = parsed.where("is_valid").select("line_no", "file_name", *RENTAL_FIELDS)
-    return write_table(records.withColumn("total_matches", total_matches), folder, "rentals")
+    records = parsed.where("is_valid").select(
+        "line_no", "file_name", *RENTAL_FIELDS, total_matches.alias("total_matches"), *LINE_IDENTITY
+    )
+    records, rejected = add_lines({"rentals": records, "quarantine": rejected}, folder)
+    report.note("quarantined lines", rejected.count())
+    return records.drop(*LINE_IDENTITY)
 
 
 def rental_feature_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -59,7 +68,11 @@ def rental_feature_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     weather readings.
     """
     records = _valid_records(spark, inputs)
-    features, _ = _feature_vector(records)
+    indicators = [
+        one_hot(level_index(F.col(name), values, "bigint"), len(values))
+        for name, values in category_levels(records, CATEGORY_FIELDS).items()
+    ]
+    features = F.concat(*indicators, F.array(*READING_FIELDS)).alias("features")
     return records.select("line_no", F.col("cnt").cast("double").alias("label"), features)
 
 
@@ -67,27 +80,51 @@ def rental_demand_regression(
     spark: SparkSession, inputs: Inputs, *, l2: float = 0.001, split: RandomSplit = RandomSplit()
 ) -> DataFrame:
     """Fit rentals to calendar and weather by ridge regression, and predict held-out hours."""
-    train, test = split.sides(_valid_records(spark, inputs), "line_no")
-    features, width = _feature_vector(train)
-    weights = fit_ridge(Blocks(train.select(features, F.col("cnt").alias("label")), width), l2)
-    if weights is None:
-        return local_frame(spark, [], "line_no bigint, cnt bigint, prediction double")
-    predicted = materialize(with_prediction(test.select("line_no", "cnt", features), weights))
-    report.preview("test error", predicted.agg(*error_metrics(F.col("prediction"), F.col("cnt"))))
+    readings = F.array(*READING_FIELDS).alias("features")
+    records = _valid_records(spark, inputs).select("line_no", "cnt", readings, *CATEGORY_FIELDS)
+    train, test = split.sides(records, "line_no")
+    encoding = MixedInputs.from_counts(len(READING_FIELDS), category_levels(train, CATEGORY_FIELDS))
+    with Blocks(train.withColumnRenamed("cnt", "label"), len(RENTAL_FIELDS)).cached() as examples:
+        if not examples.n_rows:
+            return local_frame(spark, [], "line_no bigint, cnt bigint, prediction double")
+        weights = fit_ridge(examples, encoding, l2)
+    predicted = materialize(with_prediction(test, encoding, weights))
+    report.table("test error", predicted.agg(*error_metrics(F.col("prediction"), F.col("cnt"))))
     return predicted
 
 
+def rental_unusual_days(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None, threshold: float = 3.0
+) -> DataFrame:
+    """Write the table `rental_days`, and flag each area's days of unusually high or low demand.
+
+    Each file is an area, and the last line of an hour counts. An hour is expected to match the
+    mean of that hour on like days: those of the same year, season and kind of day. A day's
+    `z_score` is its surplus over the standard deviation of the area's daily surpluses; it is null
+    where they do not vary.
+    """
+    lines = read_lines(spark, inputs, "rental_lines")
+    parsed = parse_rental_lines(lines).where("is_valid")
+    latest = F.max_by(F.struct("yr", "season", "workingday", "cnt"), "line_no").alias("latest")
+    hours = parsed.groupBy("file_name", "dteday", "hr").agg(latest, F.count("*").alias("n_lines"))
+    hours = materialize(hours.select("file_name", "dteday", "hr", "latest.*", "n_lines"))
+    report.note("skipped lines", lines.count() - total(hours, "n_lines"))
+
+    alike = ["file_name", "yr", "season", "workingday", "hr"]
+    means = materialize(hours.groupBy(*alike).agg(F.avg("cnt").alias("expected")))
+    days = lookup_join(hours, means, alike).groupBy("file_name", "dteday")
+    sums = [F.try_sum(name).alias(name) for name in ("cnt", "expected")]
+    days = materialize(days.agg(F.count("*").alias("n_hours"), *sums))
+
+    surplus, deviation = F.col("cnt") - F.col("expected"), F.col("deviation")
+    spreads = days.groupBy("file_name").agg(F.stddev_samp(surplus).alias("deviation"))
+    z_score = F.when(deviation >= LEAST_DEVIATION, surplus / deviation)
+    is_unusual = F.coalesce(F.abs(z_score) > threshold, F.lit(False))
+    flagged = lookup_join(days, spreads, ["file_name"])
+    flagged = flagged.withColumns({"z_score": z_score, "is_unusual": is_unusual}).drop("deviation")
+    return write_table(flagged, output_folder(spark, output), "rental_days")
+
+
 def _valid_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     records = parse_rental_lines(read_lines(spark, inputs, "rental_lines")).where("is_valid")
     return materialize(records.select("line_no", "cnt", *CATEGORY_FIELDS, *READING_FIELDS))
-
-
-def _feature_vector(records: DataFrame) -> tuple[Column, int]:
-    """The `features` expression for the category values that occur in `records`, and its width."""
-    levels = category_levels(records, CATEGORY_FIELDS)
-    blocks = [
-        one_hot(level_index(F.col(name), values, "bigint"), len(values))
-        for name, values in levels.items()
-    ]
-    width = sum(map(len, levels.values())) + len(READING_FIELDS)
-    return F.concat(*blocks, F.array(*READING_FIELDS)).alias("features"), width

@@ -1,11 +1,17 @@
 """Demand regression on rental logs."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from latentframe.plans.rentals import rental_demand_regression, rental_season_index
-from tests import brute_force
+from latentframe.plans.rentals import (
+    rental_demand_regression,
+    rental_season_index,
+    rental_unusual_days,
+)
+from tests import brute_force, odd_tables
 from tests.helpers import STATEMENTS, columns_of, query
 
 
@@ -27,3 +33,37 @@ def test_predictions_equal_a_dense_ridge_fit(spark, request, tables, reports):
 def test_any_field_can_be_indexed(spark, odd, reports):
     assert rental_season_index(spark, odd, field=6).collect() == [("0", 0, 165)]
     assert reports() == ["skipped lines: 5"]
+
+
+def write_rentals(folder, records):
+    """Each record is a date, an hour, a kind of weather and a number of rentals."""
+    lines = [
+        ("area", f"1,{day},1,0,1,{hour},0,5,1,{weather},0,0,0,0,0,{count},{count}")
+        for day, hour, weather, count in records
+    ]
+    numbered = [(number, *line) for number, line in enumerate(lines)]
+    odd_tables.write_file(folder / "rental_lines.parquet", "rental_lines", numbered)
+    return str(folder)
+
+
+def test_a_field_with_ten_thousand_values_is_fitted(spark, tmp_path):
+    level = np.arange(60_000) % 10_000
+    counts = level % 97 + np.arange(60_000) % 7
+    folder = write_rentals(tmp_path, [("2021-01-01", 0, *each) for each in zip(level, counts)])
+
+    # Seven indicators are always 1 and act as one intercept, so the solution has a closed form.
+    train = brute_force.is_train(np.arange(60_000))
+    n, sums = (np.bincount(level[train], each, 10_000) for each in (None, counts[train]))
+    shrunk = n + 0.001 * train.sum()
+    intercept = (sums / shrunk).sum() / (1 / 7 + (n / shrunk).sum())
+    expected = intercept + ((sums - n * intercept) / shrunk)[level[~train]]
+    found = columns_of(rental_demand_regression(spark, folder), "line_no", "prediction")[1]
+    assert_allclose(found, expected, atol=1e-6)
+
+
+def test_a_festival_stands_out_from_like_days(spark, tmp_path):
+    usual = [(f"2021-01-{day:02}", hour, 1, 10) for day in range(1, 17) for hour in (8, 9)]
+    folder = write_rentals(tmp_path, [*usual, ("2021-01-05", 9, 1, 170)])
+    (festival,) = rental_unusual_days(spark, folder).where("is_unusual").collect()
+    assert festival[:4] == ("area", date(2021, 1, 5), 2, 180)
+    assert festival[4:6] == pytest.approx((30.0, 3.75))
