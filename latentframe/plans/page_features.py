@@ -52,6 +52,34 @@ def load_labeled_pages(
     return every_line.select("line_no", "status", *EXAMPLE_FIELDS, "clipped_features")
 
 
+def infer_page_width(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None
+) -> DataFrame:
+    """Load page lines of unknown width, and describe the examples of each number of features.
+
+    Those of the commonest width, the widest on ties, go to the table `examples` and all other lines
+    to `quarantine`. That width is reported; the classifier jobs take it as `n_features`.
+    """
+    folder, lines = output_folder(spark, output), read_lines(spark, inputs, "page_lines")
+    examples = materialize(examples_of(parse_page_lines(lines, None)))
+    width = F.array_size("features").alias("n_features")
+    values = examples.select(width, "label", F.posexplode("features"))
+    columns = values.groupBy("n_features", "pos").agg(
+        F.count("*").alias("n_examples"),
+        F.sum("label").alias("n_positive"),
+        F.avg("col").alias("mean"),
+    )
+    means = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("means")
+    widths = materialize(columns.groupBy("n_features", "n_examples", "n_positive").agg(means))
+    chosen = widths.agg(F.max_by("n_features", F.struct("n_examples", "n_features"))).first()[0]
+
+    write_table(examples.where(width == F.lit(chosen)), folder, "examples")
+    rejected = write_table(rejected_pages(parse_page_lines(lines, chosen)), folder, "quarantine")
+    report.note("chosen number of features", chosen)
+    report.note("quarantined lines", rejected.count())
+    return widths.withColumn("is_chosen", F.col("n_features") == F.lit(chosen))
+
+
 def feature_column_summary(
     spark: SparkSession, inputs: Inputs, *, n_features: int = N_FEATURES
 ) -> DataFrame:

@@ -1,9 +1,13 @@
 """Jobs that train one page classifier and return its parameters or predictions."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latentframe.frames import local_frame
-from latentframe.operators.blocks import Blocks
+from latentframe.operators.blocks import Block, Blocks, map_blocks
 from latentframe.operators.linear import (
     LOGISTIC,
     SVM,
@@ -15,13 +19,14 @@ from latentframe.operators.linear import (
 )
 from latentframe.operators.naive_bayes import NaiveBayes, feature_totals
 from latentframe.operators.scaling import fit_scaler
-from latentframe.operators.trees import fit_tree
+from latentframe.operators.trees import Tree, fit_tree
 from latentframe.sources.inputs import Inputs, table_path
 from latentframe.sources.pages import N_FEATURES, cached_examples, read_examples, stored_examples
 from latentframe.sources.sinks import write_table
 from latentframe.storage import output_folder
 
-MODEL_TABLE = "logistic_model"
+MODEL_TABLES = {"logistic": "logistic_model", "bayes": "naive_bayes_model", "tree": "tree_model"}
+LABELS = {"bayes": "bayes_prediction int", "tree": "tree_leaf int, tree_prediction int"}
 
 
 def logistic_weights(
@@ -94,17 +99,59 @@ def predict_page_labels(
     folder = output_folder(spark, output)
     with cached_examples(spark, inputs, n_features) as blocks:
         model = _fit_standardized(blocks, descent)
-    write_table(model.to_frame(spark).coalesce(1), folder, MODEL_TABLE)
+    write_table(model.to_frame(spark).coalesce(1), folder, MODEL_TABLES["logistic"])
     return score_pages(spark, inputs, model=folder)
 
 
 def score_pages(spark: SparkSession, inputs: Inputs, *, model: str) -> DataFrame:
     """Give every page a probability and a 0/1 prediction by the model saved in a folder."""
-    loaded = LinearModel.from_frame(spark.read.parquet(table_path(model, MODEL_TABLE)))
+    loaded = LinearModel.from_frame(spark.read.parquet(table_path(model, MODEL_TABLES["logistic"])))
     examples = read_examples(spark, inputs, loaded.encoder.width, in_order=True)
     return loaded.transform(examples.drop("category"))
 
 
+def label_pages_from_saved_models(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    depth: int = 5,
+    n_features: int = N_FEATURES,
+) -> DataFrame:
+    """Train naive Bayes and a decision tree, save both, and run `label_pages` on them."""
+    folder, examples = output_folder(spark, output), stored_examples(spark, inputs, n_features)
+    write_table(feature_totals(examples), folder, MODEL_TABLES["bayes"])
+    nodes = fit_tree(examples, depth).to_frame(spark).withColumn("n_features", F.lit(n_features))
+    write_table(nodes.coalesce(1), folder, MODEL_TABLES["tree"])
+    return label_pages(spark, inputs, model=folder)
+
+
+def label_pages(
+    spark: SparkSession, inputs: Inputs, *, model: str, kinds: Sequence[str] = ("bayes", "tree")
+) -> DataFrame:
+    """Label every page by the naive Bayes model, the tree or both that are saved in a folder.
+
+    Pages need as many features as the models were trained on. Ties predict 0.
+    """
+    saved = {kind: spark.read.parquet(table_path(model, MODEL_TABLES[kind])) for kind in kinds}
+    widths = {"bayes": F.max("feature_idx") + 1, "tree": F.max("n_features")}
+    width = saved[kinds[0]].agg(widths[kinds[0]]).first()[0] or 0
+    bayes = NaiveBayes.from_frame(saved["bayes"], width) if "bayes" in kinds else None
+    tree = Tree.from_frame(saved["tree"]) if "tree" in kinds else None
+
+    def predict(block: Block) -> dict[str, np.ndarray]:
+        columns = {}
+        if bayes:
+            columns["bayes_prediction"] = bayes.likeliest_seen_label(block)
+        if tree:
+            columns["tree_leaf"] = tree.leaves(block)
+            columns["tree_prediction"] = (tree.score(block) > 0).astype(int)
+        return columns
+
+    examples = read_examples(spark, inputs, width, in_order=True).where(F.lit(width > 0))
+    return map_blocks(examples.drop("category"), predict, ", ".join(LABELS[kind] for kind in saved))
+
+
 def _fit_standardized(blocks: Blocks, descent: Descent) -> LinearModel:
     return fit_descents(blocks, {descent: Run(descent, fit_scaler(blocks))})[descent]
 

@@ -22,10 +22,11 @@ MISSING = "?"
 EXAMPLE_FIELDS = ["category", "label", "features"]
 
 
-def parse_page_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+def parse_page_lines(lines: DataFrame, n_features: int | None = N_FEATURES) -> DataFrame:
     """Each line's `status`: if 'ok', with `category`, `label` and `features`; else with its text.
 
-    Quotes are removed and protect nothing. A missing feature, written `?`, becomes 0.
+    Quotes are removed and protect nothing. A missing feature, written `?`, becomes 0. Without
+    `n_features`, each line may have any number of features but none.
     """
     # The page text can be long, so only the short tail after the category is looked into.
     head = split_fields(F.col("line"), "\t", limit=CATEGORY_FIELD + 2)
@@ -36,10 +37,11 @@ def parse_page_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFram
         tail=unquote(F.get("head", CATEGORY_FIELD + 1)),
     )
     tail = F.col("tail")
-    values = F.substring_index(tail, "\t", n_features)
-    are_numbers = matches(tail, rf"(?:(?:{NUMBER_PATTERN}|\{MISSING})\t){{{n_features}}}[^\t]*")
-    features = F.split(F.replace(values, F.lit(MISSING), F.lit("0")), "\t").cast("array<double>")
     label = F.substring_index(tail, "\t", -1)
+    values = F.left(tail, F.length(tail) - F.length(label) - 1)
+    repeats = "++" if n_features is None else f"{{{n_features}}}+"
+    are_numbers = matches(tail, rf"(?:(?:{NUMBER_PATTERN}|\{MISSING})\t){repeats}[^\t]*")
+    features = F.split(F.replace(values, F.lit(MISSING), F.lit("0")), "\t").cast("array<double>")
     parsed = with_computed(
         parsed,
         features=F.when(are_numbers, features),
@@ -48,7 +50,7 @@ def parse_page_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFram
     has_features = F.col("features").isNotNull() & is_finite(F.col("features"))
     status = (
         F.when(has_features, F.when(F.col("label").isNull(), "bad_label").otherwise("ok"))
-        .when(F.size(F.split(tail, "\t")) == n_features + 1, "bad_feature")
+        .when(matches(tail, rf"(?:[^\t]*+\t){repeats}[^\t]*"), "bad_feature")
         .otherwise("bad_width")
     )
     is_ok = F.col("status") == "ok"

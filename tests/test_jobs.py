@@ -17,9 +17,10 @@ from tests.helpers import STATEMENTS, assert_matches_sql
 JOBS = all_jobs()
 # The jobs that return rows even without input: one per fold, and the empty factors of an SVD.
 ROWS_WITHOUT_INPUT = {"als_five_fold_validation": 5, "face_truncated_svd": 2501}
+NEED_A_MODEL = {"score_pages", "label_pages", "name_faces"}
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"score_pages"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - NEED_A_MODEL))
 def test_jobs_accept_empty_tables_and_leave_nothing_cached(spark, empty, name):
     short = {"als": Als(iterations=1)} if "als" in (JOBS[name].__kwdefaults__ or {}) else {}
     assert JOBS[name](spark, empty, **short).count() == ROWS_WITHOUT_INPUT.get(name, 0)
