@@ -9,10 +9,10 @@ from numpy.testing import assert_allclose, assert_array_equal
 from latentframe.frames import local_frame
 from latentframe.operators.als import Als
 from latentframe.operators.centres import nearest_centre
-from latentframe.operators.kmeans import fit_centres
+from latentframe.operators.kmeans import fit_centres, fit_kmeans
 from latentframe.plans import segmentation
 from tests import brute_force
-from tests.helpers import columns_of, query
+from tests.helpers import STATEMENTS, columns_of, query
 
 SMALL = Als(rank=4, iterations=2)
 
@@ -72,6 +72,9 @@ def test_exemplars_are_the_nearest_catalogued_members(spark, odd):
     rows = sorted(
         segmentation.movie_cluster_exemplars(spark, odd, n_exemplars=3, als=SMALL).collect()
     )
+    joined = query(odd, STATEMENTS["ratings_with_titles_and_genres"]).to_pylist()
+    described = {row["movie_id"]: (row["title"], row["genres"]) for row in joined}
+    assert [(row.title, row.genres) for row in rows] == [described[row.movie_id] for row in rows]
     centres = {row.cluster: row.centre for row in rows}
     distances = brute_force.distances_to(
         np.array([by_movie[each] for each in listed]), list(centres.values())
@@ -86,7 +89,14 @@ def test_exemplars_are_the_nearest_catalogued_members(spark, odd):
         )
 
 
-def test_cluster_count_sweep_measures_against_the_fitted_mean(spark, odd, reports):
+def test_cluster_count_sweep_measures_against_the_fitted_mean(spark, odd, reports, monkeypatch):
+    fits = []
+
+    def recording(*arguments):
+        fits.extend(fit_kmeans(*arguments))
+        return fits
+
+    monkeypatch.setattr(segmentation, "fit_kmeans", recording)
     by_user, by_movie = brute_force.factorize(*brute_force.usable_ratings(odd)[1:], 0.1, 4, 2)
     users, movies = np.array(list(by_user.values())), np.array(list(by_movie.values()))
     train = brute_force.is_train(list(by_movie))
@@ -97,8 +107,12 @@ def test_cluster_count_sweep_measures_against_the_fitted_mean(spark, odd, report
     }
     rows = segmentation.tune_cluster_count(spark, odd, als=SMALL).collect()
     assert [row.k for row in rows] == [5, 5, 2, 3, 4, 5, 10, 20]
-    for row in rows:
+    for row, fit in zip(rows, fits, strict=True):
         fitted, scored = sets[row.experiment]
+        assert len(fit.centres) == min(row.k, len(fitted))
+        assert_allclose(brute_force.lloyd(fitted, fit.centres), fit.centres, atol=1e-3)
+        nearest = brute_force.distances_to(scored, fit.centres).min(1)
+        assert row.cost == pytest.approx(nearest.sum(), abs=1e-3)
         assert (row.n_fitted, row.n_scored) == (len(fitted), len(scored))
         assert row.baseline_cost == pytest.approx(
             np.square(scored - fitted.mean(0)).sum(), abs=1e-3
