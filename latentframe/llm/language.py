@@ -208,7 +208,8 @@ def _usual_cosines(examples: DataFrame, model: LanguageModel) -> np.ndarray:
             columns = shared.value.nearest(batch["text"])
             yield pa.record_batch(list(columns), ["language", "cosine", "band"])
 
-    measured = examples.select("text").mapInArrow(measure, "language long, cosine double, band long")
+    texts = examples.select("text")
+    measured = texts.mapInArrow(measure, "language long, cosine double, band long")
     cells = measured.where(F.col("language") >= 0).groupBy("language", "band")
     usual, bands = np.zeros_like(model.floors), np.arange(N_BANDS)
     for language, band, mean in cells.agg(F.avg(F.col("cosine").cast("decimal(7, 6)"))).collect():

@@ -139,7 +139,8 @@ def _shared_keys(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         keys, holders, runs = _by_key(keys, holders)
         return pa.table({"key": keys, "node": holders}).take(_in_long_runs(runs))
 
-    dealt = nodes.select("node", "signature").mapInArrow(deal, "part long, keys binary, nodes binary")
+    signatures = nodes.select("node", "signature")
+    dealt = signatures.mapInArrow(deal, "part long, keys binary, nodes binary")
     return dealt.groupBy("part").applyInArrow(keep_shared, "key long, node long")
 
 

@@ -15,7 +15,7 @@ from latentframe.llm.expressions import let, running, text_or_empty
 
 CONTEXT_CHARACTERS = 40
 CONTEXT_WEIGHT = 0.35
-SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double, is_base: boolean>>"
+SPANS = "array<struct<start int, rank int, end int, kind string, score double, is_base boolean>>"
 
 # Words that announce each kind of data, in English, German, French and Spanish.
 SUPPORTING_WORDS = {
@@ -114,7 +114,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 # Fixed layouts, which also match where other digits stand next to the number.
-GROUPED_CARD = r"[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5}"
+GROUPED_CARD = (
+    r"[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5}"
+)
 BRACKETED_PHONE = r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}"
 NATIONAL_PHONE = r"[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ ./-]?[0-9]){8,10}"
 IPV6 = r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,}+"

@@ -40,7 +40,8 @@ def words(text: str | None) -> list[str]:
 
 
 def prose(chance: random.Random, n_words: int, letters: str = "abcdefghiklmnoprstu") -> str:
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words))
+    spelled = (chance.choices(letters, k=chance.randint(2, 7)) for _ in range(n_words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(chance: random.Random, text: str, n_edits: int) -> str:

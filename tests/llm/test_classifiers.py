@@ -122,7 +122,8 @@ def test_odd_texts_get_a_defined_language(spark):
     chance = random.Random(2)
     alphabets = {"latin": "abcde", "greek": "αβγδε", None: "xyz"}
     rows = [(prose(chance, 60, letters), name) for name, letters in list(alphabets.items()) * 20]
-    model = fit_languages(frame(spark, [*rows, (None, "a"), ("1", "b")], "text string, lang string"))
+    rows += [(None, "textless"), ("1", "letterless")]
+    model = fit_languages(frame(spark, rows, "text string, lang string"))
     late_greek = prose(chance, 500, "xyz") + " " + prose(chance, 200_000, "ΑΒΓΔΕ")
     texts = [None, "", "12 ½ 😀", prose(chance, 50, "abcde"), late_greek, "ж"]
     found = identify_language(documents(spark, enumerate(texts)), model).orderBy("doc_id")

@@ -58,7 +58,8 @@ def test_documents_match_brute_force(spark, any_tasks):
 
 
 def test_job_matches_brute_force(spark, small):
-    expected = near_duplicates_by_brute_force(corpora.table(small, "documents", "doc_id", "text"), 4)
+    rows = corpora.table(small, "documents", "doc_id", "text")
+    expected = near_duplicates_by_brute_force(rows, 4)
     assert in_order(jobs.near_duplicate_documents(spark, small).collect()) == in_order(expected)
 
 

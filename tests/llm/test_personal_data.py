@@ -45,9 +45,11 @@ def found_in(spark, texts):
 
 def test_base_spans_match_the_plain_patterns(spark):
     chance = random.Random(1)
-    parts = [*"..@@  -+_(é😀\n", "a", "b.c", "1", "25", "256", "0007", "1.2.3", "+1 555 010 99", CARD]
+    parts = [*"..@@  -+_(é😀\n", "a", "b.c", "1", "25", "256", "0007", "1.2.3"]
+    parts += ["+1 555 010 99", CARD]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(3000)]
-    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "1.2.3." + "0" * 30, "1.2.3." + "9" * 30]
+    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    texts += ["1.2.3." + "0" * 30, "1.2.3." + "9" * 30]
     for text, spans in zip(texts, found_in(spark, texts)):
         assert [(s.kind, s.start, s.end) for s in spans if s.is_base] == base_spans(text), text
 

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,11 +22,10 @@ def base_counts(text):
     return len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def exact_tail(successes, trials, chance=Fraction(1, 20)):
-    terms = (
-        math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(successes + 1)
-    )
-    return float(sum(terms))
+def exact_tail(successes, trials):
+    """For a chance of one in twenty, in whole numbers."""
+    ways = sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(successes + 1))
+    return ways / 20**trials
 
 
 def test_signals_match_plain_counting(spark):
@@ -78,7 +76,8 @@ def test_each_stratum_gets_the_strictest_level_that_its_labels_certify(spark, an
         quality.measure_quality(frame(spark, tried, schema)), levels, "kind"
     )
     verdicts = {(row.text, row.kind): (row.kept, row.broken_rules) for row in judged.collect()}
-    assert [verdicts[row] for row in tried] == [(False, ["symbols"]), *[(True, [])] * 3, (False, [])]
+    expected = [(False, ["symbols"]), *[(True, [])] * 3, (False, [])]
+    assert [verdicts[row] for row in tried] == expected
 
 
 def test_job_keeps_good_documents_and_drops_junk(spark, medium):

@@ -50,6 +50,10 @@ def spans(removed):
     return [(run[0], run[-1] + 1) for run in runs]
 
 
+def plain(row, tokenize):
+    return row[0], row[1], [tuple(span) for span in row.spans], tokenize(row[3])
+
+
 def corpus():
     chance = random.Random(1)
     passage, article, long = prose(chance, 40), prose(chance, 150), prose(chance, 4000)
@@ -69,8 +73,8 @@ def corpus():
 def test_bytes_match_brute_force(spark, any_tasks, length):
     found = remove_repeated_bytes(documents(spark, corpus()), length).collect()
     expected = removed_by_brute_force(corpus(), as_bytes, length)
-    assert in_order((key, n, list(map(tuple, runs)), bytes(rest)) for key, n, runs, rest in found) == (
-        in_order((key, len(all), spans(gone), bytes(kept(all, gone))) for key, all, gone in expected)
+    assert in_order(plain(row, bytes) for row in found) == in_order(
+        (key, len(text), spans(gone), bytes(kept(text, gone))) for key, text, gone in expected
     )
 
 
@@ -78,8 +82,8 @@ def test_bytes_match_brute_force(spark, any_tasks, length):
 def test_passages_match_brute_force(spark, any_tasks, length):
     found = remove_repeated_passages(documents(spark, corpus()), length).collect()
     expected = removed_by_brute_force(corpus(), as_words, length)
-    assert in_order((key, n, list(map(tuple, runs)), words(rest)) for key, n, runs, rest in found) == (
-        in_order((key, len(all), spans(gone), kept(all, gone)) for key, all, gone in expected)
+    assert in_order(plain(row, words) for row in found) == in_order(
+        (key, len(text), spans(gone), kept(text, gone)) for key, text, gone in expected
     )
 
 
@@ -90,12 +94,12 @@ def test_jobs_match_brute_force(spark, small):
         return hashlib.sha256(content).hexdigest()
 
     assert in_order(jobs.repeated_bytes(spark, small).collect()) == in_order(
-        (key, len(all), sum(gone), len(spans(gone)), sha256(bytes(kept(all, gone))))
-        for key, all, gone in removed_by_brute_force(rows, as_bytes, 50)
+        (key, len(text), sum(gone), len(spans(gone)), sha256(bytes(kept(text, gone))))
+        for key, text, gone in removed_by_brute_force(rows, as_bytes, 50)
     )
     assert in_order(jobs.repeated_passages(spark, small).collect()) == in_order(
-        (key, len(all), sum(gone), sha256(" ".join(kept(all, gone)).encode()))
-        for key, all, gone in removed_by_brute_force(rows, as_words, 13)
+        (key, len(text), sum(gone), sha256(" ".join(kept(text, gone)).encode()))
+        for key, text, gone in removed_by_brute_force(rows, as_words, 13)
     )
 
 
