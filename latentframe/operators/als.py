@@ -41,6 +41,7 @@ from latentframe.operators.als_blocks import (
 from latentframe.operators.blocks import Batches, Parts
 from latentframe.operators.factors import Factors
 from latentframe.storage import materialize, persisted
+from latentframe.workers import spare_imported_objects
 
 USER, MOVIE = "user_id", "movie_id"
 PARTNER = {USER: MOVIE, MOVIE: USER}
@@ -278,6 +279,7 @@ class _Side:
         penalties, parts = self._penalties, self._parts
 
         def solver(layout: SimpleNamespace, message: Message) -> pa.RecordBatch:
+            spare_imported_objects()
             solution, equations = solve_block(layout, message, penalties, parts)
             cells = [freeze(value) for value in (solution, *equations.values())]
             return to_batch({"split_id": [None, *equations], "cell": cells}, SOLUTIONS)

@@ -24,6 +24,7 @@ from latentframe.frames import parallelism
 from latentframe.functions.arrow import freeze, thaw, to_batch, to_matrix
 from latentframe.limits import COLLECT_BYTES
 from latentframe.storage import persisted
+from latentframe.workers import spare_imported_objects
 
 BLOCK_VALUES = 4_000_000
 MIN_TASK_VALUES = 250_000
@@ -168,6 +169,7 @@ class Blocks:
         read, schema = self._read, "task int, piece int, cell binary"
 
         def in_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+            spare_imported_objects()
             total = []
             for block in read(batches):
                 total = list(map(combine, total, partial(block))) if total else partial(block)
