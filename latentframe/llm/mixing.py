@@ -3,7 +3,7 @@
 Within a source, documents stand in a line and each covers as much of it as it has expected
 copies. The line is shifted by one random offset, and a document is taken once for every whole
 number that it covers. Each thus gets its expected copies rounded down or up. As the line is
-ordered by size, the words taken from a source miss its target by less than its longest document.
+ordered by size, the words taken from a source miss its target by about one document at most.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from latentframe.functions.columns import array_literal
 from latentframe.llm.expressions import text_or_empty, words_of
 from latentframe.llm.tables import attach, digest, settle
-from latentframe.operators.ordering import with_row_number
+from latentframe.operators.ordering import with_row_number, with_running_totals
 
-OFFSET_STEPS = 2**20
+STEPS_PER_COPY = 2**24
 
 
 @dataclass(frozen=True)
@@ -75,17 +75,18 @@ def _sized(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def _with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """Every document of a source has the same expected copies, so their sum is a multiple."""
+    """Expected copies are summed in whole steps, so no order of addition changes the result."""
     sources = sized.groupBy("stratum", "source").agg(F.sum("size").alias("source_size"))
     targets = _with_targets(_with_weights(settle(sources), mixture.weights), mixture)
-    line = ["size", F.xxhash64("draw", F.lit(mixture.seed)), "key"]
-    lined = with_row_number(sized, "place", line, ["stratum"])
-    lined = attach(lined, targets.select("stratum", "source_size", "target"), ["stratum"])
-
+    aimed = attach(sized, targets.select("stratum", "source_size", "target"), ["stratum"])
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    offset = F.pmod(F.xxhash64("stratum", F.lit(mixture.seed)), F.lit(OFFSET_STEPS)) / OFFSET_STEPS
-    end, start = (F.floor(offset + expected * (F.col("place") - back)) for back in (0, 1))
-    copies = F.least(end - start, F.ceil(expected)).alias("copies")
+    steps, seed = F.round(expected * STEPS_PER_COPY).cast("long"), F.lit(mixture.seed)
+    line = ["size", F.xxhash64("draw", seed), "key"]
+    lined = with_running_totals(aimed, {"covered": steps}, line, ["stratum"])
+
+    offset = F.pmod(F.xxhash64("stratum", seed), F.lit(STEPS_PER_COPY))
+    past_boundary = (offset + F.col("covered") - steps) % STEPS_PER_COPY
+    copies = F.floor((past_boundary + steps) / STEPS_PER_COPY).alias("copies")
     return lined.select("key", "source", "size", "source_size", "target", copies)
 
 
