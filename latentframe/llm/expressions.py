@@ -14,6 +14,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text column with U+FFFD in place of bytes that are not UTF-8, for code that decodes it."""
+    return F.make_valid_utf8(column).alias(column)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, unchanged and in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from latentframe.functions.arrow import to_matrix, to_packed
 from latentframe.llm import arrays
 from latentframe.llm.directions import spherical_kmeans
+from latentframe.llm.expressions import valid_text
 from latentframe.llm.tables import training_sample
 from latentframe.llm.texts import Texts, chunks, code_points
 
@@ -75,7 +76,7 @@ def fit_languages(
     Rows without a label or without a letter are ignored. Without any other row, the model finds
     every text undetermined. The model takes 256 KB per centroid.
     """
-    examples = examples.select("text", F.col(label).cast("string").alias("label"))
+    examples = examples.select(valid_text(), F.col(label).cast("string").alias("label"))
     examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(examples, training.orders)
 
@@ -125,7 +126,7 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
         columns = [pa.array(names[language], pa.string()), cosine, cosine <= floors[language, band]]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "rejected"])
 
-    return verdict("text")
+    return verdict(valid_text())
 
 
 def _counts(texts: Texts, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarray, ...]]:

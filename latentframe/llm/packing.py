@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from latentframe.frames import total
 from latentframe.limits import Limit
 from latentframe.llm.arrays import mix, offsets_of, owners
+from latentframe.llm.expressions import valid_text
 from latentframe.llm.texts import binary_array, chunks
 from latentframe.llm.tokenizing import Encoder
 
@@ -69,7 +70,7 @@ def pack_documents(
 
     rows = docs.select(
         "doc_id",
-        "text",
+        valid_text(),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
         F.monotonically_increasing_id().alias("place"),
     )

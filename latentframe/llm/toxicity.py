@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentframe.llm import arrays
+from latentframe.llm.expressions import valid_text
 from latentframe.llm.string_kernel import StringSvm, SubsequenceKernel
 from latentframe.llm.tables import training_sample
 from latentframe.llm.texts import Texts, Words, chunks, code_points, places_among
@@ -74,7 +75,7 @@ def fit_toxicity(
     Rows with another or no label or without text are ignored, and equal rows count once. Unless
     both labels occur with some letters, every text gets the same score, at most 0.5.
     """
-    known = examples.select("text", F.col(label).cast("int").alias("label"))
+    known = examples.select(valid_text(), F.col(label).cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1))
     sample = training_sample(known, "label", training.max_texts, training.max_bytes).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
@@ -92,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(texts))
 
-    return docs.withColumn(name, toxicity("text"))
+    return docs.withColumn(name, toxicity(valid_text()))
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,29 @@ def test_empty_tables_give_empty_results(spark, no_rows, job):
     assert job(spark, no_rows).collect() == []
 
 
+@pytest.fixture(scope="module")
+def odd_rows(spark, small, tmp_path_factory):
+    """Tables with repeated rows, a null in each column in turn, and text damaged on purpose."""
+    folder = tmp_path_factory.mktemp("odd_rows")
+    for name in ("documents", "labels", "embeddings"):
+        given = spark.read.parquet(f"{small}/{name}.parquet")
+        rows = [tuple(row) for row in given.take(40)]
+        rows += rows[:3] + [(*row[:at], None, *row[at + 1 :]) for at, row in enumerate(rows[:5])]
+        odd = frame(spark, [row[: len(given.columns)] for row in rows], given.schema)
+        if name == "documents":
+            damaged = F.concat(F.left("text", F.lit(90)), F.lit(b"\xff\xc3").cast("string"))
+            odd = odd.withColumn("text", F.when(odd.doc_id == 9, damaged).otherwise(odd.text))
+        odd.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", JOBS.values())
+def test_every_odd_row_gets_a_result(spark, odd_rows, job):
+    rows = job(spark, odd_rows).collect()
+    assert sum(row.asDict().get("start", 0) == 0 for row in rows) == 48
+    assert all(None not in row for row in rows if row[0] is not None)
+
+
 @pytest.mark.parametrize("job", [jobs.source_mix, jobs.personal_data_spans, jobs.quality_verdicts])
 def test_built_in_jobs_run_no_python(spark, small, monkeypatch, job):
     plans, frame_type = [], type(spark.range(0))
