@@ -5,6 +5,7 @@ groups of a few million tokens, and each group is packed by itself.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -36,7 +37,8 @@ def pack_documents(
 
     Returns one row per piece: `doc_id`, `doc_tokens` (with the separator), `start` in the document,
     `ids` (little-endian unsigned 32-bit), `length`, `sequence_id` and `offset` in that sequence.
-    The pieces of a sequence follow each other from 0 without gaps. Sequence ids have gaps.
+    The pieces of a sequence follow each other from 0 without gaps. Sequence ids have gaps, and
+    they repeat from run to run as long as the input is partitioned alike.
 
     `tokenizer_file` is a local `tokenizers` definition. A null or empty text is the separator
     alone. Every row is packed, even if its id is null or repeated. Other columns are ignored, and
@@ -49,9 +51,9 @@ def pack_documents(
     n_groups = max(math.ceil(n_bytes / GROUP_BYTES.of(docs)), 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder, n_seen = None, Counter()
         for batch in batches:
-            encoder, draws = encoder or Encoder(definition.value), _draws(batch)
+            encoder, draws = encoder or Encoder(definition.value), _draws(batch["hash"], n_seen)
             for part in chunks(batch["text"], TOKENIZED_BYTES):
                 ids, offsets = encoder.encode(batch["text"][part])
                 ids = np.insert(ids, offsets[1:], separator_id).astype("<u4", copy=False)
@@ -68,17 +70,14 @@ def pack_documents(
         placed = {"length": lengths, "sequence_id": sequences, "offset": places[:, 1]}
         return pa.table({name: group[name] for name in piece_names} | placed)
 
-    rows = docs.select(
-        "doc_id",
-        valid_text(),
-        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
-        F.monotonically_increasing_id().alias("place"),
-    )
+    row_hash = F.xxhash64("doc_id", "text", F.lit(seed)).alias("hash")
+    rows = docs.select("doc_id", valid_text(), row_hash)
     id_type = docs.select("doc_id").dtypes[0][1]
     piece_names = ["doc_id", "doc_tokens", "start", "ids"]
     piece_schema = f"doc_id {id_type}, doc_tokens long, start long, ids binary"
     pieces = rows.mapInArrow(cut, f"{piece_schema}, draw long")
-    groups = pieces.withColumn("group", F.pmod("draw", F.lit(n_groups))).groupBy("group")
+    group = F.pmod(F.xxhash64("draw", F.spark_partition_id()), F.lit(n_groups))
+    groups = pieces.withColumn("group", group).groupBy("group")
     return groups.applyInArrow(pack, f"{piece_schema}, length long, sequence_id long, offset long")
 
 
@@ -111,12 +110,16 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     return places
 
 
-def _draws(batch: pa.RecordBatch) -> np.ndarray:
-    """A random number per row. Repeated rows also draw on their place, so that they spread out."""
-    draws = batch["draw"].to_numpy()
-    same = np.unique_all(draws)
-    is_repeated = same.counts[same.inverse_indices] > 1
-    return draws ^ mix(batch["place"].to_numpy()).view(np.int64) * is_repeated
+def _draws(hashes: pa.Array, n_seen: Counter) -> np.ndarray:
+    """A random number per row, which differs between the repeats of a row in one task.
+
+    Repeats are counted, so a task that is run again draws alike in whatever order its rows come.
+    """
+    repeats = []
+    for row_hash in hashes.to_pylist():
+        n_seen[row_hash] += 1
+        repeats.append(n_seen[row_hash])
+    return hashes.to_numpy() ^ mix(np.array(repeats, np.int64)).view(np.int64)
 
 
 def _pieces(ids: np.ndarray, doc_tokens: np.ndarray, capacity: int) -> tuple[np.ndarray, dict]:

@@ -179,3 +179,8 @@ def test_packing_job_wastes_little(spark, medium, tokenizer):
     )
     lengths = sequence_lengths(pieces)
     assert max(lengths) <= 2048 and np.mean(lengths) > 0.99 * 2048
+
+
+def test_repeats_of_one_row_are_spread_over_the_groups(spark, tiny_tasks):
+    packed = pack_documents(documents(spark, [(7, "again " * 100)] * 400), tokenizer_file(), 1)
+    assert max(Counter(row.sequence_id >> 32 for row in packed.collect()).values()) < 80
