@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latentframe.llm.tables import attach, settle
-from latentframe.operators.joins import lookup_join
+from latentframe.llm.tables import attach, look_up, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def with_component_id(rows: DataFrame, links: DataFrame, id_column: str) -> Data
     `component_id` is the least id in the component, and `kept` marks the rows that bear it. A row
     without a node is a component by itself.
     """
-    rooted = lookup_join(rows, connected_components(links), ["node"])
+    rooted = look_up(rows, connected_components(links), ["node"], "left")
     rooted = settle(rooted.withColumn("root", F.coalesce("root", "node")))
     groups = rooted.dropna(subset="root").groupBy("root")
     names = groups.agg(F.min(id_column).alias("component_id"), F.count("*").alias("size"))

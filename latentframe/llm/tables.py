@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latentframe.operators.joins import lookup_join
+from latentframe.limits import BROADCAST_BYTES
+from latentframe.operators.joins import LookupStrategy, measured_bytes
 from latentframe.operators.ordering import top_per_group
 from latentframe.storage import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# These operators make many lookups in a row, and Spark frees a broadcast only some time later.
+BROADCASTS_AT_ONCE = 16
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and let Spark free the shuffles that led to them."""
@@ -23,11 +27,19 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def look_up(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed facts to a stored lookup: broadcast if it measures small, else with salts."""
+    is_small = measured_bytes(lookup) <= BROADCAST_BYTES.of(facts) // BROADCASTS_AT_ONCE
+    return LookupStrategy.choose(facts, keys, is_small).join(facts, lookup, how)
+
+
 def attach(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed facts to a costly lookup: broadcast if it measures small, else with salts."""
-    return lookup_join(facts, settle(lookup), keys, how)
+    """`look_up` in a table that is costly to compute, and so is stored first."""
+    return look_up(facts, settle(lookup), keys, how)
 
 
 def digest(content: Column) -> Column:
