@@ -22,12 +22,11 @@ from latentframe.llm.arrays import mix, run_offsets
 from latentframe.llm.cells import pack, unpack
 from latentframe.llm.components import with_component_id
 from latentframe.llm.minhash import MinHash
-from latentframe.llm.tables import attach, digest, settle
-from latentframe.operators.joins import lookup_join
+from latentframe.llm.tables import attach, digest, look_up, settle
 from latentframe.operators.ordering import with_running_totals
 
 # The bytes of text in one block. A task holds two blocks.
-BLOCK_BYTES = Limit("spark.latentframe.llm.blockBytes", 4 * 1024 * 1024)
+BLOCK_BYTES = Limit("spark.latentframe.llm.blockBytes", 1024 * 1024)
 
 INDEX_BYTES_PER_TEXT = 512
 KEYS_PER_PART = 500_000
@@ -74,7 +73,7 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     nodes = settle(nodes.agg(F.min("row").alias("node"), F.count("*").alias("n_rows")))
 
     copied = nodes.where(F.col("n_rows") > 1).select("digest", "node")
-    signed = lookup_join(signed.drop("size", "signature"), copied, ["digest"])
+    signed = look_up(signed.drop("size", "signature"), copied, ["digest"], "left")
     signed = signed.withColumn("node", F.when(F.col("n_shingles") > 0, F.coalesce("node", "row")))
     return with_component_id(signed, _links(rows, nodes, minhash), "doc_id")
 
@@ -98,7 +97,7 @@ def _links(rows: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     homes = attach(members, leaders, ["key"]).groupBy("node").agg(F.min("home").alias("home"))
     candidates = nodes.select("node", "digest", "size").join(homes, "node")
     placed = _in_blocks(candidates.withColumn("clump", F.lit(NO_CLUMP)))
-    texts = lookup_join(rows, placed.select("digest", "node"), ["digest"], "inner")
+    texts = look_up(rows, placed.select("digest", "node"), ["digest"])
     texts = settle(texts.select("node", "text").dropDuplicates(["node"]))
 
     # Every block also gets the homes of its texts, which tie the blocks of a large group together.
@@ -110,7 +109,8 @@ def _links(rows: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     roots = inner_links.groupBy("node").agg(F.min("root").alias("root"))
     labelled = placed.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
     labelled = labelled.select("node", "size", "home", "label", F.col("block").alias("origin"))
-    unsettled = settle(_unsettled_members(attach(members, labelled, ["node"])))
+    regrouped = _in_blocks(_with_clumps(labelled)).drop("size", "home")
+    unsettled = settle(_unsettled_members(look_up(members, regrouped, ["node"])))
     if unsettled.count() == 0:
         return inner_links
     return inner_links.union(_join_tiles(texts, _visits_across_blocks(unsettled), minhash))
@@ -161,33 +161,38 @@ def _in_blocks(nodes: DataFrame) -> DataFrame:
     return settle(placed.withColumn("block", block).drop("filled"))
 
 
+def _with_clumps(nodes: DataFrame) -> DataFrame:
+    """Add `clump`: the label of a component that is large enough for blocks of its own."""
+    sizes = nodes.groupBy("label").agg(F.sum("size").alias("size"))
+    clumps = sizes.where(F.col("size") > BLOCK_BYTES.of(nodes) / 2)
+    clumps = clumps.select("label", F.col("label").alias("clump"))
+    return attach(nodes, clumps, ["label"], "left").fillna({"clump": NO_CLUMP})
+
+
 def _unsettled_members(members: DataFrame) -> DataFrame:
-    """The members of buckets that may hold a pair that is neither compared nor connected."""
+    """The members of buckets that may hold a pair that is neither compared nor connected.
+
+    Buckets that span the same blocks call for the same visits, so they merge into one `span`.
+    """
 
     def varies(column: str) -> Column:
         return F.min(column) < F.max(column)
 
-    buckets = members.groupBy("key").agg((varies("label") & varies("origin")).alias("is_open"))
-    return attach(members, buckets.where("is_open").select("key"), ["key"], "semi")
+    span = F.xxhash64(F.sum_distinct(F.col("block").cast("decimal(28, 0)")))
+    buckets = members.groupBy("key").agg(
+        (varies("label") & varies("origin")).alias("is_open"), span.alias("span")
+    )
+    spans = buckets.where("is_open").select("key", "span")
+    return attach(members, spans, ["key"]).drop("key").distinct()
 
 
 def _visits_across_blocks(members: DataFrame) -> DataFrame:
-    """Send each text to one tile for every block with which it shares a bucket.
-
-    A component that fills blocks by itself is a clump, and its blocks never meet each other.
-    """
-    nodes = members.drop("key").distinct()
-    sizes = nodes.groupBy("label").agg(F.sum("size").alias("size"))
-    clumps = sizes.where(F.col("size") > BLOCK_BYTES.of(members) / 2)
-    clumps = clumps.select("label", F.col("label").alias("clump"))
-    placed = _in_blocks(attach(nodes, clumps, ["label"], "left").fillna({"clump": NO_CLUMP}))
-    members = lookup_join(members, placed.select("node", "clump", "block"), ["node"], "inner")
-
-    present = members.select("key", "clump", "block").toDF("key", "other_clump", "other_block")
+    """Send each text to one tile for every block of its spans, but for those of its own clump."""
+    present = members.select("span", "clump", "block").toDF("span", "other_clump", "other_block")
     present = settle(present.distinct())
-    facing = attach(members, present.drop("other_block").distinct(), ["key"])
+    facing = attach(members, present.drop("other_block").distinct(), ["span"])
     facing = facing.where((F.col("clump") != F.col("other_clump")) | (F.col("clump") == NO_CLUMP))
-    visits = lookup_join(facing, present, ["key", "other_clump"], "inner")
+    visits = look_up(facing, present, ["span", "other_clump"])
     tile = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block"))
     return visits.select(tile.alias("tile"), "node", "label", "origin").distinct()
 
