@@ -19,12 +19,12 @@ from latentframe.llm.mixing import Mixture, plan_mix
 from latentframe.llm.near_duplicates import find_near_duplicates
 from latentframe.llm.packing import pack_documents
 from latentframe.llm.personal_data import RECOGNIZERS, find_personal_data
+from latentframe.llm.sampling import thin_out
 from latentframe.llm.similar_vectors import find_similar_vectors
 from latentframe.llm.suffix_array import remove_repeated_bytes
 from latentframe.llm.suffix_tree import remove_repeated_passages
 from latentframe.llm.tables import attach, settle
 from latentframe.llm.toxicity import ToxicityTraining, fit_toxicity, score_toxicity
-from latentframe.operators.ordering import top_per_group
 from latentframe.sources.inputs import Inputs, locate
 
 SOURCE_MIXTURE = Mixture(weights=(5, 2, 1))
@@ -44,9 +44,8 @@ def is_held_out() -> Column:
 def toxicity_scores(spark: SparkSession, inputs: Inputs, *, threshold: float = 0.7) -> DataFrame:
     """Train the toxicity model on labelled documents and score every document."""
     labels = spark.read.parquet(locate(inputs, "labels")).select("doc_id", "toxic")
-    labels = labels.dropna().where(~is_held_out()).distinct()
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = top_per_group(labels, ["toxic"], order, ToxicityTraining().max_texts).drop("rank")
+    labels = labels.dropna().where(~is_held_out())
+    drawn = thin_out(labels, "toxic", "doc_id", ToxicityTraining().max_texts)
     docs = read_documents(spark, inputs).select("doc_id", "text")
     scored = score_toxicity(docs, fit_toxicity(settle(attach(docs, drawn, ["doc_id"]))), "score")
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -17,7 +17,7 @@ from latentframe.functions.arrow import to_matrix, to_packed
 from latentframe.llm import arrays
 from latentframe.llm.directions import spherical_kmeans
 from latentframe.llm.expressions import valid_text
-from latentframe.llm.tables import training_sample
+from latentframe.llm.sampling import training_sample
 from latentframe.llm.texts import Texts, chunks, code_points
 
 UNDETERMINED = "und"

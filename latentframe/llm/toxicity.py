@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from latentframe.llm import arrays
 from latentframe.llm.expressions import valid_text
+from latentframe.llm.sampling import training_sample
 from latentframe.llm.string_kernel import StringSvm, SubsequenceKernel
-from latentframe.llm.tables import training_sample
 from latentframe.llm.texts import Texts, Words, chunks, code_points, places_among
 
 SENTENCE_END = r"[.!?]\s+|\n"

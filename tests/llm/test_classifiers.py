@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from latentframe.llm import jobs
 from latentframe.llm.language import fit_languages, identify_language, keep_known_languages
+from latentframe.llm.sampling import training_sample
 from latentframe.llm.string_kernel import SubsequenceKernel, _Landmarks
-from latentframe.llm.tables import training_sample
 from latentframe.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, frame, in_order, prose, table
 
