@@ -12,7 +12,7 @@ from latentframe.storage import materialize
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # These operators make many lookups in a row, and Spark frees a broadcast only some time later.
-BROADCASTS_AT_ONCE = 16
+BROADCASTS_AT_ONCE = 8
 
 
 def settle(rows: DataFrame) -> DataFrame:
