@@ -25,7 +25,7 @@ from latentframe.llm.tokenizing import Encoder
 # The bytes of text whose tokens are packed together.
 GROUP_BYTES = Limit("spark.latentframe.llm.packingGroupBytes", 8 * 1024 * 1024)
 
-TOKENIZED_BYTES = 4 * 1024 * 1024
+TOKENIZED_BYTES = 2 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
 ID_BYTES = 4
 
@@ -46,16 +46,18 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast value from task to task, and with it what the encoder remembers.
+    encoder = Encoder(Path(tokenizer_file).read_text("utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
     n_bytes = total(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES)
     n_groups = max(math.ceil(n_bytes / GROUP_BYTES.of(docs)), 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, n_seen = None, Counter()
+        n_seen = Counter()
         for batch in batches:
-            encoder, draws = encoder or Encoder(definition.value), _draws(batch["hash"], n_seen)
+            draws = _draws(batch["hash"], n_seen)
             for part in chunks(batch["text"], TOKENIZED_BYTES):
-                ids, offsets = encoder.encode(batch["text"][part])
+                ids, offsets = shared.value.encode(batch["text"][part])
                 ids = np.insert(ids, offsets[1:], separator_id).astype("<u4", copy=False)
                 row, pieces = _pieces(ids, np.diff(offsets) + 1, capacity)
                 pieces["draw"] = mix(draws[part][row] + pieces["start"]).view(np.int64)

@@ -51,7 +51,8 @@ def code_points(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def places_among(distinct: pa.Array, seen: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Where distinct texts lie in `seen` once the new ones are appended, and those new ones."""
-    places = pc.index_in(distinct, seen).fill_null(-1).to_numpy().copy()
+    found, places = pc.index_in(seen, distinct), np.full(len(distinct), -1)
+    places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
     new = distinct.filter(places < 0)
     places[places < 0] = len(seen) + np.arange(len(new))
     return places, new

@@ -1,6 +1,8 @@
 """Token ids of many texts at once, for code inside tasks."""
 
 import json
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +12,17 @@ from latentframe.llm.arrays import offsets_of, ranges
 from latentframe.llm.texts import Texts, binary_array, chunks, flatten, places_among
 
 REMEMBERED_BYTES = 16 * 1024 * 1024
-ENCODED_BYTES = 64 * 1024
-LAST_WHITE_SPACE = 0x3000
+ENCODED_BYTES = 8 * 1024
+
+# Kinds of characters: a test, and the last code point to try it on.
+WHITE_SPACE, LATIN_LETTERS = (str.isspace, 0x3000), (str.isalpha, 0x24F)
 
 
 class Encoder:
     """Gives exactly the ids of a `tokenizers` definition, without special ids around a text.
 
-    Byte-level BPE never lets a token span a space that follows anything but white space. For such
-    a tokenizer, texts are cut there and each distinct piece is encoded only once.
+    In byte-level BPE no token reaches from a word into the white space or the full stop after it.
+    For such a tokenizer, texts are cut there and each distinct piece is encoded only once.
     """
 
     def __init__(self, definition: str):
@@ -35,11 +39,14 @@ class Encoder:
             return np.concatenate(ids), offsets_of([len(each) for each in ids])
 
         data, offsets = flatten(texts)
-        cuts = _safe_cuts(data, offsets)
+        is_cut = _is_safe_cut(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        known = self._places(pieces.dictionary)[pieces.indices.to_numpy()]
-        counts = np.diff(self._offsets)[known]
-        ids = self._ids[ranges(self._offsets[known], counts)]
+        places, piece = self._places(pieces.dictionary), pieces.indices.to_numpy()
+        starts, ends = self._offsets[places], self._offsets[places + 1]
+        counts = (ends - starts)[piece]
+        ids = self._ids[ranges(starts[piece], counts)]
         return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
 
     def _forget(self) -> None:
@@ -47,14 +54,18 @@ class Encoder:
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _places(self, pieces: pa.Array) -> np.ndarray:
-        """Where distinct pieces are remembered, after encoding those that are new."""
+        """Where distinct pieces are remembered, after encoding those that are new.
+
+        New pieces are strung together wherever their joint is a safe cut, which saves calls.
+        """
         if self._pieces.nbytes > REMEMBERED_BYTES:
             self._forget()
         places, new = places_among(pieces, self._pieces)
-        words = new.cast(pa.large_string())
-        ids = [self._ids_of(words[part].to_pylist()) for part in chunks(words, ENCODED_BYTES)]
+        data, offsets = flatten(new)
+        runs = binary_array(data, offsets[~_is_safe_cut(data)[offsets]]).cast(pa.large_string())
+        ids = [self._ids_of(runs[part].to_pylist()) for part in chunks(runs, ENCODED_BYTES)]
         ids = np.concatenate([self._ids[:0], *ids])
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), flatten(new)[1][1:])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
         self._offsets = np.append(self._offsets, len(self._ids) + ends)
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.append(self._ids, ids)
         return places
@@ -77,7 +88,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or (splitter["add_prefix_space"] or not splitter.get("use_regex", True))
         or any(model.get(option) for option in altering)
         or sum(len(token) == 1 for token in model["vocab"]) < 256
-        or any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in added)
+        or any(each["lstrip"] or each["rstrip"] or each["single_word"] for each in added)
+        or any(re.search(r"[\s.,]", each["content"]) for each in added)
     ):
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
@@ -85,14 +97,21 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of all texts, and the spaces before which no white space can end."""
-    ends_white = np.zeros((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(LAST_WHITE_SPACE + 1))):
-        *before, last = space.encode()
-        ends_white[before[-1] if before else slice(None), last] = True
-    spaces = np.flatnonzero(data[2:] == ord(" "))
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """True before a space or line feed after non-space, and a stop or comma after a letter."""
+    is_space = (data == ord(" ")) | (data == ord("\n"))
+    places = np.flatnonzero((is_space | (data == ord(".")) | (data == ord(",")))[2:]) + 2
+    before = data[places - 2].astype(np.int32) << 8 | data[places - 1]
+    after_space, after_letter = (_endings(*kind)[before] for kind in (WHITE_SPACE, LATIN_LETTERS))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces + 2] = ~ends_white[data[spaces], data[spaces + 1]]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    is_cut[places] = np.where(is_space[places], ~after_space, after_letter)
+    return is_cut
+
+
+def _endings(is_member: Callable[[str], bool], last_code_point: int) -> np.ndarray:
+    """For each pair of bytes, whether UTF-8 text that ends in a certain character may end so."""
+    endings = np.zeros((256, 256), bool)
+    for character in filter(is_member, map(chr, range(last_code_point + 1))):
+        *before, last = character.encode()
+        endings[before[-1] if before else slice(None), last] = True
+    return endings.ravel()

@@ -107,7 +107,7 @@ def assert_same_ids(encoder, tokenizer, texts):
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == expected
 
 
-PARTS = [*" \n\t\x1c\x85\xa0 　'sé😀日1.\0à", "  ", "the", "'ll", "<|endoftext|>"]
+PARTS = [*" \n\t\x1c\x85\xa0 　'sé😀日1.,\0à×", "  ", "the", "'ll", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=6))
