@@ -7,7 +7,7 @@ testing), and the error probability is divided among the strata (Bonferroni). Th
 then Test procedure of Angelopoulos et al. (2021). The ladder never sees the labels.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -87,10 +87,12 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
 
-    def n_characters(pattern: str) -> Column:
-        return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{pattern}+"), 0)))
+    def count(parts: Column) -> Column:
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
+
+        def n_characters(pattern: str) -> Column:
+            return F.length(unusual) - F.length(F.regexp_replace(unusual, f"{pattern}+", ""))
 
-    def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.array_size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -100,13 +102,16 @@ def measure_quality(docs: DataFrame) -> DataFrame:
             "n_lines": F.array_size(lines),
             "n_stutters": F.array_size(F.filter(words, lambda w, at: w == F.get(words, at - 1))),
             "n_capitals": n_characters(r"\p{Lu}"),
-            "n_non_letters": n_characters(r"[^\p{L}\x20\x09-\x0D\p{M}]"),
+            "n_non_letters": n_characters(r"[^\p{L}\p{M}]"),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    signals = let(words_of(text), lambda words: let(lines, lambda found: count(words, found)))
-    return docs.withColumn("signals", signals)
+    parts = F.struct(
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("unusual"),
+    )
+    return docs.withColumn("signals", let(parts, count))
 
 
 def fails_base_checks(signals: Column) -> Column:
@@ -177,27 +182,44 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def _n_repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together; it is skipped where all windows differ."""
+    """Hashes find the windows that may repeat, and only those are compared word by word."""
 
     def window(at: Column) -> Column:
         return F.concat_ws(" ", *[F.get(words, at + step) for step in range(REPEAT_WINDOW)])
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        covered = let(let(F.sort_array(placed), _repeated_starts), _n_covered)
-        has_repeat = F.array_size(F.array_distinct(windows)) < F.array_size(windows)
-        return F.when(has_repeat, covered).otherwise(0)
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(F.sequence(F.lit(0), n_windows - 1), lambda at: hashes[at])
+        has_twins = F.array_size(F.array_distinct(hashes)) < n_windows
+        return F.when(has_twins, let(_with_twins(suspects, window), _n_covered)).otherwise(0)
+
+    n_windows = F.array_size(words) - REPEAT_WINDOW + 1
+    hashes = F.slice(_window_hashes(words, REPEAT_WINDOW), 1, n_windows)
+    return F.when(n_windows > 1, let(hashes, count)).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the window at every word, made from those of two windows of half the width."""
+    if width == 1:
+        return words
+
+    def join(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.array_size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - width // 2), join)
+
 
-    last_start = F.array_size(words) - REPEAT_WINDOW
-    windows = F.transform(F.sequence(F.lit(0), last_start), window)
-    return F.when(last_start > 0, let(windows, count)).otherwise(0)
+def _with_twins(places: Column, key: Callable[[Column], Column]) -> Column:
+    """The places whose key another place also has, in ascending order."""
 
+    def select(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return own["key"].isin(F.get(ordered, at - 1)["key"], F.get(ordered, at + 1)["key"])
 
-def _repeated_starts(ordered: Column) -> Column:
-    def has_twin(window: Column, at: Column) -> Column:
-        return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+        return F.sort_array(F.filter(ordered, has_twin)["place"])
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    keyed = F.transform(places, lambda at: F.struct(key(at).alias("key"), at.alias("place")))
+    return let(F.sort_array(keyed), select)
 
 
 def _n_covered(starts: Column) -> Column:
