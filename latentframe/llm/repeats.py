@@ -6,7 +6,8 @@ anchors in equal places. Only the suffixes that start at anchors are indexed:
 
 1. Documents are dealt into shards. Later copies of a whole text are marked and not indexed.
 2. Shards exchange four bytes per anchor to learn which anchors occur in several texts.
-3. The *segment* of text around each such anchor goes to the index of its group of suffixes.
+3. The *segment* of text around each such anchor goes to the index of its group of suffixes. Of
+   equal segments a shard sends only the earliest, so a passage in every document is no hot key.
 4. The index says how far suffixes agree after and before their anchors. Where the two add up to a
    window, the later document gets a span to remove.
 
@@ -16,7 +17,7 @@ Hashes only decide where suffixes meet; each removal rests on a comparison of th
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import islice
 from typing import Protocol
 
 import numpy as np
@@ -45,7 +46,7 @@ LOW_BITS = np.uint64(0xFFFFFFFF)
 
 ANCHORS = "bucket long, anchors binary, n_texts binary, shard long"
 SHARED = "shard long, anchors binary, is_frequent binary, bucket long"
-SEGMENTS = "group long, doc_id long, home long, start long, lead long, text binary"
+SEGMENTS = "group long, doc_id long, home long, start long, end long, lead long, text binary"
 SPANS = "home long, start long, end long"
 RESULT = (
     "doc_id long, n_rows long, n_tokens long, spans array<struct<start: long, end: long>>, "
@@ -209,29 +210,36 @@ class _Steps:
         return pa.table(cells.append_column("bucket", pa.repeat(bucket["bucket"][0], len(cells))))
 
     def cut_segments(self, shard: pa.Table, shared: pa.Table) -> pa.Table:
-        """The segments around shared anchors. Those of a frequent anchor go window by window."""
+        """The segments around shared anchors. Those of a frequent anchor go window by window.
+
+        A segment that an earlier text of the shard also has is already a span, with an `end`.
+        """
         anchors, source = unpack(shared["anchors"], np.uint32)
         keys = shared["bucket"].to_numpy().astype(np.uint64)[source] << np.uint64(32) | anchors
         is_frequent = unpack(shared["is_frequent"], bool)[0]
         rare_keys, frequent_keys = np.sort(keys[~is_frequent]), np.sort(keys[is_frequent])
-        length, batches = self.windows.length, []
+        length, earliest, spans = self.windows.length, [], []
         for texts, tokens, segments in self._segments(shard):
             keys = self._anchor_keys(segments)
             rare = segments.take(arrays.is_among(keys, rare_keys))
             frequent = segments.take(arrays.is_among(keys, frequent_keys)).single_windows(length)
-            batches.append(self._segment_rows(texts, tokens, rare, self.windows.anchor))
-            batches.append(self._segment_rows(texts, tokens, frequent, length))
-        return pa.Table.from_batches(batches) if batches else pa.table({})
+            for some, shared_length in ((rare, self.windows.anchor), (frequent, length)):
+                rows = self._segment_rows(texts, tokens, some, shared_length)
+                earliest.append(self._earliest([rows], spans))
+        if not earliest:
+            return pa.table({})
+        segments, settled = self._earliest(earliest, spans), pa.table(pa.concat_batches(spans))
+        settled = settled.append_column("group", pc.shift_right(settled["home"], 32))
+        return pa.concat_tables([pa.table(segments), settled], promote_options="default")
 
     def match(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans in one group. Only the earliest of equal segments stays in memory."""
         earliest = []
-        for arrived in batched(batches, BATCHES_AT_ONCE):
-            segments = pa.concat_batches([*earliest, *arrived])
-            same = segments["text"].dictionary_encode().indices.to_numpy()
-            is_later = _is_later(segments["doc_id"].to_numpy(), same)
-            later, earliest = segments.filter(is_later), [segments.filter(~is_later)]
-            yield _span_rows(later, 0, np.diff(self.windows.tokenize(later["text"]).offsets))
+        while arrived := list(islice(batches, BATCHES_AT_ONCE)):
+            rows = pa.concat_batches(arrived)
+            spans = [rows.select(["home", "start", "end"]).drop_null()]
+            earliest = [self._earliest([*earliest, rows.filter(rows["end"].is_null())], spans)]
+            yield from spans
         yield from map(self._match_distinct, earliest)
 
     def remove(self, shard: pa.Table, spans: pa.Table) -> pa.Table:
@@ -278,10 +286,21 @@ class _Steps:
         }
         return pa.record_batch(columns)
 
+    def _earliest(self, batches: list[pa.RecordBatch], spans: list) -> pa.RecordBatch:
+        """The earliest of equal segments. The others repeat it whole, and are added to `spans`."""
+        segments = pa.concat_batches(batches)
+        same = segments["text"].dictionary_encode().indices.to_numpy()
+        is_later = _is_later(segments["doc_id"].to_numpy(), same)
+        later = segments.filter(is_later)
+        spans.append(_span_rows(later, 0, np.diff(self.windows.tokenize(later["text"]).offsets)))
+        return segments.filter(~is_later)
+
     def _match_distinct(self, segments: pa.RecordBatch) -> pa.RecordBatch:
         """All windows of a segment hold its anchor, so the repeated ones form a single span."""
-        tokens = self.windows.tokenize(segments["text"])
-        doc_ids, lead = segments["doc_id"].to_numpy(), segments["lead"].to_numpy()
+        same = np.unique_all(segments["text"].dictionary_encode().indices.to_numpy())
+        distinct = segments.take(same.indices)
+        tokens = self.windows.tokenize(distinct["text"])
+        doc_ids, lead = distinct["doc_id"].to_numpy(), distinct["lead"].to_numpy()
         onward, backward = self.index.compare(tokens, tokens.offsets[:-1] + lead)
         start, end = lead.copy(), lead.copy()
         for before in range(self.windows.length - self.windows.anchor + 1):
@@ -292,6 +311,7 @@ class _Steps:
             repeated = shared[_is_later(doc_ids[shared], same_window)]
             start[repeated] = lead[repeated] - before
             end[repeated] = np.maximum(end[repeated], lead[repeated] + after)
+        start, end = start[same.inverse_indices], end[same.inverse_indices]
         return _span_rows(segments, start, end).filter(end > start)
 
 

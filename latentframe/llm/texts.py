@@ -39,7 +39,10 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Ranges of an array, which may overlap, as binary cells."""
-    return binary_array(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+    lengths = ends - starts
+    parts = bounded_slices(lengths, CHUNK_BYTES)
+    gathered = [data[ranges(starts[part], lengths[part])] for part in parts]
+    return binary_array(np.concatenate([data[:0], *gathered]), offsets_of(lengths))
 
 
 def code_points(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -112,6 +112,15 @@ def test_the_end_of_a_very_long_text_is_searched(spark):
     assert remove_repeated_passages(docs).where("doc_id = 2").first().text == f"{long} "
 
 
+def test_long_runs_of_one_symbol(spark):
+    docs = documents(spark, [(1, "a " * 300_000), (2, "b " + "a " * 400_000)])
+    assert [row.spans for row in sorted(remove_repeated_bytes(docs).collect())] == [
+        [],
+        [(1, 800_002)],
+    ]
+    assert remove_repeated_passages(docs).where("doc_id = 2").first().spans == [(1, 400_001)]
+
+
 def test_texts_are_shuffled_once(spark, small):
     cut = remove_repeated_bytes(spark.read.parquet(f"{small}/documents.parquet"))
     cut.collect()
