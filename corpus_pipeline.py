@@ -8,11 +8,12 @@ the operator of each stage describes, and an empty table passes through all stag
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentframe.llm.jobs import SOURCE_MIXTURE, is_held_out, pack_for_training, read_documents
+from latentframe.llm.jobs import SOURCE_MIXTURE, is_held_out, pack_for_training
 from latentframe.llm.language import fit_languages, keep_known_languages
 from latentframe.llm.mixing import mix_sources
 from latentframe.llm.near_duplicates import drop_near_duplicates
 from latentframe.llm.personal_data import mask_personal_data
+from latentframe.llm.tables import read_documents
 from latentframe.sources.sinks import write_table
 from latentframe.storage import output_folder
 

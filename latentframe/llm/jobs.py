@@ -10,7 +10,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentframe.frames import parallelism
 from latentframe.llm import quality
 from latentframe.llm.expressions import words_of
 from latentframe.llm.language import fit_languages, identify_language
@@ -23,23 +22,12 @@ from latentframe.llm.sampling import thin_out
 from latentframe.llm.similar_vectors import find_similar_vectors
 from latentframe.llm.suffix_array import remove_repeated_bytes
 from latentframe.llm.suffix_tree import remove_repeated_passages
-from latentframe.llm.tables import attach, settle
+from latentframe.llm.tables import attach, read_documents, settle
 from latentframe.llm.toxicity import ToxicityTraining, fit_toxicity, score_toxicity
 from latentframe.sources.inputs import Inputs, locate
-from latentframe.storage import stored_bytes
 
 SOURCE_MIXTURE = Mixture(weights=(5, 2, 1))
 TOKENIZER_NAME = "byte_bpe_50k.json"
-SMALL_FILE_BYTES = 32 * 1024 * 1024
-
-
-def read_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The documents with all columns, spread over the cores if their files are few and small."""
-    docs = spark.read.parquet(locate(inputs, "documents"))
-    files, n_cores = docs.inputFiles(), parallelism(docs)
-    if len(files) < n_cores and all(stored_bytes(spark, file) < SMALL_FILE_BYTES for file in files):
-        return docs.repartition(n_cores, "doc_id")
-    return docs
 
 
 def is_held_out() -> Column:

@@ -2,19 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latentframe.frames import parallelism
 from latentframe.limits import BROADCAST_BYTES
 from latentframe.operators.joins import LookupStrategy, measured_bytes
-from latentframe.storage import materialize
+from latentframe.sources.inputs import Inputs, locate
+from latentframe.storage import materialize, stored_bytes
 
+SMALL_FILE_BYTES = 32 * 1024 * 1024
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # These operators make many lookups in a row, and Spark frees a broadcast only some time later.
 BROADCASTS_AT_ONCE = 8
 
 
+def read_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The documents with all columns, spread over the cores if their files are few and small."""
+    docs = spark.read.parquet(locate(inputs, "documents"))
+    files, n_cores = docs.inputFiles(), parallelism(docs)
+    if len(files) < n_cores and all(stored_bytes(spark, file) < SMALL_FILE_BYTES for file in files):
+        return docs.repartition(n_cores, "doc_id")
+    return docs
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and let Spark free the shuffles that led to them."""
     settings = rows.sparkSession.conf
