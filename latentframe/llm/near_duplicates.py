@@ -26,7 +26,7 @@ from latentframe.llm.tables import attach, digest, look_up, settle
 from latentframe.operators.ordering import with_running_totals
 
 # The bytes of text in one block. A task holds two blocks.
-BLOCK_BYTES = Limit("spark.latentframe.llm.blockBytes", 1024 * 1024)
+BLOCK_BYTES = Limit("spark.latentframe.llm.blockBytes", 2 * 1024 * 1024)
 
 INDEX_BYTES_PER_TEXT = 512
 KEYS_PER_PART = 500_000
