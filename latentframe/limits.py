@@ -29,9 +29,11 @@ COLLECT_BYTES = Limit("spark.latentframe.collectBytes", 64 * 1024 * 1024)
 # The most rows of one join key that one task receives.
 HOT_KEY_ROWS = Limit("spark.latentframe.hotKeyRows", 1_000_000)
 
-# The most rated pairs in one block of a factorization, and the most vectors sent to one block.
+# The most rated pairs in one block of a factorization, and the most vectors sent to one block, by
+# number and by bytes.
 BLOCK_PAIRS = Limit("spark.latentframe.blockPairs", 4_000_000)
 BLOCK_VECTORS = Limit("spark.latentframe.blockVectors", 1_000_000)
+BLOCK_BYTES = Limit("spark.latentframe.blockBytes", 256 * 1024 * 1024)
 
 # The most candidate vectors, and the most query vectors, in one task of a similarity search.
 SHARD_VECTORS = Limit("spark.latentframe.shardVectors", 100_000)

@@ -8,7 +8,8 @@ time. A rating log with a shared guest account or a blockbuster needs more, so t
 - advances several penalties or folds in the same passes.
 
 Pairs are grouped into blocks once per side and cached. Each half-iteration is then one shuffle,
-in which a block sends every other block just the vectors that it needs.
+in which a block sends every other block just the vectors that it needs. Split ids add a second,
+smaller shuffle.
 """
 
 import math
@@ -16,7 +17,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import chain
 from operator import attrgetter
 from types import SimpleNamespace
 
@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from latentframe.frames import local_frame, parallelism
 from latentframe.functions.arrow import freeze, from_runs, thaw, to_batch, to_matrix, to_runs
-from latentframe.limits import BLOCK_PAIRS, BLOCK_VECTORS
+from latentframe.limits import BLOCK_BYTES, BLOCK_PAIRS, BLOCK_VECTORS
 from latentframe.operators.als_blocks import (
     Message,
     error_sums,
@@ -110,7 +110,7 @@ def fit_factors(ratings: DataFrame, penalty: float, als: Als = Als()) -> Factors
 
 def fit_variants(ratings: DataFrame, variants: Sequence[Variant], als: Als = Als()) -> Factors:
     """Fit several models at once. Their position in `variants` is the tables' `variant` column."""
-    with Factorizer.of(ratings, len(variants)) as factorizer:
+    with Factorizer.of(ratings, len(variants), als.rank) as factorizer:
         return factorizer.fit(variants, als)
 
 
@@ -123,9 +123,10 @@ class Factorizer:
 
     @classmethod
     @contextmanager
-    def of(cls, ratings: DataFrame, n_models: int) -> Iterator["Factorizer"]:
-        """Blocks sized for fits of up to `n_models` variants each."""
-        with _blocked(ratings, (USER, MOVIE), n_models) as sides:
+    def of(cls, ratings: DataFrame, n_models: int, rank: int = Als.rank) -> Iterator["Factorizer"]:
+        """Blocks sized for fits of up to `n_models` variants of that `rank` each."""
+        vector_bytes = rank * np.dtype(np.float32).itemsize
+        with _blocked(ratings, (USER, MOVIE), n_models, vector_bytes) as sides:
             yield cls(*sides)
 
     def fit(self, variants: Sequence[Variant], als: Als) -> Factors:
@@ -175,7 +176,9 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
         return pa.table(_addressed(blocks, ids, to_matrix(group["features"])))
 
     vectors = movies.select(MOVIE, F.col("features").cast("array<double>"))
-    with _blocked(ratings, (USER,), n_models=1) as (by_user,):
+    rank = vectors.agg(F.max(F.array_size("features"))).first()[0] or 1
+    vector_bytes = rank * np.dtype(np.float64).itemsize
+    with _blocked(ratings, (USER,), 1, vector_bytes) as (by_user,):
         requests = by_user.layouts.mapInArrow(wanted, from_arrow_schema(WANTED))
         replies = requests.join(vectors.hint("merge"), MOVIE)
         messages = replies.groupBy("block").applyInArrow(as_message, from_arrow_schema(MESSAGES))
@@ -204,7 +207,7 @@ class _Side:
     def relay(self, messages: DataFrame) -> DataFrame:
         """A half-iteration whose solutions are only needed as messages to the other side."""
         if self.n_split_ids:
-            return _messages(self.solve(messages))
+            return self._finish(self._step(messages, iter, SOLUTIONS), _route, MESSAGES)
         return self._step(messages, _route, MESSAGES)
 
     def solve_from_start(self, als: Als) -> DataFrame:
@@ -236,7 +239,8 @@ class _Side:
 
         messages = _messages(partners, _marked).withColumn("is_own", F.lit(False))
         if self.n_split_ids:
-            split = self._solve_split(self._step(_messages(partners), iter, SOLUTIONS))
+            solved = self._step(_messages(partners), iter, SOLUTIONS)
+            split = self._finish(solved.dropna(subset="split_id"))
             messages = messages.union(_messages(split, _marked).withColumn("is_own", F.lit(True)))
         return self._deliver(messages, run, ERRORS)
 
@@ -286,30 +290,43 @@ class _Side:
 
         return solver
 
-    def _finish(self, solved: DataFrame) -> DataFrame:
-        """Replace the partial normal equations of split ids with their solutions."""
+    def _finish(
+        self,
+        solved: DataFrame,
+        then: Callable[[Batches], Batches] = iter,
+        schema: pa.Schema = SOLUTIONS,
+    ) -> DataFrame:
+        """Replace the partial normal equations of split ids with their solutions.
+
+        Split ids are solved in groups that travel to each block as one message. The solutions of
+        whole ids pass through the same shuffle, so `solved` is read once and need not be stored.
+        """
         if not self.n_split_ids:
             return solved
-        solved = materialize(solved)
-        return solved.where(F.col("split_id").isNull()).union(self._solve_split(solved))
-
-    def _solve_split(self, solved: DataFrame) -> DataFrame:
-        """The solutions of the split ids, in groups that travel to each block as one message."""
         penalties, n_blocks = self._penalties, self.n_blocks
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = (zip(batch["split_id"].to_pylist(), thaw(batch["cell"])) for batch in batches)
-            solution = solve_split_owners(chain.from_iterable(shards), penalties, n_blocks)
-            yield to_batch({"split_id": [None], "cell": [freeze(solution)]}, SOLUTIONS)
+        def complete(batches: Batches) -> Iterator[pa.RecordBatch]:
+            equations = {}
+            for batch in batches:
+                yield batch.filter(batch["split_id"].is_null())
+                shards = batch.drop_null()
+                for owner, shard in zip(shards["split_id"].to_pylist(), thaw(shards["cell"])):
+                    equations[owner] = equations.get(owner, 0) + shard
+            if equations:
+                solution = solve_split_owners(equations, penalties, n_blocks)
+                yield to_batch({"split_id": [None], "cell": [freeze(solution)]}, SOLUTIONS)
 
         n_groups = math.ceil(self.n_split_ids / SPLIT_IDS_PER_MESSAGE)
-        shards = solved.where(F.col("split_id").isNotNull())
-        groups = shards.withColumn("group", F.pmod(F.xxhash64("split_id"), F.lit(n_groups)))
-        return groups.groupBy("group").applyInArrow(run, from_arrow_schema(SOLUTIONS))
+        group = F.pmod(F.xxhash64("split_id"), F.lit(n_groups)).cast("int")
+        task = F.when(F.col("split_id").isNull(), F.spark_partition_id()).otherwise(group)
+        gathered = solved.withColumn("task", task).repartitionById(n_blocks, "task").drop("task")
+        return gathered.mapInArrow(lambda rows: then(complete(rows)), from_arrow_schema(schema))
 
 
 @contextmanager
-def _blocked(ratings: DataFrame, owners: Sequence[str], n_models: int) -> Iterator[list[_Side]]:
+def _blocked(
+    ratings: DataFrame, owners: Sequence[str], n_models: int, vector_bytes: int
+) -> Iterator[list[_Side]]:
     """Merge repeated pairs and cache them in blocks of bounded size, once per owner column."""
     part = F.col("part") if "part" in ratings.columns else F.lit(0)
     complete = ratings.dropna(subset=[USER, MOVIE, "rating"])
@@ -320,7 +337,7 @@ def _blocked(ratings: DataFrame, owners: Sequence[str], n_models: int) -> Iterat
     )
     with ExitStack() as caches:
         with persisted(pairs):
-            blocking = _Blocking.of(pairs, n_models)
+            blocking = _Blocking.of(pairs, n_models, vector_bytes)
             placed = blocking.place(blocking.place(pairs, USER), MOVIE)
             layouts = [
                 caches.enter_context(persisted(_layouts(placed, owner, blocking.n_blocks)))
@@ -341,9 +358,10 @@ class _Blocking:
     shards: dict[str, list[tuple[int, int]]]
 
     @classmethod
-    def of(cls, pairs: DataFrame, n_models: int) -> "_Blocking":
+    def of(cls, pairs: DataFrame, n_models: int, vector_bytes: int) -> "_Blocking":
         n_pairs, capacity = pairs.count(), BLOCK_PAIRS.of(pairs)
-        max_partners = max(BLOCK_VECTORS.of(pairs) // n_models, 2)
+        max_vectors = min(BLOCK_VECTORS.of(pairs), BLOCK_BYTES.of(pairs) // vector_bytes)
+        max_partners = max(max_vectors // n_models, 2)
         max_degree = max(max_partners // 2, n_pairs // MAX_SPLIT_IDS)
         shards = {USER: [], MOVIE: []}
         if n_pairs > max_degree:

@@ -6,7 +6,7 @@ Vectors of several models are stacked as (model, id, factor). They may arrive in
 but all sums are made in double precision, whether an owner is split or not.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -100,12 +100,9 @@ def solve_block(
 
 
 def solve_split_owners(
-    shards: Iterable[tuple[int, np.ndarray]], penalties: np.ndarray, n_blocks: int
+    totals: Mapping[int, np.ndarray], penalties: np.ndarray, n_blocks: int
 ) -> SimpleNamespace:
-    """Add up some split owners' normal equations and solve them. Every block gets the result."""
-    totals = {}
-    for owner, shard in shards:
-        totals[owner] = totals.get(owner, 0) + shard
+    """Solve the summed normal equations of some split owners. Every block gets the result."""
     equations = np.stack(list(totals.values()), axis=1)
     counts = equations[..., 0, -1].astype(np.int64)
     ridge = penalties[:, None] * np.maximum(counts, 1)

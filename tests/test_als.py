@@ -6,6 +6,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from latentframe.frames import local_frame
+from latentframe.limits import BLOCK_BYTES
 from latentframe.operators.als import Als, Factorizer, Variant, fit_factors, fit_variants
 from latentframe.operators.factors import Factors, predict_pairs, prepare_predictions, recommend
 from latentframe.plans.factor_scoring import solve_user_factors
@@ -90,6 +91,37 @@ def test_splitting_ids_does_not_change_the_factors(spark, odd, request):
     assert_allclose(fitted()[1], whole[1], atol=1e-5, rtol=0)
 
 
+def test_split_ids_cost_no_further_checkpoint(spark, odd, request, monkeypatch):
+    stored, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        stored.append(rows)
+        return checkpoint(rows)
+
+    def split_ids_and_checkpoints():
+        with Factorizer.of(read_ratings(spark, odd).where(is_usable()), 1) as factorizer:
+            stored.clear()
+            factorizer.fit([Variant(0.1)], SMALL)
+            return factorizer.by_user.n_split_ids + factorizer.by_movie.n_split_ids, len(stored)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    assert split_ids_and_checkpoints() == (0, 3)
+    request.getfixturevalue("tight_limits")
+    n_split_ids, n_checkpoints = split_ids_and_checkpoints()
+    assert n_split_ids > 0 and n_checkpoints == 3
+
+
+def test_blocks_shrink_as_vectors_grow(spark, odd, request):
+    def n_blocks(rank):
+        with Factorizer.of(read_ratings(spark, odd).where(is_usable()), 1, rank) as factorizer:
+            return factorizer.by_user.n_blocks
+
+    spark.conf.set(BLOCK_BYTES.setting, 16_000)
+    request.addfinalizer(lambda: spark.conf.unset(BLOCK_BYTES.setting))
+    assert n_blocks(rank=100) > n_blocks(rank=2) == 2
+
+
 def test_errors_summed_in_blocks_equal_those_of_single_ratings(spark, odd, any_limits):
     lines, users, movies, ratings = brute_force.usable_ratings(odd)
     log = read_ratings(spark, odd).where(is_usable())
