@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from latentframe.frames import collect_bounded
 from latentframe.functions.columns import array_literal
+from latentframe.operators.joins import lookup_join
 from latentframe.operators.ordering import with_row_number
 from latentframe.storage import materialize
 
@@ -29,6 +30,17 @@ def with_category_index(values: DataFrame, column: str) -> DataFrame:
     return numbered.withColumn("category_index", F.col("category_index") - 1)
 
 
+def with_one_hot(rows: DataFrame, column: str) -> DataFrame:
+    """Add `category_index` and the indicator vector `one_hot` to a stored table.
+
+    The index is joined, not collected, so there may be any number of values. Null gives nulls.
+    """
+    index = category_index(rows.where(F.col(column).isNotNull()), column)
+    index = materialize(index.select(column, F.col("category_index").cast("int")))
+    indexed = lookup_join(rows, index, [column]).select(*rows.columns, "category_index")
+    return indexed.withColumn("one_hot", one_hot(F.col("category_index"), index.count()))
+
+
 def category_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     """For each of some equally typed columns, its values in ascending order with their counts."""
     values = rows.select(F.posexplode(F.array(*columns))).where(F.col("col").isNotNull())

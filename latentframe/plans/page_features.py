@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from latentframe import report
 from latentframe.frames import local_frame
 from latentframe.functions.vectors import clip_negative, equal_up_to_sign
-from latentframe.operators.categories import category_levels, level_index, one_hot
+from latentframe.operators.categories import with_one_hot
 from latentframe.operators.decomposition import Scatter, narrow_svd
 from latentframe.operators.scaling import column_summary, fit_scaler
 from latentframe.sources.inputs import Inputs
@@ -105,11 +105,7 @@ def page_category_one_hot(
 ) -> DataFrame:
     """Number the page categories in byte order, and give each example its full indicator vector."""
     numbered = read_examples(spark, inputs, n_features, in_order=True)
-    examples = materialize(numbered.select("line_no", "category"))
-    levels = list(category_levels(examples, ["category"])["category"])
-    index = level_index(F.col("category"), levels, "string")
-    indexed = examples.withColumn("category_index", index)
-    return indexed.withColumn("one_hot", one_hot(F.col("category_index"), len(levels)))
+    return with_one_hot(materialize(numbered.select("line_no", "category")), "category")
 
 
 def pca_svd_agreement(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latentframe.frames import local_frame
 from latentframe.functions import rates, text, vectors
 from latentframe.functions.vectors import vector_literal
-from latentframe.operators.categories import level_index, one_hot
+from latentframe.operators.categories import MAX_LEVELS, level_index, one_hot, with_one_hot
 
 
 @pytest.fixture
@@ -78,3 +78,11 @@ def test_percentages_round_half_up(value_of, part, whole, expected):
 )
 def test_one_hot_keeps_every_level(value_of, value, expected):
     assert value_of(one_hot(level_index(F.lit(value), "abc", "string"), 3)) == expected
+
+
+def test_joined_one_hot_takes_more_values_than_a_model_may_have(spark):
+    values = spark.range(MAX_LEVELS + 2).selectExpr("id", "nullif(-id, 0) AS value")
+    encoded = with_one_hot(values, "value").where("id < 2").orderBy("id")
+    width, place = F.array_size("one_hot"), F.array_position("one_hot", 1.0)
+    found = encoded.select("category_index", width, place)
+    assert found.collect() == [(None, None, None), (MAX_LEVELS, MAX_LEVELS + 1, MAX_LEVELS + 1)]
