@@ -2,14 +2,15 @@
 
 Between unit vectors, a least cosine is a greatest distance. Pivots split the sphere into cells,
 and every vector lives in the cell of its nearest pivot. The line between two vectors of different
-cells crosses the plane that parts those cells, so by the triangle inequality one of a close pair
-lies within half the distance of that plane. Each vector visits just the cells to whose plane it is
-that close, and each cell compares its residents with its visitors, independently of the others.
+cells crosses the plane that parts those cells, so by the triangle inequality their distances from
+that plane add up to at most that greatest distance. It is divided between the two sides of each
+plane, and one vector of a close pair must lie within its side's part. Such vectors visit the other
+cell, and each cell compares its residents with its visitors, independently of the others.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ SAMPLE_VALUES = 8_000_000
 SAMPLES_PER_PIVOT = 16
 VALUES_AT_ONCE = 1_000_000
 
+# Ways to divide the distance between the sides of a plane, and the vectors they are tried on.
+SHARES = (0.5, 0.75, 1.0)
+TRIAL_VECTORS = 256
+
 # Cells are decided on multiples of this step. Their dot products are exact in double precision,
 # so every task on every machine decides alike.
 GRID = 2.0**-20
@@ -52,7 +57,7 @@ def find_similar_vectors(
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and vectors of different lengths are never linked. Every row counts, even if its id is null or
     repeated. Other columns are ignored, and an empty table gives an empty result. Vectors without
-    any cluster structure visit most cells, so the work for them is close to quadratic.
+    any cluster structure visit half of all cells, so the work for them is quadratic.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine lies between -1 and 1")
@@ -77,29 +82,45 @@ def find_similar_vectors(
 
 @dataclass(frozen=True)
 class Cells:
-    """The cells of some pivots, and the distance from a boundary within which it is crossed."""
+    """The cells of some pivots, and the distance within which their boundaries are crossed.
+
+    Of two cells, one crosses within a `share` of `radius` and the other within the rest. Halves
+    suit vectors that keep clear of boundaries. With all on one side, no pair is compared twice.
+    """
 
     pivots: np.ndarray
-    reach: float
+    radius: float
+    share: float = 0.5
 
     @classmethod
     def around(cls, sample: np.ndarray, n_cells: int, min_cosine: float) -> "Cells":
         """Cells around cluster centres of a sample of unit vectors."""
         radius = math.sqrt(2 - 2 * min_cosine + 2 * ROUNDING) + GRID * math.sqrt(sample.shape[1])
-        return cls(_on_grid(spherical_kmeans(sample, n_cells), sample.shape[1]), radius / 2)
+        return cls(_on_grid(spherical_kmeans(sample, n_cells), sample.shape[1]), radius)
+
+    def tuned_to(self, units: np.ndarray) -> "Cells":
+        """The same cells with the share under which some vectors make the fewest visits."""
+        choices = (replace(self, share=share) for share in SHARES)
+        return min(choices, key=lambda cells: cells.locate(units)[1].sum())
 
     def locate(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own cell, and for every cell whether the vector visits it."""
         closeness = _on_grid(units, self.pivots.shape[1]) @ self.pivots.T
         home, squares = closeness.argmax(axis=1), np.square(self.pivots).sum(axis=1)
         apart = np.sqrt(squares[home, None] + squares - 2 * self.pivots[home] @ self.pivots.T)
-        return home, closeness.max(axis=1, keepdims=True) - closeness <= self.reach * apart
+        reach = self._reach(home[:, None], np.arange(len(self.pivots)))
+        return home, closeness.max(axis=1, keepdims=True) - closeness <= reach * apart
 
     def crosses(self, units: np.ndarray, home: int, others: np.ndarray) -> np.ndarray:
         """For residents of one cell, whether each visits each of some other cells."""
         normals = self.pivots[home] - self.pivots[others]
         margins = _on_grid(units, self.pivots.shape[1]) @ normals.T
-        return margins <= self.reach * np.sqrt(np.square(normals).sum(axis=1))
+        return margins <= self._reach(home, others) * np.sqrt(np.square(normals).sum(axis=1))
+
+    def _reach(self, home: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        """Cells take the larger part in turn, so that each gets about as many visitors."""
+        has_share = (home < others) ^ ((home + others) % 2 == 1)
+        return self.radius * np.where(has_share, self.share, 1 - self.share)
 
 
 def _range_join(nodes: DataFrame, min_cosine: float) -> DataFrame:
@@ -108,9 +129,7 @@ def _range_join(nodes: DataFrame, min_cosine: float) -> DataFrame:
     width = width or 1
     most_cells = max(SAMPLE_VALUES // (SAMPLES_PER_PIVOT * width), 1)
     n_cells = min(n_nodes // CELL_VECTORS.of(nodes) + 1, most_cells)
-    drawn = nodes.orderBy("digest").limit(n_cells * SAMPLES_PER_PIVOT).select("vector").toArrow()
-    sample = [_on_grid(unit_rows(values), width) for _, values in _by_length(drawn)]
-    cells = Cells.around(np.concatenate(sample or [np.ones((1, 1))]), n_cells, min_cosine)
+    cells = _choose_cells(nodes, n_cells, width, min_cosine)
     shared_cells = nodes.sparkSession.sparkContext.broadcast(cells)
 
     def list_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +152,27 @@ def _range_join(nodes: DataFrame, min_cosine: float) -> DataFrame:
     )
 
 
+def _choose_cells(nodes: DataFrame, n_cells: int, width: int, min_cosine: float) -> Cells:
+    """Fit pivots to a bounded sample, and tune the cells on further vectors, which fit less well.
+
+    Both choices decide only where vectors meet, never which are linked.
+    """
+
+    def units(rows: pa.Table) -> np.ndarray:
+        parts = [_on_grid(unit_rows(values), width) for _, values in _by_length(rows)]
+        return np.concatenate(parts or [np.eye(1, width)])
+
+    n_fitted = n_cells * SAMPLES_PER_PIVOT
+    drawn = nodes.orderBy("digest").limit(n_fitted + TRIAL_VECTORS).select("vector").toArrow()
+    cells = Cells.around(units(drawn[:n_fitted]), n_cells, min_cosine)
+    return cells.tuned_to(units(drawn[n_fitted:]))
+
+
 def _in_tiles(located: DataFrame, n_cells: int, width: int) -> DataFrame:
     """Cut each cell into a grid: residents are dealt over its rows, visitors over its columns.
 
-    Every vector also visits its own cell, where it meets the other residents.
+    Every vector also visits its own cell, where it meets the other residents. In the tile where
+    it is both resident and visitor, one row serves for both.
     """
     visits = located.withColumn("cell", F.explode("cells")).drop("cells")
     at_home = F.count_if(F.col("cell") == F.col("home"))
@@ -155,9 +191,11 @@ def _in_tiles(located: DataFrame, n_cells: int, width: int) -> DataFrame:
     residents = located.drop("cells").withColumn("cell", F.col("home"))
     residents = residents.withColumns({"row": own(n_rows), "column": every(n_columns)})
     visitors = visits.withColumns({"row": every(n_rows), "column": own(n_columns)})
-    sides = residents.withColumn("is_resident", F.lit(True))
-    sides = sides.unionByName(visitors.withColumn("is_resident", F.lit(False)))
-    return sides.withColumn("length", F.array_size("vector"))
+    visitors = visitors.where((F.col("cell") != F.col("home")) | (F.col("row") != own(n_rows)))
+    is_both = F.col("column") == own(n_columns)
+    residents = residents.withColumns({"is_resident": F.lit(True), "is_visitor": is_both})
+    visitors = visitors.withColumns({"is_resident": F.lit(False), "is_visitor": F.lit(True)})
+    return residents.unionByName(visitors).withColumn("length", F.array_size("vector"))
 
 
 class _Tile:
@@ -167,13 +205,14 @@ class _Tile:
         self._cells, self._cell = cells, rows["cell"][0].as_py()
         self._values = _rescaled(to_matrix(rows["vector"]))
         self._units = unit_rows(self._values)
-        self._node, self._weight, self._home, self._is_resident = (
-            rows[name].to_numpy() for name in ("node", "weight", "home", "is_resident")
+        self._node, self._weight, self._home, self._is_resident, self._is_visitor = (
+            rows[name].to_numpy()
+            for name in ("node", "weight", "home", "is_resident", "is_visitor")
         )
 
     def join(self, min_cosine: float) -> pa.Table:
         n_links, roots = np.zeros(len(self._node), np.int64), np.arange(len(self._node))
-        residents, visitors = np.flatnonzero(self._is_resident), np.flatnonzero(~self._is_resident)
+        residents, visitors = np.flatnonzero(self._is_resident), np.flatnonzero(self._is_visitor)
         columns, size = self._units[residents].T, VALUES_AT_ONCE // (len(residents) + 1) + 1
         for some in np.split(visitors, range(size, len(visitors), size)):
             cosines = (self._units[some] @ columns).ravel()

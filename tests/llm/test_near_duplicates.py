@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from latentframe.frames import local_frame
-from latentframe.llm import jobs, near_duplicates
+from latentframe.llm import jobs, near_duplicates, similar_vectors
 from latentframe.llm.components import connected_components
 from latentframe.llm.directions import unit_rows
 from latentframe.llm.minhash import MinHash
@@ -168,3 +168,18 @@ def test_clustered_vectors_visit_few_cells():
     units = unit_rows(topics[chance.integers(40, size=4000)] + 0.7 * chance.normal(size=(4000, 64)))
     visits = Cells.around(units[:1024], 64, 0.9).locate(units)[1]
     assert visits.sum(axis=1).mean() < 6
+
+
+def test_unclustered_vectors_visit_half_the_cells_evenly():
+    units = unit_rows(np.random.default_rng(10).normal(size=(4000, 64)))
+    cells = Cells.around(units[:1024], 64, 0.9).tuned_to(units[1024:1280])
+    visits = cells.locate(units[1280:])[1]
+    assert visits.mean() < 0.52 and visits.mean(axis=0).max() < 0.6
+
+
+@pytest.mark.parametrize("share", similar_vectors.SHARES)
+def test_every_share_counts_each_link_once(spark, tiny_tasks, monkeypatch, share):
+    monkeypatch.setattr(similar_vectors, "SHARES", (share,))
+    rows = list(enumerate(np.random.default_rng(11).integers(-3, 4, (200, 3)).tolist()))
+    found = find_similar_vectors(local_frame(spark, rows, "vec_id long, embedding array<int>"))
+    assert in_order(found.collect()) == in_order(similar_vectors_by_brute_force(rows, 0.9))
