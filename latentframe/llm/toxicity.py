@@ -25,6 +25,8 @@ SCORED_BYTES = 4 * 1024 * 1024
 LONGEST_SPAN = 24
 FEWEST_SPACED_LETTERS = 4
 WORST_SPANS = 2
+# A span with this margin is beyond doubt, and needs no second one to confirm it.
+CLEAR_MARGIN = 1.5
 
 CUE_LENGTHS = range(4, 10)
 CUE_DEVIATIONS = 3.0
@@ -60,7 +62,7 @@ class ToxicityModel:
             spans = _Spans.of(texts[part])
             places, new = places_among(spans.vocabulary, seen)
             seen, margins = pa.concat_arrays([seen, new]), np.append(margins, self.svm.margins(new))
-            evidence[part] = _worst(margins[places][spans.ids], spans.offsets)
+            evidence[part] = _confirmed(_worst(margins[places][spans.ids], spans.offsets))
         return _logistic((evidence * self.calibration[:-1]).sum(axis=1) + self.calibration[-1])
 
 
@@ -178,7 +180,8 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining) -> T
         clean = np.concatenate([hardest, clean])
         svm = _fit_witnesses(spans.vocabulary, toxic, n_toxic, clean, n_clean, training)
         margins = svm.margins(spans.vocabulary)
-    return ToxicityModel(svm, _calibrate(_worst(margins[spans.ids], by_text.offsets), is_toxic))
+    evidence = _worst(margins[spans.ids], by_text.offsets).clip(max=1)
+    return ToxicityModel(svm, _calibrate(evidence, is_toxic))
 
 
 def _find_cues(spans: _Spans, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -256,17 +259,25 @@ def _highest(values: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.nda
 
 
 def _worst(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The highest margins of each text, held between -1 and 1. A missing span counts as -1."""
+    """The highest margins of each text, but at least -1. A missing span counts as -1."""
     worst = np.full((len(offsets) - 1, WORST_SPANS), -1.0)
     suspects = np.flatnonzero(margins > -1)
     text = np.searchsorted(offsets, suspects, "right") - 1
     values = margins[suspects][np.lexsort((-margins[suspects], text))]
     rank = np.arange(len(text)) - np.searchsorted(text, text)
     kept = rank < WORST_SPANS
-    worst[text[kept], rank[kept]] = np.minimum(values[kept], 1)
+    worst[text[kept], rank[kept]] = values[kept]
     return worst
 
 
+def _confirmed(worst: np.ndarray) -> np.ndarray:
+    """Margins of at most 1, among which a clear insult also stands in for the other spans.
+
+    Training texts that each hold several insults would otherwise make a single one harmless.
+    """
+    return worst.clip(np.interp(worst[:, :1], (1, CLEAR_MARGIN), (-1, 1)), 1)
+
+
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, with a weak pull to zero for separable data."""
     points = np.column_stack([evidence, np.ones(len(evidence))])

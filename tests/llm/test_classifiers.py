@@ -84,6 +84,15 @@ def test_toxicity_on_held_out_documents(spark, medium):
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 
 
+def test_one_insult_is_enough_though_training_texts_hold_several(spark, medium):
+    docs, labels = (spark.read.parquet(f"{medium}/{it}.parquet") for it in ("documents", "labels"))
+    examples = docs.join(labels, "doc_id")
+    clean = examples.where("toxic = 0 AND lang = 'en'").orderBy("doc_id").first().text
+    texts = [clean, f"{clean} What an idiot.", "you are scum"]
+    unchanged, *insulting = scores_of(spark, fit_toxicity(examples), texts)
+    assert unchanged < 0.3 and min(insulting) > 0.7
+
+
 def test_held_out_labels_change_no_prediction(spark, small, tmp_path):
     held_out, changed = jobs.is_held_out(), str(tmp_path)
     for name, column, wrong in [("labels", "toxic", 1), ("documents", "lang", "xx")]:
