@@ -61,6 +61,17 @@ def tight_limits(spark) -> Iterator[None]:
         spark.conf.unset(limit.setting)
 
 
+@pytest.fixture
+def set_limit(spark, request) -> Callable[[limits.Limit, int], None]:
+    """Sets a limit for the rest of the test."""
+
+    def change(limit: limits.Limit, value: int) -> None:
+        spark.conf.set(limit.setting, value)
+        request.addfinalizer(lambda: spark.conf.unset(limit.setting))
+
+    return change
+
+
 @pytest.fixture(params=["default_limits", "tight_limits"])
 def any_limits(request) -> None:
     """Runs a test once on each physical strategy."""
