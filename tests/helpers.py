@@ -1,6 +1,8 @@
 """Reading input tables without Spark, and comparing results."""
 
 import math
+import tracemalloc
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,15 @@ def text_lines(folder: Path) -> list[str]:
     ]
 
 
+def with_peak_bytes(function: Callable, *arguments: object) -> tuple[object, int]:
+    """The result of a call, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def assert_matches_sql(result: DataFrame, job_name: str, folder: str) -> None:
     assert_same_rows(result.toArrow(), query(folder, STATEMENTS[job_name]))
 
