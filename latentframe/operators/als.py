@@ -48,7 +48,7 @@ PARTNER = {USER: MOVIE, MOVIE: USER}
 MIN_BLOCK_PAIRS = 10_000
 MAX_SPLIT_IDS = 1_000_000
 SPLIT_IDS_PER_MESSAGE = 32
-ROUTED_BYTES = 64 * 1024 * 1024
+ROUTED_BYTES = 4 * 1024 * 1024
 # Small iterations share a checkpoint, up to this number and this many shuffled bytes.
 CHECKPOINT_ITERATIONS = 3
 CHECKPOINT_BYTES = 512 * 1024 * 1024
