@@ -53,6 +53,9 @@ ROUTED_BYTES = 4 * 1024 * 1024
 CHECKPOINT_ITERATIONS = 3
 CHECKPOINT_BYTES = 512 * 1024 * 1024
 
+# What a task makes of its solutions. As a step of its own, it would start a second Python worker.
+Then = Callable[[Batches], Batches]
+
 MESSAGES = pa.schema({"block": pa.int32(), "ids": pa.binary(), "vectors": pa.binary()})
 SOLUTIONS = pa.schema({"split_id": pa.int64(), "cell": pa.binary()})
 WANTED = pa.schema({"block": pa.int32(), MOVIE: pa.int64()})
@@ -138,9 +141,10 @@ class Factorizer:
         user_tables, movie_tables = [], []
         for turn, number in self._turns(variants, als):
             movies = self._fit_movies(turn, als)
-            users = self.by_user.fitting(turn).solve(_messages(movies))
-            user_tables.append(_table(users, USER, np.float32).withColumn("variant", number))
-            movie_tables.append(_table(movies, MOVIE, np.float32).withColumn("variant", number))
+            users = self.by_user.fitting(turn).solve(_messages(movies), _vector_rows, VECTORS)
+            movies = movies.mapInArrow(_vector_rows, from_arrow_schema(VECTORS))
+            user_tables.append(_table(users, USER).withColumn("variant", number))
+            movie_tables.append(_table(movies, MOVIE).withColumn("variant", number))
         return Factors(reduce(DataFrame.union, user_tables), reduce(DataFrame.union, movie_tables))
 
     def errors(self, variants: Sequence[Variant], als: Als) -> DataFrame:
@@ -171,11 +175,13 @@ class Factorizer:
         iteration_bytes = max(n_sent, 1) * len(variants) * _vector_bytes(als.rank)
         stride = min(max(CHECKPOINT_BYTES // iteration_bytes, 1), CHECKPOINT_ITERATIONS)
         movies = by_movie.solve_from_start(als)
+        to_users = by_movie.solve_from_start(als, _route, MESSAGES)
         for done in range(1, als.iterations, stride):
-            to_movies = by_user.relay(_messages(movies))
+            to_movies = by_user.relay(to_users)
             for _ in range(1, min(stride, als.iterations - done)):
                 to_movies = by_user.relay(by_movie.relay(to_movies))
             movies = materialize_step(by_movie.solve(to_movies))
+            to_users = _messages(movies)
         return movies
 
 
@@ -202,8 +208,9 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
         requests = by_user.layouts.mapInArrow(wanted, from_arrow_schema(WANTED))
         replies = requests.join(vectors.hint("merge"), MOVIE)
         messages = replies.groupBy("block").applyInArrow(as_message, from_arrow_schema(MESSAGES))
-        users = replace(by_user, variants=[Variant(penalty)], precision=np.float64).solve(messages)
-        return _table(users, USER, np.float64).drop("variant")
+        side = replace(by_user, variants=[Variant(penalty)], precision=np.float64)
+        users = side.solve(messages, lambda solved: _vector_rows(solved, np.float64), VECTORS)
+        return _table(users, USER).drop("variant")
 
 
 @dataclass(frozen=True)
@@ -224,17 +231,21 @@ class _Side:
         """The same blocks, solving for the given models."""
         return replace(self, variants=variants)
 
-    def solve(self, messages: DataFrame) -> DataFrame:
+    def solve(
+        self, messages: DataFrame, then: Then = iter, schema: pa.Schema = SOLUTIONS
+    ) -> DataFrame:
         """One half-iteration: every block's solution for the vectors sent to it."""
-        return self._finish(self._step(messages, iter, SOLUTIONS))
+        if self.n_split_ids:
+            return self._finish(self._step(messages, iter, SOLUTIONS), then, schema)
+        return self._step(messages, then, schema)
 
     def relay(self, messages: DataFrame) -> DataFrame:
         """A half-iteration whose solutions are only needed as messages to the other side."""
-        if self.n_split_ids:
-            return self._finish(self._step(messages, iter, SOLUTIONS), _route, MESSAGES)
-        return self._step(messages, _route, MESSAGES)
+        return self.solve(messages, _route, MESSAGES)
 
-    def solve_from_start(self, als: Als) -> DataFrame:
+    def solve_from_start(
+        self, als: Als, then: Then = iter, schema: pa.Schema = SOLUTIONS
+    ) -> DataFrame:
         """The first half-iteration, against seeded vectors that each block makes for itself."""
         solver, n_models, rank, seed = self._solver(), len(self.variants), als.rank, als.seed
 
@@ -242,7 +253,10 @@ class _Side:
             for layout in _cells(batches):
                 yield solver(layout, initial_message(layout.partners, n_models, rank, seed))
 
-        return self._finish(self.layouts.mapInArrow(run, from_arrow_schema(SOLUTIONS)))
+        if self.n_split_ids:
+            solved = self.layouts.mapInArrow(run, from_arrow_schema(SOLUTIONS))
+            return self._finish(solved, then, schema)
+        return self.layouts.mapInArrow(lambda rows: then(run(rows)), from_arrow_schema(schema))
 
     def score(self, partners: DataFrame) -> DataFrame:
         """The last half-iteration, in which each block scores its pairs and keeps no vector."""
@@ -280,9 +294,7 @@ class _Side:
     def _parts(self) -> list[Parts]:
         return [variant.parts for variant in self.variants]
 
-    def _step(
-        self, messages: DataFrame, then: Callable[[Batches], Batches], schema: pa.Schema
-    ) -> DataFrame:
+    def _step(self, messages: DataFrame, then: Then, schema: pa.Schema) -> DataFrame:
         solver, receive = self._solver(), self._receiver()
 
         def run(layouts: pa.Table, received: pa.Table) -> pa.Table:
@@ -319,10 +331,7 @@ class _Side:
         return solver
 
     def _finish(
-        self,
-        solved: DataFrame,
-        then: Callable[[Batches], Batches] = iter,
-        schema: pa.Schema = SOLUTIONS,
+        self, solved: DataFrame, then: Then = iter, schema: pa.Schema = SOLUTIONS
     ) -> DataFrame:
         """Replace the partial normal equations of split ids with their solutions.
 
@@ -495,12 +504,13 @@ def _addressed(blocks: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.R
     return to_batch({"block": blocks[bounds[:-1]], **cells}, MESSAGES)
 
 
-def _table(solved: DataFrame, owner: str, precision: type) -> DataFrame:
-    """Solutions as a stored table with one row per model and id that has ratings."""
-
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for solution in _cells(batches):
-            variant, slot = np.nonzero(solution.counts)
+def _vector_rows(solved: Batches, precision: type = np.float32) -> Iterator[pa.RecordBatch]:
+    """Solutions as one row per model and id that has ratings."""
+    for solution in _cells(solved):
+        rated = np.argwhere(solution.counts)
+        size = max(ROUTED_BYTES // solution.vectors[0, 0].nbytes, 1)
+        for start in range(0, len(rated), size):
+            variant, slot = rated[start : start + size].T
             columns = {
                 "variant": variant,
                 "id": solution.ids[slot],
@@ -509,7 +519,8 @@ def _table(solved: DataFrame, owner: str, precision: type) -> DataFrame:
             }
             yield to_batch(columns, VECTORS)
 
-    vectors = solved.mapInArrow(run, from_arrow_schema(VECTORS))
+
+def _table(vectors: DataFrame, owner: str) -> DataFrame:
     return materialize_step(vectors.withColumnRenamed("id", owner))
 
 
