@@ -39,7 +39,7 @@ from latentframe.operators.als_blocks import (
     solve_split_owners,
 )
 from latentframe.operators.blocks import Batches, Parts
-from latentframe.operators.factors import Factors
+from latentframe.operators.factors import Factors, PackedVectors
 from latentframe.storage import materialize_step, persisted
 from latentframe.workers import spare_imported_objects
 
@@ -52,6 +52,8 @@ ROUTED_BYTES = 4 * 1024 * 1024
 # Small iterations share a checkpoint, up to this number and this many shuffled bytes.
 CHECKPOINT_ITERATIONS = 3
 CHECKPOINT_BYTES = 512 * 1024 * 1024
+# Large blocks save traffic in every iteration. A single solve gains little, and takes this share.
+SINGLE_SOLVE_SHARE = 0.25
 
 # What a task makes of its solutions. As a step of its own, it would start a second Python worker.
 Then = Callable[[Batches], Batches]
@@ -190,6 +192,10 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
 
     Ratings of movies without a vector do not count, and users with no other rating get no row.
     """
+    vectors = movies.select(MOVIE, F.col("features").cast("array<double>"))
+    rank = vectors.agg(F.max(F.array_size("features"))).first()[0] or 1
+    packed = PackedVectors.of(vectors, [MOVIE])
+    sent_as = packed.value_type
 
     def wanted(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,18 +203,19 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
                 blocks = np.full(len(layout.partners), block)
                 yield to_batch({"block": blocks, MOVIE: layout.partners}, WANTED)
 
-    def as_message(group: pa.Table) -> pa.Table:
-        blocks, ids = group["block"].to_numpy(), group[MOVIE].to_numpy()
-        return pa.table(_addressed(blocks, ids, to_matrix(group["features"])))
+    def as_messages(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            routes = np.array([batch["blocks"].flatten(), pc.list_parent_indices(batch["blocks"])])
+            values = to_matrix(batch[f"{MOVIE}_vector"], sent_as)
+            yield from _sent(routes[:, routes[0].argsort()], batch[MOVIE].to_numpy(), values)
 
-    vectors = movies.select(MOVIE, F.col("features").cast("array<double>"))
-    rank = vectors.agg(F.max(F.array_size("features"))).first()[0] or 1
-    vector_bytes = rank * np.dtype(np.float64).itemsize
-    with _blocked(ratings, (USER,), 1, vector_bytes) as (by_user,):
+    vector_bytes = _vector_bytes(rank, sent_as)
+    with _blocked(ratings, (USER,), 1, vector_bytes, SINGLE_SOLVE_SHARE) as (by_user,):
         requests = by_user.layouts.mapInArrow(wanted, from_arrow_schema(WANTED))
-        replies = requests.join(vectors.hint("merge"), MOVIE)
-        messages = replies.groupBy("block").applyInArrow(as_message, from_arrow_schema(MESSAGES))
-        side = replace(by_user, variants=[Variant(penalty)], precision=np.float64)
+        requests = requests.groupBy(MOVIE).agg(F.collect_list("block").alias("blocks"))
+        replies = requests.join(packed.rows.hint("merge"), MOVIE)
+        messages = replies.mapInArrow(as_messages, from_arrow_schema(MESSAGES))
+        side = replace(by_user, variants=[Variant(penalty)], sent_as=sent_as, solved_as=np.float64)
         users = side.solve(messages, lambda solved: _vector_rows(solved, np.float64), VECTORS)
         return _table(users, USER).drop("variant")
 
@@ -225,7 +232,8 @@ class _Side:
     n_split_ids: int
     n_partners: int
     variants: Sequence[Variant] = ()
-    precision: type = np.float32
+    sent_as: type = np.float32
+    solved_as: type = np.float32
 
     def fitting(self, variants: Sequence[Variant]) -> "_Side":
         """The same blocks, solving for the given models."""
@@ -310,7 +318,7 @@ class _Side:
         return paired.applyInArrow(run, from_arrow_schema(schema))
 
     def _receiver(self) -> Callable[[pa.Table], Message]:
-        n_models, precision = len(self.variants), self.precision
+        n_models, precision = len(self.variants), self.sent_as
 
         def receive(messages: pa.Table) -> Message:
             ids = from_runs(messages["ids"], np.int64)
@@ -320,11 +328,11 @@ class _Side:
         return receive
 
     def _solver(self) -> Callable[..., pa.RecordBatch]:
-        penalties, parts = self._penalties, self._parts
+        penalties, parts, precision = self._penalties, self._parts, self.solved_as
 
         def solver(layout: SimpleNamespace, message: Message) -> pa.RecordBatch:
             spare_imported_objects()
-            solution, equations = solve_block(layout, message, penalties, parts)
+            solution, equations = solve_block(layout, message, penalties, parts, precision)
             cells = [freeze(value) for value in (solution, *equations.values())]
             return to_batch({"split_id": [None, *equations], "cell": cells}, SOLUTIONS)
 

@@ -87,10 +87,11 @@ def solve_block(
     message: Message,
     penalties: np.ndarray,
     parts: Sequence[Parts],
+    precision: type = np.float32,
 ) -> tuple[SimpleNamespace, dict[int, np.ndarray]]:
     """The solution for the block's whole owners, and the normal equations of its split ones.
 
-    Pairs whose partner is not in the message do not count. Vectors get the message's precision.
+    Pairs whose partner is not in the message do not count. Vectors get the given `precision`.
     """
     received, (rows, is_known) = message[1], _partner_rows(layout, message[0])
     is_short = layout.degrees <= RUN_PAIRS
@@ -100,7 +101,7 @@ def solve_block(
         weights = layout.weight if chosen is None else layout.weight * np.isin(layout.part, chosen)
         problem = _Problem(layout, partners, rows, is_known, weights)
         counts.append(problem.counts * ~layout.is_split)
-        vectors.append(problem.solve(short, long, penalty))
+        vectors.append(problem.solve(short, long, penalty, precision))
         equations.append([problem.equations(owner) for owner in np.flatnonzero(layout.is_split)])
     solution = SimpleNamespace(
         ids=layout.owners, counts=np.array(counts), vectors=np.array(vectors), routes=layout.routes
@@ -162,9 +163,9 @@ class _Problem:
         self.rows, self.is_known, self.scales = rows, is_known, np.sqrt(weights)
         self.counts = np.add.reduceat(weights[layout.kind] * is_known, layout.starts)
 
-    def solve(self, short: np.ndarray, long: np.ndarray, penalty: float) -> np.ndarray:
+    def solve(self, short: np.ndarray, long: np.ndarray, penalty: float, dtype: type) -> np.ndarray:
         """The vectors of some owners with few pairs and of some with many. Others get zeros."""
-        vectors = np.zeros((len(self.counts), self.partners.shape[1]), self.partners.dtype)
+        vectors = np.zeros((len(self.counts), self.partners.shape[1]), dtype)
         chunks = _padded_chunks(short, self.layout.starts, self.layout.degrees)
         for owners, pairs, is_pair in chunks:
             ridge = penalty * np.maximum(self.counts[owners], 1)

@@ -49,7 +49,7 @@ def predict_pairs(
     A row whose user or movie has no vector drops out, or gets null with `keep_unknown`. `by`
     names further key columns, for tables that hold several models.
     """
-    sides = [_PackedSide.of(table, [*by, key]) for key, table in factors.by_key().items()]
+    sides = [PackedVectors.of(table, [*by, key]) for key, table in factors.by_key().items()]
     return _join_and_multiply(pairs, sides, "left" if keep_unknown else "inner")
 
 
@@ -58,7 +58,7 @@ def prepare_predictions(factors: Factors) -> Callable[[DataFrame], DataFrame]:
 
     The tables are read and measured only now. Small ones are also sent to the executors only once.
     """
-    sides = [_PackedSide.of(table, [key]) for key, table in factors.by_key().items()]
+    sides = [PackedVectors.of(table, [key]) for key, table in factors.by_key().items()]
     if not all(side.is_small for side in sides):
         sides = [replace(side, rows=materialize(side.rows)) for side in sides]
         return lambda pairs: _join_and_multiply(pairs, sides, "left")
@@ -127,7 +127,7 @@ def similar_movies(
 
 
 @dataclass(frozen=True)
-class _PackedSide:
+class PackedVectors:
     """A factor table with its vectors as bytes, in single precision if that changes no value."""
 
     rows: DataFrame
@@ -136,7 +136,7 @@ class _PackedSide:
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame, keys: list[str]) -> "_PackedSide":
+    def of(cls, table: DataFrame, keys: list[str]) -> "PackedVectors":
         vectors, value_type = table.select(*keys, "features"), np.float64
         single = F.col("features").cast("array<float>")
         if not total(vectors, (single.cast("array<double>") != F.col("features")).cast("int")):
@@ -145,7 +145,7 @@ class _PackedSide:
         return cls(packed, keys, value_type, fits_broadcast(vectors))
 
 
-def _join_and_multiply(pairs: DataFrame, sides: Sequence[_PackedSide], how: str) -> DataFrame:
+def _join_and_multiply(pairs: DataFrame, sides: Sequence[PackedVectors], how: str) -> DataFrame:
     """Users come first, so that rows are still narrow if only their table needs a shuffle."""
     joined, value_types = pairs, [side.value_type for side in sides]
     for side in sides:
