@@ -1,9 +1,10 @@
 """A search task needs little memory beyond its candidates. Vectors are made up for the tests."""
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose
 
-from latentframe.operators.cells import Outline
+from latentframe.operators.cells import CellIndex, Outline
 from tests.helpers import with_peak_bytes
 
 
@@ -21,3 +22,12 @@ def test_bounds_take_little_more_than_their_own_size():
     ceilings, peak = with_peak_bytes(outline.ceilings, queries)
     assert peak < 1.5 * ceilings.nbytes
     assert_allclose(ceilings[-3:], outline.ceilings(queries[-3:]))
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_candidates_are_held_as_narrow_as_is_exact(precision):
+    vectors = made_up_vectors(300).astype(precision).astype(np.float64)
+    index, queries = CellIndex.build(vectors), made_up_vectors(20)
+    _, scores = index.search(queries, 1, np.full(20, -np.inf), np.zeros((2, 0), np.int64))
+    assert index.vectors.dtype == precision
+    assert_allclose(scores[:, 0], (queries @ vectors.T).max(1), rtol=0, atol=1e-9)
