@@ -29,7 +29,7 @@ def write_five_fold_splits(
     """
     log = read_ratings(spark, inputs)
     folded = log.withColumn("test_fold", consecutive_fold(log, "line_no", n_folds))
-    ordered = materialize(in_sorted_ranges(folded, SET_ORDER))
+    ordered = materialize(in_sorted_ranges(folded, SET_ORDER, log.count() * n_folds))
     sets = {fold: split_name(F.col("test_fold") == fold) for fold in range(1, n_folds + 1)}
     _write_sets(ordered, output_folder(spark, output), "fold", sets)
     placed = with_stored_position(ordered, "sort_position", "test_fold", n_folds)
