@@ -79,6 +79,20 @@ def any_limits(request) -> None:
         request.getfixturevalue("tight_limits")
 
 
+@pytest.fixture
+def task_functions(spark, monkeypatch) -> list[Callable]:
+    """The functions that are given to `mapInArrow` during the test."""
+    functions, frame_type = [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def recording(rows, function, schema):
+        functions.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", recording)
+    return functions
+
+
 @pytest.fixture
 def reports(caplog) -> Callable[[], list[str]]:
     """Gives the lines that jobs have reported during the test."""

@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import cloudpickle
 
 from latentframe.operators.cells import CellIndex, Outline
+from latentframe.operators.factors import recommend
+from latentframe.sources.vectors import read_factors
 from tests.helpers import with_peak_bytes
 
 
@@ -31,3 +34,11 @@ def test_candidates_are_held_as_narrow_as_is_exact(precision):
     _, scores = index.search(queries, 1, np.full(20, -np.inf), np.zeros((2, 0), np.int64))
     assert index.vectors.dtype == precision
     assert_allclose(scores[:, 0], (queries @ vectors.T).max(1), rtol=0, atol=1e-9)
+
+
+def test_the_index_is_not_part_of_the_task_function(spark, small, medium, task_functions):
+    def function_bytes(folder):
+        recommend(read_factors(spark, folder, 50), k=10)
+        return len(cloudpickle.dumps(task_functions[-1]))
+
+    assert function_bytes(medium) < function_bytes(small) + 1000
