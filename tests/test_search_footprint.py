@@ -42,3 +42,11 @@ def test_the_index_is_not_part_of_the_task_function(spark, small, medium, task_f
         return len(cloudpickle.dumps(task_functions[-1]))
 
     assert function_bytes(medium) < function_bytes(small) + 1000
+
+
+def test_indexing_takes_less_than_another_copy_of_the_candidates():
+    vectors = made_up_vectors(60_000)
+    index, peak = with_peak_bytes(CellIndex.build, vectors)
+    assert peak < vectors.nbytes
+    distances = np.linalg.norm(vectors - index.outline.centres[index.cells], axis=1)
+    assert (distances <= index.outline.radii[index.cells] + 1e-12).all()
