@@ -1,8 +1,10 @@
 """Image tasks hold and read a bounded number of pixels."""
 
+import numpy as np
 import pyarrow as pa
 
 from latentframe.frames import local_frame
+from latentframe.operators.decomposition import project
 from latentframe.operators.scaling import Scaler
 from tests.helpers import with_peak_bytes
 
@@ -21,3 +23,9 @@ def blank_faces():
 def test_pixels_are_widened_a_few_images_at_a_time(spark, task_functions):
     Scaler.identity(2500).transform(local_frame(spark, [], "features binary"))
     assert peak_of(task_functions[-1], blank_faces()) < blank_faces().nbytes
+
+
+def test_images_are_centred_and_projected_a_few_at_a_time(spark, task_functions):
+    faces = local_frame(spark, [], "features binary")
+    project(faces, Scaler.centring(np.ones(2500)), np.ones((10, 2500)))
+    assert peak_of(task_functions[-1], blank_faces()) < blank_faces().nbytes
