@@ -1,12 +1,15 @@
 """A search task needs little memory beyond its candidates. Vectors are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark import cloudpickle
 
+from latentframe.functions.arrow import to_batch
 from latentframe.operators.cells import CellIndex, Outline
 from latentframe.operators.factors import recommend
+from latentframe.operators.search import Candidates, Search
 from latentframe.sources.vectors import read_factors
 from tests.helpers import with_peak_bytes
 
@@ -50,3 +53,17 @@ def test_indexing_takes_less_than_another_copy_of_the_candidates():
     assert peak < vectors.nbytes
     distances = np.linalg.norm(vectors - index.outline.centres[index.cells], axis=1)
     assert (distances <= index.outline.radii[index.cells] + 1e-12).all()
+
+
+def test_matches_are_scored_without_a_copy_of_both_vectors_each(spark):
+    def batch(key, vectors):
+        schema = pa.schema({key: pa.int64(), "features": pa.list_(pa.float64())})
+        return to_batch({key: np.arange(len(vectors)), "features": vectors}, schema)
+
+    users, movies = made_up_vectors(4000), made_up_vectors(200)
+    queries = batch("query_id", users).append_column("barred", pa.array([[0, 1]] * len(users)))
+    search = Search.of(*map(spark.range(0).toDF, ["query_id", "candidate_id"]), 10, False)
+    candidates = Candidates.of(pa.table(batch("candidate_id", movies)))
+    (matches,), peak = with_peak_bytes(list, search.run([queries], candidates))
+    assert peak < 10 * users.nbytes
+    assert_allclose(matches["score"], -np.sort(-users @ movies[2:].T)[:, :10].ravel())
