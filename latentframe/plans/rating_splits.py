@@ -51,7 +51,7 @@ def write_per_user_holdouts(
         "a": split_name(F.col("nth").between(1, n_held_out)),
         "b": split_name(F.col("nth").between(n_held_out + 1, 2 * n_held_out)),
     }
-    ordered = in_sorted_ranges(numbered, SET_ORDER)
+    ordered = in_sorted_ranges(numbered, SET_ORDER, numbered.count() * len(sets))
     _write_sets(ordered, output_folder(spark, output), "holdout", sets)
     sides = {f"split_{name}": side for name, side in sets.items()}
     return numbered.drop("rated_at").withColumns(sides)
@@ -76,7 +76,7 @@ def capped_user_holdout(
     marked = per_group_holdout(log, "user_id", "line_no", start, stop, limit)
     side = split_name(F.col("is_test"))
     if output:
-        ordered = in_sorted_ranges(marked, SET_ORDER)
+        ordered = in_sorted_ranges(marked, SET_ORDER, log.count())
         _write_sets(ordered, output_folder(spark, output), "cap", {limit: side})
     return marked.select("line_no", "user_id", side.alias("split"))
 

@@ -1,7 +1,9 @@
 """No task sorts more than a bounded share of a rating log."""
 
+from pyspark.sql import functions as F
+
 from latentframe.limits import SORT_ROWS
-from latentframe.plans.rating_splits import write_five_fold_splits
+from latentframe.plans.rating_splits import write_five_fold_splits, write_per_user_holdouts
 from tests.helpers import assert_matches_sql, text_lines
 
 
@@ -21,3 +23,12 @@ def test_folds_are_written_by_tasks_of_bounded_size(spark, small, tmp_path, set_
     users = [line.split("\t")[0] for line in text_lines(tmp_path / "folds/fold=2/split=train")]
     users = [int(user) for user in users if user]
     assert users and users == sorted(users)
+
+
+def test_holdouts_are_written_by_tasks_of_bounded_size(spark, small, tmp_path, set_limit):
+    set_limit(SORT_ROWS, 800)
+    holdouts = write_per_user_holdouts(spark, small, output=str(tmp_path))
+    assert most_lines_of_a_task(tmp_path) < 1600
+    numbered_by_task = holdouts.groupBy(F.spark_partition_id()).count().collect()
+    assert max(n_rows for _, n_rows in numbered_by_task) < 1600
+    assert_matches_sql(holdouts, "write_per_user_holdouts", small)
