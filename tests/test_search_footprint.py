@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
 from pyspark import cloudpickle
 
 from latentframe.functions.arrow import to_batch
@@ -67,3 +67,10 @@ def test_matches_are_scored_without_a_copy_of_both_vectors_each(spark):
     (matches,), peak = with_peak_bytes(list, search.run([queries], candidates))
     assert peak < 10 * users.nbytes
     assert_allclose(matches["score"], -np.sort(-users @ movies[2:].T)[:, :10].ravel())
+
+
+def test_home_cells_are_found_without_a_score_for_every_query_and_cell():
+    outline, queries = made_up_outline(500, width=11), made_up_vectors(8000, width=11)
+    homes, peak = with_peak_bytes(outline.homes, queries)
+    assert peak < 8000 * 500
+    assert_array_equal(homes, (queries @ outline.centres.T).argmax(1))
