@@ -27,7 +27,7 @@ CONVERTED = (
     "height int, width int, n_channels int, pixels binary"
 )
 # Pixels can be hundreds of times larger than their files, so batches are cut by converted size.
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 # A result must fit into one row. Resizing makes an image of any size fit.
 MAX_RESULT_BYTES = 1024 * 1024 * 1024
 TOO_LARGE = "too_large"
@@ -97,8 +97,8 @@ def _convert(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results, n_bytes = [], 0
-            for end, values in enumerate(zip(*(batch[name].to_pylist() for name in read)), 1):
-                results.append(convert(values))
+            for end, cells in enumerate(zip(*(batch[name] for name in read)), 1):
+                results.append(convert(tuple(cell.as_py() for cell in cells)))
                 n_bytes += len(results[-1][-1] or b"")
                 if n_bytes > BATCH_BYTES or end == len(batch):
                     others = dict(zip(batch.schema.names, batch[end - len(results) : end].columns))

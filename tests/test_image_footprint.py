@@ -5,7 +5,9 @@ import pyarrow as pa
 
 from latentframe.frames import local_frame
 from latentframe.operators.decomposition import project
+from latentframe.operators.images import decode_files
 from latentframe.operators.scaling import Scaler
+from latentframe.sources.inputs import read_table
 from tests.helpers import with_peak_bytes
 
 
@@ -29,3 +31,11 @@ def test_images_are_centred_and_projected_a_few_at_a_time(spark, task_functions)
     faces = local_frame(spark, [], "features binary")
     project(faces, Scaler.centring(np.ones(2500)), np.ones((10, 2500)))
     assert peak_of(task_functions[-1], blank_faces()) < blank_faces().nbytes
+
+
+def test_files_are_copied_out_of_their_batch_one_at_a_time(spark, small, task_functions):
+    files = read_table(spark, small, "face_files")
+    decode_files(files)
+    # Made up for the test: large files that are no images.
+    batch = pa.record_batch({"file_path": ["a"] * 200, "file_bytes": [bytes(100_000)] * 200})
+    assert peak_of(task_functions[-1], batch) < batch.nbytes / 10
