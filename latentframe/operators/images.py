@@ -20,6 +20,7 @@ from latentframe.sources.image_formats import UNSUPPORTED, Raster, Unreadable, o
 
 # The luminance weights of red, green and blue, in 256ths.
 RED_WEIGHT, GREEN_WEIGHT, BLUE_WEIGHT = 77, 150, 29
+MAX_CHANNELS = 4
 
 IMAGE_COLUMNS = ("height", "width", "n_channels", "pixels")
 CONVERTED = (

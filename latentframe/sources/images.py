@@ -1,5 +1,6 @@
 """Image files, from a table of file contents or from a folder tree."""
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from latentframe.frames import spread
 from latentframe.functions.text import matches
-from latentframe.operators.images import Conversion, convert_pixels, decode_files
+from latentframe.limits import PIXEL_BYTES
+from latentframe.operators.images import MAX_CHANNELS, Conversion, convert_pixels, decode_files
 from latentframe.operators.joins import lookup_join
 from latentframe.sources import image_formats as formats
 from latentframe.sources.inputs import Inputs, is_table, locate, read_table
@@ -20,8 +22,7 @@ def read_images(
 ) -> DataFrame:
     """One row per file: `file_path`, and the converted image or the `problem` that prevents it."""
     if is_table(inputs, "face_files"):
-        files = read_table(spark, inputs, "face_files")
-        return decode_files(spread(files, "file_path"), conversion)
+        return decode_table(read_table(spark, inputs, "face_files"), conversion)
     pattern = locate(inputs, "face_files")
     return decode_tree(make_readable(list_tree(spark, pattern), [pattern]), conversion)
 
@@ -41,6 +42,16 @@ def pixel_vectors(images: DataFrame) -> DataFrame:
     return images.where(is_readable()).select("file_path", F.col("pixels").alias("features"))
 
 
+def decode_table(files: DataFrame, conversion: Conversion) -> DataFrame:
+    """`decode_files` in tasks that are sized by the resized images, which far outweigh files."""
+    n_bytes = 0
+    if conversion.size:
+        n_channels = 1 if conversion.gray else MAX_CHANNELS
+        n_bytes = files.count() * conversion.size.n_pixels * n_channels
+    n_tasks = math.ceil(n_bytes / PIXEL_BYTES.of(files))
+    return decode_files(spread(files, "file_path", n_tasks), conversion)
+
+
 def decode_tree(tree: Readable, conversion: Conversion) -> DataFrame:
     """Decode JPEG, PNG and BMP files with Spark's image source, and account for every file.
 

@@ -5,10 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentframe.frames import spread
-from latentframe.operators.images import Conversion, Size, decode_files
+from latentframe.operators.images import Conversion, Size
 from latentframe.operators.scaling import Scaler
-from latentframe.sources.images import decode_tree, pixel_vectors, unreadable_files
+from latentframe.sources.images import decode_table, decode_tree, pixel_vectors, unreadable_files
 from latentframe.sources.inputs import Inputs, is_table, locate
 from latentframe.sources.trees import Readable, list_tree, make_readable
 from latentframe.storage import materialize, output_folder
@@ -51,7 +50,7 @@ def stream_image_vectors(
             append_batch(rows, folder, table, batch_id)
 
     def take_rows(files: DataFrame, batch_id: int) -> None:
-        append(decode_files(spread(files, "file_path"), conversion), batch_id)
+        append(decode_table(files, conversion), batch_id)
 
     def take_files(files: DataFrame, batch_id: int) -> None:
         append(decode_tree(_of_batch(files), conversion), batch_id)

@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 
 from latentframe.frames import local_frame
+from latentframe.limits import PIXEL_BYTES
 from latentframe.operators.decomposition import project
 from latentframe.operators.images import decode_files
 from latentframe.operators.scaling import Scaler
+from latentframe.plans.face_images import write_gray_image_table
 from latentframe.sources.inputs import read_table
 from tests.helpers import with_peak_bytes
 
@@ -39,3 +41,9 @@ def test_files_are_copied_out_of_their_batch_one_at_a_time(spark, small, task_fu
     # Made up for the test: large files that are no images.
     batch = pa.record_batch({"file_path": ["a"] * 200, "file_bytes": [bytes(100_000)] * 200})
     assert peak_of(task_functions[-1], batch) < batch.nbytes / 10
+
+
+def test_the_gray_table_is_written_by_tasks_of_bounded_size(spark, small, set_limit):
+    limit = read_table(spark, small, "face_files").count() * 10_000 // 12
+    set_limit(PIXEL_BYTES, limit)
+    assert len(write_gray_image_table(spark, small).inputFiles()) > 8
