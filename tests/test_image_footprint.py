@@ -6,8 +6,9 @@ import pyarrow as pa
 from latentframe.frames import local_frame
 from latentframe.limits import PIXEL_BYTES
 from latentframe.operators.decomposition import project
-from latentframe.operators.images import decode_files
+from latentframe.operators.images import Size, decode_files
 from latentframe.operators.scaling import Scaler
+from latentframe.plans.face_components import load_faces
 from latentframe.plans.face_images import write_gray_image_table
 from latentframe.sources.inputs import read_table
 from tests.helpers import with_peak_bytes
@@ -47,3 +48,10 @@ def test_the_gray_table_is_written_by_tasks_of_bounded_size(spark, small, set_li
     limit = read_table(spark, small, "face_files").count() * 10_000 // 12
     set_limit(PIXEL_BYTES, limit)
     assert len(write_gray_image_table(spark, small).inputFiles()) > 8
+
+
+def test_larger_images_are_stored_in_more_partitions(spark, small, set_limit):
+    set_limit(PIXEL_BYTES, read_table(spark, small, "face_files").count() * 625)
+    faces = [load_faces(spark, small, Size(side, side))[0] for side in (50, 100)]
+    assert [each.rdd.getNumPartitions() for each in faces] == [4, 16]
+    assert faces[0].count() == faces[1].count() > 0
