@@ -10,6 +10,7 @@ time. A rating log with a shared guest account or a blockbuster needs more, so t
 Pairs are grouped into blocks once per side and cached. Each half-iteration is then one shuffle,
 in which a block sends every other block just the vectors that it needs. Split ids add a second,
 smaller shuffle. Each checkpoint frees the shuffles before it, so iterations do not pile up on disk.
+Messages enter and leave a task as a stream of batches, so it holds each received vector once.
 """
 
 import math
@@ -27,8 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from latentframe.frames import local_frame, parallelism
-from latentframe.functions.arrow import freeze, from_runs, thaw, to_batch, to_matrix, to_runs
+from latentframe.frames import local_frame, parallelism, stack
+from latentframe.functions.arrow import Pile, freeze, from_runs, thaw, to_batch, to_matrix, to_runs
 from latentframe.limits import BLOCK_BYTES, BLOCK_PAIRS, BLOCK_VECTORS
 from latentframe.operators.als_blocks import (
     Message,
@@ -57,6 +58,8 @@ SINGLE_SOLVE_SHARE = 0.25
 
 # What a task makes of its solutions. As a step of its own, it would start a second Python worker.
 Then = Callable[[Batches], Batches]
+# A block's layout, and by topic the vectors sent to it: of its 'partners' or its split 'owners'.
+Delivery = tuple[SimpleNamespace, dict[str, Message]]
 
 MESSAGES = pa.schema({"block": pa.int32(), "ids": pa.binary(), "vectors": pa.binary()})
 SOLUTIONS = pa.schema({"split_id": pa.int64(), "cell": pa.binary()})
@@ -270,28 +273,24 @@ class _Side:
         """The last half-iteration, in which each block scores its pairs and keeps no vector."""
         penalties, parts, receive = self._penalties, self._parts, self._receiver()
 
-        def run(layouts: pa.Table, received: pa.Table) -> pa.Table:
-            own_rows, sums = received.filter(pc.field("is_own")), []
-            received = received.filter(~pc.field("is_own")) if len(own_rows) else received
-            for layout in thaw(layouts["cell"]):
-                ids, vectors = receive(received)
+        def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for layout, received in receive(batches):
+                ids, vectors = received["partners"]
                 is_seen = ~np.isnan(vectors[:, :, 0])
-                vectors = np.require(vectors, requirements="W")
                 vectors[~is_seen] = 0
                 own = _marked(solve_block(layout, (ids, vectors), penalties, parts)[0])
                 vectors[~is_seen] = np.nan
                 if layout.is_split.any():
-                    split_ids, split_vectors = receive(own_rows)
+                    split_ids, split_vectors = received["owners"]
                     _, here, there = np.intersect1d(layout.owners, split_ids, return_indices=True)
                     own[:, here] = split_vectors[:, there]
-                sums += error_sums(layout, (ids, vectors), own)
-            return pa.Table.from_pylist([dict(zip(ERRORS.names, row)) for row in sums], ERRORS)
+                sums = error_sums(layout, (ids, vectors), own)
+                yield to_batch(dict(zip(ERRORS.names, zip(*sums))), ERRORS)
 
-        messages = _messages(partners, _marked).withColumn("is_own", F.lit(False))
+        messages = {"partners": _messages(partners, _marked)}
         if self.n_split_ids:
             solved = self._step(_messages(partners), iter, SOLUTIONS)
-            split = self._finish(solved.dropna(subset="split_id"))
-            messages = messages.union(_messages(split, _marked).withColumn("is_own", F.lit(True)))
+            messages["owners"] = _messages(self._finish(solved.dropna(subset="split_id")), _marked)
         return self._deliver(messages, run, ERRORS)
 
     @property
@@ -305,25 +304,40 @@ class _Side:
     def _step(self, messages: DataFrame, then: Then, schema: pa.Schema) -> DataFrame:
         solver, receive = self._solver(), self._receiver()
 
-        def run(layouts: pa.Table, received: pa.Table) -> pa.Table:
-            own = thaw(layouts["cell"]) if len(received) else []
-            solved = [solver(layout, receive(received)) for layout in own]
-            return pa.Table.from_batches(then(solved), schema)
+        def run(batches: Batches) -> Batches:
+            return then([solver(layout, sent["partners"]) for layout, sent in receive(batches)])
 
-        return self._deliver(messages, run, schema)
+        return self._deliver({"partners": messages}, run, schema)
 
-    def _deliver(self, messages: DataFrame, run: Callable, schema: pa.Schema) -> DataFrame:
-        delivered = messages.repartitionById(self.n_blocks, "block").groupBy("block")
-        paired = self.layouts.groupBy("block").cogroup(delivered)
-        return paired.applyInArrow(run, from_arrow_schema(schema))
+    def _deliver(
+        self, messages: Mapping[str, DataFrame], run: Callable, schema: pa.Schema
+    ) -> DataFrame:
+        """Stream each block's layout and its messages, named by topic, through one task.
 
-    def _receiver(self) -> Callable[[pa.Table], Message]:
-        n_models, precision = len(self.variants), self.sent_as
+        A cogroup would pass them as one batch, which the executor and its worker both buffer.
+        """
+        rows = stack("topic", {"layout": self.layouts, **messages})
+        delivered = rows.repartitionById(self.n_blocks, "block")
+        return delivered.mapInArrow(run, from_arrow_schema(schema))
 
-        def receive(messages: pa.Table) -> Message:
-            ids = from_runs(messages["ids"], np.int64)
-            vectors = from_runs(messages["vectors"], precision)
-            return ids, vectors.reshape(len(ids), n_models, -1).swapaxes(0, 1)
+    def _receiver(self) -> Callable[[Batches], Iterator[Delivery]]:
+        n_models, precision, n_partners = len(self.variants), self.sent_as, self.n_partners
+
+        def receive(batches: Batches) -> Iterator[Delivery]:
+            layout, piles, messages = None, {"partners": Pile(n_partners), "owners": Pile()}, {}
+            for batch in batches:
+                layout = next(thaw(batch["cell"].drop_null()), layout)
+                for topic in piles.keys() & batch["topic"].unique().to_pylist():
+                    rows = pa.table(batch).filter(pc.equal(batch["topic"], topic))
+                    ids = from_runs(rows["ids"], np.int64)
+                    vectors = from_runs(rows["vectors"], precision)
+                    piles[topic].add(ids, vectors.reshape(len(ids), n_models, -1))
+            for topic, pile in piles.items():
+                if pile.columns:
+                    ids, vectors = pile.columns
+                    messages[topic] = ids, vectors.swapaxes(0, 1)
+            if layout and messages:
+                yield layout, messages
 
         return receive
 
