@@ -61,6 +61,7 @@ Then = Callable[[Batches], Batches]
 # A block's layout, and by topic the vectors sent to it: of its 'partners' or its split 'owners'.
 Delivery = tuple[SimpleNamespace, dict[str, Message]]
 
+LAYOUTS = pa.schema({"block": pa.int32(), "cell": pa.binary()})
 MESSAGES = pa.schema({"block": pa.int32(), "ids": pa.binary(), "vectors": pa.binary()})
 SOLUTIONS = pa.schema({"split_id": pa.int64(), "cell": pa.binary()})
 WANTED = pa.schema({"block": pa.int32(), MOVIE: pa.int64()})
@@ -402,7 +403,7 @@ def _blocked(
             blocking = _Blocking.of(pairs, owners, n_models, vector_bytes, share)
             placed = blocking.place(blocking.place(pairs, USER), MOVIE)
             layouts = [
-                caches.enter_context(persisted(_layouts(placed, owner, blocking.n_blocks)))
+                caches.enter_context(persisted(_layouts(placed, owner, blocking)))
                 for owner in owners
             ]
             reduce(DataFrame.union, layouts).count()
@@ -415,11 +416,12 @@ def _blocked(
 
 @dataclass(frozen=True)
 class _Blocking:
-    """How many blocks there are, and per side its split ids and the vectors sent to one block.
+    """How many pairs and blocks there are; per side, its split ids and the vectors sent to a block.
 
     A split id is listed with its number of shards.
     """
 
+    n_pairs: int
     n_blocks: int
     shards: dict[str, list[tuple[int, int]]]
     n_partners: dict[str, int]
@@ -450,7 +452,7 @@ class _Blocking:
             n_blocks = n_blocks if n_blocks < cores else math.ceil(n_blocks / cores) * cores
             n_partners = {each: _n_met(ids_by_degree[PARTNER[each]], n_blocks) for each in owners}
             if max(n_partners.values()) <= max_vectors:
-                return cls(n_blocks, shards, n_partners)
+                return cls(n_pairs, n_blocks, shards, n_partners)
             n_blocks = math.ceil(n_blocks * max(n_partners.values()) / max_vectors)
 
     def place(self, pairs: DataFrame, owner: str) -> DataFrame:
@@ -482,17 +484,22 @@ def _n_met(ids_by_degree: Mapping[int, int], n_blocks: int) -> int:
     return math.ceil(sum(n_ids * (1 - missed**degree) for degree, n_ids in ids_by_degree.items()))
 
 
-def _layouts(placed: DataFrame, owner: str, n_blocks: int) -> DataFrame:
-    @F.arrow_udf("binary")
-    def layout(*columns: pa.Array) -> bytes:
-        return freeze(lay_out(*[column.to_numpy(zero_copy_only=False) for column in columns]))
-
-    partner = PARTNER[owner]
+def _layouts(placed: DataFrame, owner: str, blocking: _Blocking) -> DataFrame:
+    partner, n_expected = PARTNER[owner], blocking.n_pairs // blocking.n_blocks
     columns = [owner, f"{owner}_is_split", partner, f"{partner}_block"]
     columns += ["part", "weight", "rating", "variance"]
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        block, pairs = None, Pile(n_expected)
+        for batch in batches:
+            block = batch["block"][0].as_py()
+            pairs.add(*(batch[name].to_numpy(zero_copy_only=False) for name in columns))
+        if block is not None:
+            yield to_batch({"block": [block], "cell": [freeze(lay_out(*pairs.columns))]}, LAYOUTS)
+
     blocks = placed.select(F.col(f"{owner}_block").alias("block"), *columns)
-    by_block = blocks.repartitionById(n_blocks, "block").groupBy("block")
-    return by_block.agg(layout(*columns).alias("cell"))
+    by_block = blocks.repartitionById(blocking.n_blocks, "block")
+    return by_block.mapInArrow(run, from_arrow_schema(LAYOUTS))
 
 
 def _marked(solution: SimpleNamespace) -> np.ndarray:
