@@ -29,7 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from latentframe.frames import local_frame, parallelism, stack
-from latentframe.functions.arrow import Pile, freeze, from_runs, thaw, to_batch, to_matrix, to_runs
+from latentframe.functions.arrow import (
+    Pile,
+    freeze,
+    from_runs,
+    narrowed,
+    thaw,
+    to_batch,
+    to_matrix,
+    to_runs,
+)
 from latentframe.limits import BLOCK_BYTES, BLOCK_PAIRS, BLOCK_VECTORS
 from latentframe.operators.als_blocks import (
     Message,
@@ -495,7 +504,11 @@ def _layouts(placed: DataFrame, owner: str, blocking: _Blocking) -> DataFrame:
         block, pairs = None, Pile(n_expected)
         for batch in batches:
             block = batch["block"][0].as_py()
-            pairs.add(*(batch[name].to_numpy(zero_copy_only=False) for name in columns))
+            pieces = {name: batch[name].to_numpy(zero_copy_only=False) for name in columns}
+            for name in (f"{partner}_block", "weight"):
+                pieces[name] = pieces[name].astype(np.min_scalar_type(pieces[name].max()))
+            pieces["rating"] = narrowed(pieces["rating"])
+            pairs.add(*pieces.values())
         if block is not None:
             yield to_batch({"block": [block], "cell": [freeze(lay_out(*pairs.columns))]}, LAYOUTS)
 

@@ -59,8 +59,8 @@ def lay_out(
         partner_slot=partner_slot[order],
         kind=kind[order],
         part=part[examples],
-        weight=weight[examples],
-        rating=rating[examples],
+        weight=weight[examples].astype(np.int64),
+        rating=rating[examples].astype(np.float64),
         variance=variance[examples].astype(np.float32),
         routes=np.array(np.divmod(links, len(owners)), dtype=np.int32),
     )
