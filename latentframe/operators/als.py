@@ -7,7 +7,7 @@ time. A rating log with a shared guest account or a blockbuster needs more, so t
 - deals the pairs of a very frequent id over several blocks and adds up their normal equations,
 - advances as many penalties or folds in the same passes as its blocks have room for.
 
-Pairs are grouped into blocks once per side and cached. Each half-iteration is then one shuffle,
+Pairs are grouped into blocks once per side and stored. Each half-iteration is then one shuffle,
 in which a block sends every other block just the vectors that it needs. Split ids add a second,
 smaller shuffle. Each checkpoint frees the shuffles before it, so iterations do not pile up on disk.
 Messages enter and leave a task as a stream of batches, so it holds each received vector once.
@@ -15,7 +15,7 @@ Messages enter and leave a task as a stream of batches, so it holds each receive
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import attrgetter
@@ -50,7 +50,7 @@ from latentframe.operators.als_blocks import (
 )
 from latentframe.operators.blocks import Batches, Parts
 from latentframe.operators.factors import Factors, PackedVectors
-from latentframe.storage import Scratch, materialize_step, persisted
+from latentframe.storage import Scratch, drop_shuffles, materialize_step, persisted
 from latentframe.workers import spare_imported_objects
 
 USER, MOVIE = "user_id", "movie_id"
@@ -60,6 +60,7 @@ MAX_SPLIT_IDS = 1_000_000
 SPLIT_IDS_PER_MESSAGE = 32
 ROUTED_BYTES = 4 * 1024 * 1024
 # Small iterations share a checkpoint, up to this number and this many shuffled bytes.
+# A larger iteration gets one checkpoint for each half.
 CHECKPOINT_ITERATIONS = 3
 CHECKPOINT_BYTES = 512 * 1024 * 1024
 # Large blocks save traffic in every iteration. A single solve gains little, and takes this share.
@@ -136,7 +137,7 @@ def fit_variants(ratings: DataFrame, variants: Sequence[Variant], als: Als = Als
 
 @dataclass(frozen=True)
 class Factorizer:
-    """Ratings that are blocked and cached once, for any number of fits."""
+    """Ratings that are blocked and stored once, for any number of fits."""
 
     by_user: "_Side"
     by_movie: "_Side"
@@ -194,7 +195,10 @@ class Factorizer:
         movies = by_movie.solve_from_start(als)
         to_users = by_movie.solve_from_start(als, _route, MESSAGES)
         for done in range(1, als.iterations, stride):
-            to_movies = by_user.relay(to_users)
+            if iteration_bytes > CHECKPOINT_BYTES:
+                to_movies = _messages(state.replace(by_user.solve(to_users)))
+            else:
+                to_movies = by_user.relay(to_users)
             for _ in range(1, min(stride, als.iterations - done)):
                 to_movies = by_user.relay(by_movie.relay(to_movies))
             movies = state.replace(by_movie.solve(to_movies))
@@ -237,7 +241,7 @@ def solve_users(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFr
 
 @dataclass(frozen=True)
 class _Side:
-    """The pairs grouped by user or by movie: one cached layout per block, in its own partition.
+    """The pairs grouped by user or by movie: one stored layout per block, in its own partition.
 
     A block receives about `n_partners` vectors per model.
     """
@@ -398,7 +402,7 @@ class _Side:
 def _blocked(
     ratings: DataFrame, owners: Sequence[str], n_models: int, vector_bytes: int, share: float = 1
 ) -> Iterator[list[_Side]]:
-    """Merge repeated pairs and cache them in blocks of bounded size, once per owner column.
+    """Merge repeated pairs and store them in blocks of bounded size, once per owner column.
 
     A block gets the given `share` of the pairs that the limits allow.
     """
@@ -409,15 +413,14 @@ def _blocked(
         F.avg("rating").alias("rating"),
         F.var_pop("rating").cast("float").alias("variance"),
     )
-    with ExitStack() as caches:
+    with Scratch() as scratch:
         with persisted(pairs):
             blocking = _Blocking.of(pairs, owners, n_models, vector_bytes, share)
             placed = blocking.place(blocking.place(pairs, USER), MOVIE)
-            layouts = [
-                caches.enter_context(persisted(_layouts(placed, owner, blocking)))
-                for owner in owners
-            ]
-            reduce(DataFrame.union, layouts).count()
+            planned = [_layouts(placed, owner, blocking) for owner in owners]
+            layouts = [scratch.store(each) for each in planned]
+        # The shuffle that merged the pairs can only go once they are no longer cached.
+        drop_shuffles(planned[0])
         n_blocks, shards, n_partners = blocking.n_blocks, blocking.shards, blocking.n_partners
         yield [
             _Side(layout, n_blocks, len(shards[owner]), n_partners[owner])
@@ -452,7 +455,7 @@ class _Blocking:
             degrees = pairs.unpivot([], [USER, MOVIE], "side", "id").groupBy("side", "id").count()
             split_ids = F.collect_list(F.when(F.col("count") > max_degree, F.col("id")))
             histogram = degrees.groupBy("side", "count").agg(F.count("*"), split_ids)
-            for side, degree, n_ids, split in histogram.collect():
+            for side, degree, n_ids, split in materialize_step(histogram).collect():
                 ids_by_degree[side][degree] = n_ids
                 shards[side] += [(each, math.ceil(degree / max_degree)) for each in split]
 
