@@ -43,13 +43,11 @@ def lay_out(
     """
     owners, owner_slot = _coded(owner)
     partners, partner_slot = _coded(partner)
-    order = np.lexsort((part, owner_slot.astype(np.int64) * len(partners) + partner_slot))
+    kind, examples = _kinds(part, weight, rating, variance)
+    links = np.unique(_combined(partner_block, owner_slot, len(owners))[~is_split])
     degrees = np.bincount(owner_slot)
     starts = np.cumsum(degrees) - degrees
-    kind, examples = _kinds(part, weight, rating, variance)
-    links = (partner_block.astype(np.int64) * len(owners) + owner_slot)[~is_split]
-    links.sort()
-    links = links[np.diff(links, prepend=-1) > 0]
+    order = np.lexsort((part, _combined(owner_slot, partner_slot, len(partners))))
     return SimpleNamespace(
         owners=owners,
         is_split=is_split[order[starts]],
@@ -209,11 +207,19 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return levels, codes.astype(np.min_scalar_type(len(levels)))
 
 
+def _combined(major: np.ndarray, minor: np.ndarray, n_minor: int) -> np.ndarray:
+    """Two codes as one that sorts by `major` first, in the narrowest type that holds it."""
+    codes = major.astype(np.min_scalar_type((int(major.max()) + 1) * n_minor))
+    codes *= n_minor
+    codes += minor
+    return codes
+
+
 def _kinds(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number for each row that equal rows share, and for each number one of its rows."""
     kind = np.zeros(len(columns[0]), np.uint8)
     for levels, codes in map(_coded, columns):
-        kinds, kind = _coded(kind.astype(np.int64) * len(levels) + codes)
+        kinds, kind = _coded(_combined(kind, codes, len(levels)))
     examples = np.empty(len(kinds), np.int64)
     examples[kind] = np.arange(len(kind))
     return kind, examples
