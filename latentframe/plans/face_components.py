@@ -28,7 +28,7 @@ from latentframe.sources.inputs import Inputs
 from latentframe.sources.lines import read_lines
 from latentframe.sources.matrices import parse_matrix_lines, to_local_matrix, write_local_matrix
 from latentframe.sources.sinks import write_table
-from latentframe.storage import materialize, output_folder
+from latentframe.storage import materialize, materialize_step, output_folder
 
 FACE_SIZE = Size(50, 50)
 
@@ -86,7 +86,7 @@ def project_on_stored_basis(
     faces, blocks = load_faces(spark, inputs, size)
     cells = parse_matrix_lines(read_lines(spark, inputs, "basis_lines"))
     matrix = to_local_matrix(cells, size.n_pixels, k)
-    return project(faces, _centring(blocks), matrix.T)
+    return materialize_step(project(faces, _centring(blocks), matrix.T))
 
 
 def eigenface_grids(
@@ -196,7 +196,7 @@ def load_faces(
 
     All other files are reported and, given a `folder`, stored there as the table `unreadable`.
     """
-    images = materialize(read_images(spark, inputs, Conversion(size, gray=True)))
+    images = materialize_step(read_images(spark, inputs, Conversion(size, gray=True)))
     faces, unreadable = pixel_vectors(images), unreadable_files(images)
     if folder:
         write_table(unreadable, folder, "unreadable")

@@ -4,14 +4,15 @@ import numpy as np
 import pyarrow as pa
 
 from latentframe.frames import local_frame
-from latentframe.limits import PIXEL_BYTES
+from latentframe.limits import BATCH_BYTES, PIXEL_BYTES
 from latentframe.operators.decomposition import project
 from latentframe.operators.images import Size, decode_files
 from latentframe.operators.scaling import Scaler
-from latentframe.plans.face_components import load_faces
+from latentframe.plans.face_components import load_faces, project_on_stored_basis
 from latentframe.plans.face_images import write_gray_image_table
-from latentframe.sources.inputs import read_table
+from latentframe.sources.inputs import SCHEMAS, read_table
 from tests.helpers import with_peak_bytes
+from tests.image_files import bmp
 
 
 def peak_of(task_function, batch):
@@ -55,3 +56,23 @@ def test_larger_images_are_stored_in_more_partitions(spark, small, set_limit):
     faces = [load_faces(spark, small, Size(side, side))[0] for side in (50, 100)]
     assert [each.rdd.getNumPartitions() for each in faces] == [4, 16]
     assert faces[0].count() == faces[1].count() > 0
+
+
+def test_every_pass_of_a_projection_gets_small_batches(spark, tmp_path, set_limit, monkeypatch):
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def checked(batch):
+        assert batch.nbytes < 20_000
+        return batch
+
+    def checking(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    black = bmp(np.zeros((16, 16, 3), np.uint8))
+    tables = {"face_files": [(str(n), black) for n in range(400)], "basis_lines": [(1, "1")]}
+    for name, rows in tables.items():
+        local_frame(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    set_limit(BATCH_BYTES, 10_000)
+    monkeypatch.setattr(frame_type, "mapInArrow", checking)
+    assert len(project_on_stored_basis(spark, str(tmp_path)).collect()) == 400
