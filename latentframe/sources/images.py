@@ -6,7 +6,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentframe.frames import spread
+from latentframe.frames import parallelism, spread
 from latentframe.functions.text import matches
 from latentframe.limits import PIXEL_BYTES
 from latentframe.operators.images import MAX_CHANNELS, Conversion, convert_pixels, decode_files
@@ -43,13 +43,18 @@ def pixel_vectors(images: DataFrame) -> DataFrame:
 
 
 def decode_table(files: DataFrame, conversion: Conversion) -> DataFrame:
-    """`decode_files` in tasks that are sized by the resized images, which far outweigh files."""
-    n_bytes = 0
+    """`decode_files` in tasks that are sized by the resized images, which far outweigh files.
+
+    A scan is cut by stored bytes, so one of its partitions may hold most of the files.
+    """
     if conversion.size:
-        n_channels = 1 if conversion.gray else MAX_CHANNELS
-        n_bytes = files.count() * conversion.size.n_pixels * n_channels
-    n_tasks = math.ceil(n_bytes / PIXEL_BYTES.of(files))
-    return decode_files(spread(files, "file_path", n_tasks), conversion)
+        image_bytes = conversion.size.n_pixels * (1 if conversion.gray else MAX_CHANNELS)
+        capacity = max(PIXEL_BYTES.of(files) / image_bytes, 1)
+        counts = [count for _, count in files.groupBy(F.spark_partition_id()).count().collect()]
+        if max(counts, default=0) > capacity:
+            n_tasks = max(math.ceil(sum(counts) / capacity), parallelism(files))
+            return decode_files(files.repartition(n_tasks, "file_path"), conversion)
+    return decode_files(spread(files, "file_path"), conversion)
 
 
 def decode_tree(tree: Readable, conversion: Conversion) -> DataFrame:

@@ -6,10 +6,11 @@ import pyarrow as pa
 from latentframe.frames import local_frame
 from latentframe.limits import BATCH_BYTES, PIXEL_BYTES
 from latentframe.operators.decomposition import project
-from latentframe.operators.images import Size, decode_files
+from latentframe.operators.images import Conversion, Size, decode_files
 from latentframe.operators.scaling import Scaler
 from latentframe.plans.face_components import load_faces, project_on_stored_basis
 from latentframe.plans.face_images import write_gray_image_table
+from latentframe.sources.images import decode_table
 from latentframe.sources.inputs import SCHEMAS, read_table
 from tests.helpers import with_peak_bytes
 from tests.image_files import bmp
@@ -76,3 +77,13 @@ def test_every_pass_of_a_projection_gets_small_batches(spark, tmp_path, set_limi
     set_limit(BATCH_BYTES, 10_000)
     monkeypatch.setattr(frame_type, "mapInArrow", checking)
     assert len(project_on_stored_basis(spark, str(tmp_path)).collect()) == 400
+
+
+def test_a_crowded_partition_among_many_is_dealt_out(spark, set_limit):
+    # Made up for the test: files that are no images, all in the first of ten partitions.
+    crowded = spark.range(0, 4000, 1, 10).where("id < 400")
+    files = crowded.selectExpr("string(id) file_path", "binary('text') file_bytes")
+    set_limit(PIXEL_BYTES, 100 * 10_000)
+    images = decode_table(files, Conversion(Size(100, 100), gray=True))
+    per_task = np.bincount(images.selectExpr("spark_partition_id()").toArrow()[0])
+    assert per_task.sum() == 400 and per_task.max() < 150
